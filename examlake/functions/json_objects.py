@@ -1,95 +1,112 @@
 """Strict reading and faithful writing of JSON objects whose keys and types aren't known up front.
 
-A parsed object is a struct of two parallel arrays, ``names`` and ``texts``. A text is a string's
-decoded content, null for JSON null, and the JSON text of any other value. The last member comes
-first, so that the last of a repeated key is the one found.
+The *text* of a member is a string's decoded content, null for JSON null, and the JSON text of any
+other value. Of a repeated key the last member counts.
 """
 
+import secrets
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+# A word that no input can be expected to contain.
+_SEAL = secrets.token_hex(8)
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's variant type turns 2.0 into 2, and shortens very long numbers into E notation.
+_WHOLE_DECIMAL = r"\A(?:[^.]*+\.(?!0++[\s,\]}]))*+[^.]*+\."
+_E_NOTATION = r"\dE"
+_TYPE_BY_INITIAL = "map('', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"
+
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def parse_object(text: Column | str) -> Column:
-    """The parsed object, or null unless ``text`` is exactly one standard JSON object.
+
+def member_texts(text: Column | str, names: Sequence[str]) -> Column:
+    """A struct with the texts of the named members, or null unless ``text`` is exactly one standard JSON object.
 
     Spark ignores whatever follows the first JSON value. The text is therefore parsed as the first
-    element of an array that ends in a seal made from its hash: trailing text breaks the array, and
-    a second object displaces the seal.
+    element of an array that ends in a seal: trailing text breaks the array, and a second object
+    displaces the seal.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{names[0]}":"{_SEAL}"}}]}}'))
+    fields = ", ".join(f"`{name}` string" for name in names)
 
-    def unseal(objects: Column) -> Column:
-        members = F.get(objects, 0)
-        names, texts = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        is_whole = F.isnotnull(members) & (F.get(objects, 1)["seal"] == seal)
-        return F.when(is_whole, F.struct(names.alias("names"), texts.alias("texts")))
+    def unseal(parsed: Column) -> Column:
+        objects = parsed[_SEAL]
+        return F.when(F.isnull(parsed["bad"]) & (F.get(objects, 1)[names[0]] == _SEAL), F.get(objects, 0))
 
-    return F.transform(F.array(F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)), unseal)[0]
+    return _let(F.from_json(sealed, f"`{_SEAL}` array<struct<{fields}>>, bad string", _STANDARD_JSON), unseal)
 
 
-def has_member(parsed: str, name: str) -> Column:
-    """Whether the object in column ``parsed`` has the key, even with a null value."""
-    return F.array_contains(f"{parsed}.names", name)
+def has_member(text: Column | str, name: str) -> Column:
+    """Whether the object has the key, even with a null value."""
+    return F.array_contains(F.json_object_keys(text), name)
 
 
-def member(parsed: str, name: str) -> Column:
-    """The text of one key of the object in column ``parsed``; null if it is absent or null."""
-    return F.get(f"{parsed}.texts", (F.array_position(f"{parsed}.names", name) - 1).cast("int"))
+def outline(text: Column | str) -> Column:
+    """The JSON text with all strings emptied and all digits replaced. What is left shows only the types."""
+    return F.regexp_replace(F.regexp_replace(text, _STRING_TOKEN, '""'), r"\d+", "1")
 
 
-def _json_type(outline: Column) -> Column:
-    initial = F.substring(outline, 1, 1)
-    return (
-        F.when(F.isnull(initial), "null")
-        .when(initial == "", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def member_types(outline_text: Column | str) -> Column:
+    """The JSON type of each member of an object, in order, from its :func:`outline`."""
 
+    def type_of(value: Column) -> Column:
+        initial = F.substring(F.coalesce(value, F.lit("null")), 1, 1)
+        return F.coalesce(F.try_element_at(F.expr(_TYPE_BY_INITIAL), initial), F.lit("number"))
 
-def typed_members(parsed: str, text: Column | str, names: Column) -> Column:
-    """The members with the given ``names``, as structs of ``name``, ``text`` and ``json_type``.
+    return F.transform(F.map_values(F.from_json(outline_text, "map<string,string>")), type_of)
 
-    Texts alone can't tell ``1`` from ``"1"``. The types come from the outline of the original
-    ``text``, in which every string is emptied.
-    """
-    outline = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '""'), "map<string,string>")
-
-    def describe(name: Column, outlines: Column) -> Column:
-        index = (F.array_position(f"{parsed}.names", name) - 1).cast("int")
-        return F.struct(
-            name.alias("name"),
-            F.get(f"{parsed}.texts", index).alias("text"),
-            _json_type(F.get(outlines, index)).alias("json_type"),
-        )
 
-    return F.transform(
-        F.array(F.reverse(F.map_values(outline))),
-        lambda outlines: F.transform(names, lambda name: describe(name, outlines)),
-    )[0]
+def last_named(name: Column | str, names: Column | str, values: Column | str) -> Column:
+    """From parallel arrays, the value at the last occurrence of ``name``, which must occur."""
+    return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
 
 
-def _quoted(text: Column) -> Column:
+def _as_json(text: Column) -> Column:
+    """A string, or null, as JSON text."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def to_object(members: Column) -> Column:
-    """The JSON text of an object with the given typed members."""
+def rewrite_object(
+    text: Column | str, drop: Sequence[str] = (), rename: Callable[[Column], Column] = lambda name: name
+) -> Column:
+    """Write an object anew, member by member, without the keys to ``drop``. Null if no member is left."""
+    names = F.map_keys(F.from_json(text, "map<string,string>"))
+    values = F.zip_with(
+        F.map_values(F.from_json(text, "map<string,string>")),
+        member_types(outline(text)),
+        lambda value, json_type: F.when(json_type.isin("string", "null"), _as_json(value)).otherwise(value),
+    )
 
-    def render(item: Column) -> Column:
-        value = F.when(item["json_type"].isin("string", "null"), _quoted(item["text"])).otherwise(item["text"])
-        return F.concat(_quoted(item["name"]), F.lit(":"), value)
+    def render(arrays: Column) -> Column:
+        kept = F.filter(F.array_distinct(arrays[0]), lambda name: ~name.isin(*drop))
+        members = F.transform(
+            kept, lambda name: F.concat(_as_json(rename(name)), F.lit(":"), last_named(name, arrays[0], arrays[1]))
+        )
+        return F.when(F.array_size(kept) > 0, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+
+    return _let(F.array(names, values), render)
+
+
+def other_members(text: Column | str, known: Sequence[str]) -> Column:
+    """The JSON text of an object without its ``known`` keys, or null if it has no others.
+
+    Variants are the quick way to keep the values' types. The rare object that they would alter, by
+    its numbers or its repeated keys, is rewritten member by member.
+    """
 
-    return F.concat(F.lit("{"), F.array_join(F.transform(members, render), ","), F.lit("}"))
+    def checked(names: Column, quick: Column) -> Column:
+        is_fragile = F.rlike(text, F.lit(_WHOLE_DECIMAL)) | (quick.contains("E") & quick.rlike(_E_NOTATION))
+        return F.when((F.array_distinct(names) == names) & ~is_fragile, quick).otherwise(rewrite_object(text, known))
 
+    def render(others: Column) -> Column:
+        names = F.map_keys(others)
+        rendered = _let(F.to_json(others), lambda quick: checked(names, quick))
+        return F.when(F.array_size(names) == 0, None).otherwise(rendered)
 
-def other_members(parsed: str, text: Column | str, known: list[str]) -> Column:
-    """The typed members whose keys aren't ``known``, in their original order; null if there are none."""
-    names = F.reverse(F.array_except(f"{parsed}.names", F.lit(known).cast("array<string>")))
-    return F.when(F.array_size(names) > 0, typed_members(parsed, text, names))
+    return _let(F.map_filter(F.from_json(text, "map<string,variant>"), lambda name, _: ~name.isin(*known)), render)

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from examlake.models.responses import RESPONSE_KEY, first_responses
 from examlake.operators.joins import lookup
-from examlake.runtime import cached, scratch_folder, write_through
+from examlake.runtime import materialize, write_through
 from examlake.schemas import QUESTION_KEY
 
 # How many recent passes are blended into the next step.
-_MEMORY = 6
+_MEMORY = 8
 
-# A Newton step from the blend of recent passes.
-_BLENDED_TERM = "{weight!r}D * (values[{index}] - slopes[{index}] / curvature)"
 # A step that always lowers the loss, because it assumes the greatest possible curvature.
 _SAFE_STEP = "values[0] - slopes[0] / (1 + responses / 2)"
 
@@ -37,36 +35,42 @@ class _Pass:
     nodes: DataFrame
     loss: float
     steepest_slope: float
+    mean_steps: list[float]
     inner_products: np.ndarray
 
     def blended_step(self) -> str:
-        """The next value of a node, from the blend of recent passes whose slopes cancel best."""
+        """The next value of a node: a Newton step from the blend of recent passes whose slopes cancel best.
+
+        Shifting all values alike changes only the prior, so the optimum has mean zero. Steps keep it there.
+        """
         norms = np.sqrt(np.diag(self.inner_products))
         correlations = self.inner_products / np.outer(norms, norms) + 1e-10 * np.eye(len(norms))
         weights = np.linalg.solve(correlations, 1 / norms) / norms
-        weights = (weights / weights.sum()).tolist()
-        return " + ".join(_BLENDED_TERM.format(weight=weight, index=index) for index, weight in enumerate(weights))
+        return " + ".join(
+            f"{weight!r}D * (values[{i}] - slopes[{i}] / curvature + {self.mean_steps[i]!r}D)"
+            for i, weight in enumerate((weights / weights.sum()).tolist())
+        )
 
 
-def _numbered_graph(responses: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def _numbered_graph(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give every student and question a ``node`` number, so that the passes move only narrow rows."""
-    with cached(responses):
-        counts = responses.groupingSets([["student_id"], QUESTION_KEY], *RESPONSE_KEY).agg(
-            F.count("*").alias("responses"), F.count_if("is_correct").alias("correct")
-        )
-        nodes = write_through(counts.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
-        students = nodes.where(F.isnotnull("student_id")).selectExpr("student_id", "node AS student")
-        questions = nodes.where(F.isnull("student_id")).selectExpr(*QUESTION_KEY, "node AS question")
-        edges = lookup(lookup(responses, students, ["student_id"]), questions, QUESTION_KEY)
-        return nodes, write_through(edges.select("student", "question", "is_correct"), f"{folder}/edges")
+    counts = responses.groupingSets([["student_id"], QUESTION_KEY], *RESPONSE_KEY).agg(
+        F.count("*").alias("responses"), F.count_if("is_correct").alias("correct")
+    )
+    nodes = write_through(counts.withColumn("node", F.monotonically_increasing_id()))
+    students = nodes.where(F.isnotnull("student_id")).selectExpr("student_id", "node AS student")
+    questions = nodes.where(F.isnull("student_id")).selectExpr(*QUESTION_KEY, "node AS question")
+    edges = lookup(lookup(responses, students, ["student_id"]), questions, QUESTION_KEY)
+    return nodes, write_through(edges.select("student", "question", "is_correct"))
 
 
-def _evaluate(edges: DataFrame, nodes: DataFrame, depth: int, path: str) -> _Pass:
+def _evaluate(edges: DataFrame, nodes: DataFrame, depth: int) -> _Pass:
     """Measure slope and curvature at each node's ``value``, remembering ``depth`` passes with this one."""
     abilities = nodes.selectExpr("node AS student", "value AS ability")
     difficulties = nodes.selectExpr("node AS question", "value AS difficulty")
     sums = (
-        lookup(lookup(edges, abilities, ["student"]), difficulties, ["question"])
+        edges.join(abilities, "student", "left")
+        .join(difficulties, "question", "left")
         .selectExpr("student", "question", "1 / (1 + exp(difficulty - ability)) - int(is_correct) AS error")
         .selectExpr("stack(2, student, error, question, -error) AS (node, error)")
         .groupBy("node")
@@ -90,28 +94,30 @@ def _evaluate(edges: DataFrame, nodes: DataFrame, depth: int, path: str) -> _Pas
         observation,
         F.expr("coalesce(sum(loss), 0) AS loss"),
         F.expr("coalesce(max(abs(slopes[0])), 0) AS steepest_slope"),
+        *(F.expr(f"coalesce(avg(slopes[{i}] / curvature), 0) AS mean_step_{i}") for i in range(depth)),
         *(F.expr(f"coalesce(sum(slopes[{i}] * slopes[{j}] / curvature), 0) AS product_{i}_{j}") for i, j in pairs),
     )
-    stored = write_through(observed, path)
+    stored = write_through(observed)
     totals = observation.get
     inner_products = np.zeros((depth, depth))
     for i, j in pairs:
         inner_products[i, j] = inner_products[j, i] = totals[f"product_{i}_{j}"]
-    return _Pass(stored, totals["loss"], totals["steepest_slope"], inner_products)
+    mean_steps = [totals[f"mean_step_{i}"] for i in range(depth)]
+    return _Pass(stored, totals["loss"], totals["steepest_slope"], mean_steps, inner_products)
 
 
-def _minimize(nodes: DataFrame, edges: DataFrame, tolerance: float, max_passes: int, folder: str) -> DataFrame:
+def _minimize(nodes: DataFrame, edges: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
     """The ``value`` of each ``node``, within ``tolerance`` of the optimum."""
     no_history = "CAST(array() AS array<double>)"
     start = nodes.selectExpr("node", "responses", "0D AS value", f"{no_history} AS values", f"{no_history} AS slopes")
-    best = _evaluate(edges, start, 1, f"{folder}/pass-0")
+    best = _evaluate(edges, start, 1)
     overshot = False
     for number in range(1, max_passes + 1):
         if best.steepest_slope <= tolerance:
             return best.nodes.selectExpr("node", "values[0] AS value")
         step = _SAFE_STEP if overshot else best.blended_step()
         depth = 1 if overshot else min(len(best.inner_products) + 1, _MEMORY)
-        trial = _evaluate(edges, best.nodes.withColumn("value", F.expr(step)), depth, f"{folder}/pass-{number}")
+        trial = _evaluate(edges, best.nodes.withColumn("value", F.expr(step)), depth)
         overshot = not overshot and not trial.loss <= best.loss * (1 + 1e-9)
         if not overshot:
             best = trial
@@ -124,9 +130,8 @@ def ability_difficulty_fit(events: DataFrame, tolerance: float = 0.009, max_pass
     A first try is right with odds equal to the student's strength over the question's. ``tolerance``
     bounds the error of every ability and difficulty, and so the relative error of the strengths.
     """
-    folder = scratch_folder(events.sparkSession, "ability-fit")
-    nodes, edges = _numbered_graph(first_responses(events).drop("response_time"), folder)
-    return nodes.join(_minimize(nodes, edges, tolerance, max_passes, folder), "node").select(
+    nodes, edges = _numbered_graph(materialize(first_responses(events).drop("response_time")))
+    return nodes.join(_minimize(nodes, edges, tolerance, max_passes), "node").select(
         F.when(F.isnull("student_id"), "question").otherwise("student").alias("kind"),
         *RESPONSE_KEY,
         "responses",

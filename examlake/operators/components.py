@@ -6,13 +6,12 @@ step is an aggregate and a many-to-one join, so no task has to hold a node's nei
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import lookup
-from examlake.runtime import scratch_folder, write_through
+from examlake.runtime import write_through
 
 
 def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -22,25 +21,19 @@ def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move the low end of each edge to that node's least neighbour, if it has a smaller one."""
     targets = _least_neighbours(edges, scope).withColumnRenamed("high", "low")
-    return lookup(edges, targets, [*scope, "low"]).select(
-        *scope, "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
+    return lookup(edges, targets, [*scope, "low"]).select(*scope, "high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's smaller neighbours to the least of them instead of to the node."""
-    moves = F.col("low") != F.col("least")
-    return (
-        lookup(edges, _least_neighbours(edges, scope), [*scope, "high"])
-        .select(
-            *scope,
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | moves).alias("moved"),
-        )
-        .groupBy(*scope, "high", "low")
-        .agg(F.max("moved").alias("moved"))
-    )
+    linked = lookup(edges, _least_neighbours(edges, scope), [*scope, "high"])
+    return linked.selectExpr(*scope, "if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
+    """Whether every node that has a smaller neighbour has no other edge."""
+    ends = edges.selectExpr(*scope, "stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy(*scope, "node").agg(F.expr("max(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
 def connected_groups(links: DataFrame, ends: tuple[str, str], scope: Sequence[str] = ()) -> DataFrame:
@@ -48,13 +41,10 @@ def connected_groups(links: DataFrame, ends: tuple[str, str], scope: Sequence[st
 
     ``ends`` names the two columns of a link. Links connect only within equal ``scope`` columns.
     """
-    folder = scratch_folder(links.sparkSession, "components")
-    edges = links.select(*scope, F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low")
-    edges = write_through(edges, f"{folder}/links")
-    for number in count():
-        edges = write_through(_small_star(_large_star(edges, scope), scope), f"{folder}/pass-{number}")
-        if edges.where("moved").isEmpty():
-            break
+    edges = links.select(*scope, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = write_through(edges.where("high <> low"))
+    while not _are_stars(edges, scope):
+        edges = write_through(_small_star(_large_star(edges, scope), scope))
 
     leaves = edges.select(*scope, F.col("high").alias("member"), F.col("low").alias("group_id"))
     groups = leaves.groupBy(*scope, "group_id").agg((F.count("*") + 1).alias("group_size"))

@@ -19,6 +19,16 @@ def first_copies(events: DataFrame, order: Sequence[Column | str], keys: Sequenc
     return firsts.unionByName(events.where(F.isnull("event_id")))
 
 
+def first_new_copies(events: DataFrame, known: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """:func:`first_copies` of the events whose key isn't ``known`` yet.
+
+    Each known key competes as the very first copy of its event, so one shuffle does both jobs.
+    """
+    blockers = known.where(F.isnotnull("event_id")).select(*EVENT_KEY, F.lit(False).alias("is_new"))
+    contenders = events.withColumn("is_new", F.lit(True)).unionByName(blockers, allowMissingColumns=True)
+    return first_copies(contenders, ["is_new", *order]).where("is_new").drop("is_new")
+
+
 def dedup_events(events: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
     """Keep the first processed copy of each stored event.
 

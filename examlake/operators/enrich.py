@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from examlake.functions.times import utc_date
 from examlake.operators.joins import lookup
 from examlake.operators.student_history import valid_periods, with_version_on
+from examlake.runtime import write_through
 from examlake.schemas import QUESTION_KEY
 
 
 def enrich_students(events: DataFrame, students: DataFrame) -> DataFrame:
     """Add the student's name, class and email as they were on the day of the event."""
-    return with_version_on(events, valid_periods(students), utc_date("event_time"))
+    return with_version_on(events, write_through(valid_periods(students)), utc_date("event_time"))
 
 
 def enrich_questions(events: DataFrame, questions: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def enrich_questions(events: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def enrich_tests_teachers(events: DataFrame, tests: DataFrame, teachers: DataFrame) -> DataFrame:
-    """Add the columns of the event's test and of that test's teacher, with one join on the events."""
-    return lookup(events, lookup(tests, teachers, ["teacher_id"]), ["test_id"])
+    """Add the columns of the event's test and of that test's teacher."""
+    return lookup(lookup(events, tests, ["test_id"]), teachers, ["teacher_id"])
 
 
 def with_subject(rows: DataFrame, tests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import has_member, member, other_members, parse_object, to_object, typed_members
+from examlake.functions.json_objects import has_member, last_named, member_texts, member_types, other_members, outline
 from examlake.functions.text import to_flag, to_int
 from examlake.functions.times import parse_instant
 from examlake.schemas import PAYLOAD_FIELDS
@@ -18,7 +18,7 @@ MISSING_CLIENT_TS = "missing_client_ts"
 BAD_CLIENT_TS = "bad_client_ts"
 REJECTION_REASONS = (MALFORMED_JSON, MISSING_CLIENT_TS, BAD_CLIENT_TS)
 
-_CONVERSIONS = {"string": lambda text: text, "boolean": to_flag, "int": to_int, "timestamp": parse_instant}
+_CONVERSIONS = {"is_correct_answer": to_flag, "attempt_no": to_int}
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -26,14 +26,21 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_parsed_object(lines: DataFrame, text: str = "payload") -> DataFrame:
-    """Add ``parsed``: the JSON object in the column ``text``, or null if it holds anything else."""
-    return lines.withColumn("parsed", _evaluated_once(parse_object(text)))
+def with_members(lines: DataFrame, names: Sequence[str], text: str = "payload") -> DataFrame:
+    """Add ``members``: the texts of the named keys, or null unless the column ``text`` is one JSON object."""
+    return lines.withColumn("members", _evaluated_once(member_texts(text, names)))
 
 
-def typed_field(name: str, kind: str) -> Column:
-    """A key of the ``parsed`` object as the given type; null if it is absent or unreadable."""
-    return _CONVERSIONS[kind](member("parsed", name))
+def _with_event_time(objects: DataFrame) -> DataFrame:
+    """Add ``event_time`` and, if the line is unusable, the ``reason``."""
+    client_ts = F.col("members.client_ts")
+    reason = (
+        F.when(F.isnotnull("event_time"), None)
+        .when(F.isnull("members"), MALFORMED_JSON)
+        .when(F.isnotnull(client_ts), BAD_CLIENT_TS)
+        .when(~has_member("payload", "client_ts"), MISSING_CLIENT_TS)
+    )
+    return objects.withColumn("event_time", _evaluated_once(parse_instant(client_ts))).withColumn("reason", reason)
 
 
 def parse_lines(lines: DataFrame, optional_keys: Sequence[str] = ()) -> DataFrame:
@@ -43,24 +50,16 @@ def parse_lines(lines: DataFrame, optional_keys: Sequence[str] = ()) -> DataFram
     text column for each of ``optional_keys``, and ``reason``, which is null for accepted lines. The
     payload itself survives only for rejected lines, as ``raw``.
     """
-    reason = (
-        F.when(F.isnull("parsed"), MALFORMED_JSON)
-        .when(~has_member("parsed", "client_ts"), MISSING_CLIENT_TS)
-        .when(F.isnotnull("client_ts") & F.isnull("event_time"), BAD_CLIENT_TS)
-    )
-    return (
-        with_parsed_object(lines)
-        .withColumn("client_ts", member("parsed", "client_ts"))
-        .withColumn("event_time", _evaluated_once(parse_instant(F.col("client_ts"))))
-        .select(
-            *(name for name in lines.columns if name != "payload"),
-            *(typed_field(name, kind).alias(name) for name, kind in PAYLOAD_FIELDS.items()),
-            "event_time",
-            to_object(other_members("parsed", "payload", PAYLOAD_KEYS)).alias("extras"),
-            *(member("parsed", name).alias(name) for name in optional_keys),
-            F.when(F.isnotnull(reason), F.col("payload")).alias("raw"),
-            reason.alias("reason"),
-        )
+    fields = {name: f"members.{name}" for name in PAYLOAD_FIELDS}
+    fields |= {name: convert(F.col(fields[name])).alias(name) for name, convert in _CONVERSIONS.items()}
+    return _with_event_time(with_members(lines, [*PAYLOAD_KEYS, *optional_keys])).select(
+        *(name for name in lines.columns if name != "payload"),
+        *fields.values(),
+        "event_time",
+        F.when(F.isnotnull("members"), other_members("payload", PAYLOAD_KEYS)).alias("extras"),
+        *(f"members.{name}" for name in optional_keys),
+        F.when(F.isnotnull("reason"), F.col("payload")).alias("raw"),
+        "reason",
     )
 
 
@@ -86,14 +85,15 @@ def add_process_ts(events: DataFrame, now: datetime | None = None) -> DataFrame:
 
 def client_times(lines: DataFrame) -> DataFrame:
     """For each object with a ``client_ts`` key: its text, its instant and a status of valid, untimed or bad."""
-    sent = typed_members("parsed", "payload", F.lit(["client_ts"]))[0]
-    status = F.when(F.isnotnull("event_time"), "valid").when(F.isnull("sent.text"), "untimed").otherwise("bad")
+    sent_type = last_named("client_ts", F.json_object_keys("payload"), member_types(outline("payload")))
+    status = F.when(F.isnotnull("reason"), "bad").when(F.isnull("event_time"), "untimed").otherwise("valid")
     return (
-        with_parsed_object(lines)
-        .where(has_member("parsed", "client_ts"))
-        .withColumn("sent", sent)
-        .withColumn("client_ts", F.when(F.col("sent.json_type") == "string", F.col("sent.text")))
-        .withColumn("event_time", parse_instant(F.col("client_ts")))
-        .withColumn("status", status)
-        .drop("payload", "parsed", "sent")
+        _with_event_time(with_members(lines, ["client_ts"]))
+        .where(F.isnull("reason") | (F.col("reason") == BAD_CLIENT_TS))
+        .select(
+            *(name for name in lines.columns if name != "payload"),
+            F.when(F.isnull("reason") | (sent_type == "string"), F.col("members.client_ts")).alias("client_ts"),
+            "event_time",
+            status.alias("status"),
+        )
     )

@@ -1,10 +1,9 @@
 """Many-to-one joins that stay parallel when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold, and
-otherwise shuffles both and splits oversized partitions adaptively. It can only split a join whose
-inputs come straight from their own shuffles and whose partitioning no later step relies on. A plain
-join with an aggregate on the same key fails that test. A null-safe join partitions by derived
-expressions, so it always passes.
+Spark broadcasts a side whose size is under its threshold, and otherwise shuffles both and splits
+oversized partitions adaptively. It can only split a join whose inputs come straight from their own
+shuffles and whose partitioning no later step relies on. A plain join with an aggregate on the same key
+fails that test. A null-safe join partitions by derived expressions, so it passes.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 8-byte key hashes that are ever broadcast, which take about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -37,10 +39,13 @@ def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`drop_matching` for a few new rows and a large ``stored`` table.
+def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shrink ``rows`` ahead of a shuffle, keeping at least those whose ``keys`` occur in ``others``.
 
-    The table is first narrowed to the new keys. While those are few enough to broadcast, it is
-    scanned but never shuffled. ``rows`` is read twice.
+    ``others`` is counted first. If it is small enough its key hashes are broadcast as a filter, and
+    otherwise all rows are kept.
     """
-    return drop_matching(rows, keep_matching(stored.select(*keys), rows, keys), keys)
+    if others.count() > MAX_BROADCAST_KEYS:
+        return rows
+    wanted = others.select(F.xxhash64(*keys).alias("wanted_hash"))
+    return rows.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

@@ -1,7 +1,5 @@
 """The batch job: from JSON-lines files of raw events to the events fact and the sessions fact."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.operators.dedup import first_copies
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.sessions import session_facts
-from examlake.runtime import cached
+from examlake.runtime import materialize
 from examlake.sources.json_lines import read_event_lines, write_events_fact, write_sessions_fact
 
 
@@ -28,27 +26,26 @@ class FactFolders:
         return cls(f"{output_dir}/events_fact", f"{output_dir}/sessions_fact", f"{output_dir}/rejected_lines")
 
 
-@contextmanager
-def _kept_events(spark: SparkSession, input_path: str, folders: FactFolders, now: datetime | None) -> Iterator[DataFrame]:
-    """Parse the input once, set the rejected lines aside and yield the first copy of each event."""
-    with cached(parse_lines(read_event_lines(spark, input_path))) as lines:
-        rejected(lines, origin=["position.file"]).write.json(folders.rejected, mode="overwrite")
-        yield add_process_ts(first_copies(accepted(lines), ["position"]), now)
+def _kept_events(spark: SparkSession, input_path: str, folders: FactFolders, now: datetime | None) -> DataFrame:
+    """Parse the input once, set the rejected lines aside and return the first copy of each event."""
+    lines = materialize(parse_lines(read_event_lines(spark, input_path)))
+    rejected(lines, origin=["position.file"]).write.json(folders.rejected, mode="overwrite")
+    return add_process_ts(first_copies(accepted(lines), ["position"]), now)
 
 
-def build_events_fact(spark: SparkSession, input_path: str, output_dir: str, now: datetime | None = None) -> FactFolders:
+def build_events_fact(
+    spark: SparkSession, input_path: str, output_dir: str, now: datetime | None = None
+) -> FactFolders:
     """Write the events fact and the rejected lines, replacing those of an earlier run."""
     folders = FactFolders.under(output_dir)
-    with _kept_events(spark, input_path, folders, now) as events:
-        write_events_fact(events, folders.events)
+    write_events_fact(_kept_events(spark, input_path, folders, now), folders.events)
     return folders
 
 
 def build_facts(spark: SparkSession, input_path: str, output_dir: str, now: datetime | None = None) -> FactFolders:
     """Write both facts, from the same events, and the rejected lines, replacing those of an earlier run."""
     folders = FactFolders.under(output_dir)
-    with _kept_events(spark, input_path, folders, now) as events, cached(events):
-        write_events_fact(events, folders.events)
-        with cached(session_facts(events, tie_break=["position"])) as sessions:
-            write_sessions_fact(sessions, folders.sessions)
+    events = materialize(_kept_events(spark, input_path, folders, now))
+    write_events_fact(events, folders.events)
+    write_sessions_fact(session_facts(events, tie_break=["position"]), folders.sessions)
     return folders

@@ -1,17 +1,14 @@
 """The source-of-truth events table, and the jobs that keep it and its sessions up to date."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.events import is_timed
-from examlake.operators.dedup import first_copies
+from examlake.operators.dedup import first_new_copies
 from examlake.operators.ingest import MALFORMED_JSON, accepted, add_process_ts, parse_lines, rejected
-from examlake.operators.joins import keep_matching, lookup, not_yet_stored
+from examlake.operators.joins import drop_matching, lookup, narrowed_to
 from examlake.operators.sessions import session_facts
-from examlake.runtime import cached
+from examlake.runtime import materialize, write_through
 from examlake.schemas import DEAD_LETTERS, EVENT_KEY, LANDED_EVENTS, SESSIONS
 from examlake.sources.tables import KeyedTable, Table
 
@@ -36,30 +33,27 @@ class EventStore:
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Add rejected lines to the dead letters, except for messages that are there already."""
-        self.dead_letters.append(not_yet_stored(rejects, self.dead_letters.read(), ["message_id"]))
+        self.dead_letters.append(drop_matching(rejects, self.dead_letters.read(), ["message_id"]))
 
     def merge_feed(self, messages: DataFrame) -> None:
         """Insert the feed's events that the table doesn't hold yet, and set its unusable lines aside."""
-        with self._feed_events(messages) as events:
-            self._insert_new(events)
-
-    def rebuild_sessions(self) -> None:
-        """Compute the facts of all sessions from the events table."""
-        self.sessions.replace(_sessions_with_outcome(self.events.read()))
+        lines = materialize(parse_lines(messages))
+        self.set_aside(rejected(lines))
+        self._insert_new(accepted(lines))
 
-    def merge_feed_and_sessions(self, messages: DataFrame) -> None:
-        """Merge the feed, then recompute only the sessions that it names.
+    def refresh_sessions(self) -> None:
+        """Bring the session facts up to date, recomputing only the sessions that have new events.
 
-        The sessions are taken from the feed and not from the inserted rows, so a run that failed
-        between the two writes is completed by the next.
+        A commit of the sessions table bears the number of the last commit of events that it covers.
         """
-        with self._feed_events(messages) as events:
-            self._insert_new(events)
-            if self.sessions.exists():
-                affected = keep_matching(self.events.read(), events.where(is_timed()), ["session_id"])
-                self.sessions.upsert(_sessions_with_outcome(affected))
-            else:
-                self.rebuild_sessions()
+        covered, latest = self.sessions.latest_commit(), self.events.latest_commit()
+        if covered == latest:
+            return
+        events = self.events.read()
+        if covered is not None:
+            touched = self.events.added_after(covered).where(is_timed()).select("session_id").distinct()
+            events = lookup(events, write_through(touched), ["session_id"], "left_semi")
+        self.sessions.upsert(_sessions_with_outcome(events), latest)
 
     def replay_dead_letters(self) -> None:
         """Recover dead letters whose only fault is their client time, using the time the bus got them.
@@ -68,8 +62,8 @@ class EventStore:
         """
         letters = self.dead_letters.read().where(F.col("reason") != MALFORMED_JSON)
         lines = parse_lines(letters.select("message_id", "publish_time", F.col("raw").alias("payload")))
-        with cached(lines.where(F.isnotnull("event_id")).withColumn("event_time", F.col("publish_time"))) as events:
-            self._insert_new(events)
+        repaired = lines.where(F.isnotnull("event_id")).withColumn("event_time", F.col("publish_time"))
+        self._insert_new(materialize(repaired.drop("raw", "reason")))
 
     def recovered_events(self) -> DataFrame:
         """The events that came from dead letters, with the ``reason`` for which they had been rejected."""
@@ -78,20 +72,17 @@ class EventStore:
 
     def unrecovered_dead_letters(self) -> DataFrame:
         """The dead letters that haven't become an event."""
-        return not_yet_stored(self.dead_letters.read(), self.events.read(), ["message_id"])
-
-    @contextmanager
-    def _feed_events(self, messages: DataFrame) -> Iterator[DataFrame]:
-        with cached(parse_lines(messages)) as lines:
-            self.set_aside(rejected(lines))
-            yield accepted(lines)
+        return drop_matching(self.dead_letters.read(), self.recovered_events(), ["message_id"])
 
     def _insert_new(self, events: DataFrame) -> None:
+        stored = self.events.read()
+        identified = first_new_copies(
+            events.where(F.isnotnull("event_id")), narrowed_to(stored, events, EVENT_KEY), ["message_id"]
+        )
         # An event without an id can be recognized only by the message that brought it.
-        stand_in = {"stand_in_id": F.when(F.isnull("event_id"), F.col("message_id"))}
-        stored = self.events.read().withColumns(stand_in)
-        new = not_yet_stored(events.withColumns(stand_in), stored, [*EVENT_KEY, *stand_in])
-        self.events.append(add_process_ts(first_copies(new, ["message_id"])))
+        is_anonymous = F.isnull("event_id") & F.isnotnull("message_id")
+        anonymous = drop_matching(events.where(is_anonymous), stored.where(is_anonymous), ["message_id"])
+        self.events.append(add_process_ts(identified.unionByName(anonymous)))
 
 
 def _sessions_with_outcome(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.operators.joins import not_yet_stored
+from examlake.operators.joins import drop_matching
 from examlake.operators.student_history import is_usable_update, merge_updates
 from examlake.schemas import STUDENT_UPDATES, STUDENTS
 from examlake.sources.tables import Table
@@ -18,5 +18,5 @@ class Roster:
     def merge(self, students: DataFrame, updates: DataFrame) -> None:
         """Publish ``students`` with the ``updates`` applied. Until then, readers see the earlier dimension."""
         unusable = updates.where(~is_usable_update())
-        self.rejected_updates.append(not_yet_stored(unusable, self.rejected_updates.read(), ["update_id"]))
+        self.rejected_updates.append(drop_matching(unusable, self.rejected_updates.read(), ["update_id"]))
         self.students.replace(merge_updates(students, updates))

@@ -60,4 +60,4 @@ def answer_copying_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_copying_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of students connected by suspected copying within a test."""
-    return copying.answer_copying_groups(Dataset(spark, data_dir).events)
+    return copying.answer_copying_groups(answer_copying_pairs(spark, data_dir))

@@ -7,7 +7,7 @@ from examlake.functions.times import iso_text, spaced_text, utc_date
 from examlake.operators import dedup, kpis, lateness, sessions
 from examlake.operators.views import register_view
 from examlake.plans import extracts
-from examlake.runtime import cached, scratch_folder
+from examlake.runtime import scratch_folder
 from examlake.sources import json_lines
 from examlake.sources.archive import read_archive
 from examlake.sources.dataset import Dataset
@@ -44,8 +44,7 @@ def write_events_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_sessions_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session facts of the stored events, exported as JSON lines and read back."""
     path = f"{scratch_folder(spark, 'export')}/sessions_fact"
-    with cached(session_facts(spark, data_dir)) as facts:
-        json_lines.write_sessions_fact(facts, path)
+    json_lines.write_sessions_fact(session_facts(spark, data_dir), path)
     return json_lines.read_sessions_fact(spark, path)
 
 

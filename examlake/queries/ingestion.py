@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import member
 from examlake.operators import ingest
 from examlake.plans.batch_facts import build_events_fact, build_facts
 from examlake.plans.dashboards import Dashboards
@@ -36,8 +35,8 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys of every well-formed line, as text before any typing."""
-    objects = ingest.with_parsed_object(Dataset(spark, data_dir).feed).where(F.isnotnull("parsed"))
-    return objects.select("message_id", *(member("parsed", name).alias(name) for name in ingest.PAYLOAD_KEYS))
+    lines = ingest.with_members(Dataset(spark, data_dir).feed, ingest.PAYLOAD_KEYS)
+    return lines.where(F.isnotnull("members")).select("message_id", "members.*")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +114,9 @@ def sessions_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions table after the feed opened new sessions and added events to old ones."""
     data = Dataset(spark, data_dir)
     store = _store_with_history(data)
-    store.rebuild_sessions()
-    store.merge_feed_and_sessions(data.feed)
+    store.refresh_sessions()
+    store.merge_feed(data.feed)
+    store.refresh_sessions()
     return store.sessions.read()
 
 

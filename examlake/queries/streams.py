@@ -25,28 +25,29 @@ from examlake.streaming.sessions import HourlySessionsStream, LateSubmissionsStr
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events that the ingestion stream stores, repeats included."""
     job = IngestStream(spark, scratch_folder(spark, "ingest"))
-    return replay(Dataset(spark, data_dir).feed, "message_id", job)
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each event in the stream, however late the others come."""
     job = DedupStream(spark, scratch_folder(spark, "dedup"))
-    return replay(Dataset(spark, data_dir).feed, "message_id", job)
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job)
 
 
 def stream_ingest_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the stream delivered to the archive and to the warehouse."""
     table = f"{scratch_database(spark)}.events_fact"
     job = FanoutStream(spark, scratch_folder(spark, "fanout"), scratch_folder(spark, "archive"), table)
-    return replay(Dataset(spark, data_dir).feed, "message_id", job)
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job)
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, how many copies the feed holds and how many a one-hour memory lets through."""
-    feed = Dataset(spark, data_dir).feed
-    emitted = replay(feed, "publish_time", HorizonDedupStream(spark, scratch_folder(spark, "horizon")))
+    data = Dataset(spark, data_dir)
+    job = HorizonDedupStream(spark, scratch_folder(spark, "horizon"))
+    emitted = replay(data.read("event_feed"), "publish_time", job)
     return (
-        normalize_events(feed)
+        normalize_events(data.feed)
         .select(*EVENT_KEY, "publish_time")
         .unionByName(emitted.select(*EVENT_KEY, "process_ts"), allowMissingColumns=True)
         .where(F.isnotnull("event_id"))
@@ -62,7 +63,7 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flag_late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed event with the late-submission flag that was set in flight."""
     job = LateFlagStream(spark, scratch_folder(spark, "late-flags"))
-    return replay(Dataset(spark, data_dir).feed, "message_id", job).select(
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job).select(
         "message_id", "event_id", "student_id", "event_type", "event_time", "is_late_submission_flag", "flag_source"
     )
 
@@ -70,13 +71,13 @@ def stream_flag_late_submissions(spark: SparkSession, data_dir: str) -> DataFram
 def stream_failure_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of unreadable messages and failed store calls."""
     job = FailureQueueStream(spark, scratch_folder(spark, "failure-queue"))
-    return replay(Dataset(spark, data_dir).feed, "message_id", job)
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job)
 
 
 def stream_question_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The question view, kept live from raw messages."""
     job = QuestionSummaryStream(spark, scratch_folder(spark, "questions"))
-    return replay(Dataset(spark, data_dir).feed, "message_id", job)
+    return replay(Dataset(spark, data_dir).read("event_feed"), "message_id", job)
 
 
 def stream_late_submissions_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,8 @@
 """Students who repeatedly gave the same wrong answers at nearly the same moment.
 
-Time is cut into slots as wide as the tolerance, so an answer is compared only with equal answers in
-its own slot and the two next to it. Four exact reductions keep busy tests affordable:
-
-- A student's answers in one slot collapse into one *burst*, so a shared account counts once.
-- Students with too few wrong answers to reach the threshold are left out.
-- A pair that shares n questions is still found if n - 1 questions of one student aren't searched.
-  Each student's most crowded questions are *deferred* in this way, and then checked only against the
-  partners that the other questions turned up.
-- Crowded slots that must be searched all the same are split over several tasks.
+Time is cut into slots as wide as the tolerance, so an answer is compared only with equal answers to
+the same question in its own slot and the two next to it. While no slot is crowded, that is a bounded
+number of comparisons per answer. Crowds get further reductions, all of them exact.
 """
 
 from collections.abc import Sequence
@@ -22,90 +16,106 @@ from examlake.functions.text import present
 from examlake.functions.times import floor_micros, micros
 from examlake.operators.components import connected_groups
 from examlake.operators.joins import lookup
-from examlake.runtime import materialize
+from examlake.operators.timeline import folded_columns
+from examlake.runtime import materialize, write_through
 from examlake.schemas import TAKER_KEY
 
 TOLERANCE = timedelta(seconds=30)
 MIN_SHARED_QUESTIONS = 4
-# A slot with more students than this is crowded. The value affects speed only.
+# More equal answers than this in one slot are a crowd. The value affects speed only.
 CROWD_SIZE = 200
 
 _CELL = ("test_id", "question_id", "answer", "slot")
 _PAIR = ("test_id", "student_id", "partner_id")
+_TAKER_QUESTION = (*TAKER_KEY, "question_id")
 
 
 def _wrong_answers(events: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Each wrong answer in the form of a burst, whose ``first`` and ``last`` time are the same."""
-    at = F.unix_micros("event_time")
-    return events.where(is_wrong_submit() & is_timed() & present(*TAKER_KEY, "question_id", "answer")).select(
-        *TAKER_KEY, "question_id", "answer", floor_micros(at, tolerance).alias("slot"), at.alias("first"), at.alias("last")
-    )
-
-
-def _bursts(answers: DataFrame, min_questions: int) -> DataFrame:
-    """The bursts of students with enough wrong questions. ``load`` counts a student's bursts in the test."""
-    bursts = answers.groupBy(*_CELL, "student_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    takers = (
-        bursts.groupBy(*TAKER_KEY)
-        .agg(F.count("*").alias("load"), F.count_distinct("question_id").alias("questions"))
-        .where(F.col("questions") >= min_questions)
+    return (
+        events.where(is_wrong_submit() & is_timed() & present(*_TAKER_QUESTION, "answer"))
+        .select(*_TAKER_QUESTION, "answer", F.unix_micros("event_time").alias("at"))
+        .distinct()
+        .withColumn("slot", floor_micros(F.col("at"), tolerance))
     )
-    return lookup(bursts, takers.drop("questions"), TAKER_KEY, "inner")
 
 
-def _in_nearby_slots(bursts: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Repeat each burst for the three slots in which it can have partners."""
+def _in_nearby_slots(answers: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Repeat each answer for the three slots in which it can have partners."""
     slot, width = F.col("slot"), micros(tolerance)
-    return bursts.withColumn("slot", F.explode(F.array(slot - width, slot, slot + width)))
+    return answers.withColumn("slot", F.explode(F.array(slot - width, slot, slot + width)))
 
 
-def _coinciding(probes: DataFrame, partners: DataFrame, tolerance: timedelta, keys: Sequence[str]) -> DataFrame:
-    """Join probes to the bursts in their slot that have an answer within the tolerance of one of theirs."""
-    renamed = {"student_id": "partner_id", "first": "partner_first", "last": "partner_last", "load": "partner_load"}
-    close = F.greatest(F.expr("partner_first - last"), F.expr("first - partner_last")) <= micros(tolerance)
-    return lookup(probes, partners.withColumnsRenamed(renamed), [*_CELL, *keys], "inner", where=close)
+def _coinciding(probes: DataFrame, answers: DataFrame, tolerance: timedelta, keys: Sequence[str] = ()) -> DataFrame:
+    """Join probes to the answers in their slot that are within the tolerance and agree on the further ``keys``."""
+    partners = answers.withColumnsRenamed({"student_id": "partner_id", "at": "partner_at", "load": "partner_load"})
+    return probes.join(partners, [*reversed(_CELL), *keys]).where(F.abs(F.expr("at - partner_at")) <= micros(tolerance))
 
 
-def _between(pairs: DataFrame, own: DataFrame, partners: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The coincidences of given pairs only, between the student's ``own`` bursts and the partner's."""
-    probes = _in_nearby_slots(pairs.join(own, list(TAKER_KEY)), tolerance)
-    return _coinciding(probes, partners, tolerance, ["partner_id"])
+def _per_pair(coincidences: DataFrame) -> DataFrame:
+    return coincidences.groupBy(*_PAIR).agg(
+        F.count_distinct("question_id").alias("shared_questions"),
+        F.min(F.least("at", "partner_at")).alias("first"),
+        F.max(F.greatest("at", "partner_at")).alias("last"),
+    )
 
 
-def _search(probes: DataFrame, bursts: DataFrame, crowds: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The coincidences of ``probes`` with busier students, so that each pair is seen from its lighter side."""
-    shards = F.coalesce("shards", F.lit(1))
-    targets = lookup(bursts, crowds, _CELL).withColumn("shard", F.pmod(F.xxhash64("student_id"), shards))
-    probes = lookup(_in_nearby_slots(probes, tolerance), crowds, _CELL)
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return _coinciding(probes.drop("shards"), targets.drop("shards"), tolerance, ["shard"]).where(
-        "(load, student_id) < (partner_load, partner_id)"
+def _with_load(answers: DataFrame, min_questions: int) -> DataFrame:
+    """The answers of students with enough wrong questions. ``load`` orders students by their number of answers."""
+    takers = (
+        answers.groupBy(*TAKER_KEY)
+        .agg(F.struct(F.count("*").alias("answers"), "student_id").alias("load"), F.count_distinct("question_id").alias("questions"))
+        .where(F.col("questions") >= min_questions)
     )
+    return lookup(answers, takers.drop("questions"), TAKER_KEY, "inner")
 
 
-def _suspect_pairs(bursts: DataFrame, tolerance: timedelta, min_questions: int, crowd_size: int) -> DataFrame:
-    """The pairs that reach the threshold, with their ``shared_questions``."""
-    crowds = bursts.groupBy(*_CELL).agg(F.ceil(F.count("*") / crowd_size).alias("shards")).where("shards > 1")
+def _deferred_questions(answers: DataFrame, crowds: DataFrame, count: int) -> DataFrame:
+    """For each student, up to ``count`` questions on which they are in the biggest crowds."""
     most_crowded_first = Window.partitionBy(*TAKER_KEY).orderBy(F.desc("shards"), "question_id")
-    deferred = (
-        lookup(bursts, crowds, _CELL, "inner")
-        .groupBy(*TAKER_KEY, "question_id")
+    return (
+        lookup(answers, crowds, _CELL, "inner")
+        .groupBy(*_TAKER_QUESTION)
         .agg(F.sum("shards").alias("shards"))
         .withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") < min_questions)
+        .where(F.col("place") <= count)
+        .select(*_TAKER_QUESTION)
     )
-    searched_bursts = lookup(bursts, deferred, [*TAKER_KEY, "question_id"], "left_anti")
-    deferred_bursts = lookup(bursts, deferred, [*TAKER_KEY, "question_id"], "left_semi")
 
-    shared_questions = F.count_distinct("question_id").alias("shared_questions")
-    found = materialize(_search(searched_bursts, bursts, crowds, tolerance).groupBy(*_PAIR).agg(shared_questions))
-    confirmed = _between(found.select(*_PAIR), deferred_bursts, bursts, tolerance).groupBy(*_PAIR).agg(shared_questions)
-    return (
-        found.unionByName(confirmed)
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_questions").alias("shared_questions"))
-        .where(F.col("shared_questions") >= min_questions)
+
+def _sharded_search(searched: DataFrame, answers: DataFrame, crowds: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The coincidences of the ``searched`` answers with busier students, each crowd being split over many tasks."""
+    shards = F.coalesce("shards", F.lit(1))
+    targets = lookup(answers, crowds, _CELL).withColumn("shard", F.pmod(F.xxhash64("student_id", "at"), shards))
+    probes = (
+        lookup(_in_nearby_slots(searched, tolerance), crowds, _CELL)
+        .where("top_load IS NULL OR load < top_load")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
+    # A fixed number of tasks keeps Spark from merging these partitions, which are small but costly.
+    tasks = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = probes.drop("shards", "top_load").repartition(tasks, *reversed(_CELL), "shard")
+    return _coinciding(probes, targets.drop("shards", "top_load"), tolerance, ["shard"]).where("load < partner_load")
+
+
+def _search_around_crowds(answers: DataFrame, tolerance: timedelta, min_questions: int, crowd_size: int) -> DataFrame:
+    """Count the shared questions of all pairs that can reach the threshold, without pairing up whole crowds.
+
+    Students with too few wrong questions are left out. Each pair is sought from the side of the
+    student with fewer answers, so a flooding account never searches. And a pair that shares n questions
+    is still found if n - 1 of that student's questions aren't searched: the most crowded ones are
+    deferred, and then checked only against the partners that the others turned up.
+    """
+    answers = materialize(_with_load(answers, min_questions))
+    sizes = answers.groupBy(*_CELL).agg(F.ceil(F.count("*") / crowd_size).alias("shards"), F.max("load").alias("top_load"))
+    crowds = write_through(sizes.where("shards > 1"))
+    deferred = write_through(_deferred_questions(answers, crowds, min_questions - 1))
+
+    searched = lookup(answers, deferred, _TAKER_QUESTION, "left_anti")
+    found = materialize(_per_pair(_sharded_search(searched, answers, crowds, tolerance)))
+    to_check = lookup(found.select(*_PAIR), lookup(answers, deferred, _TAKER_QUESTION, "left_semi"), TAKER_KEY, "inner")
+    checked = _per_pair(_coinciding(_in_nearby_slots(to_check, tolerance), answers, tolerance, ["partner_id"]))
+    totals = folded_columns({"shared_questions": F.sum, "first": F.min, "last": F.max})
+    return found.unionByName(checked).groupBy(*_PAIR).agg(*totals)
 
 
 def answer_copying_pairs(
@@ -115,39 +125,33 @@ def answer_copying_pairs(
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Every pair of students whose wrong answers coincide on at least ``min_questions`` of one test."""
-    answers = _wrong_answers(events, tolerance)
-    bursts = materialize(_bursts(answers, min_questions))
-    pairs = materialize(_suspect_pairs(bursts, tolerance, min_questions, crowd_size))
-    # Bursts hide which of their answers coincide, so each side's single answers meet the other's bursts.
-    own_times = _between(pairs, answers, bursts, tolerance).select(*pairs.columns, "first")
-    partner_times = _between(pairs, bursts, answers, tolerance).select(*pairs.columns, "partner_first")
-    return (
-        own_times.union(partner_times)
-        .groupBy(
-            "test_id",
-            F.least("student_id", "partner_id").alias("student_a"),
-            F.greatest("student_id", "partner_id").alias("student_b"),
-            "shared_questions",
-        )
-        .agg(F.timestamp_micros(F.min("first")).alias("first_time"), F.timestamp_micros(F.max("first")).alias("last_time"))
+    answers = materialize(_wrong_answers(events, tolerance))
+    if answers.groupBy(*_CELL).count().where(F.col("count") > crowd_size).isEmpty():
+        coincidences = _coinciding(_in_nearby_slots(answers, tolerance), answers, tolerance)
+        pairs = _per_pair(coincidences.where("student_id < partner_id"))
+    else:
+        pairs = _search_around_crowds(answers, tolerance, min_questions, crowd_size)
+    return pairs.where(F.col("shared_questions") >= min_questions).select(
+        "test_id",
+        F.least("student_id", "partner_id").alias("student_a"),
+        F.greatest("student_id", "partner_id").alias("student_b"),
+        "shared_questions",
+        F.timestamp_micros("first").alias("first_time"),
+        F.timestamp_micros("last").alias("last_time"),
     )
 
 
-def answer_copying_groups(
-    events: DataFrame,
-    tolerance: timedelta = TOLERANCE,
-    min_questions: int = MIN_SHARED_QUESTIONS,
-    crowd_size: int = CROWD_SIZE,
-) -> DataFrame:
-    """The groups that chains of suspect pairs form within each test."""
-    bursts = materialize(_bursts(_wrong_answers(events, tolerance), min_questions))
-    pairs = materialize(_suspect_pairs(bursts, tolerance, min_questions, crowd_size))
-    groups = connected_groups(pairs, ("student_id", "partner_id"), scope=["test_id"])
+def answer_copying_groups(pairs: DataFrame) -> DataFrame:
+    """The groups that chains of :func:`answer_copying_pairs` form within each test."""
+    ends = ("student_a", "student_b")
+    pairs = materialize(pairs.select("test_id", *ends))
     links = (
-        pairs.select("test_id", F.explode(F.array("student_id", "partner_id")).alias("member"))
+        pairs.select("test_id", F.explode(F.array(*ends)).alias("member"))
         .groupBy("test_id", "member")
         .agg(F.count("*").alias("direct_links"))
     )
-    return groups.join(links, ["test_id", "member"]).select(
-        "test_id", F.col("member").alias("student_id"), "group_id", "group_size", "direct_links"
+    return (
+        connected_groups(pairs, ends, scope=["test_id"])
+        .join(links, ["test_id", "member"])
+        .select("test_id", F.col("member").alias("student_id"), "group_id", "group_size", "direct_links")
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import typed_members
+from examlake.functions.json_objects import last_named, member_texts, member_types, outline
 from examlake.functions.times import HOUR, floor_time
-from examlake.operators.ingest import PAYLOAD_KEYS, REJECTION_REASONS, parse_lines, with_parsed_object
+from examlake.operators.ingest import PAYLOAD_KEYS, REJECTION_REASONS, parse_lines
+from examlake.operators.timeline import folded_columns
 from examlake.schemas import EVENT_KEY
 
 
@@ -36,17 +37,23 @@ def ingest_reconciliation(messages: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
-    """Which keys clients send with which JSON types, how often and since when."""
-    members = typed_members("parsed", "payload", F.array_distinct("parsed.names"))
-    return (
-        with_parsed_object(messages)
-        .where(F.isnotnull("parsed"))
-        .select("publish_time", F.inline(members))
-        .groupBy(F.col("name").alias("field_name"), "json_type")
+    """Which keys clients send with which JSON types, how often and since when.
+
+    Lines from one client build share their keys and outline, so they are counted before being taken apart.
+    """
+    shapes = (
+        messages.where(F.isnotnull(member_texts("payload", ["client_ts"])))
+        .groupBy(F.json_object_keys("payload").alias("names"), outline("payload").alias("outline"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("publish_time").alias("first_seen"),
             F.max("publish_time").alias("last_seen"),
         )
+    )
+    return (
+        shapes.withColumn("types", member_types("outline"))
+        .withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("field_name", last_named(F.col("field_name"), "names", "types").alias("json_type"))
+        .agg(*folded_columns({"line_count": F.sum, "first_seen": F.min, "last_seen": F.max}))
         .withColumn("in_contract", F.col("field_name").isin(PAYLOAD_KEYS))
     )

@@ -7,6 +7,7 @@ from examlake.functions.events import is_type
 from examlake.functions.text import present
 from examlake.operators.histograms import with_position
 from examlake.operators.joins import lookup
+from examlake.runtime import write_through
 from examlake.schemas import EVENTS, SITTING_KEY
 
 SAMPLED_EVENTS = {**EVENTS, "weight": "double"}
@@ -33,7 +34,7 @@ def sample_events(events: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
         .where("position <= quota")
         .selectExpr(*SITTING_KEY, "total / quota AS weight")
     )
-    return lookup(events, drawn, SITTING_KEY, "inner")
+    return lookup(events, write_through(drawn), SITTING_KEY, "inner")
 
 
 def sampled_sittings(sample: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from examlake.functions.events import ANSWERS, STORE_FAILURES, is_type
 from examlake.functions.text import present
 from examlake.functions.times import elapsed_seconds, floor_micros, micros
 from examlake.operators.failures import call_counts, is_failing, store_calls
-from examlake.operators.joins import keep_matching, lookup
+from examlake.operators.joins import lookup, narrowed_to
 from examlake.operators.timeline import look_ahead
+from examlake.runtime import materialize
 
 INCIDENT_SLOT = timedelta(minutes=10)
 
@@ -25,9 +26,10 @@ def store_error_recovery(events: DataFrame) -> DataFrame:
         .where(present("session_id") & (present("question_id") | ~is_type(*ANSWERS)))
         .withColumns({"target": target, "at": F.unix_micros("event_time")})
     )
-    errors = calls.where(is_type(*STORE_FAILURES))
+    copied = ["event_id", "student_id", "session_id", "question_id"]
+    errors = materialize(calls.where(is_type(*STORE_FAILURES)).select(*copied, "event_time", "target", "at"))
     instants = (
-        keep_matching(calls, errors, keys)
+        narrowed_to(calls, errors, keys)
         .groupBy(*keys, "at")
         .agg(F.min(F.when(~is_type(*STORE_FAILURES), F.col("event_time"))).alias("success"))
         .withColumn("next_success", F.col("success"))
@@ -36,10 +38,7 @@ def store_error_recovery(events: DataFrame) -> DataFrame:
         *keys, "at", F.coalesce("success", "next_success").alias("recovered_time")
     )
     return lookup(errors, recoveries, [*keys, "at"]).select(
-        "event_id",
-        "student_id",
-        "session_id",
-        "question_id",
+        *copied,
         F.col("event_time").alias("error_time"),
         F.when(F.col("target") == "", "test").otherwise("answer").alias("failed_call"),
         "recovered_time",

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from examlake.schemas import Schema
 
@@ -66,12 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and read them back.
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, through a Parquet table in the shared space.
 
-    Loops cut their lineage this way. A checkpoint would pass on Spark's size estimate, which every
-    join multiplies, whereas a written table has its true size.
+    A checkpoint passes on Spark's size estimate, which every join multiplies. A table has its true
+    size, so loops don't inflate the estimate and a small result is broadcast from the outset.
     """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -88,7 +88,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())).where(F.lit(False))
+    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0")
 
 
 def spread(rows: DataFrame) -> DataFrame:

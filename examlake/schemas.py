@@ -88,6 +88,11 @@ SITTING_KEY = ("test_id", "session_id")
 TAKER_KEY = ("test_id", "student_id")
 
 
+def pick(schema: Schema, *names: str) -> Schema:
+    """The named columns of a schema."""
+    return {name: schema[name] for name in names}
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())

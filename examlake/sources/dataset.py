@@ -18,6 +18,11 @@ INPUT_TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """Open Parquet files with a declared schema."""
+    return spark.read.schema(schemas.ddl(schema)).parquet(path)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Opens the tables in ``folder`` with their declared schemas."""
@@ -27,7 +32,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """One of ``INPUT_TABLES``."""
-        return self.spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", INPUT_TABLES[name])
 
     @property
     def feed(self) -> DataFrame:

@@ -1,12 +1,11 @@
 """JSON-lines files: the raw input of the batch job and its two fact outputs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import other_members, parse_object, to_object
+from examlake.functions.json_objects import other_members, rewrite_object
 from examlake.functions.times import iso_text, spaced_text
-from examlake.operators.ingest import typed_field, with_parsed_object
-from examlake.runtime import no_rows
+from examlake.runtime import materialize
 from examlake.schemas import EVENTS, PAYLOAD_FIELDS, SESSIONS, ddl
 
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
@@ -37,10 +36,6 @@ def write_event_lines(messages: DataFrame, path: str) -> None:
     in_order.select(F.regexp_replace("payload", r"[\r\n]", "\t")).write.text(path)
 
 
-def _renamed(members: Column, pattern: str, replacement: str) -> Column:
-    return F.transform(members, lambda item: item.withField("name", F.regexp_replace(item["name"], pattern, replacement)))
-
-
 def write_events_fact(events: DataFrame, path: str) -> None:
     """Replace the events fact: explicit nulls, space-separated times, and the extras at top level.
 
@@ -48,14 +43,14 @@ def write_events_fact(events: DataFrame, path: str) -> None:
     """
     times = [spaced_text(name).alias(name) for name in ("event_time", "process_ts")]
     columns = F.to_json(F.struct(*PAYLOAD_FIELDS, *times), _EXPLICIT_NULLS)
-    # Most extras are spliced in as they are; the rest are parsed and written anew.
-    needs_rewrite = F.col("extras").rlike(rf'"{_RESERVED_NAME}"|[\r\n]|\\u00[5-7]|\A(?!\{{")|\s\z')
-    rewritten = to_object(_renamed(other_members("parsed", "extras", []), rf"\A{_RESERVED_NAME}\z", "_$0"))
+    # Extras are spliced in as they are, unless they may hold a reserved name, plain or escaped, or
+    # aren't a tight, non-empty object on one line.
+    extras = F.col("extras")
+    is_awkward = extras.rlike(rf'"{_RESERVED_NAME}"|\\u00[5-7]|[\r\n]') | ~extras.startswith('{"') | ~extras.endswith("}")
+    rewritten = rewrite_object(extras, rename=lambda name: F.regexp_replace(name, rf"\A{_RESERVED_NAME}\z", "_$0"))
     (
-        events.select(columns.alias("columns"), "extras", needs_rewrite.alias("needs_rewrite"))
-        .withColumn("parsed", F.when(F.col("needs_rewrite"), parse_object("extras")))
-        .withColumn("extras", F.when(F.col("needs_rewrite"), rewritten).otherwise(F.col("extras")))
-        .selectExpr("coalesce(left(columns, length(columns) - 1) || ',' || substring(extras, 2), columns) AS line")
+        events.select(columns.alias("columns"), F.when(is_awkward, rewritten).otherwise(extras).alias("extras"))
+        .selectExpr("coalesce(trim(TRAILING '}' FROM columns) || ',' || trim(LEADING '{' FROM extras), columns)")
         .write.mode("overwrite")
         .text(path)
     )
@@ -63,24 +58,25 @@ def write_events_fact(events: DataFrame, path: str) -> None:
 
 def read_events_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read the events fact with its declared schema, gathering all other keys into ``extras``."""
-    columns = [name for name in EVENTS if name != "extras"]
-    extras = _renamed(other_members("parsed", "value", columns), rf"\A_({_RESERVED_NAME})\z", "$1")
-    return with_parsed_object(spark.read.text(path), "value").select(
-        *(typed_field(name, EVENTS[name]).alias(name) for name in columns), to_object(extras).alias("extras")
+    columns = {name: kind for name, kind in EVENTS.items() if name != "extras"}
+    times = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in ("event_time", "process_ts")}
+    fields = F.from_json("value", ddl(columns | dict.fromkeys(times, "string")), {"mode": "FAILFAST"})
+    extras = F.col("extras")
+    restored = rewrite_object(extras, rename=lambda name: F.regexp_replace(name, rf"\A_({_RESERVED_NAME})\z", "$1"))
+    return (
+        spark.read.text(path)
+        .select(F.inline(F.array(fields)), other_members("value", list(columns)).alias("extras"))
+        .withColumns(times | {"extras": F.when(extras.rlike(f'"_{_RESERVED_NAME}"'), restored).otherwise(extras)})
     )
 
 
 def write_sessions_fact(sessions: DataFrame, path: str) -> None:
-    """Replace the sessions fact: explicit nulls and ISO times. Without sessions no data file is left.
-
-    ``sessions`` is read twice, so callers cache it.
-    """
-    if sessions.isEmpty():
-        # An unpartitioned write would leave one empty file.
-        no_rows(sessions.sparkSession, SESSIONS).write.partitionBy("event_day").json(path, mode="overwrite")
-    else:
-        times = {name: iso_text(name) for name in ("session_start", "session_end")}
-        sessions.select(*SESSIONS).withColumns(times).write.options(**_EXPLICIT_NULLS).json(path, mode="overwrite")
+    """Replace the sessions fact: explicit nulls and ISO times. Without sessions no data file is left."""
+    times = {name: iso_text(name) for name in ("session_start", "session_end")}
+    facts = materialize(sessions.select(*SESSIONS).withColumns(times))
+    # For no rows, an unpartitioned write would still leave an empty file.
+    writer = facts.write.partitionBy("event_day") if facts.isEmpty() else facts.write
+    writer.options(**_EXPLICIT_NULLS).json(path, mode="overwrite")
 
 
 def read_sessions_fact(spark: SparkSession, path: str) -> DataFrame:

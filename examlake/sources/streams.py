@@ -1,16 +1,29 @@
 """Streaming sources with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examlake.schemas import Schema, ddl
 
 
-def read_folder_stream(spark: SparkSession, path: str, schema: Schema, max_batch_size: str | None = None) -> DataFrame:
+def read_folder_stream(spark: SparkSession, path: str, schema: Schema, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files are delivered, oldest file first.
 
-    ``max_batch_size``, such as ``"50g"``, spreads a backlog over several micro-batches.
+    ``max_batch_bytes`` spreads a backlog over several micro-batches.
     """
     reader = spark.readStream.schema(ddl(schema))
-    if max_batch_size is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_size)
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
+
+
+def from_kafka_records(records: DataFrame, max_partitions: int = 4096) -> DataFrame:
+    """Turn the records of Spark's Kafka source, for one topic, into bus messages.
+
+    The id rises with the offset, so copies of an event are ordered if producers key them by student.
+    """
+    return records.select(
+        (F.col("offset") * max_partitions + F.col("partition")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("payload"),
+    )

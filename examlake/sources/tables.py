@@ -42,10 +42,18 @@ class Table:
         """Whether any write has finished."""
         return bool(self._commits())
 
+    def latest_commit(self) -> int | None:
+        """The number of the last finished write."""
+        return max((commit.number for commit in self._commits()), default=None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were ``before`` a commit."""
         return self._scan(self._live_commits(before)).select(*self.schema)
 
+    def added_after(self, number: int) -> DataFrame:
+        """The rows that commits after the given one wrote."""
+        return self._scan([commit for commit in self._live_commits(None) if commit.number > number]).select(*self.schema)
+
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""
         self._write(rows, commit, "change")
@@ -74,10 +82,10 @@ class Table:
         return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*map(self._folder, commits))
 
     def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
-        latest = max((commit.number for commit in self._commits()), default=-1)
+        latest = self.latest_commit()
         if number is None:
-            number = latest + 1
-        elif number < latest:
+            number = 0 if latest is None else latest + 1
+        elif latest is not None and number < latest:
             raise ValueError(f"{self.path} is already at commit {latest}; commit {number} would rewrite its history.")
         writer = rows.select(*self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(Commit(number, kind)), mode="overwrite")

@@ -10,8 +10,8 @@ from examlake.operators.failures import MIN_ERRORS, call_counts, is_failing, sto
 from examlake.operators.student_history import valid_periods, with_version_on
 from examlake.operators.timeline import folded_columns
 from examlake.operators.views import ANSWER_COUNTS, TALLY_FOLDS, question_tallies, summarize_tallies
-from examlake.runtime import cached, materialize
-from examlake.schemas import QUESTION_KEY
+from examlake.runtime import cached, write_through
+from examlake.schemas import EVENTS, QUESTION_KEY, pick
 from examlake.sources.tables import KeyedTable
 from examlake.streaming.ingest import FirstArrivalStream
 from examlake.streaming.job import StreamJob
@@ -52,6 +52,8 @@ class QuestionSummaryStream(FirstArrivalStream):
 class StoreAlertsStream(StreamJob):
     """Raises an alert for each sliding window in which the store is failing, and withdraws it if need be."""
 
+    input_schema = pick(EVENTS, "event_type", "event_time")
+
     def __init__(self, spark: SparkSession, folder: str, length: str = "15 minutes", slide: str = "5 minutes"):
         super().__init__(spark, folder)
         self.length = length
@@ -87,9 +89,11 @@ class ClassActivityStream(StreamJob):
     Each batch is reduced to one row per day, student and test before it meets the dimensions.
     """
 
+    input_schema = pick(EVENTS, "student_id", "test_id", "event_type", "is_correct_answer", "event_time")
+
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame, tests: DataFrame):
         super().__init__(spark, folder)
-        self.classes = materialize(valid_periods(students).select("student_id", "valid_from", "valid_to", "class_name"))
+        self.classes = write_through(valid_periods(students))
         self.tests = tests
         schema = {**_CLASS_KEY, **dict.fromkeys(_CLASS_COUNTS, "bigint")}
         self.board = KeyedTable(spark, f"{folder}/board", schema, list(_CLASS_KEY))

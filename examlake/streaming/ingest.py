@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from examlake.functions.events import STORE_FAILURES, TIME_LIMIT, is_type
 from examlake.functions.times import HOUR, micros
-from examlake.operators.dedup import first_copies
+from examlake.operators.dedup import first_new_copies
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
-from examlake.operators.joins import lookup, not_yet_stored
+from examlake.operators.joins import drop_matching
 from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
 from examlake.runtime import cached
-from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS
+from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES
 from examlake.sources import archive, warehouse
 from examlake.sources.tables import Table
 from examlake.streaming.job import StreamJob
@@ -26,6 +26,8 @@ _IS_IDENTIFIED_EVENT = "reason IS NULL AND event_id IS NOT NULL"
 class IngestStream(StreamJob):
     """Parses messages into an events table, repeats included, and sets unusable lines aside."""
 
+    input_schema = MESSAGES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events", LANDED_EVENTS)
@@ -97,6 +99,8 @@ def _drop_neighbouring_copies(events: DataFrame) -> DataFrame:
 class FailureQueueStream(StreamJob):
     """Queues each unreadable message and each report of a failed store call once; all events pass on."""
 
+    input_schema = MESSAGES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events", LANDED_EVENTS)
@@ -116,7 +120,7 @@ class FailureQueueStream(StreamJob):
             F.coalesce("reason", F.lit("store_failure")).alias("reason"),
             F.when(F.isnull("reason"), F.col("error_payload")).alias("error_payload"),
         )
-        self.queue.append(not_yet_stored(failures.distinct(), self.queue.read(batch_id), ["message_id"]), batch_id)
+        self.queue.append(drop_matching(failures.distinct(), self.queue.read(batch_id), ["message_id"]), batch_id)
 
     def read(self) -> DataFrame:
         return self.queue.read()
@@ -130,6 +134,8 @@ class FirstArrivalStream(StreamJob):
     and lets the lowest message id win within a batch.
     """
 
+    input_schema = MESSAGES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.dead_letters = Table(spark, f"{folder}/dead_letters", DEAD_LETTERS)
@@ -151,9 +157,8 @@ class FirstArrivalStream(StreamJob):
             .agg((F.max("copies_so_far") - F.count("message_id")).alias("earlier_copies"))
             .where("earlier_copies > 0")
         )
-        arrivals = accepted(batch.where(F.isnull("copies_so_far")))
-        new = lookup(arrivals, seen_before, EVENT_KEY, "left_anti")
-        self.write_events(first_copies(new.select(*LANDED_EVENTS), ["message_id"]), batch_id)
+        arrivals = accepted(batch.where(F.isnull("copies_so_far"))).select(*LANDED_EVENTS)
+        self.write_events(first_new_copies(arrivals, seen_before, ["message_id"]), batch_id)
 
 
 class DedupStream(FirstArrivalStream):

@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from examlake.runtime import cached, no_rows
+from examlake.schemas import Schema
 
 
 class StreamJob(ABC):
@@ -15,6 +16,9 @@ class StreamJob(ABC):
     :meth:`write_batch` is therefore named after the batch and builds only on earlier batches.
     """
 
+    # The columns that the job reads from its stream.
+    input_schema: Schema
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -31,18 +35,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else work off the backlog and stop."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job over ``stream``, ready to be given a trigger and started any number of times."""
         return (
-            self.transform(stream)
+            self.transform(stream.select(*self.input_schema))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else work off the backlog and stop."""
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        return self.writer(stream).trigger(**trigger).start()
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution, and with it the splitting of hot
         # keys, turned off. The union moves the batch to the job's session.

@@ -2,21 +2,29 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.sources.streams import read_folder_stream
 from examlake.streaming.job import StreamJob
 
+# Files are cut small enough to give every core work, but not below this many rows.
+_MIN_FILE_ROWS = 8_000
 
-def _deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut the range of an integer or timestamp column into ``count`` equal parts."""
-    position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return [rows]
-    edges = sorted({low + (high + 1 - low) * part // count for part in range(count + 1)})
-    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(edges)]
+
+def _plan_deliveries(rows: DataFrame, order: str, deliveries: int) -> tuple[list[Column], int]:
+    """Filters that cut the range of an integer or timestamp column into equal parts, and the row count."""
+    is_time = dict(rows.dtypes)[order] == "timestamp"
+    position = F.unix_micros(order) if is_time else F.col(order)
+    low, high, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    if count == 0:
+        return [F.lit(True)], 0
+
+    def value(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
+
+    edges = sorted({low + (high + 1 - low) * part // deliveries for part in range(deliveries + 1)})
+    return [F.col(order).between(value(start), value(end - 1)) for start, end in pairwise(edges)], count
 
 
 def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
@@ -26,7 +34,12 @@ def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) ->
     job resumes from its checkpoint, works it off and stops, just as a scheduled job does.
     """
     inbox = f"{job.folder}/inbox"
-    for delivery in _deliveries(rows, order, deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        job.start(read_folder_stream(job.spark, inbox, dict(rows.dtypes))).awaitTermination()
+    parts, count = _plan_deliveries(rows, order, deliveries)
+    file_rows = max(_MIN_FILE_ROWS, count // (len(parts) * job.spark.sparkContext.defaultParallelism))
+    writer = None
+    for part in parts:
+        delivery = rows.where(part).select(*job.input_schema)
+        delivery.write.option("maxRecordsPerFile", file_rows).parquet(inbox, mode="append")
+        writer = writer or job.writer(read_folder_stream(job.spark, inbox, job.input_schema))
+        writer.trigger(availableNow=True).start().awaitTermination()
     return job.read()

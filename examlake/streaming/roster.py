@@ -17,6 +17,8 @@ class RosterStream(StreamJob):
     backdated update comes before it. Each batch rebuilds the history of the students it names.
     """
 
+    input_schema = STUDENT_UPDATES
+
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         super().__init__(spark, folder)
         self.initial = initial

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from examlake.functions.events import SESSION_TTL, SUBMISSIONS, TIME_LIMIT, is_timed, is_type, time_of
 from examlake.functions.text import present
 from examlake.functions.times import HOUR, floor_time
-from examlake.operators.joins import lookup, not_yet_stored
+from examlake.operators.joins import drop_matching, lookup
 from examlake.operators.kpis import session_markers
 from examlake.operators.lateness import overrun
 from examlake.operators.sessions import SUBMITTED_QUESTION, combine_slots
 from examlake.operators.views import is_completed
-from examlake.runtime import cached
-from examlake.schemas import SESSION_MEASURES
+from examlake.schemas import EVENTS, SESSION_MEASURES, pick
 from examlake.sources.tables import KeyedTable, Table
 from examlake.streaming.job import StreamJob
 
@@ -22,13 +21,7 @@ _PIECE_KEY = {"session_id": "string", "slot": "timestamp", "question_id": "strin
 _PIECES = {**_PIECE_KEY, "first_time": "timestamp", "last_time": "timestamp", "questions_submitted": "bigint"}
 _MARKERS = {"session_id": "string", "session_start_time": "timestamp", "session_end_time": "timestamp"}
 _HOURS = {"hour_start": "timestamp", "sessions_started": "bigint", "sessions_completed": "bigint"}
-_SUBMISSIONS = {
-    "session_id": "string",
-    "student_id": "string",
-    "event_id": "string",
-    "event_type": "string",
-    "event_time": "timestamp",
-}
+_SUBMISSIONS = pick(EVENTS, "session_id", "student_id", "event_id", "event_type", "event_time")
 
 
 class SessionFactsStream(StreamJob):
@@ -38,6 +31,8 @@ class SessionFactsStream(StreamJob):
     even a huge session is spread over many tasks. Each batch reassembles the sessions it touched.
     """
 
+    input_schema = pick(EVENTS, "session_id", "question_id", "event_type", "event_time")
+
     def __init__(self, spark: SparkSession, folder: str, ttl: timedelta = SESSION_TTL):
         super().__init__(spark, folder)
         self.ttl = ttl
@@ -76,6 +71,8 @@ class SessionFactsStream(StreamJob):
 class HourlySessionsStream(StreamJob):
     """Counts started and completed sessions per clock hour. A further marker can move a session."""
 
+    input_schema = pick(EVENTS, "session_id", "event_type", "event_time")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.markers = KeyedTable(spark, f"{folder}/markers", _MARKERS, ["session_id"])
@@ -106,6 +103,8 @@ class LateSubmissionsStream(StreamJob):
     case an earlier marker turns up.
     """
 
+    input_schema = _SUBMISSIONS
+
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = TIME_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
@@ -121,8 +120,7 @@ class LateSubmissionsStream(StreamJob):
         self.waiting.append(batch.where(is_timed()), batch_id)
         starts = batch.where(F.isnotnull("session_start_time")).select("session_id", "session_start_time")
         late = lookup(self.waiting.read(), starts, ["session_id"], "left_semi", where=overrun(self.limit) > 0)
-        with cached(late.distinct()) as late:
-            self.late.append(not_yet_stored(late, self.late.read(batch_id), list(_SUBMISSIONS)), batch_id)
+        self.late.append(drop_matching(late.distinct(), self.late.read(batch_id), list(_SUBMISSIONS)), batch_id)
 
     def read(self) -> DataFrame:
         return self.late.read()

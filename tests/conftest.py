@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from examlake.runtime import session_builder
+from examlake.sources.dataset import Dataset
+from tests.building import write_awkward_dataset, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,39 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Dataset:
+    """A small dataset full of ties, nulls, repeats and boundary cases."""
+    return Dataset(spark, write_awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=2))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Dataset:
+    """A dataset whose tables have no rows."""
+    return Dataset(spark, write_dataset(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session")
+def large(spark, data_root) -> Dataset:
+    """The sample dataset that is large enough for statistics."""
+    return Dataset(spark, str(data_root / "sf0.1"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
