@@ -9,7 +9,7 @@ from examlake.functions.text import known_difficulty
 from examlake.models.classifier import never_certain
 from examlake.models.responses import RESPONSE_KEY, add_effects, chance, first_responses, group_effects
 from examlake.operators.joins import lookup
-from examlake.runtime import materialize
+from examlake.runtime import materialize, write_through
 from examlake.schemas import QUESTION_KEY
 
 
@@ -24,7 +24,7 @@ def predict_answer_correctness(events: DataFrame, questions: DataFrame, cutoff:
     responses = materialize(lookup(first_responses(events), tags, QUESTION_KEY)).withColumn("log_odds", F.lit(0.0))
     is_past = F.col("response_time") < F.lit(cutoff)
     for keys in (["tag"], QUESTION_KEY, ["student_id"]):
-        effects = materialize(group_effects(responses.where(is_past), keys))
+        effects = write_through(group_effects(responses.where(is_past), keys))
         responses = add_effects(responses, effects, keys)
     p_correct = never_certain(chance(F.col("log_odds")))
     return responses.where(~is_past).select(*RESPONSE_KEY, "is_correct", p_correct.alias("p_correct"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from examlake.functions.events import SESSION_TTL, is_timed, is_type
 from examlake.functions.text import missing, present
 from examlake.functions.times import SECOND, elapsed_seconds, micros, utc_date, whole
-from examlake.operators.timeline import Folds, folded_columns, time_slots, with_pauses
+from examlake.operators.timeline import folded_columns, time_slots, with_pauses
 from examlake.schemas import SESSION_MEASURES
 
 # The event types that the sessions fact counts as a submitted question.
@@ -25,32 +25,15 @@ def _first_event(tie_break: Sequence[str]) -> Column:
     return F.min(F.struct("event_time", *tie_break, ids)).alias("first_event")
 
 
-def combine_slots(
-    slots: DataFrame, questions: DataFrame, key: str, ttl: timedelta, also: Folds | None = None
-) -> DataFrame:
-    """Assemble the session measures from partial summaries.
+def _expired(ttl: timedelta) -> Column:
+    """Aggregate over a session's time slots: 1 if any pause is longer than ``ttl``, else 0."""
+    return (F.count_if(F.col("pause") > micros(ttl)) > 0).cast("int").alias("expired")
 
-    ``slots`` holds time slots no wider than ``ttl`` with their ``questions_submitted``, and
-    ``questions`` one row per session and distinct question. Slot columns in ``also`` are carried along.
-    """
-    question_counts = questions.groupBy(key).agg(F.count("*").alias("questions_viewed"))
-    return (
-        with_pauses(slots.unionByName(question_counts, allowMissingColumns=True), [key])
-        .groupBy(key)
-        .agg(
-            F.min("first_time").alias("session_start"),
-            F.max("last_time").alias("session_end"),
-            F.coalesce(F.sum("questions_viewed"), F.lit(0)).alias("questions_viewed"),
-            F.sum("questions_submitted").alias("questions_submitted"),
-            (F.count_if(F.col("pause") > micros(ttl)) > 0).cast("int").alias("expired"),
-            *folded_columns(also or {}),
-        )
-        .withColumns(
-            {
-                "duration_seconds": elapsed_seconds("session_start", "session_end"),
-                "event_day": utc_date("session_start"),
-            }
-        )
+
+def with_duration_and_day(sessions: DataFrame) -> DataFrame:
+    """Add ``duration_seconds`` and ``event_day``, from ``session_start`` and ``session_end``."""
+    return sessions.withColumns(
+        {"duration_seconds": elapsed_seconds("session_start", "session_end"), "event_day": utc_date("session_start")}
     )
 
 
@@ -67,12 +50,29 @@ def session_facts(
     expired if it holds a silence longer than ``ttl``. Each boolean column in ``flags`` is reported
     as true if it is true on any of the session's events.
     """
-    any_event = dict.fromkeys(flags, F.max)
+    any_event = folded_columns(dict.fromkeys(flags, F.max))
     submitted = F.count_if(is_type(*SUBMITTED_QUESTION)).alias("questions_submitted")
-    slots = time_slots(events, [key], ttl, submitted, _first_event(tie_break), *folded_columns(any_event))
-    questions = events.where(is_timed() & present("question_id")).select(key, "question_id").distinct()
-    return combine_slots(slots, questions, key, ttl, {"first_event": F.min, **any_event}).select(
-        key, *flags, "first_event.ids.test_id", "first_event.ids.student_id", *SESSION_MEASURES
+    slots = time_slots(events, [key], ttl, submitted, _first_event(tie_break), *any_event)
+    # Distinct counts don't add up over slots, so they are made apart and come in as one more row per session.
+    questions = (
+        events.where(is_timed() & present("question_id"))
+        .groupBy(key)
+        .agg(F.count_distinct("question_id").alias("questions_viewed"))
+    )
+    return (
+        with_pauses(slots.unionByName(questions, allowMissingColumns=True), [key])
+        .groupBy(key)
+        .agg(
+            F.min("first_event").alias("first_event"),
+            F.min("first_time").alias("session_start"),
+            F.max("last_time").alias("session_end"),
+            F.coalesce(F.sum("questions_viewed"), F.lit(0)).alias("questions_viewed"),
+            F.sum("questions_submitted").alias("questions_submitted"),
+            _expired(ttl),
+            *any_event,
+        )
+        .transform(with_duration_and_day)
+        .select(key, *flags, "first_event.ids.*", *SESSION_MEASURES)
     )
 
 
@@ -94,11 +94,8 @@ def session_bounds(events: DataFrame) -> DataFrame:
 
 def session_expiry(events: DataFrame, ttl: timedelta = SESSION_TTL) -> DataFrame:
     """``expired`` is 1 for each session that holds a silence longer than ``ttl``, else 0."""
-    return (
-        with_pauses(time_slots(events, ["session_id"], ttl), ["session_id"])
-        .groupBy("session_id")
-        .agg((F.count_if(F.col("pause") > micros(ttl)) > 0).cast("int").alias("expired"))
-    )
+    slots = time_slots(events, ["session_id"], ttl)
+    return with_pauses(slots, ["session_id"]).groupBy("session_id").agg(_expired(ttl))
 
 
 def with_session_key(events: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ from examlake.operators.views import question_tallies, wrong_answer_rate
 from examlake.runtime import materialize
 from examlake.schemas import QUESTION_KEY, SITTING_KEY
 
+# Half an hour has 36,000 bins of this many microseconds, which bounds both histograms of a median.
+_DWELL_BIN = 50_000
+
 
 def hardest_questions(
     events: DataFrame, tests: DataFrame, questions: DataFrame, places: int = 10, min_attempts: int = 10
@@ -154,14 +157,13 @@ def view_dwells(events: DataFrame, longest: timedelta = SESSION_TTL) -> DataFram
 
 def question_dwell_time(events: DataFrame) -> DataFrame:
     """Per question, the mean, median and longest time that students stayed on it."""
-    second = micros(SECOND)
     dwells = materialize(view_dwells(events))
     summary = dwells.groupBy(*QUESTION_KEY).agg(
         F.count("*").alias("view_count"), F.avg("dwell").alias("mean"), F.max("dwell").alias("max")
     )
-    return summary.join(fine_grained_median(dwells, QUESTION_KEY, "dwell", second), list(QUESTION_KEY)).select(
-        *QUESTION_KEY, "view_count", *((F.col(name) / second).alias(f"{name}_seconds") for name in ("mean", "median", "max"))
-    )
+    medians = fine_grained_median(dwells, QUESTION_KEY, "dwell", _DWELL_BIN)
+    in_seconds = [(F.col(name) / micros(SECOND)).alias(f"{name}_seconds") for name in ("mean", "median", "max")]
+    return summary.join(medians, list(QUESTION_KEY)).select(*QUESTION_KEY, "view_count", *in_seconds)
 
 
 def question_dropoff(events: DataFrame, questions: DataFrame) -> DataFrame:

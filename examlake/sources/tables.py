@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import keep_matching
+from examlake.operators.joins import lookup
 from examlake.operators.timeline import Folds, folded_columns
-from examlake.runtime import find_files, no_rows
+from examlake.runtime import cached, find_files, no_rows
 from examlake.schemas import Schema, ddl
 
 
@@ -103,11 +103,11 @@ class KeyedTable(Table):
     max_commits: int = 32
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those ``matching`` a DataFrame of some of the key columns."""
+        """The current rows, optionally only for the keys that occur in ``matching``."""
         commits = self._live_commits(before)
         rows = self._scan(commits)
         if matching is not None:
-            rows = keep_matching(rows, matching, matching.columns)
+            rows = lookup(rows, matching.select(*self.keys), self.keys, "left_semi")
         return (self._newest(rows) if len(commits) > 1 else rows).select(*self.schema)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
@@ -121,8 +121,10 @@ class KeyedTable(Table):
 
     def accumulate(self, changes: DataFrame, folds: Folds, commit: int) -> None:
         """Fold ``changes`` into the rows of their keys. Repeating the commit doesn't count them twice."""
-        earlier = self.read(before=commit, matching=changes.select(*self.keys))
-        self.upsert(earlier.unionByName(changes).groupBy(*self.keys).agg(*folded_columns(folds)), commit)
+        totals = folded_columns(folds)
+        with cached(changes.groupBy(*self.keys).agg(*totals)) as per_key:
+            earlier = self.read(before=commit, matching=per_key)
+            self.upsert(earlier.unionByName(per_key).groupBy(*self.keys).agg(*totals), commit)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))

@@ -8,9 +8,8 @@ from examlake.functions.times import utc_date
 from examlake.operators.enrich import with_subject
 from examlake.operators.failures import MIN_ERRORS, call_counts, is_failing, store_calls
 from examlake.operators.student_history import valid_periods, with_version_on
-from examlake.operators.timeline import folded_columns
 from examlake.operators.views import ANSWER_COUNTS, TALLY_FOLDS, question_tallies, summarize_tallies
-from examlake.runtime import cached, write_through
+from examlake.runtime import write_through
 from examlake.schemas import EVENTS, QUESTION_KEY, pick
 from examlake.sources.tables import KeyedTable
 from examlake.streaming.ingest import FirstArrivalStream
@@ -42,8 +41,7 @@ class QuestionSummaryStream(FirstArrivalStream):
         self.tallies = KeyedTable(spark, f"{folder}/questions", _QUESTION_TALLIES, QUESTION_KEY)
 
     def write_events(self, events: DataFrame, batch_id: int) -> None:
-        with cached(question_tallies(events)) as changes:
-            self.tallies.accumulate(changes, TALLY_FOLDS, batch_id)
+        self.tallies.accumulate(question_tallies(events), TALLY_FOLDS, batch_id)
 
     def read(self) -> DataFrame:
         return summarize_tallies(self.tallies.read(), QUESTION_KEY)
@@ -111,9 +109,7 @@ class ClassActivityStream(StreamJob):
             F.count_if(is_type("test_submit")).alias("test_submits"),
         )
         placed = with_subject(with_version_on(activity, self.classes, F.col("event_day")), self.tests)
-        folds = dict.fromkeys(_CLASS_COUNTS, F.sum)
-        with cached(placed.groupBy(*_CLASS_KEY).agg(*folded_columns(folds))) as changes:
-            self.board.accumulate(changes, folds, batch_id)
+        self.board.accumulate(placed, dict.fromkeys(_CLASS_COUNTS, F.sum), batch_id)
 
     def read(self) -> DataFrame:
         return self.board.read()

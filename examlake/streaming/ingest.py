@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from examlake.functions.events import STORE_FAILURES, TIME_LIMIT, is_type
 from examlake.functions.times import HOUR, micros
-from examlake.operators.dedup import first_new_copies
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.joins import drop_matching
 from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
@@ -78,6 +77,11 @@ class HorizonDedupStream(IngestStream):
         )
         return add_process_ts(unique.unionByName(lines.where(f"NOT ({_IS_IDENTIFIED_EVENT})")))
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark adds empty batches that only expire state. Counting their rows is enough to run them.
+        if batch.count() > 0:
+            super().write_batch(batch, batch_id)
+
 
 def _drop_neighbouring_copies(events: DataFrame) -> DataFrame:
     """Keep one copy of an event per Arrow batch.
@@ -120,7 +124,10 @@ class FailureQueueStream(StreamJob):
             F.coalesce("reason", F.lit("store_failure")).alias("reason"),
             F.when(F.isnull("reason"), F.col("error_payload")).alias("error_payload"),
         )
-        self.queue.append(drop_matching(failures.distinct(), self.queue.read(batch_id), ["message_id"]), batch_id)
+        # Ids rise with arrival, so this filter lets the scan skip nearly all of the queue.
+        lowest_id = batch.agg(F.min("message_id")).first()[0]
+        queued = self.queue.read(before=batch_id).where(F.col("message_id") >= lowest_id)
+        self.queue.append(drop_matching(failures.distinct(), queued, ["message_id"]), batch_id)
 
     def read(self) -> DataFrame:
         return self.queue.read()
@@ -151,14 +158,18 @@ class FirstArrivalStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.dead_letters.append(rejected(batch), batch_id)
-        seen_before = (
+        new_events = (
             batch.where(_IS_IDENTIFIED_EVENT)
             .groupBy(*EVENT_KEY)
-            .agg((F.max("copies_so_far") - F.count("message_id")).alias("earlier_copies"))
-            .where("earlier_copies > 0")
+            .agg(
+                F.min_by(F.struct(*LANDED_EVENTS), "message_id").alias("first_copy"),
+                (F.count("message_id") == F.max("copies_so_far")).alias("is_new"),
+            )
+            .where("is_new")
+            .select("first_copy.*")
         )
-        arrivals = accepted(batch.where(F.isnull("copies_so_far"))).select(*LANDED_EVENTS)
-        self.write_events(first_new_copies(arrivals, seen_before, ["message_id"]), batch_id)
+        anonymous = accepted(batch).where(F.isnull("event_id")).select(*LANDED_EVENTS)
+        self.write_events(new_events.union(anonymous), batch_id)
 
 
 class DedupStream(FirstArrivalStream):

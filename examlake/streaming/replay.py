@@ -1,8 +1,10 @@
 """Backfills: running a streaming job over a stored table, in the order in which its rows arrived."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.sources.streams import read_folder_stream
@@ -10,6 +12,19 @@ from examlake.streaming.job import StreamJob
 
 # Files are cut small enough to give every core work, but not below this many rows.
 _MIN_FILE_ROWS = 8_000
+# A stream commits every partition of its state in every batch, so partitions shouldn't be nearly empty.
+_MIN_PARTITION_ROWS = 500_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    configured = int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, min(configured, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
 
 
 def _plan_deliveries(rows: DataFrame, order: str, deliveries: int) -> tuple[list[Column], int]:
@@ -35,11 +50,13 @@ def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) ->
     """
     inbox = f"{job.folder}/inbox"
     parts, count = _plan_deliveries(rows, order, deliveries)
-    file_rows = max(_MIN_FILE_ROWS, count // (len(parts) * job.spark.sparkContext.defaultParallelism))
+    cores = job.spark.sparkContext.defaultParallelism
+    file_rows = max(_MIN_FILE_ROWS, count // (len(parts) * cores))
     writer = None
-    for part in parts:
-        delivery = rows.where(part).select(*job.input_schema)
-        delivery.write.option("maxRecordsPerFile", file_rows).parquet(inbox, mode="append")
-        writer = writer or job.writer(read_folder_stream(job.spark, inbox, job.input_schema))
-        writer.trigger(availableNow=True).start().awaitTermination()
+    with _at_most_partitions(job.spark, max(cores, count // _MIN_PARTITION_ROWS)):
+        for part in parts:
+            delivery = rows.where(part).select(*job.input_schema)
+            delivery.write.option("maxRecordsPerFile", file_rows).parquet(inbox, mode="append")
+            writer = writer or job.writer(read_folder_stream(job.spark, inbox, job.input_schema))
+            writer.trigger(availableNow=True).start().awaitTermination()
     return job.read()

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from examlake.functions.events import SESSION_TTL, SUBMISSIONS, TIME_LIMIT, is_timed, is_type, time_of
 from examlake.functions.text import present
-from examlake.functions.times import HOUR, floor_time
+from examlake.functions.times import HOUR, elapsed, floor_micros, floor_time, micros, whole
 from examlake.operators.joins import drop_matching, lookup
 from examlake.operators.kpis import session_markers
 from examlake.operators.lateness import overrun
-from examlake.operators.sessions import SUBMITTED_QUESTION, combine_slots
+from examlake.operators.sessions import SUBMITTED_QUESTION, with_duration_and_day
 from examlake.operators.views import is_completed
-from examlake.schemas import EVENTS, SESSION_MEASURES, pick
+from examlake.schemas import EVENTS, SESSION_MEASURES, SESSIONS, pick
 from examlake.sources.tables import KeyedTable, Table
 from examlake.streaming.job import StreamJob
 
-_PIECE_KEY = {"session_id": "string", "slot": "timestamp", "question_id": "string"}
-_PIECES = {**_PIECE_KEY, "first_time": "timestamp", "last_time": "timestamp", "questions_submitted": "bigint"}
+_SESSION_FOLDS = {
+    "session_start": F.min,
+    "session_end": F.max,
+    "questions_viewed": F.sum,
+    "questions_submitted": F.sum,
+    "bridges": F.sum,
+}
+_SESSION_TOTALS = pick({**SESSIONS, "bridges": "bigint"}, "session_id", *_SESSION_FOLDS)
 _MARKERS = {"session_id": "string", "session_start_time": "timestamp", "session_end_time": "timestamp"}
 _HOURS = {"hour_start": "timestamp", "sessions_started": "bigint", "sessions_completed": "bigint"}
 _SUBMISSIONS = pick(EVENTS, "session_id", "student_id", "event_id", "event_type", "event_time")
@@ -27,8 +33,11 @@ _SUBMISSIONS = pick(EVENTS, "session_id", "student_id", "event_id", "event_type"
 class SessionFactsStream(StreamJob):
     """Keeps the sessions fact live. A delayed event can move a session's bounds or undo its expiry.
 
-    A session's state is split into pieces of fixed size, one per time slot and one per question, so
-    even a huge session is spread over many tasks. Each batch reassembles the sessions it touched.
+    Time is cut into slots as wide as ``ttl``. The border between two slots is *bridged* once the
+    session has events on both sides that are at most ``ttl`` apart, and a session has expired while
+    any border inside it isn't. Bridges, like distinct questions, are only ever added, so all of a
+    session's measures are running totals. Its state is split by border and question, which spreads
+    even a huge session over many tasks.
     """
 
     input_schema = pick(EVENTS, "session_id", "question_id", "event_type", "event_time")
@@ -36,36 +45,42 @@ class SessionFactsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ttl: timedelta = SESSION_TTL):
         super().__init__(spark, folder)
         self.ttl = ttl
-        self.pieces = KeyedTable(spark, f"{folder}/pieces", _PIECES, list(_PIECE_KEY))
-        schema = {"session_id": "string", **SESSION_MEASURES}
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_TOTALS, ["session_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        for_slot = F.col("for_slot")
+        events = stream.where(is_timed())
+        return events.drop("question_id").unionByName(self._new_questions_and_bridges(events), allowMissingColumns=True)
+
+    def _new_questions_and_bridges(self, events: DataFrame) -> DataFrame:
+        role, time = F.col("role"), F.col("event_time")
+        slot = floor_micros(F.unix_micros(time), self.ttl)
+        border = F.when(role == "after_border", slot).when(role == "before_border", slot + micros(self.ttl))
+        gap = elapsed(F.max(F.when(role == "before_border", time)), F.min(F.when(role == "after_border", time)))
         return (
-            stream.where(is_timed())
-            .withColumn("for_slot", F.explode(F.lit([True, False])))
-            .where(for_slot | present("question_id"))
-            .groupBy(
-                "session_id",
-                F.when(for_slot, floor_time("event_time", self.ttl)).alias("slot"),
-                F.when(~for_slot, F.col("question_id")).alias("question_id"),
-            )
-            .agg(
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.count_if(is_type(*SUBMITTED_QUESTION)).alias("questions_submitted"),
-            )
+            events.withColumn("role", F.explode(F.lit(["after_border", "before_border", "question"])))
+            .withColumns({"border": border, "question_id": F.when(role == "question", F.col("question_id"))})
+            .groupBy("session_id", "border", "question_id")
+            .agg(gap.alias("gap"))
+            .where(present("question_id") | (F.col("gap") <= micros(self.ttl)))
+            .drop("gap")
+            .dropDuplicates(["session_id", "border", "question_id"])
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.pieces.upsert(batch, batch_id)
-        pieces = self.pieces.read(matching=batch.select("session_id"))
-        slots, questions = pieces.where(F.isnotnull("slot")), pieces.where(F.isnull("slot"))
-        self.sessions.upsert(combine_slots(slots, questions, "session_id", self.ttl), batch_id)
+        changes = batch.groupBy("session_id").agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("question_id").alias("questions_viewed"),
+            F.count_if(is_type(*SUBMITTED_QUESTION)).alias("questions_submitted"),
+            F.count("border").alias("bridges"),
+        )
+        self.sessions.accumulate(changes, _SESSION_FOLDS, batch_id)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        first_slot, last_slot = floor_time("session_start", self.ttl), floor_time("session_end", self.ttl)
+        expired = F.col("bridges") < whole(elapsed(first_slot, last_slot), self.ttl)
+        facts = with_duration_and_day(self.sessions.read().withColumn("expired", expired.cast("int")))
+        return facts.select("session_id", *SESSION_MEASURES)
 
 
 class HourlySessionsStream(StreamJob):
@@ -83,11 +98,11 @@ class HourlySessionsStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.markers.upsert(batch, batch_id)
-        earlier = self.markers.read(before=batch_id, matching=batch.select("session_id"))
+        earlier = self.markers.read(before=batch_id, matching=batch)
         moves = batch.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
-        start_hour = floor_time("session_start_time", HOUR)
-        end_hour = F.when(is_completed(), floor_time("session_end_time", HOUR))
-        changes = moves.select(F.stack(F.lit(2), start_hour, "sign", F.lit(0), end_hour, F.lit(0), "sign").alias(*_HOURS))
+        started = floor_time("session_start_time", HOUR), "sign", F.lit(0)
+        completed = F.when(is_completed(), floor_time("session_end_time", HOUR)), F.lit(0), "sign"
+        changes = moves.select(F.stack(F.lit(2), *started, *completed).alias(*_HOURS))
         folds = {"sessions_started": F.sum, "sessions_completed": F.sum}
         self.hours.accumulate(changes.where(F.isnotnull("hour_start")), folds, batch_id)
 
@@ -99,8 +114,8 @@ class LateSubmissionsStream(StreamJob):
     """Reports each late submission once, as soon as both it and a start marker have arrived.
 
     The state is each session's earliest start. Joining the two streams instead would pair every
-    marker of a session with every submission. Submissions that aren't late yet wait in a table, in
-    case an earlier marker turns up.
+    marker of a session with every submission. Submissions are also kept in a table, in case an
+    earlier marker turns up.
     """
 
     input_schema = _SUBMISSIONS
@@ -108,19 +123,25 @@ class LateSubmissionsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = TIME_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
-        self.waiting = Table(spark, f"{folder}/waiting", _SUBMISSIONS)
+        self.submissions = Table(spark, f"{folder}/submissions", {**_SUBMISSIONS, "at": "bigint"})
         self.late = Table(spark, f"{folder}/late_submissions", _SUBMISSIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.where(is_timed() & present("session_id") & is_type("session_start", *SUBMISSIONS))
         starts = events.groupBy("session_id").agg(F.min(time_of("session_start")).alias("session_start_time"))
-        return events.where(is_type(*SUBMISSIONS)).select(*_SUBMISSIONS).unionByName(starts, allowMissingColumns=True)
+        return events.withColumn("at", F.unix_micros("event_time")).unionByName(starts, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.waiting.append(batch.where(is_timed()), batch_id)
+        candidates = batch.where(is_type(*SUBMISSIONS)).select(*self.submissions.schema)
+        self.submissions.append(candidates, batch_id)
+        # Only a new marker can make a kept submission late, so the scan skips those older than any of them.
+        oldest_marker = batch.where(is_type("session_start")).agg(F.min("at")).first()[0]
+        if oldest_marker is not None:
+            kept = self.submissions.read(before=batch_id)
+            candidates = candidates.union(kept.where(F.col("at") > oldest_marker + micros(self.limit)))
         starts = batch.where(F.isnotnull("session_start_time")).select("session_id", "session_start_time")
-        late = lookup(self.waiting.read(), starts, ["session_id"], "left_semi", where=overrun(self.limit) > 0)
-        self.late.append(drop_matching(late.distinct(), self.late.read(batch_id), list(_SUBMISSIONS)), batch_id)
+        late = lookup(candidates, starts, ["session_id"], "left_semi", where=overrun(self.limit) > 0).distinct()
+        self.late.append(drop_matching(late, self.late.read(before=batch_id), list(_SUBMISSIONS)), batch_id)
 
     def read(self) -> DataFrame:
         return self.late.read()
