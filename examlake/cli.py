@@ -82,7 +82,8 @@ def replay_dead_letters(spark: SparkSession, store_dir: str) -> None:
 
 def refresh_dashboards(spark: SparkSession, feed_path: str, store_dir: str, output_dir: str) -> None:
     """Merge bus messages into an event store and publish the KPI tables."""
-    Dashboards(spark, output_dir).refresh(EventStore(spark, store_dir), read_parquet(spark, feed_path, schemas.MESSAGES))
+    messages = read_parquet(spark, feed_path, schemas.MESSAGES)
+    Dashboards(spark, output_dir).refresh(EventStore(spark, store_dir), messages)
 
 
 def archive(spark: SparkSession, store_dir: str, archive_dir: str) -> None:

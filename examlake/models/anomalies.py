@@ -31,7 +31,8 @@ def _step_measures(events: DataFrame) -> DataFrame:
     followed by one of the next kind. Of simultaneous events, the first in ``EVENT_TYPES`` comes first.
     """
     kind = F.coalesce(F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")), F.lit(0))
-    moments = events.where(is_timed()).select("session_id", (F.unix_micros("event_time") + kind).alias("at"), kind.alias("kind"))
+    at = F.unix_micros("event_time") + kind
+    moments = events.where(is_timed()).select("session_id", at.alias("at"), kind.alias("kind"))
     gap = F.least(F.col("next.at") - F.col("at"), F.lit(micros(SESSION_TTL))) / micros(SECOND)
     steps = materialize(
         look_ahead(moments.distinct().withColumn("next", F.struct("at", "kind")), ["session_id"], {"next": F.min})

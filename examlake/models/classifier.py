@@ -32,9 +32,10 @@ def with_class_chances(rows: DataFrame, features: Sequence[Column], label: Colum
     if sum(count > 0 for count in counts) < 2:
         return rows.withColumn("chances", F.lit([(count + 1) / (sum(counts) + classes) for count in counts]))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    coefficients, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
     # Applied as column arithmetic, the model needs no vector per row and stays in generated code.
     scores = [
         sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(intercept))
-        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist(), strict=True)
+        for weights, intercept in zip(coefficients, intercepts, strict=True)
     ]
     return rows.withColumn("chances", F.array(*scores)).withColumn("chances", _softmax("chances", len(scores)))

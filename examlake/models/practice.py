@@ -64,14 +64,17 @@ def _unseen_positions(learners: DataFrame, seen: DataFrame, count: int) -> DataF
     )
 
 
-def recommend_practice_questions(events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5) -> DataFrame:
+def recommend_practice_questions(
+    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5
+) -> DataFrame:
     """For each student, the ``count`` unseen questions of their subjects that their peers miss most.
 
     ``peers_wrong`` of ``peers`` got the question wrong at the first try, and ``miss_rate`` estimates
     the chance that the student would. A question is seen if the student has any event on it.
     """
     bank = with_subject(questions, tests).select(*QUESTION_KEY, folded("subject").alias("subject"))
-    responses = materialize(lookup(first_responses(events), bank, QUESTION_KEY, "inner")).withColumn("log_odds", F.lit(0.0))
+    responses = materialize(lookup(first_responses(events), bank, QUESTION_KEY, "inner"))
+    responses = responses.withColumn("log_odds", F.lit(0.0))
     responses = materialize(add_effects(responses, group_effects(responses, QUESTION_KEY), QUESTION_KEY))
     band = F.round(F.col("effect") / _BAND_WIDTH).cast("int").alias("band")
     learners = materialize(group_effects(responses, ["student_id", "subject"]).select("student_id", "subject", band))

@@ -33,7 +33,8 @@ def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.selectExpr(*scope, "stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy(*scope, "node").agg(F.expr("max(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+    nodes = ends.groupBy(*scope, "node").agg(F.max("is_high").alias("has_smaller"), F.count("*").alias("degree"))
+    return nodes.where("has_smaller AND degree > 1").isEmpty()
 
 
 def connected_groups(links: DataFrame, ends: tuple[str, str], scope: Sequence[str] = ()) -> DataFrame:

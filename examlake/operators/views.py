@@ -57,7 +57,8 @@ def completed_sessions(events: DataFrame) -> DataFrame:
     expect that sign.
     """
     seconds = elapsed_seconds("session_start_time", "session_end_time")
-    return session_summary(events).where(is_completed()).withColumns({"duration": -seconds, "duration_seconds": seconds})
+    completed = session_summary(events).where(is_completed())
+    return completed.withColumns({"duration": -seconds, "duration_seconds": seconds})
 
 
 def _tallies() -> list[Column]:

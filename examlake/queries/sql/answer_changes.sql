@@ -2,10 +2,13 @@ WITH verdicts AS (
     SELECT
         test_id,
         question_id,
-        first(is_correct_answer ORDER BY event_time, is_correct_answer DESC) FILTER (event_type = 'answer_submit') AS was_right,
-        last(is_correct_answer ORDER BY event_time, is_correct_answer) FILTER (event_type = 'answer_resubmit') AS is_right
+        first(is_correct_answer ORDER BY event_time, is_correct_answer DESC)
+            FILTER (event_type = 'answer_submit') AS was_right,
+        last(is_correct_answer ORDER BY event_time, is_correct_answer)
+            FILTER (event_type = 'answer_resubmit') AS is_right
     FROM exam_events
-    WHERE event_time IS NOT NULL AND is_correct_answer IS NOT NULL AND session_id <> '' AND test_id <> '' AND question_id <> ''
+    WHERE event_time IS NOT NULL AND is_correct_answer IS NOT NULL
+        AND session_id <> '' AND test_id <> '' AND question_id <> ''
     GROUP BY session_id, test_id, question_id
 )
 SELECT

@@ -10,7 +10,12 @@ reach AS (
     SELECT reach.test_id, reach.source, links.target
     FROM reach JOIN links ON links.test_id = reach.test_id AND links.source = reach.target
 )
-SELECT test_id, source AS student_id, min(target) AS group_id, count(*) AS group_size, count(links.target) AS direct_links
+SELECT
+    test_id,
+    source AS student_id,
+    min(target) AS group_id,
+    count(*) AS group_size,
+    count(links.target) AS direct_links
 FROM reach
 LEFT JOIN links USING (test_id, source, target)
 GROUP BY ALL

@@ -12,5 +12,6 @@ UNION ALL
 SELECT 'session_completions_by_hour', strftime(ended, '%H'), count(*)
 FROM sessions WHERE started IS NOT NULL AND ended IS NOT NULL GROUP BY ALL
 UNION ALL
-SELECT 'wrong_answers_by_question', question_id, count(*) FILTER (event_type = 'answer_submit' AND NOT is_correct_answer)
+SELECT
+    'wrong_answers_by_question', question_id, count(*) FILTER (event_type = 'answer_submit' AND NOT is_correct_answer)
 FROM events_fact_merge WHERE question_id IS NOT NULL GROUP BY ALL

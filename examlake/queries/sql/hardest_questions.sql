@@ -1,7 +1,8 @@
 -- with: listed_questions
 SELECT
     subject,
-    row_number() OVER (PARTITION BY subject ORDER BY mistakes / attempts DESC, attempts DESC, test_id, question_id)::INTEGER
+    row_number()
+        OVER (PARTITION BY subject ORDER BY mistakes / attempts DESC, attempts DESC, test_id, question_id)::INTEGER
         AS place,
     test_id, question_id, question_text, difficulty_tag,
     attempts AS counted_attempts,

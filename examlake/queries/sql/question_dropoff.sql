@@ -3,7 +3,8 @@ WITH sittings AS (
         test_id,
         session_id,
         count(*) FILTER (event_type = 'test_submit') = 0 AS abandoned,
-        last(question_id ORDER BY event_time, question_id) FILTER (event_time IS NOT NULL AND question_id <> '') AS last_question
+        last(question_id ORDER BY event_time, question_id)
+            FILTER (event_time IS NOT NULL AND question_id <> '') AS last_question
     FROM exam_events
     WHERE test_id <> '' AND session_id <> ''
     GROUP BY test_id, session_id

@@ -1,7 +1,8 @@
 WITH views AS (
     SELECT DISTINCT session_id, test_id, question_id, event_time
     FROM exam_events
-    WHERE event_type = 'page_view' AND event_time IS NOT NULL AND session_id <> '' AND test_id <> '' AND question_id <> ''
+    WHERE event_type = 'page_view' AND event_time IS NOT NULL
+        AND session_id <> '' AND test_id <> '' AND question_id <> ''
 ),
 moves AS (
     SELECT session_id, event_time

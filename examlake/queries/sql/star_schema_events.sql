@@ -2,13 +2,15 @@
 WITH started AS (
     SELECT
         *,
-        min(event_time) FILTER (event_type = 'session_start' AND session_id <> '') OVER (PARTITION BY session_id) AS began
+        min(event_time) FILTER (event_type = 'session_start' AND session_id <> '')
+            OVER (PARTITION BY session_id) AS began
     FROM dedup_events
 )
 SELECT
     e.* EXCLUDE (process_ts, extras, began),
     CASE
-        WHEN event_type IN ('answer_submit', 'answer_resubmit', 'test_submit') THEN event_time > began + INTERVAL 30 MINUTE
+        WHEN event_type IN ('answer_submit', 'answer_resubmit', 'test_submit')
+            THEN event_time > began + INTERVAL 30 MINUTE
         ELSE false
     END AS is_late_submission_flag,
     student_name, class_name, question_order, difficulty_tag, test_name, subject, t.teacher_id, teacher_name, department

@@ -19,5 +19,8 @@ traced AS (
         ) AS recovered_time
     FROM errors AS e
 )
-SELECT *, (epoch_us(recovered_time) - epoch_us(error_time)) // 1000000 AS seconds_to_recover, recovered_time IS NULL AS lost
+SELECT
+    *,
+    (epoch_us(recovered_time) - epoch_us(error_time)) // 1000000 AS seconds_to_recover,
+    recovered_time IS NULL AS lost
 FROM traced

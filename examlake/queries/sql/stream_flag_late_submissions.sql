@@ -4,7 +4,8 @@ WITH sourced AS (
         *,
         event_time > instant + INTERVAL 30 MINUTE AS computed,
         CASE
-            WHEN coalesce(event_type, '') NOT IN ('answer_submit', 'answer_resubmit', 'test_submit') THEN 'not_submission'
+            WHEN coalesce(event_type, '') NOT IN ('answer_submit', 'answer_resubmit', 'test_submit')
+                THEN 'not_submission'
             WHEN computed IS NOT NULL THEN 'computed'
             WHEN (doc ->> 'is_late_submission_flag') IN ('true', 'false', '1', '0') THEN 'client'
             ELSE 'unknown'

@@ -14,5 +14,7 @@ rated AS (
     FROM totals
     JOIN items USING (test_id)
 )
-SELECT test_id, takers, questions, mean_total, total_variance, CASE WHEN abs(kr20) <= 1e-9 THEN 0 ELSE kr20 END AS reliability
+SELECT
+    test_id, takers, questions, mean_total, total_variance,
+    CASE WHEN abs(kr20) <= 1e-9 THEN 0 ELSE kr20 END AS reliability
 FROM rated

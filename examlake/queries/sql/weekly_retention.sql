@@ -1,5 +1,8 @@
 WITH weeks AS (
-    SELECT student_id, date_trunc('week', event_time)::DATE AS week, min(week) OVER (PARTITION BY student_id) AS cohort_week
+    SELECT
+        student_id,
+        date_trunc('week', event_time)::DATE AS week,
+        min(week) OVER (PARTITION BY student_id) AS cohort_week
     FROM exam_events
     WHERE event_time IS NOT NULL AND student_id <> ''
 ),

@@ -33,13 +33,14 @@ def overlapping_student_sessions(events: DataFrame) -> DataFrame:
             "next_start": F.when(is_start, F.col("span_start")),
         }
     )
+    signed_count = F.when(is_start, F.col("later_ends")).otherwise(-F.col("later_starts"))
     others_open = F.col("later_ends") - F.col("later_starts") > 1
     first_overlap = F.when(others_open, F.col("span_start")).otherwise(F.col("next_start"))
     return (
         look_ahead(edges, ["student_id"], {"later_starts": F.sum, "later_ends": F.sum, "next_start": F.min})
         .groupBy(*_SPAN)
         .agg(
-            (F.sum(F.when(is_start, F.col("later_ends")).otherwise(-F.col("later_starts"))) - 1).alias("overlapping_sessions"),
+            (F.sum(signed_count) - 1).alias("overlapping_sessions"),
             F.min(F.when(is_start, first_overlap)).alias("first_overlap_time"),
         )
         .where("overlapping_sessions > 0")

@@ -63,7 +63,10 @@ def _with_load(answers: DataFrame, min_questions: int) -> DataFrame:
     """The answers of students with enough wrong questions. ``load`` orders students by their number of answers."""
     takers = (
         answers.groupBy(*TAKER_KEY)
-        .agg(F.struct(F.count("*").alias("answers"), "student_id").alias("load"), F.count_distinct("question_id").alias("questions"))
+        .agg(
+            F.struct(F.count("*").alias("answers"), "student_id").alias("load"),
+            F.count_distinct("question_id").alias("questions"),
+        )
         .where(F.col("questions") >= min_questions)
     )
     return lookup(answers, takers.drop("questions"), TAKER_KEY, "inner")
@@ -106,7 +109,8 @@ def _search_around_crowds(answers: DataFrame, tolerance: timedelta, min_question
     deferred, and then checked only against the partners that the others turned up.
     """
     answers = materialize(_with_load(answers, min_questions))
-    sizes = answers.groupBy(*_CELL).agg(F.ceil(F.count("*") / crowd_size).alias("shards"), F.max("load").alias("top_load"))
+    shards = F.ceil(F.count("*") / crowd_size)
+    sizes = answers.groupBy(*_CELL).agg(shards.alias("shards"), F.max("load").alias("top_load"))
     crowds = write_through(sizes.where("shards > 1"))
     deferred = write_through(_deferred_questions(answers, crowds, min_questions - 1))
 

@@ -104,7 +104,10 @@ def most_missed_questions(events: DataFrame) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(question, {_TRACKED_QUESTIONS}) AS sketch"), F.count("*").alias("wrong"))
         # Grouping by a constant gives no row for no input, where Spark can't combine zero sketches.
         .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_QUESTIONS}) AS sketch"), F.sum("wrong").alias("total_wrong"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_QUESTIONS}) AS sketch"),
+            F.sum("wrong").alias("total_wrong"),
+        )
         .selectExpr("inline(approx_top_k_estimate(sketch, 1000))", "total_wrong")
         .where("count * 2000 >= total_wrong * 3")
         .withColumn("question", F.from_json("item", "array<string>"))

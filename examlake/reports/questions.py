@@ -186,5 +186,6 @@ def question_dropoff(events: DataFrame, questions: DataFrame) -> DataFrame:
         reached.join(abandoned, list(QUESTION_KEY), "left")
         .join(questions, list(QUESTION_KEY), "left")
         .fillna(0, ["abandoned_here"])
-        .selectExpr(*QUESTION_KEY, "question_order", "reached", "abandoned_here", "abandoned_here / reached AS dropoff_rate")
+        .select(*QUESTION_KEY, "question_order", "reached", "abandoned_here")
+        .withColumn("dropoff_rate", F.col("abandoned_here") / F.col("reached"))
     )

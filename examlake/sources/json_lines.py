@@ -46,10 +46,12 @@ def write_events_fact(events: DataFrame, path: str) -> None:
     # Extras are spliced in as they are, unless they may hold a reserved name, plain or escaped, or
     # aren't a tight, non-empty object on one line.
     extras = F.col("extras")
-    is_awkward = extras.rlike(rf'"{_RESERVED_NAME}"|\\u00[5-7]|[\r\n]') | ~extras.startswith('{"') | ~extras.endswith("}")
+    is_tight = extras.startswith('{"') & extras.endswith("}") & ~extras.contains("\n") & ~extras.contains("\r")
+    may_clash = extras.contains("event_time") | extras.contains("process_ts") | extras.contains("\\u00")
     rewritten = rewrite_object(extras, rename=lambda name: F.regexp_replace(name, rf"\A{_RESERVED_NAME}\z", "_$0"))
+    spliced = F.when(may_clash | ~is_tight, rewritten).otherwise(extras)
     (
-        events.select(columns.alias("columns"), F.when(is_awkward, rewritten).otherwise(extras).alias("extras"))
+        events.select(columns.alias("columns"), spliced.alias("extras"))
         .selectExpr("coalesce(trim(TRAILING '}' FROM columns) || ',' || trim(LEADING '{' FROM extras), columns)")
         .write.mode("overwrite")
         .text(path)

@@ -52,7 +52,8 @@ class Table:
 
     def added_after(self, number: int) -> DataFrame:
         """The rows that commits after the given one wrote."""
-        return self._scan([commit for commit in self._live_commits(None) if commit.number > number]).select(*self.schema)
+        later = [commit for commit in self._live_commits(None) if commit.number > number]
+        return self._scan(later).select(*self.schema)
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""

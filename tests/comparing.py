@@ -45,13 +45,14 @@ def assert_rows(table: DataFrame | pa.Table, expected: list[tuple], *columns: st
     actual, expected = rows_of(table, *columns), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
-            nearly = tuple(pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value for value in wanted)
+            nearly = tuple(pytest.approx(x, rel=1e-9, abs=1e-12) if isinstance(x, float) else x for x in wanted)
             assert got == nearly, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types, strict=True))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

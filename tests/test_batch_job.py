@@ -110,7 +110,7 @@ def test_views_can_be_queried_by_name(spark, events):
             (None, "T1", "S4", None, None, time("01T12:05"), 1, 0, 0, 0, 0, 0, 0),
         ],
     )
-    assert_rows(spark.sql("SELECT session_id, duration, duration_seconds FROM completed_sessions"), [("A", -2820, 2820)])
+    assert_rows(spark.table("completed_sessions"), [("A", -2820, 2820)], "session_id", "duration", "duration_seconds")
     assert_rows(
         spark.sql("SELECT * FROM question_summary"),
         [
@@ -170,8 +170,9 @@ def test_the_first_line_wins_across_files_and_splits(spark, settings, tmp_path):
 
 
 def test_awkward_extras_survive_the_round_trip(spark, tmp_path):
-    extras = ['{"event_time":1,"_event_time":"2","x":{"process_ts":3}}', '{"\\u0070rocess_ts":null}', ' {\n"a": {}} ', "{}"]
-    stored = events_frame(spark, [event("page_view", START, attempt_no=n, extras=text) for n, text in enumerate(extras)])
+    extras = ['{"event_time":1,"_event_time":"2","x":{"process_ts":3}}', '{"\\u0070rocess_ts":null}']
+    extras += [' {\n"a": {}} ', "{}"]
+    stored = events_frame(spark, [event("error", START, attempt_no=n, extras=text) for n, text in enumerate(extras)])
     write_events_fact(stored, str(tmp_path / "fact"))
     rows = read_events_fact(spark, str(tmp_path / "fact")).orderBy("attempt_no").toArrow()
     assert [json.loads(text or "{}") for text in rows["extras"].to_pylist()] == [json.loads(text) for text in extras]

@@ -42,7 +42,8 @@ def test_from_files_to_the_warehouse(spark, data, tmp_path):
     database = scratch_database(spark)
     write_event_lines(data.feed, str(tmp_path / "lines"))
     command("facts", tmp_path / "lines", tmp_path / "facts")
-    command("load-warehouse", tmp_path / "facts", "--events-table", f"{database}.e", "--sessions-table", f"{database}.s")
+    tables = ["--events-table", f"{database}.e", "--sessions-table", f"{database}.s"]
+    command("load-warehouse", tmp_path / "facts", *tables)
     assert_same(spark.table(f"{database}.s").drop("load_id"), expected(data, "batch_sessions_fact"))
 
 

@@ -33,7 +33,8 @@ def assert_quantiles(estimated, shares, values, error):
 
 
 def test_active_students(spark, data):
-    days = grouped(data, "SELECT event_time::DATE AS day, student_id FROM exam_events WHERE student_id <> '' AND day NOT NULL")
+    sql = "SELECT event_time::DATE AS day, student_id FROM exam_events WHERE student_id <> '' AND day NOT NULL"
+    days = grouped(data, sql)
     rows = rows_of(analytics.approx_active_students(spark, data.folder))
     assert [row[0] for row in rows] == sorted(days)
     students = {day: set(names) for day, names in days.items()}

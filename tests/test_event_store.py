@@ -93,7 +93,8 @@ def test_a_repeated_refresh_publishes_the_same_tables(spark, store, tmp_path):
     wrong = payload(None, event_type="answer_submit", question_id="Q1", is_correct_answer=False)
     for _ in range(2):
         dashboards.refresh(store, messages_frame(spark, [*FEED, wrong]))
-    expected = [("session_starts_by_hour", "10"), ("session_completions_by_hour", "10"), ("wrong_answers_by_question", "Q1")]
+    expected = [("session_starts_by_hour", "10"), ("session_completions_by_hour", "10")]
+    expected.append(("wrong_answers_by_question", "Q1"))
     assert_rows(dashboards.read(), [(*key, 1) for key in expected])
     assert_rows(spark.sql("SELECT test_id, wrong_answers FROM test_summary"), [("T1", 1)])
 

@@ -2,7 +2,6 @@
 
 import json
 import random
-import re
 from datetime import UTC, datetime
 
 import pytest
@@ -74,8 +73,11 @@ def test_each_unusable_line_gets_the_first_reason_that_applies(spark):
             *('{"answer":"tab\t,"client_ts":null}', '{"answer":[tru],"client_ts":null}', '{"client_ts":null}//'),
         ],
         "missing_client_ts": ["{}", '{"Client_TS":null}', '{"a":{"client_ts":null}}', '{"a":"client_ts"}'],
-        "bad_client_ts": [f'{{"client_ts":{value}}}' for value in ('""', "1775209740909", "true", "{}", '["2026-03-08"]')],
-        None: [good, f" \t{good}\r\n", '{"client_ts":null}', '{"client\\u005fts":null}', '{"client_ts":1,"client_ts":null}'],
+        "bad_client_ts": [f'{{"client_ts":{x}}}' for x in ('""', "1775209740909", "true", "{}", '["2026-03-08"]')],
+        None: [
+            *(good, f" \t{good}\r\n", '{"client_ts":null}'),
+            *('{"client\\u005fts":null}', '{"client_ts":1,"client_ts":null}'),
+        ],
     }
     lines = [(line, reason) for reason, group in reasons.items() for line in group]
     parsed = parse(spark, [line for line, _ in lines])
@@ -85,7 +87,8 @@ def test_each_unusable_line_gets_the_first_reason_that_applies(spark):
 @pytest.mark.parametrize(
     ("field", "cases"),
     [
-        ("answer", {'" a"': " a", '""': "", "3": "3", "1.0": "1.0", "true": "true", '[1,"b"]': '[1,"b"]', "null": None}),
+        ("answer", {'" a"': " a", '""': "", "null": None}),
+        ("answer", {"3": "3", "1.0": "1.0", "true": "true", '[1,"b"]': '[1,"b"]'}),
         ("is_correct_answer", {"true": True, '"true"': True, "1": True, '"0"': False, "false": False}),
         ("is_correct_answer", dict.fromkeys(['"TRUE"', '"yes"', "2", "1.0", '" 1"', "[true]"])),
         ("attempt_no", {"2": 2, '"007"': 7, "-2147483648": -(2**31), '"2147483647"': 2**31 - 1}),

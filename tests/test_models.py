@@ -22,7 +22,8 @@ MODEL_QUERIES = [query for query in all_queries().values() if query.__module__ =
 
 
 def answer(student, question, is_correct, time=at(), **fields):
-    return event("answer_submit", time, student_id=student, question_id=question, is_correct_answer=is_correct, **fields)
+    fields |= {"student_id": student, "question_id": question, "is_correct_answer": is_correct}
+    return event("answer_submit", time, **fields)
 
 
 def area_under_curve(outcomes: pd.Series, chances: pd.Series) -> float:
@@ -50,7 +51,7 @@ def test_models_cope_without_anything_to_learn_from(spark, tmp_path, query):
 
 def exact_strengths(responses: list[tuple]) -> dict[tuple, tuple]:
     """Minimize the penalized loss by damped Newton steps on the full Hessian."""
-    ends = [(("student", student, None, None), ("question", None, test, question)) for student, test, question, _ in responses]
+    ends = [(("student", row[0], None, None), ("question", None, row[1], row[2])) for row in responses]
     index = {node: number for number, node in enumerate({node for pair in ends for node in pair})}
     design = np.zeros((len(responses), len(index)))
     for row, (student, question) in enumerate(ends):
@@ -147,11 +148,13 @@ def test_proposed_tags_beat_the_commonest_tag_without_seeing_held_out_ones(spark
     assert by_test.nunique().max() == 1
     assert 0.1 <= by_test.first().mean() <= 0.3
     judged = scored[scored.held_out].dropna()
-    assert (judged.known_tag == judged.predicted_tag).mean() >= judged.known_tag.value_counts(normalize=True).max() + 0.08
+    commonest_share = judged.known_tag.value_counts(normalize=True).max()
+    assert (judged.known_tag == judged.predicted_tag).mean() >= commonest_share + 0.08
 
     held_out = F.col("test_id").isin(*set(scored.test_id[scored.held_out]))
     retagged = large.questions.withColumn("difficulty_tag", F.when(held_out, "hard").otherwise(F.col("difficulty_tag")))
-    assert_same(difficulty_tags.predict_difficulty_tag(large.events, retagged).drop("known_tag"), result.drop("known_tag"))
+    blind = difficulty_tags.predict_difficulty_tag(large.events, retagged)
+    assert_same(blind.drop("known_tag"), result.drop("known_tag"))
 
 
 def test_behaviour_measures_match_their_sql(awkward):
@@ -202,7 +205,8 @@ def test_suggestions_skip_any_number_of_seen_questions(spark):
     rows += [answer(f"scout {question}", question, False) for question in bank]
     rows += [event("page_view", None, student_id=name, question_id=seen) for name in viewed for seen in viewed[name]]
     questions = frame(spark, schemas.QUESTIONS, [{"test_id": "T1", "question_id": name} for name in [*bank, "opener"]])
-    result = practice.recommend_practice_questions(events_frame(spark, rows), questions, frame(spark, schemas.TESTS, []), 3)
+    tests = frame(spark, schemas.TESTS, [])
+    result = practice.recommend_practice_questions(events_frame(spark, rows), questions, tests, count=3)
     suggested = defaultdict(list)
     for student, _, question in rows_of(result, "student_id", "place", "question_id"):
         suggested[student].append(question)

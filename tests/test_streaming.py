@@ -50,7 +50,9 @@ UPDATES = ("student_updates", "hash(update_id) < 0")
         (RosterStream, ["students_dim"], UPDATES, "students_scd2"),
     ],
 )
-def test_a_batch_that_is_run_again_changes_nothing(spark, awkward, tmp_path, monkeypatch, job_class, dimensions, source, sql):
+def test_a_batch_that_is_run_again_changes_nothing(
+    spark, awkward, tmp_path, monkeypatch, job_class, dimensions, source, sql
+):
     job = job_class(spark, str(tmp_path), *map(awkward.read, dimensions))
     table, is_early = source
     stop_at_call(monkeypatch, job, "write_batch", 2, after=True)
@@ -67,9 +69,10 @@ def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypa
     table = f"{warehouse.scratch_database(spark)}.events_fact"
     job = ingest.FanoutStream(spark, str(tmp_path / "job"), str(tmp_path / "archive"), table)
     stop_at_call(monkeypatch, warehouse, "load_table", 2)
-    deliver(job, [(2, at(), payload("e1", 2)), (1, at(), payload("e1", 1)), (3, at(), payload(None, 3))])
+    redelivered = [(1, at(), payload("e1", 1)), (3, at(), payload(None, 3))]
+    deliver(job, [(2, at(), payload("e1", 2)), *redelivered])
     with pytest.raises(StreamingQueryException, match="Interrupted"):
-        deliver(job, [(1, at(), payload("e1", 1)), (3, at(), payload(None, 3)), (4, at(), payload("e2", client_ts=None))])
+        deliver(job, [*redelivered, (4, at(), payload("e2", client_ts=None))])
     assert job.read().where("sink = 'warehouse'").count() == 2
     run(job)
     events = [("e1", at(1)), (None, at(3)), (None, at(3)), ("e2", None)]
