@@ -120,8 +120,9 @@ VIEWS = {
 
 def register_view(events: DataFrame, name: str) -> DataFrame:
     """Make one of ``VIEWS`` over ``events`` available to SQL under its name, and return it."""
-    VIEWS[name](events).createOrReplaceTempView(name)
-    return events.sparkSession.table(name)
+    view = VIEWS[name](events)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def register_views(events: DataFrame) -> None:

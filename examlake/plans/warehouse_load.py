@@ -19,7 +19,8 @@ def load_facts(
 ) -> None:
     """Load both facts into their tables, replacing what a load with the same id put there.
 
-    The id follows from the folders by default. Give one when a folder is reused for new data.
+    The id follows from the folders by default. Give one when a folder is reused for new data. A
+    session whose events are spread over several loads has a row in each.
     """
     load_id = load_id or load_id_for(folders.events)
     load_table(read_events_fact(spark, folders.events), events_table, EVENTS, load_id)

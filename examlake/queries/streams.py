@@ -51,7 +51,7 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*EVENT_KEY, "publish_time")
         .unionByName(emitted.select(*EVENT_KEY, "process_ts"), allowMissingColumns=True)
         .where(F.isnotnull("event_id"))
-        .groupBy(*EVENT_KEY)
+        .groupBy("student_id", "event_id")
         .agg(
             F.count("publish_time").alias("copies"),
             F.min("publish_time").alias("first_publish_time"),

@@ -64,8 +64,8 @@ def event_id_conflicts(events: DataFrame) -> DataFrame:
 
 def _orphans(label: str, rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     *parent, own = keys
-    references = rows.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("referring_rows"))
-    return drop_matching(references, dimension, keys).select(
+    mentions = rows.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("referring_rows"))
+    return drop_matching(mentions, dimension, keys).select(
         F.lit(label).alias("dimension"),
         F.col(own).alias("missing_id"),
         (F.col(*parent) if parent else F.lit(None).cast("string")).alias("parent_test_id"),

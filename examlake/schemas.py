@@ -79,7 +79,8 @@ QUESTIONS = {
 TEACHERS = {"teacher_id": "string", "teacher_name": "string", "department": "string"}
 
 # Clients make up event ids, so an id identifies an event only together with its student.
-EVENT_KEY = ("student_id", "event_id")
+# The id comes first because its first bytes vary more, which speeds up sorting.
+EVENT_KEY = ("event_id", "student_id")
 # The same question ids recur in every test.
 QUESTION_KEY = ("test_id", "question_id")
 # A sitting is one session's work on one test.

@@ -9,6 +9,8 @@ from examlake.runtime import materialize
 from examlake.schemas import EVENTS, PAYLOAD_FIELDS, SESSIONS, ddl
 
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
+# Part files are numbered with five digits, so the names of any more would sort out of order.
+_MAX_ORDERED_FILES = 100_000
 
 # A client's own key of such a name would clash with a column of the fact. In the files it has one
 # more leading underscore.
@@ -31,8 +33,10 @@ def write_event_lines(messages: DataFrame, path: str) -> None:
     Line breaks become tabs, which JSON allows and forbids in the same places.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    files = max(cores, messages.rdd.getNumPartitions())
-    in_order = messages.repartitionByRange(files, "message_id").sortWithinPartitions("message_id")
+    files = min(max(cores, messages.rdd.getNumPartitions()), _MAX_ORDERED_FILES)
+    # The second range column lets a flood of one message's copies span several files.
+    copies = messages.withColumn("copy", F.monotonically_increasing_id())
+    in_order = copies.repartitionByRange(files, "message_id", "copy").sortWithinPartitions("message_id")
     in_order.select(F.regexp_replace("payload", r"[\r\n]", "\t")).write.text(path)
 
 

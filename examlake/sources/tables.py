@@ -5,9 +5,9 @@ once Spark has put its ``_SUCCESS`` marker there. The table is its latest full c
 after it. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,11 +40,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self.latest_commit() is not None
 
     def latest_commit(self) -> int | None:
         """The number of the last finished write."""
-        return max((commit.number for commit in self._commits()), default=None)
+        return next((commit.number for commit in self._newest_commits()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were ``before`` a commit."""
@@ -52,8 +52,7 @@ class Table:
 
     def added_after(self, number: int) -> DataFrame:
         """The rows that commits after the given one wrote."""
-        later = [commit for commit in self._live_commits(None) if commit.number > number]
-        return self._scan(later).select(*self.schema)
+        return self._scan(self._live_commits(after=number)).select(*self.schema)
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""
@@ -66,15 +65,22 @@ class Table:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.number}/kind={commit.kind}"
 
-    def _commits(self) -> list[Commit]:
-        markers = find_files(self.spark, f"{self.path}/commit=*/kind=*/_SUCCESS")
-        names = (re.search(r"commit=(\d+)/kind=(\w+)/_SUCCESS$", marker) for marker in markers)
-        return sorted(Commit(int(name[1]), name[2]) for name in names)
-
-    def _live_commits(self, before: int | None) -> list[Commit]:
-        commits = [commit for commit in self._commits() if before is None or commit.number < before]
-        base = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= base]
+    def _newest_commits(self, before: int | None = None) -> Iterator[Commit]:
+        """The finished commits, newest first. Markers are looked up only as far as the caller reads."""
+        numbers = [int(folder.rpartition("=")[2]) for folder in find_files(self.spark, f"{self.path}/commit=*")]
+        for number in sorted(numbers, reverse=True):
+            if before is None or number < before:
+                for marker in find_files(self.spark, f"{self.path}/commit={number}/kind=*/_SUCCESS"):
+                    yield Commit(number, marker.removesuffix("/_SUCCESS").rpartition("=")[2])
+
+    def _live_commits(self, before: int | None = None, after: int = -1) -> list[Commit]:
+        """The commits in a range that make up the table, newest first."""
+        commits = []
+        for commit in takewhile(lambda commit: commit.number > after, self._newest_commits(before)):
+            commits.append(commit)
+            if commit.kind == "full":
+                break
+        return commits
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = {**self.schema, "commit": "bigint", "kind": "string"}
@@ -117,7 +123,7 @@ class KeyedTable(Table):
         if len(earlier) < self.max_commits:
             self.append(rows, commit)
         else:
-            incoming = rows.select(*self.schema, F.lit(earlier[-1].number + 1).alias("commit"))
+            incoming = rows.select(*self.schema, F.lit(earlier[0].number + 1).alias("commit"))
             self.replace(self._newest(self._scan(earlier).drop("kind").unionByName(incoming)), commit)
 
     def accumulate(self, changes: DataFrame, folds: Folds, commit: int) -> None:

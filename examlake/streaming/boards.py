@@ -36,6 +36,8 @@ _CLASS_COUNTS = ("event_count", "answers", "correct_answers", "test_submits")
 class QuestionSummaryStream(FirstArrivalStream):
     """Keeps the question view live from raw bus messages, counting each event once."""
 
+    event_columns = (*QUESTION_KEY, "event_type", "is_correct_answer", "attempt_no", "event_time")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.tallies = KeyedTable(spark, f"{folder}/questions", _QUESTION_TALLIES, QUESTION_KEY)

@@ -1,7 +1,7 @@
 """Streams that turn bus messages into stored events."""
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -142,6 +142,8 @@ class FirstArrivalStream(StreamJob):
     """
 
     input_schema = MESSAGES
+    # The columns that :meth:`write_events` needs. Parsing skips the others.
+    event_columns: Sequence[str] = tuple(LANDED_EVENTS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -154,7 +156,8 @@ class FirstArrivalStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = parse_lines(stream)
         counters = lines.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(F.count("*").alias("copies_so_far"))
-        return add_process_ts(lines).unionByName(counters, allowMissingColumns=True)
+        unused = LANDED_EVENTS.keys() - {*self.event_columns, *EVENT_KEY, "message_id"}
+        return add_process_ts(lines).drop(*unused).unionByName(counters, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.dead_letters.append(rejected(batch), batch_id)
@@ -162,13 +165,13 @@ class FirstArrivalStream(StreamJob):
             batch.where(_IS_IDENTIFIED_EVENT)
             .groupBy(*EVENT_KEY)
             .agg(
-                F.min_by(F.struct(*LANDED_EVENTS), "message_id").alias("first_copy"),
+                F.min_by(F.struct(*self.event_columns), "message_id").alias("first_copy"),
                 (F.count("message_id") == F.max("copies_so_far")).alias("is_new"),
             )
             .where("is_new")
             .select("first_copy.*")
         )
-        anonymous = accepted(batch).where(F.isnull("event_id")).select(*LANDED_EVENTS)
+        anonymous = accepted(batch).where(F.isnull("event_id")).select(*self.event_columns)
         self.write_events(new_events.union(anonymous), batch_id)
 
 

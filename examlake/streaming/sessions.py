@@ -62,8 +62,10 @@ class SessionFactsStream(StreamJob):
             .groupBy("session_id", "border", "question_id")
             .agg(gap.alias("gap"))
             .where(present("question_id") | (F.col("gap") <= micros(self.ttl)))
-            .drop("gap")
-            .dropDuplicates(["session_id", "border", "question_id"])
+            # A key of its own puts the next step in another stage, as the RocksDB state store requires.
+            .select(F.struct("session_id", "border", "question_id").alias("found"))
+            .dropDuplicates()
+            .select("found.*")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -15,11 +15,13 @@ def spark(tmp_path_factory):
     """One local session. Its odd time zone, with daylight saving, exposes any reliance on the session's zone."""
     session = (
         session_builder("examlake-tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

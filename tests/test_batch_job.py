@@ -8,7 +8,9 @@ import pytest
 
 from examlake.operators import kpis, lateness, sessions, views
 from examlake.plans.batch_facts import build_events_fact, build_facts
+from examlake.plans.extracts import archive_events
 from examlake.plans.warehouse_load import load_facts
+from examlake.sources.archive import read_archive
 from examlake.sources.json_lines import read_events_fact, read_sessions_fact, write_event_lines, write_events_fact
 from examlake.sources.warehouse import scratch_database
 from tests.building import START, event, events_frame, messages_frame, payload
@@ -183,3 +185,25 @@ def test_exported_messages_stay_one_line_each(spark, tmp_path):
     write_event_lines(messages_frame(spark, ['{"event_id":"e",\r\n"client_ts":null}']), str(tmp_path / "feed"))
     folders = build_events_fact(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
     assert [row["event_id"] for row in objects_in(folders.events)] == ["e"]
+
+
+def test_no_line_fails_the_run_or_the_loads_after_it(spark, tmp_path):
+    # These lines are made up to be as extreme as a client could send them.
+    usable = [
+        payload("earliest", client_ts="0001-01-01T00:00+18:00"),
+        payload("latest", client_ts="9999-12-31T23:59:59.999999-18:00"),
+        payload("far future", client_ts="9999-12-31T23:59-18:00", session_id="B"),
+        payload("calendar gap", client_ts="1582-10-10", session_id="C"),
+        payload("odd text", answer="\x00 \ud83d", note="x" * 3_000_000),
+        payload("odd number")[:-1] + ',"size":1e999999999}',
+        payload("nested")[:-1] + ',"tree":' + "[" * 500 + "]" * 500 + "}",
+    ]
+    unusable = [b"\xff\xfe\x00{", b"[" * 100_000, b'{"a":' * 100_000]
+    (tmp_path / "feed").write_bytes(b"\n".join([*(text.encode() for text in usable), *unusable]))
+    folders = build_facts(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    database = scratch_database(spark)
+    load_facts(spark, folders, f"{database}.events", f"{database}.sessions")
+    archive_events(spark.table(f"{database}.events"), str(tmp_path / "archive"))
+    assert spark.read.text(folders.rejected).count() == len(unusable)
+    assert spark.table(f"{database}.sessions").dropna().count() == 3
+    assert read_archive(spark, str(tmp_path / "archive")).dropna(subset="event_day").count() == len(usable)

@@ -1,5 +1,8 @@
 """Every query that has equivalent SQL returns what the SQL returns, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.compute as pc
 import pytest
 
 from examlake.queries.catalog import all_queries
@@ -26,32 +29,45 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return write_awkward_dataset(folder, seed=1) if request.param == "awkward" else write_dataset(folder)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """The result of a query by name. One query on small tables leaves most cores idle, so several run at once."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        results = {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in dict.fromkeys(selected)
+        }
+        yield lambda name: results[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_stamped_events(events, expected):
-    events = events.toArrow()
     assert events["process_ts"].null_count == 0
     events = events.drop_columns("process_ts")
     assert_same(events, expected.select(events.column_names))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_names()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, load_sql(name)))
+def test_query_matches_its_sql(result_of, data_dir, name):
+    assert_same(result_of(name), run_sql(data_dir, load_sql(name)))
 
 
 @pytest.mark.parametrize("name", STAMPED_QUERIES)
-def test_stamped_query_matches_its_sql(spark, data_dir, name):
-    assert_stamped_events(QUERIES[name](spark, data_dir), run_sql(data_dir, load_sql(STAMPED_QUERIES[name])))
+def test_stamped_query_matches_its_sql(result_of, data_dir, name):
+    assert_stamped_events(result_of(name), run_sql(data_dir, load_sql(STAMPED_QUERIES[name])))
 
 
-def test_fanout_delivers_the_kept_events_to_both_sinks(spark, data_dir):
-    stored = QUERIES["stream_ingest_fanout"](spark, data_dir)
+@pytest.mark.parametrize("name", ["stream_ingest_fanout"])
+def test_fanout_delivers_the_kept_events_to_both_sinks(result_of, data_dir, name):
     expected = run_sql(data_dir, load_sql("kept_feed_events"))
     for sink in ("archive", "warehouse"):
-        assert_stamped_events(stored.where(stored.sink == sink).drop("sink"), expected)
+        assert_stamped_events(result_of(name).filter(pc.field("sink") == sink).drop_columns("sink"), expected)
 
 
-def test_horizon_lets_only_distant_copies_through(spark, data_dir):
-    report = QUERIES["stream_dedup_horizon"](spark, data_dir).toArrow()
+@pytest.mark.parametrize("name", ["stream_dedup_horizon"])
+def test_horizon_lets_only_distant_copies_through(result_of, data_dir, name):
+    report = result_of(name)
     expected = run_sql(data_dir, load_sql("feed_copies"))
     assert_same(report.drop_columns("emitted"), expected.drop_columns("distant_copies"))
     distant = {(row["student_id"], row["event_id"]): row["distant_copies"] for row in expected.to_pylist()}
