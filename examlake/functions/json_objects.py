@@ -14,7 +14,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A word that no input can be expected to contain.
 _SEAL = secrets.token_hex(8)
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-# Spark's variant type turns 2.0 into 2, and shortens very long numbers into E notation.
+# Spark's variant type turns 2.0 into 2, and shortens very long numbers into E notation. The first
+# pattern skips from dot to dot until one is followed only by zeros, which is far quicker than a search.
 _WHOLE_DECIMAL = r"\A(?:[^.]*+\.(?!0++[\s,\]}]))*+[^.]*+\."
 _E_NOTATION = r"\dE"
 _TYPE_BY_INITIAL = "map('', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"

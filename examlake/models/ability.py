@@ -112,7 +112,7 @@ def _minimize(nodes: DataFrame, edges: DataFrame, tolerance: float, max_passes:
     start = nodes.selectExpr("node", "responses", "0D AS value", f"{no_history} AS values", f"{no_history} AS slopes")
     best = _evaluate(edges, start, 1)
     overshot = False
-    for number in range(1, max_passes + 1):
+    for _ in range(max_passes):
         if best.steepest_slope <= tolerance:
             return best.nodes.selectExpr("node", "values[0] AS value")
         step = _SAFE_STEP if overshot else best.blended_step()

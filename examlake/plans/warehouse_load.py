@@ -22,7 +22,7 @@ def load_facts(
     The id follows from the folders by default. Give one when a folder is reused for new data. A
     session whose events are spread over several loads has a row in each.
     """
-    load_id = load_id or load_id_for(folders.events)
+    load_id = load_id or load_id_for(spark, folders.events)
     load_table(read_events_fact(spark, folders.events), events_table, EVENTS, load_id)
     load_table(read_sessions_fact(spark, folders.sessions), sessions_table, SESSIONS, load_id)
 

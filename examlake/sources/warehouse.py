@@ -5,13 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.runtime import scratch_folder
+from examlake.runtime import full_path, scratch_folder
 from examlake.schemas import Schema, ddl
 
 
-def load_id_for(source: str) -> str:
-    """A short, stable name for the load that reads ``source``."""
-    return "load-" + hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+def load_id_for(spark: SparkSession, folder: str) -> str:
+    """A short name for the load that reads ``folder``, however its path is spelled."""
+    return "load-" + hashlib.sha256(full_path(spark, folder).encode()).hexdigest()[:16]
 
 
 def load_table(rows: DataFrame, table: str, schema: Schema, load_id: str) -> None:

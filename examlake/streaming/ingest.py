@@ -198,7 +198,8 @@ class FanoutStream(FirstArrivalStream):
         self.warehouse_table = warehouse_table
 
     def write_events(self, events: DataFrame, batch_id: int) -> None:
-        load_id = f"{warehouse.load_id_for(self.folder)}-{batch_id}"
+        # The query id lasts as long as the checkpoint, so a stream that starts anew can't overwrite old loads.
+        load_id = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         with cached(events):
             archive.add_load(events, self.archive_path, load_id)
             warehouse.load_table(events, self.warehouse_table, EVENTS, load_id)

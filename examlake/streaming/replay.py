@@ -28,18 +28,14 @@ def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
 
 
 def _plan_deliveries(rows: DataFrame, order: str, deliveries: int) -> tuple[list[Column], int]:
-    """Filters that cut the range of an integer or timestamp column into equal parts, and the row count."""
+    """Filters that cut the rows into similar parts by an integer or timestamp column, and the row count."""
     is_time = dict(rows.dtypes)[order] == "timestamp"
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
     position = F.unix_micros(order) if is_time else F.col(order)
-    low, high, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    if count == 0:
-        return [F.lit(True)], 0
-
-    def value(number: int) -> Column:
-        return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
-
-    edges = sorted({low + (high + 1 - low) * part // deliveries for part in range(deliveries + 1)})
-    return [F.col(order).between(value(start), value(end - 1)) for start, end in pairwise(edges)], count
+    cuts, count = rows.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
+    limits = [F.timestamp_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in sorted(set(cuts or []))[:-1]]
+    up_to = [F.lit(False), *(F.col(order) <= limit for limit in limits), F.lit(True)]
+    return [included & ~delivered for delivered, included in pairwise(up_to)], count
 
 
 def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> DataFrame:

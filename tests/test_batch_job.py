@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from examlake.operators import kpis, lateness, sessions, views
-from examlake.plans.batch_facts import build_events_fact, build_facts
+from examlake.plans.batch_facts import FactFolders, build_events_fact, build_facts
 from examlake.plans.extracts import archive_events
 from examlake.plans.warehouse_load import load_facts
 from examlake.sources.archive import read_archive
@@ -145,7 +145,7 @@ def test_a_repeated_load_replaces_itself_and_another_load_adds(spark, folders, e
     database = scratch_database(spark)
     tables = f"{database}.events_fact", f"{database}.sessions_fact"
     load_facts(spark, folders, *tables)
-    load_facts(spark, folders, *tables)
+    load_facts(spark, FactFolders.under(f"file:{Path(folders.events).parent}/"), *tables)
     assert_same(spark.table(tables[0]).drop("load_id"), events)
     assert_same(spark.table(tables[1]).drop("load_id"), read_sessions_fact(spark, folders.sessions))
     load_facts(spark, folders, *tables, load_id="the next day's")

@@ -80,9 +80,7 @@ def lopsided(spark, tmp_path):
     return Dataset(spark, write_dataset(tmp_path, exam_events=rows))
 
 
-@pytest.mark.parametrize("name", ["awkward", "lopsided"])
-def test_strengths_are_within_one_percent_of_the_optimum(request, name):
-    data = request.getfixturevalue(name)
+def assert_optimal_strengths(data):
     expected = exact_strengths([row[:4] for row in rows_of(run_sql(data.folder, load_sql("first_responses")))])
     fitted = rows_of(ability.ability_difficulty_fit(data.events))
     assert len(fitted) == len(expected)
@@ -91,6 +89,17 @@ def test_strengths_are_within_one_percent_of_the_optimum(request, name):
         assert row[4:] == (responses, correct, pytest.approx(strength, rel=0.01))
 
 
+@pytest.mark.parametrize("name", ["awkward", "lopsided"])
+def test_strengths_are_within_one_percent_of_the_optimum(request, name):
+    assert_optimal_strengths(request.getfixturevalue(name))
+
+
+def test_the_fit_recovers_from_a_step_that_overshoots(awkward, monkeypatch):
+    blended_step, wild_steps = ability._Pass.blended_step, iter(["100 * slopes[0]"])
+    monkeypatch.setattr(ability._Pass, "blended_step", lambda self: next(wild_steps, None) or blended_step(self))
+    assert_optimal_strengths(awkward)
+
+
 def test_an_unfinished_fit_is_an_error(awkward):
     with pytest.raises(RuntimeError, match="off after 2 passes"):
         ability.ability_difficulty_fit(awkward.events, max_passes=2)

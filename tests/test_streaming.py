@@ -10,9 +10,10 @@ from examlake.queries.equivalent_sql import load_sql
 from examlake.sources import warehouse
 from examlake.sources.streams import read_folder_stream
 from examlake.streaming import boards, ingest, sessions
+from examlake.streaming.replay import replay
 from examlake.streaming.roster import RosterStream
 from tests.building import at, event, frame, payload
-from tests.comparing import assert_rows, assert_same, run_sql
+from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 from tests.failing import stop_at_call
 
 
@@ -81,6 +82,24 @@ def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypa
     assert (tmp_path / "archive" / "event_day=2026-03-02").is_dir()
 
 
+def test_a_second_stream_adds_to_the_sinks_of_the_first(spark, tmp_path):
+    table = f"{warehouse.scratch_database(spark)}.events_fact"
+    for name in ("first", "second"):
+        job = ingest.FanoutStream(spark, str(tmp_path / name), str(tmp_path / "archive"), table)
+        deliver(job, [(1, at(), payload(name))])
+    expected = [(sink, name) for sink in ("archive", "warehouse") for name in ("first", "second")]
+    assert_rows(job.read(), expected, "sink", "event_id")
+
+
+def test_a_replay_delivers_all_rows_in_order_and_in_several_batches(spark, awkward, tmp_path, monkeypatch):
+    job, batches = ingest.IngestStream(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "write_batch", lambda batch, _: batches.append(sorted(rows_of(batch, "message_id"))))
+    replay(awkward.feed, "publish_time", job, deliveries=4)
+    assert len(batches) == 4
+    assert min(map(len, batches)) > 250
+    assert [row for batch in batches for row in batch] == sorted(rows_of(awkward.feed, "message_id"))
+
+
 def test_ids_are_remembered_within_the_horizon_and_forgotten_after_it(spark, tmp_path):
     job = ingest.HorizonDedupStream(spark, str(tmp_path))
     ancient = payload("old", -100_000)
