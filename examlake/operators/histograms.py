@@ -26,35 +26,22 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, *measures: Colum
     )
 
 
-def _holds_middle() -> Column:
-    """True for the one or two rows of a histogram on which the middle of their group falls."""
-    return F.expr("total BETWEEN 2 * below AND 2 * (below + frequency)")
-
-
 def histogram_median(value: str) -> Column:
     """Aggregate over a histogram: the median, which is the mean of the middle two for an even count."""
-    return F.avg(F.when(_holds_middle(), F.col(value)))
+    holds_middle = F.expr("total BETWEEN 2 * below AND 2 * (below + frequency)")
+    return F.avg(F.when(holds_middle, F.col(value)))
 
 
-def fine_grained_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
-    """The exact ``median`` per group of an integer column whose values seldom repeat.
+def with_clamped_to_middle(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``clamped``, which has exactly the same median per group as ``value`` but few distinct values.
 
-    A histogram of such values would be as long as the group. A coarse one first finds the bins that
-    hold the middle, and only their values are counted one by one. ``rows`` is read twice.
+    A histogram of values that seldom repeat would be as long as the group. A sketch therefore finds a
+    narrow range around the middle, ten times as wide as its own error, and values outside it move to
+    its ends. ``rows`` is read twice.
     """
-    binned = rows.withColumn("bin", F.floor(F.col(value) / bin_width))
-    middle_bins = (
-        histogram(binned, keys, "bin")
-        .where(_holds_middle())
-        .select(*keys, "bin", F.col("below").alias("below_bin"), F.col("total").alias("group_total"))
-    )
-    in_middle_bins = lookup(binned, middle_bins, [*keys, "bin"], "inner")
-    return (
-        histogram(in_middle_bins, [*keys, "bin", "below_bin", "group_total"], value)
-        .withColumns({"below": F.col("below_bin") + F.col("below"), "total": F.col("group_total")})
-        .groupBy(*keys)
-        .agg(histogram_median(value).alias("median"))
-    )
+    ranges = rows.groupBy(*keys).agg(F.percentile_approx(value, [0.499, 0.501], 10_000).alias("middle"))
+    clamped = F.least(F.greatest(value, F.get("middle", 0)), F.get("middle", 1))
+    return lookup(rows, ranges, keys).withColumn("clamped", clamped).drop("middle")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], section: Column, order: Sequence[Column | str]) -> DataFrame:

@@ -17,16 +17,13 @@ from examlake.functions.events import (
 from examlake.functions.text import folded, known_difficulty, option_number, present
 from examlake.functions.times import SECOND, micros
 from examlake.operators.enrich import with_subject
-from examlake.operators.histograms import fine_grained_median
+from examlake.operators.histograms import histogram, histogram_median, with_clamped_to_middle
 from examlake.operators.joins import drop_matching, lookup
 from examlake.operators.timeline import look_ahead
 from examlake.operators.views import question_tallies, wrong_answer_rate
 from examlake.runtime import materialize
 from examlake.schemas import QUESTION_KEY, SITTING_KEY
 
-# Half an hour has 36,000 bins of this many microseconds, which bounds both histograms of a median.
-_DWELL_BIN = 50_000
-
 
 def hardest_questions(
     events: DataFrame, tests: DataFrame, questions: DataFrame, places: int = 10, min_attempts: int = 10
@@ -157,13 +154,18 @@ def view_dwells(events: DataFrame, longest: timedelta = SESSION_TTL) -> DataFram
 
 def question_dwell_time(events: DataFrame) -> DataFrame:
     """Per question, the mean, median and longest time that students stayed on it."""
-    dwells = materialize(view_dwells(events))
-    summary = dwells.groupBy(*QUESTION_KEY).agg(
-        F.count("*").alias("view_count"), F.avg("dwell").alias("mean"), F.max("dwell").alias("max")
+    dwells = with_clamped_to_middle(materialize(view_dwells(events)), QUESTION_KEY, "dwell")
+    seconds = F.col("dwell") / micros(SECOND)
+    return (
+        histogram(dwells, QUESTION_KEY, "clamped", F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+        .groupBy(*QUESTION_KEY)
+        .agg(
+            F.sum("frequency").alias("view_count"),
+            (F.sum("seconds") / F.sum("frequency")).alias("mean_seconds"),
+            (histogram_median("clamped") / micros(SECOND)).alias("median_seconds"),
+            F.max("longest").alias("max_seconds"),
+        )
     )
-    medians = fine_grained_median(dwells, QUESTION_KEY, "dwell", _DWELL_BIN)
-    in_seconds = [(F.col(name) / micros(SECOND)).alias(f"{name}_seconds") for name in ("mean", "median", "max")]
-    return summary.join(medians, list(QUESTION_KEY)).select(*QUESTION_KEY, "view_count", *in_seconds)
 
 
 def question_dropoff(events: DataFrame, questions: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ def load_table(rows: DataFrame, table: str, schema: Schema, load_id: str) -> Non
     The load overwrites its own partition, so repeating it, also after a failure, leaves each row once.
     """
     spark = rows.sparkSession
+    if "." not in table:
+        # A temporary view of the same name would otherwise hide the table.
+        table = f"{spark.catalog.currentDatabase()}.{table}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(schema)}, load_id string) "
         "USING parquet PARTITIONED BY (load_id)",

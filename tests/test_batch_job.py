@@ -152,6 +152,12 @@ def test_a_repeated_load_replaces_itself_and_another_load_adds(spark, folders, e
     assert [spark.table(table).count() for table in tables] == [26, 6]
 
 
+def test_the_default_tables_are_not_hidden_by_the_views(spark, folders, events):
+    views.register_views(events)
+    load_facts(spark, folders)
+    assert spark.table("default.events_fact").count() == 13
+
+
 def test_a_rerun_replaces_the_output_and_leaves_no_file_without_sessions(spark, tmp_path):
     build_facts(spark, write_lines(tmp_path / "first.jsonl", LINES), str(tmp_path / "out"))
     folders = build_facts(spark, write_lines(tmp_path / "second.jsonl", [LINES[11]]), str(tmp_path / "out"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators import joins
 from examlake.operators.components import connected_groups
-from examlake.operators.histograms import fine_grained_median, with_position
+from examlake.operators.histograms import histogram, histogram_median, with_clamped_to_middle, with_position
 from examlake.operators.timeline import look_ahead
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -27,12 +27,15 @@ def test_look_ahead_folds_the_strictly_later_rows(spark):
     assert_rows(look_ahead(table, ["key"], {"total": F.sum, "least": F.min}, timedelta(microseconds=7)), expected)
 
 
-def test_fine_grained_median_is_exact(spark):
+def test_clamping_shortens_the_histogram_and_keeps_the_median_exact(spark):
     draw = random.Random(2)
     groups = {size: [draw.randrange(-40, 40) for _ in range(size)] for size in range(1, 40)}
+    groups |= {size: draw.sample(range(10**9), size) for size in (499, 500, 1000, 5001, 10_000, 200_000)}
     rows = frame(spark, {"key": "int", "value": "bigint"}, [(key, x) for key, values in groups.items() for x in values])
+    counts = histogram(with_clamped_to_middle(rows.repartition(16), ["key"], "value"), ["key"], "clamped")
     expected = [(key, float(statistics.median(values))) for key, values in groups.items()]
-    assert_rows(fine_grained_median(rows, ["key"], "value", bin_width=10), expected)
+    assert_rows(counts.groupBy("key").agg(histogram_median("clamped")), expected)
+    assert counts.count() < 1000
 
 
 def test_positions_run_on_across_sections(spark):
