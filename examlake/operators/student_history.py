@@ -1,14 +1,20 @@
 """The type-2 student dimension. A version holds from ``start_date`` up to, but not on, ``end_date``.
 
-A student has at most one version per day, so the calendar bounds every window and join on a student.
+A student has at most one version per day, so the calendar bounds every window on a student.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import lookup
+from examlake.runtime import write_through
 from examlake.schemas import STUDENT_RECORD
 
+# Blocks of up to 2**22 days reach past the year 9999.
+_TOP_LEVEL = 22
+# A long history is searched in chapters of this many periods.
+_CHAPTER_PERIODS = 64
+
 
 def is_usable_update() -> Column:
     """Whether a roster update names both its student and its date."""
@@ -38,35 +44,67 @@ def merge_updates(students: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _takeovers(ends: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each day in ``ends``, the ``versions`` that are the newest in a block of days around it.
+
+    A version is covered by its first and last aligned block of 1, 2, 4, ... days, and a day lies in
+    one block of each size. Joining on blocks avoids comparing every day with every version.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))).alias("level")
+    first, last = F.expr("-shiftright(-unix_date(start_date), level)"), F.expr("shiftright(end_day, level) - 1")
+    blocks = (
+        versions.select("*", levels)
+        .where(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+        .groupBy("student_id", "level", "block")
+        .agg(F.max("version").alias("version"))
+    )
+    probes = ends.select("*", levels).withColumn("block", F.expr("shiftright(unix_date(valid_from), level)"))
+    return lookup(probes, blocks, ["student_id", "level", "block"]).drop("level", "block")
+
+
 def valid_periods(students: DataFrame) -> DataFrame:
-    """Cut possibly overlapping versions into disjoint periods ``[valid_from, valid_to)``.
+    """Cut possibly overlapping versions into a written table of disjoint periods ``[valid_from, valid_to)``.
 
     Where versions overlap the one that started last holds, and an older one takes over again when it
     ends. Settling this on the dimension lets events join it without being multiplied.
     """
-    versions = students.where("end_date IS NULL OR end_date > start_date").select(
-        "student_id",
-        "start_date",
-        "end_date",
-        F.struct(F.col("start_date").alias("version_start"), *STUDENT_RECORD).alias("version"),
+    by_start = Window.partitionBy("student_id").orderBy("start_date")
+    end_day = F.coalesce(F.unix_date("end_date"), F.lit(2**_TOP_LEVEL))
+    outlasts_next = end_day > F.lead(end_day).over(by_start)
+    earlier_end = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    versions = students.where("end_date IS NULL OR end_date > start_date").withColumns(
+        {
+            "version": F.struct(F.col("start_date").alias("version_start"), *STUDENT_RECORD),
+            "end_day": end_day,
+            "has_loose_end": F.isnotnull("end_date") & ~F.equal_null("end_date", F.lead("start_date").over(by_start)),
+            "may_hold_at_an_end": outlasts_next | (earlier_end > F.col("start_date")),
+        }
     )
-    starts = versions.select("student_id", F.col("start_date").alias("valid_from"), "version")
-    ends = versions.where(F.isnotnull("end_date")).select("student_id", F.col("end_date").alias("valid_from"))
-    still_open = F.expr("start_date < valid_from AND (end_date IS NULL OR end_date > valid_from)")
-    takeovers = lookup(ends, versions, ["student_id"], where=still_open).select(*starts.columns)
-    return (
-        starts.unionByName(takeovers)
+    # In a sound history each version simply ends where the next one starts, and there is nothing to look up.
+    ends = versions.where("has_loose_end").selectExpr("student_id", "end_date AS valid_from")
+    in_order = Window.partitionBy("student_id").orderBy("valid_from")
+    return write_through(
+        versions.selectExpr("student_id", "start_date AS valid_from", "version")
+        .unionByName(_takeovers(ends, versions.where("may_hold_at_an_end")))
         .groupBy("student_id", "valid_from")
         .agg(F.max("version").alias("version"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("student_id").orderBy("valid_from")))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .withColumn("chapter", F.floor(F.row_number().over(in_order) / _CHAPTER_PERIODS))
         .where(F.isnotnull("version"))
-        .select("student_id", "valid_from", "valid_to", "version.*")
+        .select("student_id", "chapter", "valid_from", "valid_to", "version.*")
     )
 
 
 def with_version_on(rows: DataFrame, periods: DataFrame, day: Column) -> DataFrame:
     """Give each row its student's record and ``version_start`` on ``day``, from :func:`valid_periods`."""
     covers = F.expr("valid_from <= version_day AND (valid_to IS NULL OR version_day < valid_to)")
-    return lookup(rows.withColumn("version_day", day), periods, ["student_id"], where=covers).drop(
-        "version_day", "valid_from", "valid_to"
-    )
+    dated, keys = rows.withColumn("version_day", day), ["student_id"]
+    later_periods = periods.where("chapter > 0")
+    if not later_periods.isEmpty():
+        later_chapters = later_periods.groupBy("student_id", "chapter").agg(
+            F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to")
+        )
+        dated = lookup(dated, write_through(later_chapters), keys, where=covers).drop("valid_from", "valid_to")
+        dated, keys = dated.fillna(0, ["chapter"]), [*keys, "chapter"]
+    return lookup(dated, periods, keys, where=covers).drop("version_day", "chapter", "valid_from", "valid_to")

@@ -1,11 +1,11 @@
 """Reports on the raw feed: what became of its lines, and what clients put in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import last_named, member_texts, member_types, outline
+from examlake.functions.json_objects import last_named, member_types, outline
 from examlake.functions.times import HOUR, floor_time
-from examlake.operators.ingest import PAYLOAD_KEYS, REJECTION_REASONS, parse_lines
+from examlake.operators.ingest import PAYLOAD_KEYS, REJECTION_REASONS, parse_lines, with_members
 from examlake.operators.timeline import folded_columns
 from examlake.schemas import EVENT_KEY
 
@@ -24,7 +24,7 @@ def ingest_reconciliation(messages: DataFrame) -> DataFrame:
         floor_time(F.min_by("publish_time", "message_id"), HOUR).alias("publish_hour"),
     )
 
-    def lines_with(outcome: str):
+    def lines_with(outcome: str) -> Column:
         return F.sum(F.when(F.col("outcome") == outcome, F.col("lines")).otherwise(0))
 
     first_copies = F.count_if(F.isnull("hour") & (F.col("outcome") == "with_id"))
@@ -42,7 +42,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     Lines from one client build share their keys and outline, so they are counted before being taken apart.
     """
     shapes = (
-        messages.where(F.isnotnull(member_texts("payload", ["client_ts"])))
+        with_members(messages, ["client_ts"])
+        .where(F.isnotnull("members"))
         .groupBy(F.json_object_keys("payload").alias("names"), outline("payload").alias("outline"))
         .agg(
             F.count("*").alias("line_count"),

@@ -9,7 +9,6 @@ from examlake.operators.enrich import with_subject
 from examlake.operators.failures import MIN_ERRORS, call_counts, is_failing, store_calls
 from examlake.operators.student_history import valid_periods, with_version_on
 from examlake.operators.views import ANSWER_COUNTS, TALLY_FOLDS, question_tallies, summarize_tallies
-from examlake.runtime import write_through
 from examlake.schemas import EVENTS, QUESTION_KEY, pick
 from examlake.sources.tables import KeyedTable
 from examlake.streaming.ingest import FirstArrivalStream
@@ -93,7 +92,7 @@ class ClassActivityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame, tests: DataFrame):
         super().__init__(spark, folder)
-        self.classes = write_through(valid_periods(students))
+        self.classes = valid_periods(students)
         self.tests = tests
         schema = {**_CLASS_KEY, **dict.fromkeys(_CLASS_COUNTS, "bigint")}
         self.board = KeyedTable(spark, f"{folder}/board", schema, list(_CLASS_KEY))

@@ -1,6 +1,7 @@
 """Merging feeds and roster updates: every job can be repeated, also after an interruption."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pytest
 
@@ -128,3 +129,22 @@ def test_an_older_version_holds_again_after_a_newer_one_ends(spark):
     events = events_frame(spark, [event("page_view", at(days=day - 2), attempt_no=day) for day in (2, 3, 5, 6, 9, 10)])
     expected = [(2, "outer"), (3, "inner"), (5, "outer"), (6, "outer"), (9, None), (10, "last")]
     assert_rows(enrich_students(events, frame(spark, schemas.STUDENTS, rows)), expected, "attempt_no", "class_name")
+
+
+def test_long_and_tangled_histories_give_the_version_that_started_last(spark):
+    draw, days = random.Random(8), range(-21_500, -19_500)
+    versions = []
+    for student, count, lengths in [("S1", 500, [-1, 1, 1, 2, 3, 17, 300]), ("S2", 200, [None, 1, 5]), ("S3", 3, [90])]:
+        for day in draw.sample(days, count):
+            start, length = at(days=day).date(), draw.choice(lengths)
+            versions.append((student, None, None, None, False, start, length and start + timedelta(length)))
+    rows = [event("page_view", at(days=day), student_id=student) for student in ("S1", "S2", "S3") for day in days]
+
+    def latest_start(student, day):
+        starts = [row[5] for row in versions if row[0] == student and row[5] <= day < (row[6] or date.max)]
+        return max(starts, default=None)
+
+    pairs = [(row["student_id"], row["event_time"]) for row in rows]
+    expected = [(student, time, latest_start(student, time.date())) for student, time in pairs]
+    enriched = enrich_students(events_frame(spark, rows), frame(spark, schemas.STUDENTS, versions))
+    assert_rows(enriched, expected, "student_id", "event_time", "version_start")
