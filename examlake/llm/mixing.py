@@ -16,15 +16,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.columns import WORD, bind, constant, text_or_empty
+from examlake.llm.columns import WORD, bind, constant, numbers_below, text_or_empty
 from examlake.operators.histograms import with_position
-from examlake.operators.joins import lookup
+from examlake.operators.joins import keep_matching, lookup
 from examlake.runtime import write_through
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
 FAN_IN = 64
+ROWS_PER_UNIT = 4096
 
 
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
@@ -52,34 +53,57 @@ def plan_mix(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: f
 
     Sizes are in words. The sources share ``budget`` times the corpus by weight. A target stops at
     ``max_epochs`` times its source, and the excess is shared anew. Returns ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target``, ``copies``, ``taken`` (copies times size) and ``unit``, a hash of the row.
-    A source's taken words are within half of one document of its target, and reruns agree.
+    ``source_size``, ``target``, ``copies`` and ``taken``, which is copies times size. A source's taken words
+    are within half of one document of its target, and reruns agree.
 
-    The null source is a source. Null and blank texts have size 0 and get no copy. Rows that agree in all
-    three columns all count, and are rounded together as one document. Other columns are ignored.
+    The null source is a source. Null and blank texts have size 0 and get no copy. Repeated rows and rows
+    without an id count like any others. Other columns are ignored.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sized = write_through(docs.select("doc_id", "source", size.alias("size"), _unit(seed).alias("unit")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
-    sources = write_through(weighting(sources))
-    rated = lookup(sized, _with_targets(sources, budget, max_epochs), ["source"])
-    extras = _round_dependently(rated, sources.agg(F.max("n_rows")).first()[0] or 1)
-    copies = F.when(F.col("size") > 0, F.floor("epochs") + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return lookup(rated, extras, ["source", "unit"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "unit"
-    ).withColumn("taken", F.col("copies") * F.col("size"))
+    rows = _plan_units(docs, weighting, budget, max_epochs, seed).withColumn("place", numbers_below(F.col("n_rows")))
+    copies = F.expr("(n_copies + place) div n_rows")
+    taken = (copies * F.col("size")).alias("taken")
+    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken)
 
 
 def mix_sources(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
-    """Every row of ``docs``, with all its columns, as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(docs, weighting, budget, max_epochs, seed).where("copies > 0")
-    rows = docs.select("source", _unit(seed).alias("unit"), F.struct("*").alias("row"))
-    taken = lookup(rows, plan.select("source", "unit", "copies").distinct(), ["source", "unit"], "inner")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
-
+    """Every row of ``docs``, with all its columns, as often as :func:`plan_mix` takes it.
 
-def _unit(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "text")
+    Of rows that agree in id, source and text, the one with the least hash supplies the copies that don't divide evenly.
+    """
+    units, key = _plan_units(docs, weighting, budget, max_epochs, seed), ["source", "content"]
+    even = units.groupBy(*key).agg(F.expr("sum(n_copies) div sum(n_rows) AS copies"))
+    rest = lookup(units.where("n_rows > 1 OR unit <> content"), even, key)
+    rest = write_through(rest.selectExpr(*key, "unit", "n_copies - copies * n_rows AS copies").where("copies > 0"))
+
+    rows = docs.select("source", _content(seed), F.struct("*").alias("row"))
+    taken = lookup(rows, even.where("copies > 0"), key, "inner").select("row", "copies")
+    if not rest.isEmpty():
+        supplier = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        suppliers = keep_matching(rows, rest, key).groupBy(*key).agg(supplier)
+        taken = taken.union(lookup(rest, suppliers, key, "inner").repartition("unit").select("row", "copies"))
+    return taken.select("row", numbers_below(F.col("copies"))).select("row.*")
+
+
+def _content(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("content")
+
+
+def _plan_units(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: float, seed: int) -> DataFrame:
+    """One row per ``unit``, a bounded number ``n_rows`` of equal rows, with the ``n_copies`` that they share."""
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
+    distinct = docs.groupBy("doc_id", "source", size, _content(seed)).agg(F.count("*").alias("n_equal"))
+    units = write_through(
+        distinct.withColumn("part", numbers_below(F.ceil(F.col("n_equal") / ROWS_PER_UNIT)))
+        .withColumn("n_rows", F.least(F.col("n_equal") - F.col("part") * ROWS_PER_UNIT, F.lit(ROWS_PER_UNIT)))
+        .withColumn("unit", F.expr("if(part = 0, content, xxhash64(content, part))"))
+        .drop("n_equal", "part")
+    )
+    sources = units.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"), F.count("*").alias("n_units"))
+    sources = write_through(weighting(sources))
+    expected = F.when(F.col("size") > 0, F.col("n_rows") * F.col("epochs")).otherwise(0.0)
+    rated = lookup(units, _with_targets(sources, budget, max_epochs), ["source"]).withColumn("expected", expected)
+    extras = _round_dependently(rated, sources.agg(F.max("n_units")).first()[0] or 1)
+    return lookup(rated, extras, ["source", "unit"]).withColumn("n_copies", F.expr("floor(expected) + nvl(extra, 0)"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -104,16 +128,12 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
     return sources.withColumns({"target": target, "epochs": epochs})
 
 
-def _round_dependently(rated: DataFrame, most_rows: int) -> DataFrame:
-    """The ``source`` and ``unit`` of the documents that win an ``extra`` copy."""
-    fraction = F.col("epochs") - F.floor("epochs")
-    contestants = (
-        rated.where((F.col("size") > 0) & (fraction > 0))
-        .groupBy("source", "unit", F.pmod("unit", "n_rows").alias("node"))
-        .agg(F.sum("size").alias("size"), (F.sum("size") * F.max(fraction)).alias("mass"))
-    )
-    winners = []
-    for _ in range(max(math.ceil(math.log2(most_rows) / math.log2(FAN_IN)), 1)):
+def _round_dependently(rated: DataFrame, most_units: int) -> DataFrame:
+    """The ``source`` and ``unit`` of those whose ``expected`` copies are rounded up, by one ``extra``."""
+    mass = ((F.col("expected") - F.floor("expected")) * F.col("size")).alias("mass")
+    leaf = F.pmod("unit", "n_units").alias("node")
+    contestants, winners = rated.select("source", leaf, "size", "unit", mass).where("mass > 0"), []
+    for _ in range(max(math.ceil(math.log2(most_units) / math.log2(FAN_IN)), 1)):
         # The largest go first, so that the remainder which is finally rounded tends to be a small document.
         line_up = F.sort_array(F.collect_list(F.struct("size", "unit", "mass")), asc=False)
         nodes = contestants.groupBy("source", F.expr(f"node div {FAN_IN}").alias("node")).agg(line_up.alias("line_up"))
