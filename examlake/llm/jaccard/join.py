@@ -95,7 +95,7 @@ def _classes(docs: DataFrame, threshold: float, width: int, count_links: bool, b
 def _label(sets: DataFrame, placed: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The component of each set, from the scouts' links and then from those that they left open."""
     scouted = write_through(_merge_labels(placed, _compare(sets, placed, _scouting_visits(placed), scheme)))
-    found = _compare(sets, scouted, _remaining_visits(scouted), scheme, only_visited=True)
+    found = _compare(sets, scouted, _remaining_visits(scouted), scheme, guests_only=True)
     return _merge_labels(scouted, found).select("key", "label")
 
 
@@ -168,19 +168,20 @@ def _compare(
     placed: DataFrame,
     visits: DataFrame,
     scheme: PrefixScheme,
-    only_visited: bool = False,
+    guests_only: bool = False,
     exhaustive: bool = False,
 ) -> DataFrame:
-    """Bring residents and guests together and join them, block by block."""
+    """Bring residents and guests together and join them, block by block. A block is copied to each of its lanes."""
     visits = write_through(visits.distinct())
     lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / GUESTS_PER_TASK).alias("lanes"))
-    residents = lookup(placed, lanes, ["block"], "inner" if only_visited else "left").select(
+    residents = lookup(placed, lanes, ["block"], "inner" if guests_only else "left").select(
         "node", "label", "block", F.lit(0).alias("is_guest"), numbers_below(F.coalesce("lanes", F.lit(1))).alias("lane")
     )
     guests = lookup(visits, lanes, ["block"]).selectExpr(
         "node", "label", "block", "1 AS is_guest", "pmod(xxhash64(node), lanes) AS lane"
     )
-    seats = residents.unionByName(guests).selectExpr("node", "label", "is_guest", "shiftleft(lane, 40) + block AS task")
+    task = {"task": F.expr("shiftleft(lane, 40) + block"), "is_self_join": F.expr(f"lane = 0 AND {not guests_only}")}
+    seats = residents.unionByName(guests).withColumns(task).drop("block", "lane")
     return (
         seats.join(sets.select("node", "size", "level", "copies", "shingles"), "node")
         .repartition("task")

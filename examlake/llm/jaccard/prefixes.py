@@ -62,7 +62,7 @@ class PrefixScheme:
         in_prefix = self.prefix_length(size) - (size - len(frequencies))
         postings = np.cumsum(frequencies[: in_prefix + MAX_LEVEL - 1] - 1, dtype=np.float64)[in_prefix - 1 :]
         levels = np.arange(1, len(postings) + 1)
-        return int(levels[np.argmin(postings + postings // levels * size)])
+        return int(levels[np.argmin(postings + postings / levels * size)])
 
     def profile(self, sets: Iterator[SharedShingles]) -> Iterator[pa.RecordBatch]:
         """Order each set and choose its level. Sets whose prefix holds no shared shingle have no link and no row."""
@@ -180,12 +180,16 @@ class BlockJoin:
 
 
 def join_blocks(batches: Iterator[pa.RecordBatch], scheme: PrefixScheme, exhaustive: bool) -> Iterator[pa.RecordBatch]:
-    """Join each task's residents with each other and with its guests, which follow them and are only streamed."""
+    """Probe each task's residents with its guests, which follow them and are only streamed.
+
+    In the one task of each block that has ``is_self_join`` set, the residents also probe each other.
+    """
     for task in sorted_groups(batches, "task"):
         sides = sorted_groups(task, "is_guest")
         residents = pa.concat_batches(list(next(sides)))
         block = BlockJoin(scheme, residents, exhaustive)
-        yield block.probe(residents, are_residents=True)
+        if residents["is_self_join"][0].as_py():
+            yield block.probe(residents, are_residents=True)
         for guests in next(sides, ()):
             yield block.probe(guests, are_residents=False)
         yield block.summary()
