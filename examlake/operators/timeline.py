@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.events import is_timed
-from examlake.functions.times import elapsed, floor_micros, floor_time, micros
+from examlake.functions.times import HOUR, SECOND, elapsed, floor_micros, floor_time, micros
 
 # Columns, each with an aggregate that can be applied to its own results: sum, min or max.
 Folds = Mapping[str, Callable[[str], Column]]
@@ -41,26 +41,20 @@ def with_pauses(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], folds: Folds, width: timedelta = timedelta(minutes=10)
+    rows: DataFrame, keys: Sequence[str], folds: Folds, widths: Sequence[timedelta] = (SECOND, HOUR)
 ) -> DataFrame:
     """Replace each column of ``folds`` by its aggregate over the key's strictly later rows.
 
-    Rows are ordered by the column ``at``, in microseconds. Every slot is scanned by itself, after
-    one extra row has been placed at its end to stand for all later slots. Callers collapse
-    repeated rows first, because rows with equal ``at`` share a slot.
+    Rows are ordered by the column ``at``, in microseconds. Every slot of the first width is scanned by
+    itself, after one extra row has been placed at its end to stand for all later slots. Those rows come
+    from looking ahead over the slots' summaries, with the remaining ``widths``. Callers collapse repeated
+    rows first, because rows with equal ``at`` share a slot.
     """
-    slotted = rows.withColumn("slot", floor_micros(F.col("at"), width))
-    slot_end = F.col("slot") + micros(width)
-    later_slots = Window.partitionBy(*keys).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    later_rows = Window.partitionBy(*keys, "slot").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    stand_ins = (
-        slotted.groupBy(*keys, "slot")
-        .agg(*folded_columns(folds))
-        .withColumns({"at": slot_end, **{name: fold(name).over(later_slots) for name, fold in folds.items()}})
-    )
-    return (
-        slotted.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumns({name: fold(name).over(later_rows) for name, fold in folds.items()})
-        .where(F.col("at") < slot_end)
-        .drop("slot")
-    )
+    if not widths:
+        later = Window.partitionBy(*keys).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: fold(name).over(later) for name, fold in folds.items()})
+    slotted = rows.withColumn("slot_end", floor_micros(F.col("at"), widths[0]) + micros(widths[0]))
+    summaries = slotted.groupBy(*keys, F.col("slot_end").alias("at")).agg(*folded_columns(folds))
+    stand_ins = look_ahead(summaries, keys, folds, widths[1:]).withColumn("slot_end", F.col("at"))
+    scanned = look_ahead(slotted.unionByName(stand_ins, allowMissingColumns=True), [*keys, "slot_end"], folds, ())
+    return scanned.where("at < slot_end").drop("slot_end")

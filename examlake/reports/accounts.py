@@ -8,6 +8,7 @@ from examlake.functions.text import folded, present
 from examlake.operators.components import connected_groups
 from examlake.operators.joins import lookup
 from examlake.operators.timeline import look_ahead
+from examlake.runtime import materialize
 
 _SPAN = ("student_id", "session_id", "span_start", "span_end")
 
@@ -16,28 +17,29 @@ def overlapping_student_sessions(events: DataFrame) -> DataFrame:
     """The sessions during which the same student had others open: how many, and from when on.
 
     No two sessions are ever compared. Those that overlap a span are the ones that end at or after
-    its start, less the ones that start after its end, and both numbers are running counts.
+    its start, less the ones that start after its end, and both numbers are running counts over
+    the distinct instants.
     """
-    spans = (
+    spans = materialize(
         events.where(is_timed() & present("student_id", "session_id"))
         .groupBy("student_id", "session_id")
         .agg(F.min("event_time").alias("span_start"), F.max("event_time").alias("span_end"))
     )
     is_start = F.col("is_start")
-    edges = spans.withColumn("is_start", F.explode(F.lit([True, False]))).withColumns(
-        {
-            # On a doubled time line, the ends of an instant come just after its starts.
-            "at": F.when(is_start, 2 * F.unix_micros("span_start")).otherwise(2 * F.unix_micros("span_end") + 1),
-            "later_starts": is_start.cast("bigint"),
-            "later_ends": (~is_start).cast("bigint"),
-            "next_start": F.when(is_start, F.col("span_start")),
-        }
+    # On a doubled time line, the ends of an instant come just after its starts.
+    at = F.when(is_start, 2 * F.unix_micros("span_start")).otherwise(2 * F.unix_micros("span_end") + 1)
+    edges = spans.withColumn("is_start", F.explode(F.lit([True, False]))).withColumn("at", at)
+    instants = edges.groupBy("student_id", "at").agg(
+        F.count_if(is_start).alias("later_starts"),
+        F.count_if(~is_start).alias("later_ends"),
+        F.min(F.when(is_start, F.col("span_start"))).alias("next_start"),
     )
+    ahead = look_ahead(instants, ["student_id"], {"later_starts": F.sum, "later_ends": F.sum, "next_start": F.min})
     signed_count = F.when(is_start, F.col("later_ends")).otherwise(-F.col("later_starts"))
     others_open = F.col("later_ends") - F.col("later_starts") > 1
     first_overlap = F.when(others_open, F.col("span_start")).otherwise(F.col("next_start"))
     return (
-        look_ahead(edges, ["student_id"], {"later_starts": F.sum, "later_ends": F.sum, "next_start": F.min})
+        lookup(edges, ahead, ["student_id", "at"])
         .groupBy(*_SPAN)
         .agg(
             (F.sum(signed_count) - 1).alias("overlapping_sessions"),

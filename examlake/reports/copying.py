@@ -1,8 +1,9 @@
 """Students who repeatedly gave the same wrong answers at nearly the same moment.
 
-Time is cut into slots as wide as the tolerance, so an answer is compared only with equal answers to
-the same question in its own slot and the two next to it. While no slot is crowded, that is a bounded
-number of comparisons per answer. Crowds get further reductions, all of them exact.
+Time is cut into slots as wide as the tolerance. A student's equal answers to one question in one slot
+form a *burst*, of which only the first and the last time matter: bursts in one slot always coincide, and
+those in adjacent slots do if the gap between them is short. So the search compares students, however many
+answers they send. Crowds get further reductions, all of them exact.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,14 @@ from examlake.functions.events import is_timed, is_wrong_submit
 from examlake.functions.text import present
 from examlake.functions.times import floor_micros, micros
 from examlake.operators.components import connected_groups
-from examlake.operators.joins import lookup
-from examlake.operators.timeline import folded_columns
+from examlake.operators.joins import keep_matching, lookup
+from examlake.operators.timeline import look_ahead
 from examlake.runtime import materialize, write_through
 from examlake.schemas import TAKER_KEY
 
 TOLERANCE = timedelta(seconds=30)
 MIN_SHARED_QUESTIONS = 4
-# More equal answers than this in one slot are a crowd. The value affects speed only.
+# The students with one answer in one slot are split over tasks in groups of this size. It affects speed only.
 CROWD_SIZE = 200
 
 _CELL = ("test_id", "question_id", "answer", "slot")
@@ -39,87 +40,98 @@ def _wrong_answers(events: DataFrame, tolerance: timedelta) -> DataFrame:
     )
 
 
-def _in_nearby_slots(answers: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Repeat each answer for the three slots in which it can have partners."""
-    slot, width = F.col("slot"), micros(tolerance)
-    return answers.withColumn("slot", F.explode(F.array(slot - width, slot, slot + width)))
-
-
-def _coinciding(probes: DataFrame, answers: DataFrame, tolerance: timedelta, keys: Sequence[str] = ()) -> DataFrame:
-    """Join probes to the answers in their slot that are within the tolerance and agree on the further ``keys``."""
-    partners = answers.withColumnsRenamed({"student_id": "partner_id", "at": "partner_at", "load": "partner_load"})
-    return probes.join(partners, [*reversed(_CELL), *keys]).where(F.abs(F.expr("at - partner_at")) <= micros(tolerance))
+def _bursts(answers: DataFrame, min_questions: int) -> DataFrame:
+    """The bursts of students with enough wrong questions. ``load`` orders students by their number of bursts."""
+    bursts = answers.groupBy(*_CELL, "student_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    takers = bursts.groupBy(*TAKER_KEY).agg(
+        F.struct(F.count("*").alias("bursts"), "student_id").alias("load"),
+        F.count_distinct("question_id").alias("questions"),
+    )
+    return lookup(bursts, takers.where(F.col("questions") >= min_questions).drop("questions"), TAKER_KEY, "inner")
 
 
-def _per_pair(coincidences: DataFrame) -> DataFrame:
-    return coincidences.groupBy(*_PAIR).agg(
-        F.count_distinct("question_id").alias("shared_questions"),
-        F.min(F.least("at", "partner_at")).alias("first"),
-        F.max(F.greatest("at", "partner_at")).alias("last"),
-    )
+def _in_nearby_slots(bursts: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Repeat each burst for the three slots in which it can have partners."""
+    slot, width = F.col("slot"), micros(tolerance)
+    return bursts.withColumn("slot", F.explode(F.array(slot - width, slot, slot + width)))
 
 
-def _with_load(answers: DataFrame, min_questions: int) -> DataFrame:
-    """The answers of students with enough wrong questions. ``load`` orders students by their number of answers."""
-    takers = (
-        answers.groupBy(*TAKER_KEY)
-        .agg(
-            F.struct(F.count("*").alias("answers"), "student_id").alias("load"),
-            F.count_distinct("question_id").alias("questions"),
-        )
-        .where(F.col("questions") >= min_questions)
-    )
-    return lookup(answers, takers.drop("questions"), TAKER_KEY, "inner")
+def _coinciding(probes: DataFrame, bursts: DataFrame, tolerance: timedelta, keys: Sequence[str]) -> DataFrame:
+    """Join probes to busier students' bursts in their slot that come within the tolerance and agree on ``keys``."""
+    renamed = {"student_id": "partner_id"} | {name: f"partner_{name}" for name in ("first", "last", "load")}
+    gap = F.greatest("first", "partner_first") - F.least("last", "partner_last")
+    met = probes.join(bursts.withColumnsRenamed(renamed), [*reversed(_CELL), *keys]).where("load < partner_load")
+    close = met.where(gap <= micros(tolerance))
+    return close.select(*_PAIR, "question_id", "answer", "first", "last", "partner_first", "partner_last")
 
 
-def _deferred_questions(answers: DataFrame, crowds: DataFrame, count: int) -> DataFrame:
-    """For each student, up to ``count`` questions on which they are in the biggest crowds."""
-    most_crowded_first = Window.partitionBy(*TAKER_KEY).orderBy(F.desc("shards"), "question_id")
+def _deferred_questions(bursts: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """For each student, the ``count`` questions on which they have the most company."""
+    most_crowded_first = Window.partitionBy(*TAKER_KEY).orderBy(F.desc("students"), "question_id")
     return (
-        lookup(answers, crowds, _CELL, "inner")
+        lookup(bursts, cells, _CELL, "inner")
         .groupBy(*_TAKER_QUESTION)
-        .agg(F.sum("shards").alias("shards"))
+        .agg(F.sum("students").alias("students"))
         .withColumn("place", F.row_number().over(most_crowded_first))
         .where(F.col("place") <= count)
         .select(*_TAKER_QUESTION)
     )
 
 
-def _sharded_search(searched: DataFrame, answers: DataFrame, crowds: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The coincidences of the ``searched`` answers with busier students, each crowd being split over many tasks."""
+def _sharded_search(searched: DataFrame, bursts: DataFrame, crowds: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The coincidences of the ``searched`` bursts with busier students, each crowd being split over many tasks."""
     shards = F.coalesce("shards", F.lit(1))
-    targets = lookup(answers, crowds, _CELL).withColumn("shard", F.pmod(F.xxhash64("student_id", "at"), shards))
+    targets = lookup(bursts, crowds, _CELL).withColumn("shard", F.pmod(F.xxhash64("student_id"), shards))
     probes = (
         lookup(_in_nearby_slots(searched, tolerance), crowds, _CELL)
         .where("top_load IS NULL OR load < top_load")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
     # A fixed number of tasks keeps Spark from merging these partitions, which are small but costly.
-    tasks = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(bursts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = probes.drop("shards", "top_load").repartition(tasks, *reversed(_CELL), "shard")
-    return _coinciding(probes, targets.drop("shards", "top_load"), tolerance, ["shard"]).where("load < partner_load")
+    return _coinciding(probes, targets.drop("shards", "top_load"), tolerance, ["shard"])
 
 
-def _search_around_crowds(answers: DataFrame, tolerance: timedelta, min_questions: int, crowd_size: int) -> DataFrame:
-    """Count the shared questions of all pairs that can reach the threshold, without pairing up whole crowds.
+def _coincidences(bursts: DataFrame, tolerance: timedelta, min_questions: int, crowd_size: int) -> DataFrame:
+    """The coinciding bursts of all pairs that can reach the threshold, found without pairing up whole crowds.
 
-    Students with too few wrong questions are left out. Each pair is sought from the side of the
-    student with fewer answers, so a flooding account never searches. And a pair that shares n questions
-    is still found if n - 1 of that student's questions aren't searched: the most crowded ones are
-    deferred, and then checked only against the partners that the others turned up.
+    Each pair is sought from the side of the student with fewer bursts, so a flooding account never searches.
+    And a pair that shares n questions is still found if n - 1 of that student's questions aren't searched: the
+    most crowded ones are deferred, and then checked only against the partners that the others turned up.
     """
-    answers = materialize(_with_load(answers, min_questions))
-    shards = F.ceil(F.count("*") / crowd_size)
-    sizes = answers.groupBy(*_CELL).agg(shards.alias("shards"), F.max("load").alias("top_load"))
-    crowds = write_through(sizes.where("shards > 1"))
-    deferred = write_through(_deferred_questions(answers, crowds, min_questions - 1))
+    cells = bursts.groupBy(*_CELL).agg(F.count("*").alias("students"), F.max("load").alias("top_load"))
+    cells = write_through(cells.where("students > 1").withColumn("shards", F.ceil(F.col("students") / crowd_size)))
+    deferred = write_through(_deferred_questions(_in_nearby_slots(bursts, tolerance), cells, min_questions - 1))
 
-    searched = lookup(answers, deferred, _TAKER_QUESTION, "left_anti")
-    found = materialize(_per_pair(_sharded_search(searched, answers, crowds, tolerance)))
-    to_check = lookup(found.select(*_PAIR), lookup(answers, deferred, _TAKER_QUESTION, "left_semi"), TAKER_KEY, "inner")
-    checked = _per_pair(_coinciding(_in_nearby_slots(to_check, tolerance), answers, tolerance, ["partner_id"]))
-    totals = folded_columns({"shared_questions": F.sum, "first": F.min, "last": F.max})
-    return found.unionByName(checked).groupBy(*_PAIR).agg(*totals)
+    searched = lookup(bursts, deferred, _TAKER_QUESTION, "left_anti")
+    found = materialize(_sharded_search(searched, bursts, cells.where("shards > 1").drop("students"), tolerance))
+    candidates = found.select(*_PAIR).distinct()
+    to_check = lookup(candidates, lookup(bursts, deferred, _TAKER_QUESTION, "left_semi"), TAKER_KEY, "inner")
+    return found.union(_coinciding(_in_nearby_slots(to_check, tolerance), bursts, tolerance, ["partner_id"]))
+
+
+def _with_exact_times(coincidences: DataFrame, answers: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Two rows per coincidence, whose ``time`` is that of its first and of its last coinciding answer.
+
+    The burst that starts earlier supplies the first: its earliest answer within reach of the other's start.
+    The last is found in the same way on a mirrored time line, for which ``sign`` is -1.
+    """
+    holder = ["test_id", "question_id", "answer", "holder_id", "sign"]
+    ends = coincidences.selectExpr(
+        "*", "stack(2, 1, first, partner_first, -1, -last, -partner_last) AS (sign, own, other)"
+    ).withColumns(
+        {
+            "holder_id": F.expr("if(own <= other, student_id, partner_id)"),
+            "at": F.greatest(F.least("own", "other"), F.greatest("own", "other") - micros(tolerance)) - 1,
+        }
+    )
+    mirrored = answers.withColumn("sign", F.explode(F.lit([1, -1]))).withColumnRenamed("student_id", "holder_id")
+    given = keep_matching(mirrored, ends, holder).selectExpr(*holder, "sign * at AS at", "sign * at AS next")
+    asked = ends.select(*holder, "at", F.lit(True).alias("is_asked")).distinct()
+    ahead = look_ahead(materialize(asked.unionByName(given, allowMissingColumns=True)), holder, {"next": F.min})
+    time = F.col("sign") * F.col("next")
+    return lookup(ends, ahead.where("is_asked"), [*holder, "at"]).withColumn("time", F.timestamp_micros(time))
 
 
 def answer_copying_pairs(
@@ -129,19 +141,20 @@ def answer_copying_pairs(
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Every pair of students whose wrong answers coincide on at least ``min_questions`` of one test."""
-    answers = materialize(_wrong_answers(events, tolerance))
-    if answers.groupBy(*_CELL).count().where(F.col("count") > crowd_size).isEmpty():
-        coincidences = _coinciding(_in_nearby_slots(answers, tolerance), answers, tolerance)
-        pairs = _per_pair(coincidences.where("student_id < partner_id"))
-    else:
-        pairs = _search_around_crowds(answers, tolerance, min_questions, crowd_size)
-    return pairs.where(F.col("shared_questions") >= min_questions).select(
-        "test_id",
-        F.least("student_id", "partner_id").alias("student_a"),
-        F.greatest("student_id", "partner_id").alias("student_b"),
-        "shared_questions",
-        F.timestamp_micros("first").alias("first_time"),
-        F.timestamp_micros("last").alias("last_time"),
+    answers = write_through(_wrong_answers(events, tolerance))
+    bursts = write_through(_bursts(answers, min_questions))
+    coincidences = write_through(_coincidences(bursts, tolerance, min_questions, crowd_size))
+    pairs = coincidences.groupBy(*_PAIR).agg(F.count_distinct("question_id").alias("shared_questions"))
+    qualifying = lookup(coincidences, pairs.where(F.col("shared_questions") >= min_questions), _PAIR, "inner")
+    return (
+        _with_exact_times(write_through(qualifying), answers, tolerance)
+        .groupBy(
+            "test_id",
+            F.least("student_id", "partner_id").alias("student_a"),
+            F.greatest("student_id", "partner_id").alias("student_b"),
+            "shared_questions",
+        )
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
     )
 
 

@@ -170,15 +170,16 @@ def question_dwell_time(events: DataFrame) -> DataFrame:
 
 def question_dropoff(events: DataFrame, questions: DataFrame) -> DataFrame:
     """Per question, how many sittings reached it and how many of them ended there without a hand-in."""
-    rows = events.where(present(*SITTING_KEY))
-    stops = (
-        rows.where(is_timed() & present("question_id"))
-        .groupBy(*SITTING_KEY, "question_id")
-        .agg(F.max("event_time").alias("last_seen"))
+    question = F.when(is_timed() & present("question_id"), F.col("question_id")).alias("question_id")
+    visited = materialize(
+        events.where(present(*SITTING_KEY))
+        .groupBy(*SITTING_KEY, question)
+        .agg(F.max("event_time").alias("last_seen"), F.max(is_type("test_submit")).alias("handed_in"))
     )
+    stops = visited.where(F.isnotnull("question_id"))
     reached = stops.groupBy(*QUESTION_KEY).agg(F.count("last_seen").alias("reached"))
     abandoned = (
-        drop_matching(stops, rows.where(is_type("test_submit")), SITTING_KEY)
+        drop_matching(stops, visited.where("handed_in"), SITTING_KEY)
         .groupBy(*SITTING_KEY)
         .agg(F.max(F.struct("last_seen", "question_id"))["question_id"].alias("question_id"))
         .groupBy(*QUESTION_KEY)

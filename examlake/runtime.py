@@ -81,14 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame) -> DataFrame:
+def write_through(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, through a Parquet table in the shared space.
 
     A checkpoint passes on Spark's size estimate, which every join multiplies. A table has its true
     size, so loops don't inflate the estimate and a small result is broadcast from the outset.
+    Readers that filter on the column ``split_by`` open only their own files.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

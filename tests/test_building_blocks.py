@@ -24,7 +24,8 @@ def test_look_ahead_folds_the_strictly_later_rows(spark):
         later = [value for other, time, value in rows if other == key and time > at and value is not None]
         expected.append((key, at, sum(later) if later else None, min(later, default=None)))
     table = frame(spark, {"key": "string", "at": "bigint", "total": "bigint"}, rows).withColumn("least", F.col("total"))
-    assert_rows(look_ahead(table, ["key"], {"total": F.sum, "least": F.min}, timedelta(microseconds=7)), expected)
+    widths = timedelta(microseconds=7), timedelta(microseconds=30)
+    assert_rows(look_ahead(table, ["key"], {"total": F.sum, "least": F.min}, widths), expected)
 
 
 def test_clamping_shortens_the_histogram_and_keeps_the_median_exact(spark):

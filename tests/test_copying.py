@@ -65,3 +65,17 @@ def test_only_coinciding_answers_set_the_times(spark):
     rows = [wrong(student, f"Q{number}", at(seconds=50)) for student in "ab" for number in range(4)]
     rows += [wrong("a", "Q0", at(seconds=seconds)) for seconds in (19, 20, 80, 81)]
     assert_rows(answer_copying_pairs(events_frame(spark, rows)), [("T1", "a", "b", 4, at(seconds=20), at(seconds=80))])
+
+
+def test_two_flooding_accounts_are_not_compared_answer_by_answer(spark):
+    # Their 400,000 answers lie within 50 seconds, which would make billions of pairs.
+    flood = spark.range(400_000).selectExpr(
+        "'answer_submit' AS event_type",
+        "'T1' AS test_id",
+        "if(id % 2 = 0, 'a', 'b') AS student_id",
+        "string(id div 2 % 4) AS question_id",
+        "'A' AS answer",
+        "false AS is_correct_answer",
+        f"timestamp_millis({START.timestamp():.0f}000 + id div 8 + id % 2 * 40000) AS event_time",
+    )
+    assert_rows(answer_copying_pairs(flood), [("T1", "a", "b", 4, at(seconds=10), at(milliseconds=79_999))])
