@@ -1,97 +1,98 @@
 """Practice suggestions from the mistakes of similar students.
 
-In each subject, a student's peers are those who make as many mistakes, allowing for the questions
-they met. Every such peer group ranks the subject's questions by how often its members missed them,
-and a student is offered the highest ranked ones that they haven't seen. Students are never compared
-in pairs, nor joined to the whole question bank.
+Students are similar if they missed the same questions. Each question is therefore linked to those of other tests
+that its missers also missed, and a student is offered what the links from their own recent mistakes lead to.
+Where that gives too few, the hardest unseen questions fill the list. Students are never compared in pairs, nor
+joined to the whole question bank.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.text import folded
+from examlake.functions.text import folded, present
 from examlake.models.responses import RESPONSE_KEY, add_effects, chance, first_responses, group_effects
 from examlake.operators.enrich import with_subject
 from examlake.operators.histograms import with_position
-from examlake.operators.joins import lookup
-from examlake.runtime import materialize
+from examlake.operators.joins import drop_matching, lookup
+from examlake.runtime import write_through
 from examlake.schemas import QUESTION_KEY
 
-# Peers' abilities lie within a band of this width, in log-odds.
-_BAND_WIDTH = 0.75
-# What is known about a question from all students counts as much as this many peers.
-_PRIOR_PEERS = 5
-# Rankings are computed in this many separate ranges of the miss rate.
+# A link's strength is shrunk as if this many more students had missed only its first question.
+_PRIOR_MISSERS = 5
+# Popular questions gather links even when they are easy, so difficulty weighs in with this power.
+_DIFFICULTY_POWER = 4
+# The ranking by difficulty is computed in this many separate ranges of the miss rate.
 _RATE_RANGES = 10_000
 
-_PEERS = ("subject", "band")
-_LEARNER = ("student_id", *_PEERS)
-
-
-def _peer_rankings(responses: DataFrame, learners: DataFrame) -> DataFrame:
-    """Each peer group's questions with their ``miss_rate`` and ``position``, most missed first."""
-    expected_rate = F.avg(chance(-F.col("log_odds") - F.col("band") * _BAND_WIDTH))
-    miss_rate = (F.count_if(~F.col("is_correct")) + _PRIOR_PEERS * expected_rate) / (F.count("*") + _PRIOR_PEERS)
-    rates = materialize(
-        lookup(responses, learners, ["student_id", "subject"])
-        .groupBy(*_PEERS, *QUESTION_KEY)
-        .agg(
-            F.count("*").alias("peers"),
-            F.count_if(~F.col("is_correct")).alias("peers_wrong"),
-            F.round(miss_rate, 6).alias("miss_rate"),
-        )
-        .where("peers_wrong > 0")
-    )
-    rate_range = F.floor(-F.col("miss_rate") * _RATE_RANGES)
-    return with_position(rates, _PEERS, rate_range, [F.desc("miss_rate"), *QUESTION_KEY]).drop("total")
+_MISSED = ("missed_test_id", "missed_question_id")
+
+
+def _best(rows: DataFrame, keys: tuple[str, ...], order: list[Column], count: int) -> DataFrame:
+    """The first ``count`` questions of each group, with their ``place``. Spark trims the groups before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, *QUESTION_KEY))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
 
+def _linked_questions(responses: DataFrame, bank: DataFrame, recent: int, links: int) -> DataFrame:
+    """Each student's ``evidence`` for the questions that their ``recent`` mistakes are most strongly linked to."""
+    mistakes = _best(responses.where("NOT is_correct"), ("student_id",), [F.desc("response_time")], recent)
+    mistakes = write_through(mistakes.select(*RESPONSE_KEY))
+    origins = mistakes.toDF("student_id", *_MISSED)
+    together = origins.join(mistakes, "student_id").where("test_id <> missed_test_id").groupBy(*_MISSED, *QUESTION_KEY)
+    missers = origins.groupBy(*_MISSED).agg(F.count("*").alias("missers"))
+    strength = F.col("count") / (F.col("missers") + _PRIOR_MISSERS) * chance(-F.col("log_odds")) ** _DIFFICULTY_POWER
+    weighed = lookup(lookup(together.count(), missers, _MISSED), bank, QUESTION_KEY, "inner")
+    strongest = _best(weighed.withColumn("strength", F.round(strength, 12)), _MISSED, [F.desc("strength")], links)
+    evidence = F.round(F.sum("strength"), 9).alias("evidence")
+    return lookup(origins, strongest, _MISSED, "inner").groupBy(*RESPONSE_KEY).agg(evidence)
 
-def _unseen_positions(learners: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """Unseen positions in each learner's ranking, among them the ``count`` best.
 
-    Each of those lies at most ``count`` after the top or after a seen position, and no deeper than
-    ``count`` plus the number of seen ones.
+def _hardest_unseen(students: DataFrame, seen: DataFrame, bank: DataFrame, count: int) -> DataFrame:
+    """Unseen questions for each student, among them the ``count`` hardest.
+
+    In the ranking of all questions, each of those lies at most ``count`` after the top or after a seen one,
+    and no deeper than ``count`` plus the number of seen ones.
     """
-    seen_counts = seen.groupBy(*_LEARNER).agg(F.count("*").alias("seen"))
-    in_the_way = lookup(seen, seen_counts, _LEARNER, "left_semi", where=F.col("position") <= F.col("seen") + count)
-    return (
-        learners.withColumn("position", F.lit(0))
+    rate_range = F.floor(chance(F.col("log_odds")) * _RATE_RANGES)
+    ranking = with_position(bank.withColumn("all", F.lit(True)), ["all"], rate_range, ["log_odds", *QUESTION_KEY])
+    ranking = write_through(ranking.select(*QUESTION_KEY, "position"))
+    taken = lookup(seen, ranking, QUESTION_KEY, "inner").select("student_id", "position")
+    counts = taken.groupBy("student_id").agg(F.count("*").alias("seen"))
+    in_the_way = lookup(taken, counts, ["student_id"], "left_semi", where=F.col("position") <= F.col("seen") + count)
+    free = (
+        students.withColumn("position", F.lit(0))
         .unionByName(in_the_way)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*_LEARNER, (F.col("position") + F.col("step")).alias("position"))
+        .groupBy("student_id", (F.col("position") + F.col("step")).alias("position"))
         .agg(F.min("step").alias("step"))
         .where("step > 0")
     )
+    return lookup(free, ranking, ["position"], "inner").select(*RESPONSE_KEY)
 
 
 def recommend_practice_questions(
-    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5
+    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5, recent: int = 30, links: int = 50
 ) -> DataFrame:
-    """For each student, the ``count`` unseen questions of their subjects that their peers miss most.
+    """For every student with an event, the ``count`` unseen questions to practise next, or all that are left.
 
-    ``peers_wrong`` of ``peers`` got the question wrong at the first try, and ``miss_rate`` estimates
-    the chance that the student would. A question is seen if the student has any event on it.
+    A student's ``recent`` latest mistakes describe them, and each question keeps its strongest ``links``.
+    ``evidence`` sums the links that lead to a suggestion, and is 0 for one that is merely hard. ``miss_rate``
+    estimates the chance that the student would miss it. A question is seen if the student has any event on it.
     """
-    bank = with_subject(questions, tests).select(*QUESTION_KEY, folded("subject").alias("subject"))
-    responses = materialize(lookup(first_responses(events), bank, QUESTION_KEY, "inner"))
-    responses = responses.withColumn("log_odds", F.lit(0.0))
-    responses = materialize(add_effects(responses, group_effects(responses, QUESTION_KEY), QUESTION_KEY))
-    band = F.round(F.col("effect") / _BAND_WIDTH).cast("int").alias("band")
-    learners = materialize(group_effects(responses, ["student_id", "subject"]).select("student_id", "subject", band))
-    rankings = materialize(_peer_rankings(responses, learners))
-
-    seen = materialize(
-        events.select(*RESPONSE_KEY)
-        .distinct()
-        .transform(lookup, bank, QUESTION_KEY, "inner")
-        .transform(lookup, learners, ["student_id", "subject"], "inner")
-        .transform(lookup, rankings, [*_PEERS, *QUESTION_KEY], "inner")
-        .select(*_LEARNER, "position")
-    )
-    most_missed_first = Window.partitionBy("student_id").orderBy(F.desc("miss_rate"), *QUESTION_KEY)
-    return (
-        lookup(_unseen_positions(learners, seen, count), rankings, [*_PEERS, "position"], "inner")
-        .withColumn("place", F.row_number().over(most_missed_first))
-        .where(F.col("place") <= count)
-        .select("student_id", "place", *QUESTION_KEY, "subject", "peers", "peers_wrong", "miss_rate")
+    no_opinion = F.lit(0.0).alias("log_odds")
+    responses = write_through(first_responses(events).select("*", no_opinion))
+    easiness = write_through(group_effects(responses, QUESTION_KEY))
+    listed = with_subject(questions, tests).select(*QUESTION_KEY, folded("subject").alias("subject"), no_opinion)
+    bank = write_through(add_effects(listed, easiness, QUESTION_KEY))
+    abilities = group_effects(add_effects(responses, easiness, QUESTION_KEY), ["student_id"])
+
+    seen = write_through(events.where(present("student_id")).select(*RESPONSE_KEY).distinct())
+    personal = drop_matching(_linked_questions(responses, bank, recent, links), seen, RESPONSE_KEY)
+    hardest = _hardest_unseen(seen.select("student_id").distinct(), seen, bank, count)
+    candidates = personal.union(hardest.select("*", F.lit(0.0))).groupBy(*RESPONSE_KEY)
+    described = lookup(candidates.agg(F.max("evidence").alias("evidence")), bank, QUESTION_KEY)
+    chosen = _best(described, ("student_id",), [F.desc("evidence"), F.col("log_odds")], count)
+    miss_rate = F.round(chance(-F.col("log_odds")), 6).alias("miss_rate")
+    return add_effects(chosen, abilities, ["student_id"]).select(
+        "student_id", "place", *QUESTION_KEY, "subject", "evidence", miss_rate
     )

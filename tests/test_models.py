@@ -204,6 +204,23 @@ def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_quest
     assert len(tried_later) >= 30
     assert tried_later.is_correct.mean() < responses.is_correct.mean() - 0.25
 
+    assert suggested.student_id.nunique() == past.where("student_id <> ''").select("student_id").distinct().count()
+    hardest = practice.recommend_practice_questions(past, large.questions, large.tests, links=0).toArrow().to_pandas()
+    assert (~tried_later.is_correct).sum() > 2 * (~hardest.merge(responses).is_correct).sum()
+
+
+def test_equally_able_students_with_different_mistakes_get_different_suggestions(spark):
+    def tries(student, **verdicts):
+        return [answer(student, "Q", is_correct) | {"test_id": test} for test, is_correct in verdicts.items()]
+
+    rows = tries("Ann", sums=False, verbs=True) + tries("Bo", sums=True, verbs=False)
+    rows += tries("like Ann", sums=False, fractions=False, tenses=True)
+    rows += tries("like Bo", verbs=False, fractions=True, tenses=False)
+    listed = [{"test_id": test, "question_id": "Q"} for test in ("sums", "verbs", "fractions", "tenses")]
+    tables = events_frame(spark, rows), frame(spark, schemas.QUESTIONS, listed), frame(spark, schemas.TESTS, [])
+    suggested = dict(rows_of(practice.recommend_practice_questions(*tables, count=1), "student_id", "test_id"))
+    assert (suggested["Ann"], suggested["Bo"]) == ("fractions", "tenses")
+
 
 def test_suggestions_skip_any_number_of_seen_questions(spark):
     draw = random.Random(6)
