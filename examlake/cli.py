@@ -7,20 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from examlake import schemas
+from examlake.operators import views
 from examlake.plans import extracts
 from examlake.plans.batch_facts import FactFolders, build_facts
 from examlake.plans.dashboards import Dashboards
 from examlake.plans.event_store import EventStore
+from examlake.plans.restore import restore_warehouse
 from examlake.plans.roster import Roster
 from examlake.plans.warehouse_load import load_facts
 from examlake.queries.catalog import all_queries
 from examlake.runtime import session_builder
+from examlake.sources.archive import open_archive
 from examlake.sources.dataset import Dataset, read_parquet
-from examlake.sources.streams import read_folder_stream
+from examlake.sources.streams import read_folder_stream, read_lines_stream
+from examlake.sources.warehouse import EventsTable
 from examlake.streaming import boards, ingest, sessions
 from examlake.streaming.job import StreamJob
 from examlake.streaming.roster import RosterStream
 
+# The source of truth, which all commands share unless they are given another table.
+EVENTS_TABLE = "events_fact"
+
 # The streaming jobs that need nothing but a source and a folder.
 STREAM_JOBS = {
     "ingest": ingest.IngestStream,
@@ -51,44 +58,68 @@ def facts(spark: SparkSession, input_path: str, output_dir: str) -> None:
 
 
 def load_warehouse(
-    spark: SparkSession,
-    facts_dir: str,
-    events_table: str = "events_fact",
-    sessions_table: str = "sessions_fact",
-    load_id: str | None = None,
+    spark: SparkSession, facts_dir: str, table: str = EVENTS_TABLE, sessions_table: str = "sessions_fact"
 ) -> None:
     """Load the output of the facts command into warehouse tables."""
-    load_facts(spark, FactFolders.under(facts_dir), events_table, sessions_table, load_id)
+    load_facts(spark, FactFolders.under(facts_dir), table, sessions_table)
 
 
-def import_events(spark: SparkSession, events_path: str, store_dir: str) -> None:
-    """Start an event store from a Parquet table of typed events."""
-    EventStore(spark, store_dir).import_events(read_parquet(spark, events_path, schemas.EVENTS))
+def import_events(spark: SparkSession, events_path: str, store_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Start the events table from a Parquet table of typed events."""
+    EventStore(spark, store_dir, table).import_events(read_parquet(spark, events_path, schemas.EVENTS))
 
 
-def merge_feed(spark: SparkSession, feed_path: str, store_dir: str) -> None:
-    """Merge bus messages into an event store and bring its session facts up to date."""
-    store = EventStore(spark, store_dir)
+def merge_feed(spark: SparkSession, feed_path: str, store_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Merge bus messages into the events table and bring its session facts up to date."""
+    store = EventStore(spark, store_dir, table)
     store.merge_feed(read_parquet(spark, feed_path, schemas.MESSAGES))
     store.refresh_sessions()
 
 
-def replay_dead_letters(spark: SparkSession, store_dir: str) -> None:
+def load_lines(spark: SparkSession, input_path: str, store_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Merge JSON-lines files into the events table and bring its session facts up to date."""
+    store = EventStore(spark, store_dir, table)
+    store.load_files(input_path)
+    store.refresh_sessions()
+
+
+def replay_dead_letters(spark: SparkSession, store_dir: str, table: str = EVENTS_TABLE) -> None:
     """Recover a store's dead letters whose only fault is their client time."""
-    store = EventStore(spark, store_dir)
+    store = EventStore(spark, store_dir, table)
     store.replay_dead_letters()
     store.refresh_sessions()
 
 
-def refresh_dashboards(spark: SparkSession, feed_path: str, store_dir: str, output_dir: str) -> None:
-    """Merge bus messages into an event store and publish the KPI tables."""
+def publish_views(spark: SparkSession, table: str = EVENTS_TABLE) -> None:
+    """Define the session, question and test views over the events table in the catalog."""
+    views.publish_views(spark, EventsTable(spark, table).name)
+
+
+def refresh_dashboards(
+    spark: SparkSession, feed_path: str, store_dir: str, output_dir: str, table: str = EVENTS_TABLE
+) -> None:
+    """Merge bus messages into the events table and publish the views and the KPI tables."""
     messages = read_parquet(spark, feed_path, schemas.MESSAGES)
-    Dashboards(spark, output_dir).refresh(EventStore(spark, store_dir), messages)
+    Dashboards(spark, output_dir).refresh(EventStore(spark, store_dir, table), messages)
+
 
+def archive(spark: SparkSession, archive_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Save the deduplicated events to a folder split by event day."""
+    extracts.archive_events(EventsTable(spark, table).read(), archive_dir)
 
-def archive(spark: SparkSession, store_dir: str, archive_dir: str) -> None:
-    """Save a store's deduplicated events to a folder split by event day."""
-    extracts.archive_events(EventStore(spark, store_dir).events.read(), archive_dir)
+
+def compact(spark: SparkSession, archive_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Merge the small files of the archive and the events table, and list the folders that this supersedes."""
+    events = EventsTable(spark, table)
+    for days in (open_archive(spark, archive_dir), events):
+        days.compact()
+        print(*days.superseded(), sep="\n")
+    events.rebuild_keys()
+
+
+def restore(spark: SparkSession, archive_dir: str, table: str = EVENTS_TABLE) -> None:
+    """Restore from the archive every day on which the events table differs from it."""
+    restore_warehouse(spark, archive_dir, table).where("restored").show()
 
 
 def merge_roster(spark: SparkSession, updates_path: str, roster_dir: str, initial: str | None = None) -> None:
@@ -109,12 +140,30 @@ def stream(spark: SparkSession, job: str, source_dir: str, job_dir: str, every:
 
 
 def stream_fanout(
-    spark: SparkSession, source_dir: str, job_dir: str, archive_dir: str, table: str, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    job_dir: str,
+    archive_dir: str,
+    table: str = EVENTS_TABLE,
+    every: str | None = None,
 ) -> None:
     """Deliver each event from arriving bus messages once to the archive and once to a warehouse table."""
     _follow(ingest.FanoutStream(spark, job_dir, archive_dir, table), source_dir, every)
 
 
+def stream_lines(
+    spark: SparkSession,
+    source_dir: str,
+    job_dir: str,
+    store_dir: str,
+    table: str = EVENTS_TABLE,
+    every: str | None = None,
+) -> None:
+    """Merge the JSON-lines files that arrive in a folder into the events table."""
+    job = ingest.LinesStream(spark, job_dir, EventStore(spark, store_dir, table))
+    job.start(read_lines_stream(spark, source_dir), every).awaitTermination()
+
+
 def stream_class_activity(
     spark: SparkSession, source_dir: str, job_dir: str, data_dir: str, every: str | None = None
 ) -> None:
@@ -134,12 +183,17 @@ COMMANDS = (
     load_warehouse,
     import_events,
     merge_feed,
+    load_lines,
     replay_dead_letters,
+    publish_views,
     refresh_dashboards,
     archive,
+    compact,
+    restore,
     merge_roster,
     stream,
     stream_fanout,
+    stream_lines,
     stream_class_activity,
     stream_roster,
 )

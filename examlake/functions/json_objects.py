@@ -1,7 +1,11 @@
 """Strict reading and faithful writing of JSON objects whose keys and types aren't known up front.
 
 The *text* of a member is a string's decoded content, null for JSON null, and the JSON text of any
-other value. Of a repeated key the last member counts.
+other value, in which every number keeps its digits. Of a repeated key the last member counts.
+
+An object is parsed once, into a map of strings. By itself that would pass decimals through a double and
+confuse ``1`` with ``"1"``. Such tokens are therefore sealed beforehand: the number ``1.50`` becomes the
+string ``"<seal>1.50:"``, and the string ``"1"`` becomes ``"<seal>:1"``.
 """
 
 import secrets
@@ -12,12 +16,20 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 # A word that no input can be expected to contain.
-_SEAL = secrets.token_hex(8)
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-# Spark's variant type turns 2.0 into 2, and shortens very long numbers into E notation. The first
-# pattern skips from dot to dot until one is followed only by zeros, which is far quicker than a search.
-_WHOLE_DECIMAL = r"\A(?:[^.]*+\.(?!0++[\s,\]}]))*+[^.]*+\."
-_E_NOTATION = r"\dE"
+_SEAL = f"~{secrets.token_hex(8)}"
+
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE]|-?\d{19})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_AMBIGUOUS_START = r'[\[{]|[-\dtruefals]*+["\\]'
+_VALUE_END = r"(?=\s*+[,\]}])"
+_HARMLESS_STRING = rf'"(?!{_AMBIGUOUS_START}){_STRING_CONTENT}"|"{_STRING_CONTENT}"(?=\s*+:)'
+_HARMLESS_NUMBER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
+_NEXT_TO_SEAL = (
+    rf'\G((?:[^"\d-]++|{_HARMLESS_STRING}|{_HARMLESS_NUMBER})*+)'
+    rf'(?:({_FRAGILE_NUMBER})|"({_STRING_CONTENT})"){_VALUE_END}'
+)
+_SEALED = rf'"{_SEAL}([^:]++):"|{_SEAL}([^:]*+):'
+_NOT_A_STRING = rf"\A(?:[\[{{]|{_SEAL}[^:]|(?:true|false|-?\d++)\z)"
 _TYPE_BY_INITIAL = "map('', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"
 
 
@@ -26,46 +38,64 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def member_texts(text: Column | str, names: Sequence[str]) -> Column:
-    """A struct with the texts of the named members, or null unless ``text`` is exactly one standard JSON object.
+def parse_object(text: Column | str) -> Column:
+    """The members for the functions below, or null unless ``text`` is exactly one standard JSON object.
 
     Spark ignores whatever follows the first JSON value. The text is therefore parsed as the first
     element of an array that ends in a seal: trailing text breaks the array, and a second object
     displaces the seal.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{names[0]}":"{_SEAL}"}}]}}'))
-    fields = ", ".join(f"`{name}` string" for name in names)
+    sealed = F.regexp_replace(text, _NEXT_TO_SEAL, f'$1"{_SEAL}$2:$3"')
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), sealed, F.lit(f',{{"":"{_SEAL}"}}]}}'))
 
-    def unseal(parsed: Column) -> Column:
+    def unwrap(parsed: Column) -> Column:
         objects = parsed[_SEAL]
-        return F.when(F.isnull(parsed["bad"]) & (F.get(objects, 1)[names[0]] == _SEAL), F.get(objects, 0))
+        is_intact = F.isnull(parsed["bad"]) & (F.get(objects, 1)[""] == _SEAL)
+        return F.when(is_intact, _without_repeated_keys(F.get(objects, 0)))
 
-    return _let(F.from_json(sealed, f"`{_SEAL}` array<struct<{fields}>>, bad string", _STANDARD_JSON), unseal)
+    return _let(F.from_json(wrapped, f"`{_SEAL}` array<map<string,string>>, bad string", _STANDARD_JSON), unwrap)
 
 
-def has_member(text: Column | str, name: str) -> Column:
-    """Whether the object has the key, even with a null value."""
-    return F.array_contains(F.json_object_keys(text), name)
+def _without_repeated_keys(members: Column) -> Column:
+    """Keep only the last member of each key."""
+    names = F.map_keys(members)
+    distinct = F.array_distinct(names)
+    last_values = F.transform(distinct, lambda name: last_named(name, names, F.map_values(members)))
+    return F.when(F.size(distinct) < F.size(names), F.map_from_arrays(distinct, last_values)).otherwise(members)
 
 
-def outline(text: Column | str) -> Column:
-    """The JSON text with all strings emptied and all digits replaced. What is left shows only the types."""
-    return F.regexp_replace(F.regexp_replace(text, _STRING_TOKEN, '""'), r"\d+", "1")
+def _unsealed(value: Column) -> Column:
+    return F.when(value.contains(_SEAL), F.regexp_replace(value, _SEALED, "$1$2")).otherwise(value)
 
 
-def member_types(outline_text: Column | str) -> Column:
-    """The JSON type of each member of an object, in order, from its :func:`outline`."""
+def member_text(members: Column, name: str) -> Column:
+    """The text of the named member, or null if there is none."""
+    return _unsealed(members[name])
 
-    def type_of(value: Column) -> Column:
-        initial = F.substring(F.coalesce(value, F.lit("null")), 1, 1)
-        return F.coalesce(F.try_element_at(F.expr(_TYPE_BY_INITIAL), initial), F.lit("number"))
 
-    return F.transform(F.map_values(F.from_json(outline_text, "map<string,string>")), type_of)
+def has_member(members: Column, name: str) -> Column:
+    """Whether the object has the key, even with a null value."""
+    return F.map_contains_key(members, name)
 
 
-def last_named(name: Column | str, names: Column | str, values: Column | str) -> Column:
-    """From parallel arrays, the value at the last occurrence of ``name``, which must occur."""
-    return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+def is_string_member(members: Column, name: str) -> Column:
+    """Whether the named member is a string; null if it is null or absent."""
+    return ~members[name].rlike(_NOT_A_STRING)
+
+
+def other_members(
+    members: Column, known: Sequence[str] = (), rename: Callable[[Column], Column] = lambda name: name
+) -> Column:
+    """The JSON text of the object without its ``known`` keys, or null if it has no others."""
+
+    def render(entry: Column) -> Column:
+        value = entry["value"]
+        json = F.when(value.rlike(_NOT_A_STRING), _unsealed(value)).otherwise(_as_json(_unsealed(value)))
+        return F.concat(_as_json(rename(entry["key"])), F.lit(":"), json)
+
+    others = F.map_entries(F.map_filter(members, lambda name, _: ~name.isin(*known)))
+    listed = F.array_join(F.transform(others, render), ",")
+    return _let(listed, lambda text: F.when(text != "", F.concat(F.lit("{"), text, F.lit("}"))))
 
 
 def _as_json(text: Column) -> Column:
@@ -73,41 +103,21 @@ def _as_json(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def rewrite_object(
-    text: Column | str, drop: Sequence[str] = (), rename: Callable[[Column], Column] = lambda name: name
-) -> Column:
-    """Write an object anew, member by member, without the keys to ``drop``. Null if no member is left."""
-    names = F.map_keys(F.from_json(text, "map<string,string>"))
-    values = F.zip_with(
-        F.map_values(F.from_json(text, "map<string,string>")),
-        member_types(outline(text)),
-        lambda value, json_type: F.when(json_type.isin("string", "null"), _as_json(value)).otherwise(value),
-    )
-
-    def render(arrays: Column) -> Column:
-        kept = F.filter(F.array_distinct(arrays[0]), lambda name: ~name.isin(*drop))
-        members = F.transform(
-            kept, lambda name: F.concat(_as_json(rename(name)), F.lit(":"), last_named(name, arrays[0], arrays[1]))
-        )
-        return F.when(F.array_size(kept) > 0, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
-
-    return _let(F.array(names, values), render)
+def outline(text: Column | str) -> Column:
+    """The JSON text with all strings emptied and all digits replaced. What is left shows only the types."""
+    return F.regexp_replace(F.regexp_replace(text, f'"{_STRING_CONTENT}"', '""'), r"\d+", "1")
 
 
-def other_members(text: Column | str, known: Sequence[str]) -> Column:
-    """The JSON text of an object without its ``known`` keys, or null if it has no others.
+def member_types(outline_text: Column | str) -> Column:
+    """The JSON type of each member of an object, in order, from its :func:`outline`."""
 
-    Variants are the quick way to keep the values' types. The rare object that they would alter, by
-    its numbers or its repeated keys, is rewritten member by member.
-    """
+    def type_of(value: Column) -> Column:
+        initial = F.substring(F.coalesce(value, F.lit("null")), 1, 1)
+        return F.coalesce(F.try_element_at(F.expr(_TYPE_BY_INITIAL), initial), F.lit("number"))
 
-    def checked(names: Column, quick: Column) -> Column:
-        is_fragile = F.rlike(text, F.lit(_WHOLE_DECIMAL)) | (quick.contains("E") & quick.rlike(_E_NOTATION))
-        return F.when((F.array_distinct(names) == names) & ~is_fragile, quick).otherwise(rewrite_object(text, known))
+    return F.transform(F.map_values(F.from_json(outline_text, "map<string,string>")), type_of)
 
-    def render(others: Column) -> Column:
-        names = F.map_keys(others)
-        rendered = _let(F.to_json(others), lambda quick: checked(names, quick))
-        return F.when(F.array_size(names) == 0, None).otherwise(rendered)
 
-    return _let(F.map_filter(F.from_json(text, "map<string,variant>"), lambda name, _: ~name.isin(*known)), render)
+def last_named(name: Column | str, names: Column | str, values: Column | str) -> Column:
+    """From parallel arrays, the value at the last occurrence of ``name``, which must occur."""
+    return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))

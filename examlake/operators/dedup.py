@@ -19,14 +19,14 @@ def first_copies(events: DataFrame, order: Sequence[Column | str], keys: Sequenc
     return firsts.unionByName(events.where(F.isnull("event_id")))
 
 
-def first_new_copies(events: DataFrame, known: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """:func:`first_copies` of the events whose key isn't ``known`` yet.
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Of parsed lines, the first copy of each event by ``position``, and all rejected and anonymous ones.
 
-    Each known key competes as the very first copy of its event, so one shuffle does both jobs.
+    Unlike :func:`first_copies`, this reads its input once, so that it is parsed once.
     """
-    blockers = known.where(F.isnotnull("event_id")).select(*EVENT_KEY, F.lit(False).alias("is_new"))
-    contenders = events.withColumn("is_new", F.lit(True)).unionByName(blockers, allowMissingColumns=True)
-    return first_copies(contenders, ["is_new", *order]).where("is_new").drop("is_new")
+    alone = F.when(F.isnotnull("reason") | F.isnull("event_id"), F.col("position"))
+    copy_no = F.row_number().over(Window.partitionBy(*EVENT_KEY, alone).orderBy("position"))
+    return lines.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def dedup_events(events: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:

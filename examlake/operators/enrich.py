@@ -21,8 +21,8 @@ def enrich_questions(events: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def enrich_tests_teachers(events: DataFrame, tests: DataFrame, teachers: DataFrame) -> DataFrame:
-    """Add the columns of the event's test and of that test's teacher."""
-    return lookup(lookup(events, tests, ["test_id"]), teachers, ["teacher_id"])
+    """Add the columns of the event's test and of that test's teacher. The events are joined only once."""
+    return lookup(events, lookup(tests, teachers, ["teacher_id"]), ["test_id"])
 
 
 def with_subject(rows: DataFrame, tests: DataFrame) -> DataFrame:

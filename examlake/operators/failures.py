@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.events import STORE_FAILURES, SUBMISSIONS, is_timed, is_type
-from examlake.operators.ingest import with_members
+from examlake.operators.ingest import member, with_members
 
 FAILURES = {
     "event_id": "string",
@@ -24,8 +24,8 @@ CALLS_PER_ERROR = 5
 
 def store_failures(events: DataFrame) -> DataFrame:
     """The failure events, with the ``error_payload`` from their extras."""
-    failures = with_members(events.where(is_type(*STORE_FAILURES)), ["error_payload"], "extras")
-    return failures.withColumn("error_payload", F.col("members.error_payload")).select(*FAILURES)
+    failures = with_members(events.where(is_type(*STORE_FAILURES)), "extras")
+    return failures.withColumn("error_payload", member("error_payload")).select(*FAILURES)
 
 
 def store_calls(events: DataFrame) -> DataFrame:

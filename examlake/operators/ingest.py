@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import has_member, last_named, member_texts, member_types, other_members, outline
+from examlake.functions.json_objects import has_member, is_string_member, member_text, other_members, parse_object
 from examlake.functions.text import to_flag, to_int
 from examlake.functions.times import parse_instant
 from examlake.schemas import PAYLOAD_FIELDS
@@ -26,19 +26,29 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_members(lines: DataFrame, names: Sequence[str], text: str = "payload") -> DataFrame:
-    """Add ``members``: the texts of the named keys, or null unless the column ``text`` is one JSON object."""
-    return lines.withColumn("members", _evaluated_once(member_texts(text, names)))
+def with_members(lines: DataFrame, text: str = "payload") -> DataFrame:
+    """Add ``members``: the parsed column ``text``, or null unless it is one JSON object."""
+    return lines.withColumn("members", _evaluated_once(parse_object(text)))
+
+
+def member(name: str) -> Column:
+    """After :func:`with_members`, the text of one key as a column of its name."""
+    return member_text(F.col("members"), name).alias(name)
+
+
+def payload_fields() -> list[Column]:
+    """After :func:`with_members`, the nine payload fields with their types."""
+    return [_CONVERSIONS.get(name, lambda text: text)(member(name)).alias(name) for name in PAYLOAD_FIELDS]
 
 
 def _with_event_time(objects: DataFrame) -> DataFrame:
     """Add ``event_time`` and, if the line is unusable, the ``reason``."""
-    client_ts = F.col("members.client_ts")
+    client_ts = member("client_ts")
     reason = (
         F.when(F.isnotnull("event_time"), None)
         .when(F.isnull("members"), MALFORMED_JSON)
         .when(F.isnotnull(client_ts), BAD_CLIENT_TS)
-        .when(~has_member("payload", "client_ts"), MISSING_CLIENT_TS)
+        .when(~has_member(F.col("members"), "client_ts"), MISSING_CLIENT_TS)
     )
     return objects.withColumn("event_time", _evaluated_once(parse_instant(client_ts))).withColumn("reason", reason)
 
@@ -50,14 +60,12 @@ def parse_lines(lines: DataFrame, optional_keys: Sequence[str] = ()) -> DataFram
     text column for each of ``optional_keys``, and ``reason``, which is null for accepted lines. The
     payload itself survives only for rejected lines, as ``raw``.
     """
-    fields = {name: f"members.{name}" for name in PAYLOAD_FIELDS}
-    fields |= {name: convert(F.col(fields[name])).alias(name) for name, convert in _CONVERSIONS.items()}
-    return _with_event_time(with_members(lines, [*PAYLOAD_KEYS, *optional_keys])).select(
+    return _with_event_time(with_members(lines)).select(
         *(name for name in lines.columns if name != "payload"),
-        *fields.values(),
+        *payload_fields(),
         "event_time",
-        F.when(F.isnotnull("members"), other_members("payload", PAYLOAD_KEYS)).alias("extras"),
-        *(f"members.{name}" for name in optional_keys),
+        other_members(F.col("members"), PAYLOAD_KEYS).alias("extras"),
+        *map(member, optional_keys),
         F.when(F.isnotnull("reason"), F.col("payload")).alias("raw"),
         "reason",
     )
@@ -85,14 +93,14 @@ def add_process_ts(events: DataFrame, now: datetime | None = None) -> DataFrame:
 
 def client_times(lines: DataFrame) -> DataFrame:
     """For each object with a ``client_ts`` key: its text, its instant and a status of valid, untimed or bad."""
-    sent_type = last_named("client_ts", F.json_object_keys("payload"), member_types(outline("payload")))
+    is_text = is_string_member(F.col("members"), "client_ts")
     status = F.when(F.isnotnull("reason"), "bad").when(F.isnull("event_time"), "untimed").otherwise("valid")
     return (
-        _with_event_time(with_members(lines, ["client_ts"]))
+        _with_event_time(with_members(lines))
         .where(F.isnull("reason") | (F.col("reason") == BAD_CLIENT_TS))
         .select(
             *(name for name in lines.columns if name != "payload"),
-            F.when(F.isnull("reason") | (sent_type == "string"), F.col("members.client_ts")).alias("client_ts"),
+            F.when(is_text, member("client_ts")).alias("client_ts"),
             "event_time",
             status.alias("status"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.events import SESSION_TTL, is_timed, is_type
 from examlake.functions.text import missing, present
-from examlake.functions.times import SECOND, elapsed_seconds, micros, utc_date, whole
+from examlake.functions.times import SECOND, elapsed_seconds, floor_time, micros, utc_date, whole
 from examlake.operators.timeline import folded_columns, time_slots, with_pauses
 from examlake.schemas import SESSION_MEASURES
 
@@ -18,11 +18,24 @@ SUBMITTED_QUESTION = ("answer_submit", "question_submit")
 # What settles which of several simultaneous events is a session's first.
 BY_IDS = ("event_id", "student_id", "test_id")
 
+# A part describes either one time slot of a session, or one question that the session saw.
+SESSION_PARTS = {
+    "session_id": "string",
+    "slot": "timestamp",
+    "question_id": "string",
+    "first_event": (
+        "struct<event_time:timestamp,event_id:string,student_id:string,test_id:string,"
+        "ids:struct<test_id:string,student_id:string>>"
+    ),
+    "last_time": "timestamp",
+    "questions_submitted": "bigint",
+}
+_PART_FOLDS = {"first_event": F.min, "last_time": F.max, "questions_submitted": F.sum}
 
-def _first_event(tie_break: Sequence[str]) -> Column:
-    """Aggregate: the earliest event, with its test and student under ``ids``."""
-    ids = F.struct("test_id", "student_id").alias("ids")
-    return F.min(F.struct("event_time", *tie_break, ids)).alias("first_event")
+
+def _first_candidate(tie_break: Sequence[str]) -> Column:
+    """A struct whose minimum is the earliest event, with its test and student under ``ids``."""
+    return F.struct("event_time", *tie_break, F.struct("test_id", "student_id").alias("ids"))
 
 
 def _expired(ttl: timedelta) -> Column:
@@ -50,27 +63,53 @@ def session_facts(
     expired if it holds a silence longer than ``ttl``. Each boolean column in ``flags`` is reported
     as true if it is true on any of the session's events.
     """
-    any_event = folded_columns(dict.fromkeys(flags, F.max))
-    submitted = F.count_if(is_type(*SUBMITTED_QUESTION)).alias("questions_submitted")
-    slots = time_slots(events, [key], ttl, submitted, _first_event(tie_break), *any_event)
-    # Distinct counts don't add up over slots, so they are made apart and come in as one more row per session.
-    questions = (
-        events.where(is_timed() & present("question_id"))
-        .groupBy(key)
-        .agg(F.count_distinct("question_id").alias("questions_viewed"))
+    return facts_from_parts(session_parts(events, ttl, [key], tie_break, flags), ttl, key, flags)
+
+
+def session_parts(
+    events: DataFrame,
+    ttl: timedelta = SESSION_TTL,
+    keys: Sequence[str] = ("session_id",),
+    tie_break: Sequence[str] = BY_IDS,
+    flags: Sequence[str] = (),
+) -> DataFrame:
+    """Reduce events, in one pass, to the ``SESSION_PARTS`` from which their facts follow.
+
+    Distinct counts don't add up over slots, so each question is a part of its own.
+    """
+    is_slot, timed = F.col("is_slot"), events.where(is_timed())
+    roles = F.when(present("question_id"), F.lit([True, False])).otherwise(F.lit([True]))
+    measures = {
+        "slot": floor_time("event_time", ttl),
+        "first_event": _first_candidate(tie_break),
+        "last_time": F.col("event_time"),
+        "questions_submitted": F.when(is_type(*SUBMITTED_QUESTION), 1).otherwise(0),
+    }
+    single = timed.withColumn("is_slot", F.explode(roles)).select(
+        *keys,
+        *flags,
+        F.when(~is_slot, F.col("question_id")).alias("question_id"),
+        *(F.when(is_slot, value).alias(name) for name, value in measures.items()),
     )
+    return merge_parts(single, flags, keys)
+
+
+def merge_parts(parts: DataFrame, flags: Sequence[str] = (), keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """Combine the parts of separate sets of events into those of their union."""
+    return parts.groupBy(*keys, "slot", "question_id").agg(*folded_columns(_PART_FOLDS | dict.fromkeys(flags, F.max)))
+
+
+def facts_from_parts(
+    parts: DataFrame, ttl: timedelta = SESSION_TTL, key: str = "session_id", flags: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`session_facts` of merged parts."""
+    totals = folded_columns(_PART_FOLDS | dict.fromkeys(flags, F.max))
+    slots = parts.groupBy(key, "slot").agg(*totals, F.count("question_id").alias("questions_viewed"))
     return (
-        with_pauses(slots.unionByName(questions, allowMissingColumns=True), [key])
+        with_pauses(slots.withColumn("first_time", F.col("first_event.event_time")), [key])
         .groupBy(key)
-        .agg(
-            F.min("first_event").alias("first_event"),
-            F.min("first_time").alias("session_start"),
-            F.max("last_time").alias("session_end"),
-            F.coalesce(F.sum("questions_viewed"), F.lit(0)).alias("questions_viewed"),
-            F.sum("questions_submitted").alias("questions_submitted"),
-            _expired(ttl),
-            *any_event,
-        )
+        .agg(*totals, F.sum("questions_viewed").alias("questions_viewed"), _expired(ttl))
+        .withColumns({"session_start": F.col("first_event.event_time"), "session_end": F.col("last_time")})
         .transform(with_duration_and_day)
         .select(key, *flags, "first_event.ids.*", *SESSION_MEASURES)
     )
@@ -81,7 +120,7 @@ def session_bounds(events: DataFrame) -> DataFrame:
     return (
         events.where(is_timed())
         .groupBy("session_id")
-        .agg(_first_event(BY_IDS), F.max("event_time").alias("session_end"))
+        .agg(F.min(_first_candidate(BY_IDS)).alias("first_event"), F.max("event_time").alias("session_end"))
         .select(
             "session_id",
             "first_event.ids.*",

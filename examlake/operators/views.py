@@ -1,12 +1,11 @@
 """The session, question and test views that dashboards read. Every stored row counts in them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.events import ANSWERS, is_right_submit, is_type, is_wrong_submit, time_of
-from examlake.functions.times import elapsed_seconds
+from examlake.functions.events import ANSWERS
 from examlake.operators.timeline import folded_columns
 from examlake.schemas import QUESTION_KEY
 
@@ -19,35 +18,67 @@ TALLY_FOLDS = {
     "last_seen_ts": F.max,
 }
 
+# The measures are SQL text, so that DataFrames and the lasting views of the catalog share one definition.
+_MARKER_TIMES = {
+    "session_start_time": "min(if(event_type = 'session_start', event_time, NULL))",
+    "session_end_time": "max(if(event_type = 'session_end', event_time, NULL))",
+}
+_TALLIES = {
+    "total_page_views": "count_if(event_type = 'page_view')",
+    "total_attempts": f"count_if(event_type IN {ANSWERS})",
+    "total_resubmits": "count_if(event_type = 'answer_resubmit')",
+    "correct_answers": "count_if(event_type = 'answer_submit' AND is_correct_answer)",
+    "wrong_answers": "count_if(event_type = 'answer_submit' AND NOT is_correct_answer)",
+    "counted_attempts": "count(attempt_no)",
+    "first_seen_ts": "min(event_time)",
+    "last_seen_ts": "max(event_time)",
+}
+_TEST_COUNTS = {
+    "test_submits": "count_if(event_type = 'test_submit')",
+    "total_store_errors": "count_if(event_type = 'store_error')",
+}
+_PARTICIPANTS = {"students": "count(DISTINCT student_id)", "sessions": "count(DISTINCT session_id)"}
+_SESSION_MEASURES = {
+    "test_id": "min(test_id)",
+    "student_id": "min(student_id)",
+    **_MARKER_TIMES,
+    "effective_session_end_time": f"coalesce({_MARKER_TIMES['session_end_time']}, max(event_time))",
+    "total_page_views": _TALLIES["total_page_views"],
+    "total_answers_submitted": _TALLIES["total_attempts"],
+    "total_resubmits": _TALLIES["total_resubmits"],
+    "total_store_errors": _TEST_COUNTS["total_store_errors"],
+    "test_submit_flag": _TEST_COUNTS["test_submits"],
+    "correct_answers": _TALLIES["correct_answers"],
+    "wrong_answers": _TALLIES["wrong_answers"],
+}
+_IS_COMPLETED = "session_start_time IS NOT NULL AND session_end_time IS NOT NULL"
+_SECONDS = "(unix_micros(session_end_time) - unix_micros(session_start_time)) div 1000000"
+_DURATIONS = {"duration": f"-({_SECONDS})", "duration_seconds": _SECONDS}
+_WRONG_ANSWER_RATE = "coalesce(try_divide(wrong_answers, counted_attempts), 0D) AS wrong_answer_rate"
+_TEST_FOLDS = dict.fromkeys(_TEST_COUNTS, F.sum) | TALLY_FOLDS
+
+
+def _columns(measures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in measures.items()]
+
+
+def _listed(measures: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
+
 
 def marker_times() -> list[Column]:
     """Aggregates: the time of a session's earliest start marker and of its latest end marker."""
-    return [
-        F.min(time_of("session_start")).alias("session_start_time"),
-        F.max(time_of("session_end")).alias("session_end_time"),
-    ]
+    return _columns(_MARKER_TIMES)
 
 
 def is_completed() -> Column:
     """Whether a session has both marker times, in either order."""
-    return F.isnotnull("session_start_time") & F.isnotnull("session_end_time")
+    return F.expr(_IS_COMPLETED)
 
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: its marker times, an end that falls back on the last event, and its counts."""
-    return events.groupBy("session_id").agg(
-        F.min("test_id").alias("test_id"),
-        F.min("student_id").alias("student_id"),
-        *marker_times(),
-        F.coalesce(F.max(time_of("session_end")), F.max("event_time")).alias("effective_session_end_time"),
-        F.count_if(is_type("page_view")).alias("total_page_views"),
-        F.count_if(is_type(*ANSWERS)).alias("total_answers_submitted"),
-        F.count_if(is_type("answer_resubmit")).alias("total_resubmits"),
-        F.count_if(is_type("store_error")).alias("total_store_errors"),
-        F.count_if(is_type("test_submit")).alias("test_submit_flag"),
-        F.count_if(is_right_submit()).alias("correct_answers"),
-        F.count_if(is_wrong_submit()).alias("wrong_answers"),
-    )
+    return events.groupBy("session_id").agg(*_columns(_SESSION_MEASURES))
 
 
 def completed_sessions(events: DataFrame) -> DataFrame:
@@ -56,32 +87,17 @@ def completed_sessions(events: DataFrame) -> DataFrame:
     ``duration`` is start minus end, and so negative for a normal session. Existing dashboards
     expect that sign.
     """
-    seconds = elapsed_seconds("session_start_time", "session_end_time")
-    completed = session_summary(events).where(is_completed())
-    return completed.withColumns({"duration": -seconds, "duration_seconds": seconds})
-
-
-def _tallies() -> list[Column]:
-    return [
-        F.count_if(is_type("page_view")).alias("total_page_views"),
-        F.count_if(is_type(*ANSWERS)).alias("total_attempts"),
-        F.count_if(is_type("answer_resubmit")).alias("total_resubmits"),
-        F.count_if(is_right_submit()).alias("correct_answers"),
-        F.count_if(is_wrong_submit()).alias("wrong_answers"),
-        F.count("attempt_no").alias("counted_attempts"),
-        F.min("event_time").alias("first_seen_ts"),
-        F.max("event_time").alias("last_seen_ts"),
-    ]
+    return session_summary(events).where(is_completed()).select("*", *_columns(_DURATIONS))
 
 
 def wrong_answer_rate() -> Column:
     """Wrong submits per event with an attempt number, or 0 without any. A wrong resubmit lowers it."""
-    return F.coalesce(F.try_divide("wrong_answers", "counted_attempts"), F.lit(0.0)).alias("wrong_answer_rate")
+    return F.expr(_WRONG_ANSWER_RATE)
 
 
 def question_tallies(events: DataFrame) -> DataFrame:
     """The additive columns of ``TALLY_FOLDS`` for each question of each test."""
-    return events.where(F.isnotnull("question_id")).groupBy(*QUESTION_KEY).agg(*_tallies())
+    return events.where(F.isnotnull("question_id")).groupBy(*QUESTION_KEY).agg(*_columns(_TALLIES))
 
 
 def summarize_tallies(tallies: DataFrame, leading: Sequence[str]) -> DataFrame:
@@ -97,17 +113,9 @@ def question_summary(events: DataFrame) -> DataFrame:
 def test_summary(events: DataFrame) -> DataFrame:
     """One row per test: participation, hand-ins, store errors and the measures of the question view."""
     # Two distinct counts triple their input, so it is first reduced to a row per student and session.
-    parts = events.groupBy("test_id", "student_id", "session_id").agg(
-        F.count_if(is_type("test_submit")).alias("test_submits"),
-        F.count_if(is_type("store_error")).alias("total_store_errors"),
-        *_tallies(),
-    )
-    tallies = parts.groupBy("test_id").agg(
-        F.count_distinct("student_id").alias("students"),
-        F.count_distinct("session_id").alias("sessions"),
-        *folded_columns({"test_submits": F.sum, "total_store_errors": F.sum, **TALLY_FOLDS}),
-    )
-    return summarize_tallies(tallies, ["test_id", "students", "sessions", "test_submits", "total_store_errors"])
+    parts = events.groupBy("test_id", "student_id", "session_id").agg(*_columns(_TEST_COUNTS | _TALLIES))
+    tallies = parts.groupBy("test_id").agg(*_columns(_PARTICIPANTS), *folded_columns(_TEST_FOLDS))
+    return summarize_tallies(tallies, ["test_id", *_PARTICIPANTS, *_TEST_COUNTS])
 
 
 VIEWS = {
@@ -126,7 +134,39 @@ def register_view(events: DataFrame, name: str) -> DataFrame:
 
 
 def register_views(events: DataFrame) -> None:
-    """Make ``events_fact`` and all of ``VIEWS`` available to SQL."""
+    """Make ``events_fact`` and all of ``VIEWS`` available to SQL in this session."""
     events.createOrReplaceTempView("events_fact")
     for name in VIEWS:
         register_view(events, name)
+
+
+def publish_views(spark: SparkSession, events_table: str = "events_fact") -> dict[str, str]:
+    """Define all of ``VIEWS`` in the catalog, in the database of ``events_table``, and return their full names.
+
+    They outlive the session and always show the table's current content. Publishing again replaces the definitions.
+    """
+    database, _, table = events_table.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    events = ".".join(f"`{part.replace('`', '``')}`" for part in (*database.split("."), table))
+    layout = ", ".join((*ANSWER_COUNTS, _WRONG_ANSWER_RATE, "first_seen_ts", "last_seen_ts"))
+    test_totals = _PARTICIPANTS | {name: f"{fold.__name__}({name})" for name, fold in _TEST_FOLDS.items()}
+    sessions = f"SELECT session_id, {_listed(_SESSION_MEASURES)} FROM {events} GROUP BY session_id"
+    definitions = {
+        "session_summary": sessions,
+        "completed_sessions": f"SELECT *, {_listed(_DURATIONS)} FROM ({sessions}) WHERE {_IS_COMPLETED}",
+        "question_summary": f"""
+            SELECT test_id, question_id, {layout} FROM (
+                SELECT test_id, question_id, {_listed(_TALLIES)}
+                FROM {events} WHERE question_id IS NOT NULL GROUP BY test_id, question_id
+            )""",
+        "test_summary": f"""
+            SELECT test_id, {", ".join(_PARTICIPANTS | _TEST_COUNTS)}, {layout} FROM (
+                SELECT test_id, {_listed(test_totals)} FROM (
+                    SELECT test_id, student_id, session_id, {_listed(_TEST_COUNTS | _TALLIES)}
+                    FROM {events} GROUP BY test_id, student_id, session_id
+                ) GROUP BY test_id
+            )""",
+    }
+    for name, sql in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {events.rpartition('.')[0]}.{name} AS {sql}")
+    return {name: f"{database}.{name}" for name in definitions}

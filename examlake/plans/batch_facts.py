@@ -5,11 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.operators.dedup import first_copies
+from examlake.operators.dedup import first_lines
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.sessions import session_facts
 from examlake.runtime import materialize
-from examlake.sources.json_lines import read_event_lines, write_events_fact, write_sessions_fact
+from examlake.sources.files import Folder
+from examlake.sources.json_lines import input_id, read_event_lines, write_events_fact, write_sessions_fact
+
+_INPUT_MARKER = "_INPUT_"
 
 
 @dataclass(frozen=True)
@@ -25,12 +28,19 @@ class FactFolders:
         """The folders inside ``output_dir``."""
         return cls(f"{output_dir}/events_fact", f"{output_dir}/sessions_fact", f"{output_dir}/rejected_lines")
 
+    def input_id(self, spark: SparkSession) -> str:
+        """The name of the input files from which both facts were built."""
+        events, sessions = (Folder(spark, path).find(f"{_INPUT_MARKER}*") for path in (self.events, self.sessions))
+        if not events or events != sessions:
+            raise ValueError(f"{self.events} and {self.sessions} don't come from one finished run.")
+        return events[0].removeprefix(_INPUT_MARKER)
+
 
 def _kept_events(spark: SparkSession, input_path: str, folders: FactFolders, now: datetime | None) -> DataFrame:
-    """Parse the input once, set the rejected lines aside and return the first copy of each event."""
-    lines = materialize(parse_lines(read_event_lines(spark, input_path)))
+    """Parse and checkpoint the input once, set the rejected lines aside and return the first copy of each event."""
+    lines = materialize(first_lines(parse_lines(read_event_lines(spark, input_path).drop("delivery"))))
     rejected(lines, origin=["position.file"]).write.json(folders.rejected, mode="overwrite")
-    return add_process_ts(first_copies(accepted(lines), ["position"]), now)
+    return add_process_ts(accepted(lines), now)
 
 
 def build_events_fact(
@@ -43,9 +53,14 @@ def build_events_fact(
 
 
 def build_facts(spark: SparkSession, input_path: str, output_dir: str, now: datetime | None = None) -> FactFolders:
-    """Write both facts, from the same events, and the rejected lines, replacing those of an earlier run."""
-    folders = FactFolders.under(output_dir)
-    events = materialize(_kept_events(spark, input_path, folders, now))
+    """Write both facts, from the same events, and the rejected lines, replacing those of an earlier run.
+
+    Each fact is marked with the id of its input, by which the warehouse tells a new load from a repeated one.
+    """
+    folders, marker = FactFolders.under(output_dir), _INPUT_MARKER + input_id(spark, input_path)
+    events = _kept_events(spark, input_path, folders, now)
     write_events_fact(events, folders.events)
     write_sessions_fact(session_facts(events, tie_break=["position"]), folders.sessions)
+    for path in (folders.events, folders.sessions):
+        Folder(spark, path).mark(marker)
     return folders

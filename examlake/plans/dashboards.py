@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators import kpis
-from examlake.operators.views import register_views
+from examlake.operators.views import publish_views
 from examlake.plans.event_store import EventStore
 from examlake.sources.tables import Table
 
@@ -23,10 +23,10 @@ class Dashboards:
         self.wrong_answers = Table(spark, f"{folder}/wrong_answers_by_question", _PER_QUESTION)
 
     def refresh(self, store: EventStore, messages: DataFrame) -> None:
-        """Land the feed in ``store``, point the named views at all its events and publish the KPIs."""
+        """Land the feed in ``store``, and publish the views and the KPIs over all its events, however they came."""
         store.merge_feed(messages)
+        publish_views(store.spark, store.events.name)
         events = store.events.read()
-        register_views(events)
         self.starts.replace(kpis.session_starts_by_hour(events))
         self.completions.replace(kpis.session_completions_by_hour(events))
         self.wrong_answers.replace(kpis.wrong_answers_by_question(events))

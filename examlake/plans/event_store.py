@@ -1,35 +1,56 @@
-"""The source-of-truth events table, and the jobs that keep it and its sessions up to date."""
+"""The jobs that fill the source-of-truth events table and keep its sessions up to date."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.events import is_timed
-from examlake.operators.dedup import first_new_copies
 from examlake.operators.ingest import MALFORMED_JSON, accepted, add_process_ts, parse_lines, rejected
-from examlake.operators.joins import drop_matching, lookup, narrowed_to
-from examlake.operators.sessions import session_facts
-from examlake.runtime import materialize, write_through
-from examlake.schemas import DEAD_LETTERS, EVENT_KEY, LANDED_EVENTS, SESSIONS
+from examlake.operators.joins import drop_matching, lookup
+from examlake.operators.sessions import SESSION_PARTS, facts_from_parts, merge_parts, session_parts
+from examlake.runtime import materialize, scratch_folder, write_through
+from examlake.schemas import DEAD_LETTERS, SESSIONS
+from examlake.sources.buckets import BucketedTable
+from examlake.sources.days import receipt_of
+from examlake.sources.json_lines import read_event_lines
 from examlake.sources.tables import KeyedTable, Table
+from examlake.sources.warehouse import EventsTable, scratch_database
+
+REJECTED_LINES = {"delivery": "string", "raw": "string", "reason": "string"}
+
+_IMPORT = "import"
 
 
 class EventStore:
-    """The events, dead letters and session facts kept in one folder.
+    """The warehouse's events ``table``, with its dead letters and session facts in ``folder``.
 
-    Every event remembers the bus message that brought it. Each job adds only what the tables lack
-    and commits atomically, so it can be repeated, also after a failure halfway.
+    Every event remembers the bus message or the file that brought it. Each job adds only what the
+    tables lack, so it can be repeated, also after a failure halfway.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.events = Table(spark, f"{folder}/events", LANDED_EVENTS)
+    def __init__(self, spark: SparkSession, folder: str, table: str = "events_fact"):
+        self.spark, self.folder, self.table = spark, folder, table
         self.dead_letters = Table(spark, f"{folder}/dead_letters", DEAD_LETTERS)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", {**SESSIONS, "outcome": "string"}, ["session_id"])
+        self.rejected_lines = Table(spark, f"{folder}/rejected_lines", REJECTED_LINES)
+        schema = {**SESSIONS, "outcome": "string", "refresh": "bigint"}
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"])
+
+    @cached_property
+    def events(self) -> EventsTable:
+        """The events table, which is created on first use."""
+        return EventsTable(self.spark, self.table)
+
+    @cached_property
+    def session_parts(self) -> BucketedTable:
+        """What each load added to each session, from which facts follow without a look at old events."""
+        schema = {"session": "string", "load": "string", **SESSION_PARTS}
+        return BucketedTable(self.spark, f"{self.events.name}_session_parts", f"{self.folder}/session_parts", schema)
 
     def import_events(self, events: DataFrame) -> None:
         """Start the events table from already typed events, unchanged."""
-        if self.events.exists():
-            raise ValueError(f"{self.events.path} already holds events.")
-        self.events.replace(events.withColumn("message_id", F.lit(None).cast("bigint")))
+        if self.events.has_load(_IMPORT) or self.events.locations():
+            raise ValueError(f"{self.events.name} already holds events.")
+        self.events.add_load(events, _IMPORT)
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Add rejected lines to the dead letters, except for messages that are there already."""
@@ -39,21 +60,41 @@ class EventStore:
         """Insert the feed's events that the table doesn't hold yet, and set its unusable lines aside."""
         lines = materialize(parse_lines(messages))
         self.set_aside(rejected(lines))
-        self._insert_new(accepted(lines))
+        self.events.insert_new(add_process_ts(accepted(lines)), ["message_id"])
+
+    def load_files(self, path: str) -> None:
+        """Like :meth:`merge_feed`, for JSON-lines files. The first line, by file name, wins."""
+        self.insert_lines(materialize(parse_lines(read_event_lines(self.spark, path))))
+
+    def insert_lines(self, lines: DataFrame) -> None:
+        """Store the parsed lines of whole files, which are read several times. A file counts once."""
+        rejects = rejected(lines, origin=["delivery"])
+        self.rejected_lines.append(drop_matching(rejects, self.rejected_lines.read(), ["delivery"]))
+        self.events.insert_new(add_process_ts(accepted(lines)), ["position"])
 
     def refresh_sessions(self) -> None:
-        """Bring the session facts up to date, recomputing only the sessions that have new events.
+        """Bring the session facts up to date, from the new loads' own days and the stored parts of their sessions.
 
-        A commit of the sessions table bears the number of the last commit of events that it covers.
+        Only the first refresh, and one after days were replaced, reads all events.
         """
-        covered, latest = self.sessions.latest_commit(), self.events.latest_commit()
-        if covered == latest:
-            return
-        events = self.events.read()
-        if covered is not None:
-            touched = self.events.added_after(covered).where(is_timed()).select("session_id").distinct()
-            events = lookup(events, write_through(touched), ["session_id"], "left_semi")
-        self.sessions.upsert(_sessions_with_outcome(events), latest)
+        self.events.complete_pending()
+        loads = self.events.new_loads()
+        is_new = F.col("load").isin([load.receipt for load in loads if load.receipt != receipt_of(_IMPORT)])
+        if not self._sessions.exists() or any(load.replaced or load.receipt == receipt_of(_IMPORT) for load in loads):
+            self.session_parts.rebuild(_parts_per_load(self.events.read()))
+            self._sessions.replace(self._facts(self.session_parts.read().withColumn("is_new", is_new)))
+        elif days := {day for load in loads for day in load.days}:
+            added = write_through(_parts_per_load(self.events.read(days).where(is_new)))
+            self.session_parts.append(added)
+            parts = self.session_parts.matching(added).distinct()
+            self._sessions.upsert(self._facts(parts.withColumn("is_new", is_new)))
+        self.events.acknowledge(loads)
+
+    def read_sessions(self) -> DataFrame:
+        """The session facts. ``outcome`` tells whether the last change inserted, updated or left each of them."""
+        is_latest = F.col("refresh") == self._sessions.next_commit() - 1
+        outcome = F.when(is_latest, F.col("outcome")).otherwise("unchanged")
+        return self._sessions.read().select(*SESSIONS, outcome.alias("outcome"))
 
     def replay_dead_letters(self) -> None:
         """Recover dead letters whose only fault is their client time, using the time the bus got them.
@@ -63,30 +104,33 @@ class EventStore:
         letters = self.dead_letters.read().where(F.col("reason") != MALFORMED_JSON)
         lines = parse_lines(letters.select("message_id", "publish_time", F.col("raw").alias("payload")))
         repaired = lines.where(F.isnotnull("event_id")).withColumn("event_time", F.col("publish_time"))
-        self._insert_new(materialize(repaired.drop("raw", "reason")))
+        self.events.insert_new(add_process_ts(materialize(repaired.drop("raw", "reason"))), ["message_id"])
 
     def recovered_events(self) -> DataFrame:
         """The events that came from dead letters, with the ``reason`` for which they had been rejected."""
         reasons = self.dead_letters.read().select("message_id", "reason").distinct()
-        return lookup(self.events.read(), reasons, ["message_id"], "inner")
+        return lookup(self.events.read().where(F.isnotnull("message_id")), reasons, ["message_id"], "inner")
 
     def unrecovered_dead_letters(self) -> DataFrame:
         """The dead letters that haven't become an event."""
         return drop_matching(self.dead_letters.read(), self.recovered_events(), ["message_id"])
 
-    def _insert_new(self, events: DataFrame) -> None:
-        stored = self.events.read()
-        identified = first_new_copies(
-            events.where(F.isnotnull("event_id")), narrowed_to(stored, events, EVENT_KEY), ["message_id"]
-        )
-        # An event without an id can be recognized only by the message that brought it.
-        is_anonymous = F.isnull("event_id") & F.isnotnull("message_id")
-        anonymous = drop_matching(events.where(is_anonymous), stored.where(is_anonymous), ["message_id"])
-        self.events.append(add_process_ts(identified.unionByName(anonymous)))
-
-
-def _sessions_with_outcome(events: DataFrame) -> DataFrame:
-    """Session facts with what the merged feeds did to each imported session."""
-    origins = {"has_imported": F.isnull("message_id"), "has_merged": F.isnotnull("message_id")}
-    outcome = F.when(~F.col("has_merged"), "unchanged").when(F.col("has_imported"), "updated").otherwise("inserted")
-    return session_facts(events.withColumns(origins), flags=list(origins)).withColumn("outcome", outcome)
+    def _facts(self, parts: DataFrame) -> DataFrame:
+        flags = ["is_new", "is_old"]
+        facts = facts_from_parts(merge_parts(parts.withColumn("is_old", ~F.col("is_new")), flags), flags=flags)
+        outcome = F.when(~F.col("is_new"), "unchanged").when(F.col("is_old"), "updated").otherwise("inserted")
+        return facts.withColumns({"outcome": outcome, "refresh": F.lit(self._sessions.next_commit()).cast("bigint")})
+
+
+def scratch_store(spark: SparkSession, history: DataFrame | None = None) -> EventStore:
+    """A new store in the shared scratch space, empty or with the events of ``history``."""
+    store = EventStore(spark, scratch_folder(spark, "store"), f"{scratch_database(spark)}.events_fact")
+    if history is not None:
+        store.import_events(history)
+    return store
+
+
+def _parts_per_load(events: DataFrame) -> DataFrame:
+    """``session`` is the session id in a spelling that is never null."""
+    parts = session_parts(events, keys=["session_id", "load"])
+    return parts.withColumn("session", F.expr("coalesce(':' || session_id, '')"))

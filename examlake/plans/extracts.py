@@ -1,15 +1,17 @@
 """Copies of the stored events for particular readers: the archive, the failure table and the wide table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.times import DAY, floor_micros, micros, utc_date
 from examlake.operators.dedup import dedup_events
 from examlake.operators.enrich import enrich_questions, enrich_students, enrich_tests_teachers
 from examlake.operators.failures import FAILURES, store_failures
+from examlake.operators.joins import lookup
 from examlake.operators.lateness import flag_late_submissions
 from examlake.operators.timeline import folded_columns
 from examlake.schemas import PAYLOAD_FIELDS
-from examlake.sources.archive import replace_days
+from examlake.sources.archive import open_archive
 from examlake.sources.tables import Table
 
 WIDE_EVENTS = {
@@ -30,7 +32,36 @@ WIDE_EVENTS = {
 
 def archive_events(events: DataFrame, path: str) -> None:
     """Archive each event once. The days on which they fall are replaced, and other days are left alone."""
-    replace_days(dedup_events(events), path)
+    open_archive(events.sparkSession, path).replace_days(dedup_events(events))
+
+
+def backfill_archive(events: DataFrame, path: str) -> None:
+    """Add all rows to the archive as they once arrived, in one load per day of processing. Finished days are skipped."""
+    archive, processed = open_archive(events.sparkSession, path), F.col("process_ts")
+    for (start,) in sorted(events.select(floor_micros(F.unix_micros(processed), DAY)).distinct().collect()):
+        first, end = (F.timestamp_micros(F.lit(at)) for at in (start, start + micros(DAY)))
+        archive.add_load(events.where((processed >= first) & (processed < end)), f"processed from {start}")
+
+
+def compact_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the archive's small files, and report each day's content and its files before and after."""
+    archive = open_archive(spark, path)
+    before = archive.file_sizes()
+    archive.compact()
+    measured = [(day, len(before.get(day, ())), len(sizes), sum(sizes)) for day, sizes in archive.file_sizes().items()]
+    files = spark.createDataFrame(measured, "event_day string, files_before long, files_after long, bytes_after long")
+    parts = archive.read().groupBy("event_day", "event_id", utc_date("process_ts").alias("processed")).agg(
+        F.count("*").alias("event_count"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+    content = parts.groupBy("event_day").agg(
+        F.count_distinct("processed").alias("loads"),
+        F.sum("event_count").alias("event_count"),
+        F.count_distinct("event_id").alias("event_ids"),
+        *folded_columns({"first_time": F.min, "last_time": F.max}),
+    )
+    return lookup(content, files.withColumn("event_day", F.col("event_day").try_cast("date")), ["event_day"])
 
 
 def archive_manifest(archived: DataFrame) -> DataFrame:

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from examlake.functions.times import utc_date
 from examlake.plans.batch_facts import FactFolders
-from examlake.schemas import EVENTS, SESSIONS
+from examlake.runtime import cached
+from examlake.schemas import SESSIONS
 from examlake.sources.json_lines import read_events_fact, read_sessions_fact
-from examlake.sources.warehouse import load_id_for, load_table
+from examlake.sources.warehouse import EventsTable, WarehouseTable
 
 
 def load_facts(
-    spark: SparkSession,
-    folders: FactFolders,
-    events_table: str = "events_fact",
-    sessions_table: str = "sessions_fact",
-    load_id: str | None = None,
+    spark: SparkSession, folders: FactFolders, events_table: str = "events_fact", sessions_table: str = "sessions_fact"
 ) -> None:
-    """Load both facts into their tables, replacing what a load with the same id put there.
+    """Add both facts to their tables, unless facts from the same input files have been loaded before.
 
-    The id follows from the folders by default. Give one when a folder is reused for new data. A
-    session whose events are spread over several loads has a row in each.
+    Events that the table already holds, by whatever route, are left out. A session whose events are
+    spread over several loads has a row in each.
     """
-    load_id = load_id or load_id_for(spark, folders.events)
-    load_table(read_events_fact(spark, folders.events), events_table, EVENTS, load_id)
-    load_table(read_sessions_fact(spark, folders.sessions), sessions_table, SESSIONS, load_id)
+    load_id, table = folders.input_id(spark), EventsTable(spark, events_table)
+    if not table.has_load(load_id):
+        with cached(read_events_fact(spark, folders.events)) as events:
+            table.add_load(table.unknown(events), load_id)
+    sessions = WarehouseTable(spark, sessions_table, SESSIONS, "session_start")
+    sessions.add_load(read_sessions_fact(spark, folders.sessions), load_id)
 
 
 def _daily_contents(rows: DataFrame, table_name: str, start: str, end: str) -> DataFrame:

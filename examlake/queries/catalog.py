@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.queries import analytics, audits, dimensions, facts, ingestion, predictions, streams
+from examlake.queries import analytics, audits, dimensions, facts, ingestion, predictions, storage, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, in the order in which they are defined."""
     return {
         name: function
-        for module in (ingestion, facts, dimensions, audits, analytics, streams, predictions)
+        for module in (ingestion, storage, facts, dimensions, audits, analytics, streams, predictions)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

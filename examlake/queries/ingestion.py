@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from examlake.operators import ingest
 from examlake.plans.batch_facts import build_events_fact, build_facts
 from examlake.plans.dashboards import Dashboards
-from examlake.plans.event_store import EventStore
+from examlake.plans.event_store import scratch_store
 from examlake.plans.warehouse_load import load_facts, warehouse_contents
 from examlake.reports import feed
 from examlake.runtime import scratch_folder
@@ -22,12 +22,6 @@ def _feed_as_files(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _store_with_history(data: Dataset) -> EventStore:
-    store = EventStore(data.spark, scratch_folder(data.spark, "store"))
-    store.import_events(data.events)
-    return store
-
-
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the feed, as read from JSON-lines files."""
     return json_lines.read_event_lines(spark, _feed_as_files(spark, data_dir)).select("payload")
@@ -35,8 +29,8 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys of every well-formed line, as text before any typing."""
-    lines = ingest.with_members(Dataset(spark, data_dir).feed, ingest.PAYLOAD_KEYS)
-    return lines.where(F.isnotnull("members")).select("message_id", "members.*")
+    lines = ingest.with_members(Dataset(spark, data_dir).feed)
+    return lines.where(F.isnotnull("members")).select("message_id", *map(ingest.member, ingest.PAYLOAD_KEYS))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +50,14 @@ def add_process_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every line that can't become an event, with the reason."""
-    store = EventStore(spark, scratch_folder(spark, "store"))
+    store = scratch_store(spark)
     store.set_aside(ingest.rejected(ingest.parse_lines(Dataset(spark, data_dir).feed)))
     return store.dead_letters.read().drop("publish_time")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events recovered from dead letters whose only fault was their client time."""
-    store = EventStore(spark, scratch_folder(spark, "store"))
+    store = scratch_store(spark)
     store.merge_feed(Dataset(spark, data_dir).feed)
     store.replay_dead_letters()
     return store.recovered_events().select("message_id", *PAYLOAD_FIELDS, "event_time", "reason")
@@ -104,7 +98,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table after the feed was merged into it, with each row's ``origin``."""
     data = Dataset(spark, data_dir)
-    store = _store_with_history(data)
+    store = scratch_store(spark, data.events)
     store.merge_feed(data.feed)
     origin = F.when(F.isnull("message_id"), "stored").otherwise("feed")
     return store.events.read().select(*PAYLOAD_FIELDS, "event_time", origin.alias("origin"))
@@ -113,16 +107,16 @@ def events_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions table after the feed opened new sessions and added events to old ones."""
     data = Dataset(spark, data_dir)
-    store = _store_with_history(data)
+    store = scratch_store(spark, data.events)
     store.refresh_sessions()
     store.merge_feed(data.feed)
     store.refresh_sessions()
-    return store.sessions.read()
+    return store.read_sessions()
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three KPI tables, as published after the feed was landed."""
     data = Dataset(spark, data_dir)
     dashboards = Dashboards(spark, scratch_folder(spark, "dashboards"))
-    dashboards.refresh(_store_with_history(data), data.feed)
+    dashboards.refresh(scratch_store(spark, data.events), data.feed)
     return dashboards.read()

@@ -42,7 +42,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     Lines from one client build share their keys and outline, so they are counted before being taken apart.
     """
     shapes = (
-        with_members(messages, ["client_ts"])
+        with_members(messages)
         .where(F.isnotnull("members"))
         .groupBy(F.json_object_keys("payload").alias("names"), outline("payload").alias("outline"))
         .agg(

@@ -41,18 +41,6 @@ def _file_system(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def full_path(spark: SparkSession, location: str) -> str:
-    """The one absolute spelling of a path, with its scheme."""
-    file_system, path = _file_system(spark, location)
-    return file_system.makeQualified(path).toString()
-
-
-def find_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on any file system that Spark can reach."""
-    file_system, path = _file_system(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
-
-
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

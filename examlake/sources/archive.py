@@ -1,40 +1,16 @@
 """The long-term archive: Parquet files in one folder per event day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from examlake.functions.times import utc_date
-from examlake.schemas import EVENTS, ddl
+from examlake.schemas import EVENTS
+from examlake.sources.days import DayFolders
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the folders of the partitions that occur in ``rows``, and leave all others alone.
-
-    Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-
-
-def _with_event_day(events: DataFrame) -> DataFrame:
-    """Untimed events get a null day, for which Spark keeps a folder of its own."""
-    return events.select(*EVENTS, utc_date("event_time").alias("event_day"))
-
-
-def replace_days(events: DataFrame, path: str) -> None:
-    """Make ``events`` the whole content of the days on which they fall."""
-    replace_partitions(_with_event_day(events), path, "event_day")
-
-
-def add_load(events: DataFrame, path: str, load_id: str) -> None:
-    """Add ``events`` to their days, in subfolders that a repetition of the load replaces.
-
-    An archive is filled either by loads or by :func:`replace_days`, not by both.
-    """
-    replace_partitions(_with_event_day(events).withColumn("load_id", F.lit(load_id)), path, "event_day", "load_id")
+def open_archive(spark: SparkSession, path: str) -> DayFolders:
+    """The archive in a folder, which backfills and streams can fill together."""
+    return DayFolders(spark, path, EVENTS, "event_time")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived events with their ``event_day``. A filter on it skips the other days' folders."""
-    schema = {**EVENTS, "event_day": "date"}
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    return open_archive(spark, path).read()

@@ -1,30 +1,53 @@
 """JSON-lines files: the raw input of the batch job and its two fact outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.json_objects import other_members, rewrite_object
+from examlake.functions.json_objects import other_members
 from examlake.functions.times import iso_text, spaced_text
+from examlake.operators.ingest import member, payload_fields, with_members
 from examlake.runtime import materialize
 from examlake.schemas import EVENTS, PAYLOAD_FIELDS, SESSIONS, ddl
 
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
+_TIMES = ("event_time", "process_ts")
 # Part files are numbered with five digits, so the names of any more would sort out of order.
 _MAX_ORDERED_FILES = 100_000
 
 # A client's own key of such a name would clash with a column of the fact. In the files it has one
 # more leading underscore.
-_RESERVED_NAME = "_*(?:event_time|process_ts)"
+_RESERVED_NAME = f"_*(?:{'|'.join(EVENTS)})"
 
 
-def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files as ``payload``, with a ``position`` that sorts by file name and line."""
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+def with_origin(text: DataFrame) -> DataFrame:
+    """From a batch or stream of text files: each line's ``payload``, its ``split`` and its ``delivery``.
+
+    A delivery is one version of one file: its path, its size and when it was written.
+    """
+    return text.selectExpr(
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split",
+        "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+        " AS delivery",
+        "value AS payload",
     )
-    return spark.read.text(path).select(position.alias("position"), F.col("value").alias("payload"))
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """Turn the ``split`` of lines that haven't been shuffled into a ``position`` that sorts by file name and line."""
+    position = F.col("split").withField("line", F.monotonically_increasing_id())
+    return lines.select(position.alias("position"), "delivery", "payload")
+
+
+def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files as ``payload``, with its ``position`` and its ``delivery``."""
+    return with_position(with_origin(spark.read.text(path)))
+
+
+def input_id(spark: SparkSession, path: str) -> str:
+    """A name for the files as they are now, from their paths, sizes and times. Their content isn't read."""
+    stamp = "xxhash64({}, path, length, modificationTime)"
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(f"hex(bit_xor({stamp.format(1)})) || hex(bit_xor({stamp.format(2)}))").first()[0] or "0"
 
 
 def write_event_lines(messages: DataFrame, path: str) -> None:
@@ -43,20 +66,16 @@ def write_event_lines(messages: DataFrame, path: str) -> None:
 def write_events_fact(events: DataFrame, path: str) -> None:
     """Replace the events fact: explicit nulls, space-separated times, and the extras at top level.
 
-    ``extras`` must be null or a JSON object, as ingestion leaves it.
+    No ``extras`` can change a column. If it isn't a JSON object with a member, it is kept whole under that key.
     """
-    times = [spaced_text(name).alias(name) for name in ("event_time", "process_ts")]
+    spliced = other_members(F.col("members"), rename=lambda name: _renamed(name, _RESERVED_NAME, "_$0"))
+    rest = F.coalesce(spliced, F.when(F.isnotnull("extras"), F.to_json(F.struct("extras"))))
+    times = [spaced_text(name).alias(name) for name in _TIMES]
     columns = F.to_json(F.struct(*PAYLOAD_FIELDS, *times), _EXPLICIT_NULLS)
-    # Extras are spliced in as they are, unless they may hold a reserved name, plain or escaped, or
-    # aren't a tight, non-empty object on one line.
-    extras = F.col("extras")
-    is_tight = extras.startswith('{"') & extras.endswith("}") & ~extras.contains("\n") & ~extras.contains("\r")
-    may_clash = extras.contains("event_time") | extras.contains("process_ts") | extras.contains("\\u00")
-    rewritten = rewrite_object(extras, rename=lambda name: F.regexp_replace(name, rf"\A{_RESERVED_NAME}\z", "_$0"))
-    spliced = F.when(may_clash | ~is_tight, rewritten).otherwise(extras)
     (
-        events.select(columns.alias("columns"), spliced.alias("extras"))
-        .selectExpr("coalesce(trim(TRAILING '}' FROM columns) || ',' || trim(LEADING '{' FROM extras), columns)")
+        with_members(events, "extras")
+        .select(columns.alias("columns"), rest.alias("rest"))
+        .selectExpr("coalesce(trim(TRAILING '}' FROM columns) || ',' || trim(LEADING '{' FROM rest), columns)")
         .write.mode("overwrite")
         .text(path)
     )
@@ -64,16 +83,15 @@ def write_events_fact(events: DataFrame, path: str) -> None:
 
 def read_events_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read the events fact with its declared schema, gathering all other keys into ``extras``."""
-    columns = {name: kind for name, kind in EVENTS.items() if name != "extras"}
-    times = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in ("event_time", "process_ts")}
-    fields = F.from_json("value", ddl(columns | dict.fromkeys(times, "string")), {"mode": "FAILFAST"})
-    extras = F.col("extras")
-    restored = rewrite_object(extras, rename=lambda name: F.regexp_replace(name, rf"\A_({_RESERVED_NAME})\z", "$1"))
-    return (
-        spark.read.text(path)
-        .select(F.inline(F.array(fields)), other_members("value", list(columns)).alias("extras"))
-        .withColumns(times | {"extras": F.when(extras.rlike(f'"_{_RESERVED_NAME}"'), restored).otherwise(extras)})
-    )
+    intact = F.when(F.isnull("members"), F.raise_error(F.concat(F.lit("Not a line of the events fact: "), "value")))
+    times = [F.concat(member(name), F.lit("Z")).cast("timestamp").alias(name) for name in _TIMES]
+    others = other_members(F.col("members"), list(EVENTS), lambda name: _renamed(name, f"_({_RESERVED_NAME})", "$1"))
+    lines = with_members(spark.read.text(path), "value").where(F.isnull(intact))
+    return lines.select(*payload_fields(), *times, F.coalesce(others, member("extras")).alias("extras"))
+
+
+def _renamed(name: Column, pattern: str, replacement: str) -> Column:
+    return F.regexp_replace(name, rf"\A{pattern}\z", replacement)
 
 
 def write_sessions_fact(sessions: DataFrame, path: str) -> None:

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.schemas import Schema, ddl
+from examlake.sources.json_lines import with_origin
+
+# By default Spark ignores files that are a week older than the newest one, such as a restored backlog.
+_FOREVER = "36500d"
 
 
 def read_folder_stream(spark: SparkSession, path: str, schema: Schema, max_batch_bytes: int | None = None) -> DataFrame:
@@ -11,19 +15,30 @@ def read_folder_stream(spark: SparkSession, path: str, schema: Schema, max_batch
 
     ``max_batch_bytes`` spreads a backlog over several micro-batches.
     """
-    reader = spark.readStream.schema(ddl(schema))
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", _FOREVER)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
 
 
+def read_lines_stream(spark: SparkSession, path: str, max_batch_files: int | None = None) -> DataFrame:
+    """Follow a folder into which whole JSON-lines files are delivered. No file is skipped for its age."""
+    reader = spark.readStream.option("maxFileAge", _FOREVER)
+    if max_batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_batch_files)
+    return with_origin(reader.text(path))
+
+
 def from_kafka_records(records: DataFrame, max_partitions: int = 4096) -> DataFrame:
     """Turn the records of Spark's Kafka source, for one topic, into bus messages.
 
     The id rises with the offset, so copies of an event are ordered if producers key them by student.
+    A partition number of ``max_partitions`` or more would make ids collide, and fails the query.
     """
+    too_many = F.raise_error(f"The topic has more than max_partitions={max_partitions} partitions.")
+    partition = F.when(F.col("partition") < max_partitions, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * max_partitions + F.col("partition")).alias("message_id"),
+        (F.col("offset") * max_partitions + partition).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("payload"),
     )

@@ -1,29 +1,29 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Each write goes to a numbered folder, ``commit=N/kind=full`` or ``commit=N/kind=change``, and counts
-once Spark has put its ``_SUCCESS`` marker there. The table is its latest full commit plus the changes
-after it. A table has one writer at a time.
+Each write goes to a numbered folder, ``commit=N/since=M``, and counts once Spark has put its ``_SUCCESS``
+marker there. The folder stands for all commits from M to N. Once ``max_commits`` folders make up the table,
+the next write takes in the newest ones, as far back as they are of similar length. A row is thus rewritten
+only a logarithmic number of times, and a reader opens few folders. A table has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import lookup
 from examlake.operators.timeline import Folds, folded_columns
-from examlake.runtime import cached, find_files, no_rows
+from examlake.runtime import no_rows
 from examlake.schemas import Schema, ddl
+from examlake.sources.files import Folder
 
 
 class Commit(NamedTuple):
-    """A finished write."""
+    """A finished write, which stands for the commits ``since`` up to ``number``."""
 
     number: int
-    kind: str
+    since: int
 
 
 @dataclass(frozen=True)
@@ -37,102 +37,103 @@ class Table:
     spark: SparkSession
     path: str
     schema: Schema
+    max_commits: int = field(default=32, kw_only=True)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.latest_commit() is not None
+        return self.next_commit() > 0
 
-    def latest_commit(self) -> int | None:
-        """The number of the last finished write."""
-        return next((commit.number for commit in self._newest_commits()), None)
+    def next_commit(self) -> int:
+        """The number after that of the last finished write."""
+        return next((commit.number + 1 for commit in self.live_commits()), 0)
+
+    def live_commits(self, before: int | None = None) -> list[Commit]:
+        """The commits that make up the table, newest first. After one listing, only their folders are opened."""
+        folder, commits = Folder(self.spark, self.path), []
+        for number in sorted((int(name.partition("=")[2]) for name in folder.find("commit=*")), reverse=True):
+            if before is None or number < before:
+                for marker in folder.find(f"commit={number}/since=*/_SUCCESS")[:1]:
+                    before = int(marker.removesuffix("/_SUCCESS").rpartition("=")[2])
+                    commits.append(Commit(number, before))
+        return commits
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were ``before`` a commit."""
-        return self._scan(self._live_commits(before)).select(*self.schema)
-
-    def added_after(self, number: int) -> DataFrame:
-        """The rows that commits after the given one wrote."""
-        return self._scan(self._live_commits(after=number)).select(*self.schema)
+        commits = self.live_commits(before)
+        rows = self._scan(commits)
+        return (self._combine(rows) if len(commits) > 1 else rows).select(*self.schema)
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""
-        self._write(rows, commit, "change")
+        number, earlier = self._place(commit)
+        absorbed = []
+        if len(earlier) >= self.max_commits:
+            for older in earlier:
+                if absorbed and older.number - older.since >= number - older.number:
+                    break
+                absorbed.append(older)
+            incoming = rows.select(*self.schema, F.lit(number).alias("commit"))
+            rows = self._combine(self._scan(absorbed).unionByName(incoming))
+        self._write(rows, Commit(number, absorbed[-1].since if absorbed else number))
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, commit, "full")
+        self._write(rows, Commit(self._place(commit)[0], 0))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several commits, told apart by ``commit``, amount to."""
+        return rows
+
+    def _place(self, number: int | None) -> tuple[int, list[Commit]]:
+        """The number of a new write, and the commits on which it builds."""
+        live = self.live_commits()
+        latest = live[0].number if live else -1
+        if number is None or number > latest:
+            return latest + 1 if number is None else number, live
+        if number < latest:
+            raise ValueError(f"{self.path} is already at commit {latest}; commit {number} would rewrite its history.")
+        return number, self.live_commits(before=number)
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.number}/kind={commit.kind}"
-
-    def _newest_commits(self, before: int | None = None) -> Iterator[Commit]:
-        """The finished commits, newest first. Markers are looked up only as far as the caller reads."""
-        numbers = [int(folder.rpartition("=")[2]) for folder in find_files(self.spark, f"{self.path}/commit=*")]
-        for number in sorted(numbers, reverse=True):
-            if before is None or number < before:
-                for marker in find_files(self.spark, f"{self.path}/commit={number}/kind=*/_SUCCESS"):
-                    yield Commit(number, marker.removesuffix("/_SUCCESS").rpartition("=")[2])
-
-    def _live_commits(self, before: int | None = None, after: int = -1) -> list[Commit]:
-        """The commits in a range that make up the table, newest first."""
-        commits = []
-        for commit in takewhile(lambda commit: commit.number > after, self._newest_commits(before)):
-            commits.append(commit)
-            if commit.kind == "full":
-                break
-        return commits
+        return f"{self.path}/commit={commit.number}/since={commit.since}"
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = {**self.schema, "commit": "bigint", "kind": "string"}
+        schema = {**self.schema, "commit": "bigint"}
         if not commits:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*map(self._folder, commits))
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, commits)).drop("since")
 
-    def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
-        latest = self.latest_commit()
-        if number is None:
-            number = 0 if latest is None else latest + 1
-        elif latest is not None and number < latest:
-            raise ValueError(f"{self.path} is already at commit {latest}; commit {number} would rewrite its history.")
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
         writer = rows.select(*self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(Commit(number, kind)), mode="overwrite")
+        writer.parquet(self._folder(commit), mode="overwrite")
 
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A table in which the rows written last for a key replace all its earlier rows.
-
-    An upsert writes only the changed keys. Once ``max_commits`` have piled up, the next one folds
-    them into a full commit, which keeps reads from slowing down.
-    """
+    """A table in which the rows written last for a key replace all its earlier rows."""
 
     keys: Sequence[str]
-    max_commits: int = 32
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only for the keys that occur in ``matching``."""
-        commits = self._live_commits(before)
-        rows = self._scan(commits)
-        if matching is not None:
-            rows = lookup(rows, matching.select(*self.keys), self.keys, "left_semi")
-        return (self._newest(rows) if len(commits) > 1 else rows).select(*self.schema)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Replace the rows of every key that occurs in ``rows``, and insert the new keys."""
-        earlier = self._live_commits(commit)
-        if len(earlier) < self.max_commits:
-            self.append(rows, commit)
-        else:
-            incoming = rows.select(*self.schema, F.lit(earlier[0].number + 1).alias("commit"))
-            self.replace(self._newest(self._scan(earlier).drop("kind").unionByName(incoming)), commit)
-
-    def accumulate(self, changes: DataFrame, folds: Folds, commit: int) -> None:
-        """Fold ``changes`` into the rows of their keys. Repeating the commit doesn't count them twice."""
-        totals = folded_columns(folds)
-        with cached(changes.groupBy(*self.keys).agg(*totals)) as per_key:
-            earlier = self.read(before=commit, matching=per_key)
-            self.upsert(earlier.unionByName(per_key).groupBy(*self.keys).agg(*totals), commit)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Replace the rows of every key that occurs in ``rows``, and insert the new keys. Only they are written."""
+        self.append(rows, commit)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return rows.withColumn("recency", recency).where("recency = 1")
+
+
+@dataclass(frozen=True)
+class TotalsTable(Table):
+    """Running totals per key. A write stores only its own share, and shares are folded when they are read."""
+
+    keys: Sequence[str]
+    folds: Folds
+
+    def accumulate(self, changes: DataFrame, commit: int) -> None:
+        """Add ``changes`` to the totals of their keys. Repeating the commit doesn't count them twice."""
+        self.append(self._combine(changes), commit)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*folded_columns(self.folds))

@@ -1,40 +1,118 @@
-"""The warehouse: typed tables in Spark's catalog, with one partition per load."""
+"""The warehouse: typed tables in Spark's catalog, with one partition per day."""
 
-import hashlib
 import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from examlake.runtime import full_path, scratch_folder
-from examlake.schemas import Schema, ddl
+from examlake.operators.dedup import first_copies
+from examlake.operators.joins import drop_matching
+from examlake.runtime import scratch_folder
+from examlake.schemas import LANDED_EVENTS, Schema, ddl
+from examlake.sources.buckets import BucketedTable
+from examlake.sources.days import NO_DAY, DayFolders, receipt_of
 
+# ``delivery`` names the file or files that brought an event, ``writer`` the job, and ``load`` its receipt.
+WAREHOUSE_EVENTS = {**LANDED_EVENTS, "delivery": "string", "writer": "string", "load": "string"}
+BATCH_WRITER = "batch"
 
-def load_id_for(spark: SparkSession, folder: str) -> str:
-    """A short name for the load that reads ``folder``, however its path is spelled."""
-    return "load-" + hashlib.sha256(full_path(spark, folder).encode()).hexdigest()[:16]
 
+class WarehouseTable(DayFolders):
+    """Day folders that SQL reads as the catalog table ``name``.
 
-def load_table(rows: DataFrame, table: str, schema: Schema, load_id: str) -> None:
-    """Store ``rows`` as the load ``load_id`` of ``table``, creating the table if it is absent.
+    If the catalog lacks it, it is declared in its database's folder, with whatever an earlier application stored there.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, schema: Schema, time: str):
+        # Without its database, the name could be hidden by a temporary view.
+        self.name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+        database, _, short_name = self.name.rpartition(".")
+        super().__init__(spark, f"{spark.catalog.getDatabase(database).locationUri}/{short_name.lower()}", schema, time)
+        if not spark.catalog.tableExists(self.name):
+            self.folder.mark("_DAY_FOLDERS")
+            spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.schema)}, event_day date) "
+                "USING parquet PARTITIONED BY (event_day) LOCATION :location",
+                args={"name": self.name, "location": self.folder.path},
+            )
+            self._after_moving(self.locations(), is_rewrite=False)
+        elif not self.folder.exists("_DAY_FOLDERS"):
+            raise ValueError(f"The table {self.name} exists, but was not made by examlake.")
+
+    def _after_moving(self, locations: Mapping[str, str], is_rewrite: bool) -> None:
+        args, partitions = {"name": self.name}, []
+        for number, (day, location) in enumerate(locations.items()):
+            args[f"location_{number}"] = f"{self.folder.path}/{location}"
+            value = "NULL" if day == NO_DAY else f"'{day}'"
+            partitions.append((f"PARTITION (event_day = {value})", f"LOCATION :location_{number}"))
+        changes = [f"ADD IF NOT EXISTS {' '.join(map(' '.join, partitions))}"] if partitions else []
+        for change in changes + [" SET ".join(partition) for partition in partitions if is_rewrite]:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", args=args)
+        self.spark.catalog.refreshTable(self.name)
+
+
+class EventsTable(WarehouseTable):
+    """The source of truth. Batch loads, merges and streams all insert here, so each event is stored once.
 
-    The load overwrites its own partition, so repeating it, also after a failure, leaves each row once.
+    A bucketed table beside it holds a key for each event. Checking new events against all history therefore scans
+    that one column, whatever their days, and shuffles only the new ones. An event without an id is known only by
+    the message or the delivery that brought it.
     """
-    spark = rows.sparkSession
-    if "." not in table:
-        # A temporary view of the same name would otherwise hide the table.
-        table = f"{spark.catalog.currentDatabase()}.{table}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(schema)}, load_id string) "
-        "USING parquet PARTITIONED BY (load_id)",
-        args={"table": table},
-    )
-    spark.sql(
-        "INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION (load_id = :load_id) SELECT * FROM {rows}",
-        args={"table": table, "load_id": load_id},
-        rows=rows.select(*schema),
+
+    def __init__(self, spark: SparkSession, name: str = "events_fact"):
+        super().__init__(spark, name, WAREHOUSE_EVENTS, "event_time")
+        schema = {"key": "string", "writer": "string"}
+        self.keys = BucketedTable(spark, f"{self.name}_keys", f"{self.folder.path}_keys", schema, split_by="writer")
+
+    def unknown(self, events: DataFrame, ignored_writer: str | None = None) -> DataFrame:
+        """The ``events`` that the table doesn't hold. They are read twice.
+
+        A stream that remembers its own events names itself as ``ignored_writer``, and its keys are not scanned.
+        """
+        self.complete_pending()
+        if not self.keys.splits() - {ignored_writer}:
+            return events
+        keyed = _with_all_columns(events).withColumn("key", _key())
+        known = self.keys.matching(keyed.where("key IS NOT NULL")).where(~F.col("writer").eqNullSafe(ignored_writer))
+        return drop_matching(keyed, known, ["key"]).select(*events.columns)
+
+    def insert_new(self, events: DataFrame, order: Sequence[Column | str]) -> None:
+        """Store the first copy, by ``order``, of each event that the table doesn't hold. ``events`` is read twice."""
+        self.add_load(first_copies(self.unknown(events), order), uuid.uuid4().hex)
+
+    def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> None:
+        """Store ``rows`` unchecked, repeats included, unless a load with this id has already done so."""
+        origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
+        super().add_load(_with_all_columns(rows).withColumns(origin), load_id)
+
+    def rebuild_keys(self) -> None:
+        """Make the keys match the events again, in one file per bucket. Messages and deliveries stay known."""
+        self.complete_pending()
+        self.keys.rebuild(_keys_of(self.read()).union(self.keys.read().where("key LIKE '#%'")).distinct())
+
+    def _before_moving(self, staged: str) -> None:
+        if self.folder.find(f"{staged}/event_day=*/part-*"):
+            files = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", "true")
+            self.keys.append(_keys_of(files.parquet(f"{self.folder.path}/{staged}")).distinct())
+
+
+def _with_all_columns(events: DataFrame) -> DataFrame:
+    absent = {"message_id", "delivery"} - set(events.columns)
+    return events.withColumns({name: F.lit(None).cast(WAREHOUSE_EVENTS[name]) for name in absent})
+
+
+def _key() -> Column:
+    return F.expr(
+        "coalesce(length(event_id) || ':' || event_id || coalesce(':' || student_id, ''),"
+        " '#message ' || message_id, '#delivery ' || delivery)"
     )
 
 
+def _keys_of(events: DataFrame) -> DataFrame:
+    return events.select(_key().alias("key"), "writer").where("key IS NOT NULL")
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the shared scratch space and return its name."""
     name = f"examlake_{uuid.uuid4().hex}"

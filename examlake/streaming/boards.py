@@ -10,7 +10,7 @@ from examlake.operators.failures import MIN_ERRORS, call_counts, is_failing, sto
 from examlake.operators.student_history import valid_periods, with_version_on
 from examlake.operators.views import ANSWER_COUNTS, TALLY_FOLDS, question_tallies, summarize_tallies
 from examlake.schemas import EVENTS, QUESTION_KEY, pick
-from examlake.sources.tables import KeyedTable
+from examlake.sources.tables import KeyedTable, TotalsTable
 from examlake.streaming.ingest import FirstArrivalStream
 from examlake.streaming.job import StreamJob
 
@@ -39,10 +39,10 @@ class QuestionSummaryStream(FirstArrivalStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.tallies = KeyedTable(spark, f"{folder}/questions", _QUESTION_TALLIES, QUESTION_KEY)
+        self.tallies = TotalsTable(spark, f"{folder}/questions", _QUESTION_TALLIES, QUESTION_KEY, TALLY_FOLDS)
 
     def write_events(self, events: DataFrame, batch_id: int) -> None:
-        self.tallies.accumulate(question_tallies(events), TALLY_FOLDS, batch_id)
+        self.tallies.accumulate(question_tallies(events), batch_id)
 
     def read(self) -> DataFrame:
         return summarize_tallies(self.tallies.read(), QUESTION_KEY)
@@ -95,7 +95,8 @@ class ClassActivityStream(StreamJob):
         self.classes = valid_periods(students)
         self.tests = tests
         schema = {**_CLASS_KEY, **dict.fromkeys(_CLASS_COUNTS, "bigint")}
-        self.board = KeyedTable(spark, f"{folder}/board", schema, list(_CLASS_KEY))
+        totals = dict.fromkeys(_CLASS_COUNTS, F.sum)
+        self.board = TotalsTable(spark, f"{folder}/board", schema, list(_CLASS_KEY), totals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_timed()).select(
@@ -110,7 +111,7 @@ class ClassActivityStream(StreamJob):
             F.count_if(is_type("test_submit")).alias("test_submits"),
         )
         placed = with_subject(with_version_on(activity, self.classes, F.col("event_day")), self.tests)
-        self.board.accumulate(placed, dict.fromkeys(_CLASS_COUNTS, F.sum), batch_id)
+        self.board.accumulate(placed, batch_id)
 
     def read(self) -> DataFrame:
         return self.board.read()

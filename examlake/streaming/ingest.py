@@ -1,11 +1,11 @@
-"""Streams that turn bus messages into stored events."""
+"""Streams that turn bus messages and raw files into stored events."""
 
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.events import STORE_FAILURES, TIME_LIMIT, is_type
@@ -13,10 +13,13 @@ from examlake.functions.times import HOUR, micros
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.joins import drop_matching
 from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
+from examlake.plans.event_store import EventStore
 from examlake.runtime import cached
 from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES
-from examlake.sources import archive, warehouse
+from examlake.sources.archive import open_archive
+from examlake.sources.json_lines import with_position
 from examlake.sources.tables import Table
+from examlake.sources.warehouse import EventsTable
 from examlake.streaming.job import StreamJob
 
 _IS_IDENTIFIED_EVENT = "reason IS NULL AND event_id IS NOT NULL"
@@ -59,32 +62,49 @@ class LateFlagStream(IngestStream):
 class HorizonDedupStream(IngestStream):
     """Ingests events and drops the copies published within ``horizon`` of one that was let through.
 
-    Older ids are forgotten, so the state stays bounded. The watermark follows the bus's clock and
-    not the clients', so old and untimed events are never dropped. The bus must not deliver messages
-    more than ``horizon`` out of publishing order.
+    Older ids are forgotten, so the state stays bounded. Only ids pass through the state, and never the
+    events: one that the bus delivers so late that its id may be forgotten is stored without asking.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = HOUR):
         super().__init__(spark, folder)
         self.horizon = horizon
+        self.clock = Table(spark, f"{folder}/clock", {"published": "bigint"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = parse_lines(stream)
-        unique = (
-            _drop_neighbouring_copies(lines.where(_IS_IDENTIFIED_EVENT))
+        unseen_ids = (
+            _drop_neighbouring_copies(lines.where(_IS_IDENTIFIED_EVENT).select(*EVENT_KEY, "publish_time"))
             .withWatermark("publish_time", f"{micros(self.horizon)} microseconds")
             .dropDuplicatesWithinWatermark(list(EVENT_KEY))
+            .select(*EVENT_KEY, F.lit(True).alias("is_unseen"))
         )
-        return add_process_ts(unique.unionByName(lines.where(f"NOT ({_IS_IDENTIFIED_EVENT})")))
+        return add_process_ts(lines).unionByName(unseen_ids, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark adds empty batches that only expire state. Counting their rows is enough to run them.
-        if batch.count() > 0:
-            super().write_batch(batch, batch_id)
+        published = F.unix_micros("publish_time")
+        # Spark adds empty batches that only expire state. Looking at their rows is enough to run them.
+        if (newest := batch.agg(F.max(published)).first()[0]) is None:
+            return
+        is_kept = F.max("is_unseen")
+        if earlier := self.clock.read(before=batch_id).first():
+            is_kept |= F.min(published) <= earlier.published - micros(self.horizon)
+            newest = max(newest, earlier.published)
+        self.dead_letters.append(rejected(batch), batch_id)
+        self.events.append(_first_copies_if(batch, is_kept, LANDED_EVENTS), batch_id)
+        self.clock.replace(self.spark.range(newest, newest + 1, numPartitions=1).toDF("published"), batch_id)
+
 
+def _first_copies_if(batch: DataFrame, is_kept: Column, columns: Iterable[str]) -> DataFrame:
+    """The events without an id, and the lowest message of each other event for which an aggregate is true."""
+    first_copy = F.min_by(F.struct(*columns), "message_id").alias("first_copy")
+    identified = batch.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(first_copy, is_kept.alias("is_kept"))
+    anonymous = accepted(batch).where(F.isnull("event_id")).select(*columns)
+    return identified.where("is_kept").select("first_copy.*").union(anonymous)
 
-def _drop_neighbouring_copies(events: DataFrame) -> DataFrame:
-    """Keep one copy of an event per Arrow batch.
+
+def _drop_neighbouring_copies(ids: DataFrame) -> DataFrame:
+    """Keep one copy of an id per Arrow batch.
 
     Streaming deduplication has no step before its shuffle, so a flood of copies would otherwise
     reach a single task in full.
@@ -97,7 +117,7 @@ def _drop_neighbouring_copies(events: DataFrame) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return events.mapInArrow(keep_firsts, events.schema)
+    return ids.mapInArrow(keep_firsts, ids.schema)
 
 
 class FailureQueueStream(StreamJob):
@@ -161,18 +181,8 @@ class FirstArrivalStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.dead_letters.append(rejected(batch), batch_id)
-        new_events = (
-            batch.where(_IS_IDENTIFIED_EVENT)
-            .groupBy(*EVENT_KEY)
-            .agg(
-                F.min_by(F.struct(*self.event_columns), "message_id").alias("first_copy"),
-                (F.count("message_id") == F.max("copies_so_far")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("first_copy.*")
-        )
-        anonymous = accepted(batch).where(F.isnull("event_id")).select(*self.event_columns)
-        self.write_events(new_events.union(anonymous), batch_id)
+        is_new = F.count("message_id") == F.max("copies_so_far")
+        self.write_events(_first_copies_if(batch, is_new, self.event_columns), batch_id)
 
 
 class DedupStream(FirstArrivalStream):
@@ -190,21 +200,43 @@ class DedupStream(FirstArrivalStream):
 
 
 class FanoutStream(FirstArrivalStream):
-    """Delivers every event once to the archive folder and once to the warehouse table."""
+    """Delivers every event once to the archive folder and once to the warehouse's events table.
 
-    def __init__(self, spark: SparkSession, folder: str, archive_path: str, warehouse_table: str):
+    The stream's own events are known from its state. Only those of other writers are looked up in the table,
+    so a batch costs no more as the stream grows older.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, archive_path: str, warehouse_table: str = "events_fact"):
         super().__init__(spark, folder)
-        self.archive_path = archive_path
-        self.warehouse_table = warehouse_table
+        self.archive = open_archive(spark, archive_path)
+        self.warehouse = EventsTable(spark, warehouse_table)
 
     def write_events(self, events: DataFrame, batch_id: int) -> None:
-        # The query id lasts as long as the checkpoint, so a stream that starts anew can't overwrite old loads.
-        load_id = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        with cached(events):
-            archive.add_load(events, self.archive_path, load_id)
-            warehouse.load_table(events, self.warehouse_table, EVENTS, load_id)
+        # The query id lasts as long as the checkpoint, and so as long as the state.
+        writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{writer}-{batch_id}"
+        with cached(events), cached(self.warehouse.unknown(events, ignored_writer=writer)) as new_events:
+            self.archive.add_load(new_events, load_id)
+            self.warehouse.add_load(new_events, load_id, writer)
 
     def read(self) -> DataFrame:
         """The events in both places, told apart by ``sink``."""
-        archived = archive.read_archive(self.spark, self.archive_path).select(F.lit("archive").alias("sink"), *EVENTS)
-        return archived.union(self.spark.table(self.warehouse_table).select(F.lit("warehouse"), *EVENTS))
+        archived = self.archive.read().select(F.lit("archive").alias("sink"), *EVENTS)
+        return archived.union(self.spark.table(self.warehouse.name).select(F.lit("warehouse"), *EVENTS))
+
+
+class LinesStream(StreamJob):
+    """Inserts the events of arriving JSON-lines files into a store, just as a batch load of those files would."""
+
+    input_schema = {"split": "struct<file:string,start:bigint>", "delivery": "string", "payload": "string"}
+
+    def __init__(self, spark: SparkSession, folder: str, store: EventStore):
+        super().__init__(spark, folder)
+        self.store = store
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_lines(with_position(batch))) as lines:
+            self.store.insert_lines(lines)
+
+    def read(self) -> DataFrame:
+        return self.store.events.read()

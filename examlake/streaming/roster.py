@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.operators.joins import keep_matching
+from examlake.operators.joins import keep_matching, narrowed_to
 from examlake.operators.student_history import is_usable_update, merge_updates
 from examlake.runtime import no_rows
 from examlake.schemas import STUDENT_UPDATES, STUDENTS
@@ -32,10 +32,11 @@ class RosterStream(StreamJob):
         usable = batch.where(is_usable_update())
         self.rejected_updates.append(batch.where(~is_usable_update()), batch_id)
         self.updates.append(usable, batch_id)
-        versions = merge_updates(
-            keep_matching(self.initial, usable, ["student_id"]),
-            keep_matching(self.updates.read(), usable, ["student_id"]),
+        initial, updates = (
+            keep_matching(narrowed_to(rows, usable, ["student_id"]), usable, ["student_id"])
+            for rows in (self.initial, self.updates.read())
         )
+        versions = merge_updates(initial, updates)
         self.students.upsert(versions, commit=batch_id + 1)
 
     def read(self) -> DataFrame:

@@ -2,19 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.events import SESSION_TTL, SUBMISSIONS, TIME_LIMIT, is_timed, is_type, time_of
+from examlake.functions.events import MARKERS, SESSION_TTL, SUBMISSIONS, TIME_LIMIT, is_timed, is_type, time_of
 from examlake.functions.text import present
 from examlake.functions.times import HOUR, elapsed, floor_micros, floor_time, micros, whole
 from examlake.operators.joins import drop_matching, lookup
-from examlake.operators.kpis import session_markers
 from examlake.operators.lateness import overrun
 from examlake.operators.sessions import SUBMITTED_QUESTION, with_duration_and_day
-from examlake.operators.views import is_completed
 from examlake.schemas import EVENTS, SESSION_MEASURES, SESSIONS, pick
-from examlake.sources.tables import KeyedTable, Table
+from examlake.sources.tables import Table, TotalsTable
 from examlake.streaming.job import StreamJob
 
 _SESSION_FOLDS = {
@@ -25,7 +23,6 @@ _SESSION_FOLDS = {
     "bridges": F.sum,
 }
 _SESSION_TOTALS = pick({**SESSIONS, "bridges": "bigint"}, "session_id", *_SESSION_FOLDS)
-_MARKERS = {"session_id": "string", "session_start_time": "timestamp", "session_end_time": "timestamp"}
 _HOURS = {"hour_start": "timestamp", "sessions_started": "bigint", "sessions_completed": "bigint"}
 _SUBMISSIONS = pick(EVENTS, "session_id", "student_id", "event_id", "event_type", "event_time")
 
@@ -45,7 +42,7 @@ class SessionFactsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ttl: timedelta = SESSION_TTL):
         super().__init__(spark, folder)
         self.ttl = ttl
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_TOTALS, ["session_id"])
+        self.sessions = TotalsTable(spark, f"{folder}/sessions", _SESSION_TOTALS, ["session_id"], _SESSION_FOLDS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.where(is_timed())
@@ -76,7 +73,7 @@ class SessionFactsStream(StreamJob):
             F.count_if(is_type(*SUBMITTED_QUESTION)).alias("questions_submitted"),
             F.count("border").alias("bridges"),
         )
-        self.sessions.accumulate(changes, _SESSION_FOLDS, batch_id)
+        self.sessions.accumulate(changes, batch_id)
 
     def read(self) -> DataFrame:
         first_slot, last_slot = floor_time("session_start", self.ttl), floor_time("session_end", self.ttl)
@@ -86,32 +83,51 @@ class SessionFactsStream(StreamJob):
 
 
 class HourlySessionsStream(StreamJob):
-    """Counts started and completed sessions per clock hour. A further marker can move a session."""
+    """Counts started and completed sessions per clock hour. A further marker can move a session.
+
+    The state is the set of hours in which each session has markers, and a batch learns which of them are new.
+    That tells where a session counted before and where it counts now, without reading any table.
+    """
 
     input_schema = pick(EVENTS, "session_id", "event_type", "event_time")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.markers = KeyedTable(spark, f"{folder}/markers", _MARKERS, ["session_id"])
-        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS, ["hour_start"])
+        folds = {"sessions_started": F.sum, "sessions_completed": F.sum}
+        self.hours = TotalsTable(spark, f"{folder}/hours", _HOURS, ["hour_start"], folds)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return session_markers(stream)
+        mark = F.struct(is_type("session_start").alias("is_start"), floor_time("event_time", HOUR).alias("hour"))
+        markers = stream.where(is_type(*MARKERS) & is_timed())
+        # Each mark gets through once. A further row, with all marks, gets through whenever they have grown.
+        is_summary = F.isnull("mark")
+        found = F.struct("session_id", "mark", F.when(is_summary, F.size("marks")).alias("n_marks"))
+        return (
+            markers.groupBy("session_id")
+            .agg(F.collect_set(mark).alias("marks"))
+            .withColumn("mark", F.explode(F.array_append("marks", F.get("marks", -1))))
+            .select(found.alias("found"), F.when(is_summary, F.col("marks")).alias("marks"))
+            .dropDuplicates(["found"])
+            .select("found.session_id", "found.mark", "marks")
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.markers.upsert(batch, batch_id)
-        earlier = self.markers.read(before=batch_id, matching=batch)
-        moves = batch.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
-        started = floor_time("session_start_time", HOUR), "sign", F.lit(0)
-        completed = F.when(is_completed(), floor_time("session_end_time", HOUR)), F.lit(0), "sign"
-        changes = moves.select(F.stack(F.lit(2), *started, *completed).alias(*_HOURS))
-        folds = {"sessions_started": F.sum, "sessions_completed": F.sum}
-        self.hours.accumulate(changes.where(F.isnotnull("hour_start")), folds, batch_id)
+        sessions = batch.groupBy("session_id").agg(F.max("marks").alias("now"), F.collect_list("mark").alias("new"))
+        moves = [*_counted_hours(F.col("now"), 1), *_counted_hours(F.array_except("now", "new"), -1)]
+        changes = sessions.select(F.stack(F.lit(4), *moves).alias(*_HOURS))
+        self.hours.accumulate(changes.where(F.isnotnull("hour_start")), batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read().where("sessions_started > 0 OR sessions_completed > 0")
 
 
+def _counted_hours(marks: Column, sign: int) -> list[Column]:
+    """Two rows of ``_HOURS``, value by value: where a session with these marks starts and where it is completed."""
+    started = F.array_min(F.filter(marks, lambda mark: mark["is_start"]))["hour"]
+    ended = F.array_max(F.filter(marks, lambda mark: ~mark["is_start"]))["hour"]
+    return [started, F.lit(sign), F.lit(0), F.when(F.isnotnull(started), ended), F.lit(0), F.lit(sign)]
+
+
 class LateSubmissionsStream(StreamJob):
     """Reports each late submission once, as soon as both it and a start marker have arrived.
 
@@ -126,7 +142,7 @@ class LateSubmissionsStream(StreamJob):
         super().__init__(spark, folder)
         self.limit = limit
         self.submissions = Table(spark, f"{folder}/submissions", {**_SUBMISSIONS, "at": "bigint"})
-        self.late = Table(spark, f"{folder}/late_submissions", _SUBMISSIONS)
+        self.late = Table(spark, f"{folder}/late_submissions", self.submissions.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.where(is_timed() & present("session_id") & is_type("session_start", *SUBMISSIONS))
@@ -137,13 +153,14 @@ class LateSubmissionsStream(StreamJob):
         candidates = batch.where(is_type(*SUBMISSIONS)).select(*self.submissions.schema)
         self.submissions.append(candidates, batch_id)
         # Only a new marker can make a kept submission late, so the scan skips those older than any of them.
-        oldest_marker = batch.where(is_type("session_start")).agg(F.min("at")).first()[0]
+        oldest_marker, oldest = batch.agg(F.min(F.when(is_type("session_start"), F.col("at"))), F.min("at")).first()
         if oldest_marker is not None:
             kept = self.submissions.read(before=batch_id)
             candidates = candidates.union(kept.where(F.col("at") > oldest_marker + micros(self.limit)))
         starts = batch.where(F.isnotnull("session_start_time")).select("session_id", "session_start_time")
         late = lookup(candidates, starts, ["session_id"], "left_semi", where=overrun(self.limit) > 0).distinct()
-        self.late.append(drop_matching(late, self.late.read(before=batch_id), list(_SUBMISSIONS)), batch_id)
+        reported = self.late.read(before=batch_id).where(F.col("at") >= oldest)
+        self.late.append(drop_matching(late, reported, list(_SUBMISSIONS)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.late.read()
+        return self.late.read().drop("at")

@@ -141,15 +141,24 @@ def test_the_fallback_key_separates_events_without_a_session(events):
     assert_rows(sessions.session_facts_with_fallback(events), expected, "session_key", "used_fallback")
 
 
-def test_a_repeated_load_replaces_itself_and_another_load_adds(spark, folders, events):
+def test_a_repeated_load_changes_nothing(spark, folders, events):
     database = scratch_database(spark)
     tables = f"{database}.events_fact", f"{database}.sessions_fact"
     load_facts(spark, folders, *tables)
     load_facts(spark, FactFolders.under(f"file:{Path(folders.events).parent}/"), *tables)
-    assert_same(spark.table(tables[0]).drop("load_id"), events)
-    assert_same(spark.table(tables[1]).drop("load_id"), read_sessions_fact(spark, folders.sessions))
-    load_facts(spark, folders, *tables, load_id="the next day's")
-    assert [spark.table(table).count() for table in tables] == [26, 6]
+    assert_same(spark.table(tables[0]).select(events.columns), events)
+    assert_same(spark.table(tables[1]), read_sessions_fact(spark, folders.sessions))
+
+
+def test_two_days_through_one_output_folder_both_stay_in_the_warehouse(spark, tmp_path):
+    database = scratch_database(spark)
+    days = [[payload(f"day {day}", day * 1440), payload(None, day * 1440), payload("on both days")] for day in (0, 1)]
+    paths = [write_lines(tmp_path / f"{day}.jsonl", lines) for day, lines in enumerate(days)]
+    for path in (*paths, paths[0]):
+        load_facts(spark, build_facts(spark, path, str(tmp_path / "out")), f"{database}.events", f"{database}.sessions")
+    expected = [("day 0",), ("day 1",), (None,), (None,), ("on both days",)]
+    assert_rows(spark.table(f"{database}.events"), expected, "event_id")
+    assert spark.table(f"{database}.sessions").count() == 2
 
 
 def test_the_default_tables_are_not_hidden_by_the_views(spark, folders, events):
@@ -187,6 +196,16 @@ def test_awkward_extras_survive_the_round_trip(spark, tmp_path):
     assert_same(rows.drop_columns("extras"), stored.drop("extras"))
 
 
+def test_no_stored_extras_change_a_column_or_get_lost(spark, tmp_path):
+    # These extras are corrupted on purpose.
+    extras = ['{"student_id":"other"}', '{"attempt_no":"two","extras":1.10,"_extras":null}', '{"device":{"os":"x"}']
+    extras += ["[1,2]", '{"a":1', '{"a":1}{"b":2}', "", "{}", "null", 'two\nlines "}', None]
+    stored = events_frame(spark, [event("error", START, attempt_no=n, extras=text) for n, text in enumerate(extras)])
+    write_events_fact(stored, str(tmp_path / "fact"))
+    assert len(objects_in(str(tmp_path / "fact"))) == len(extras)
+    assert_same(read_events_fact(spark, str(tmp_path / "fact")), stored)
+
+
 def test_exported_messages_stay_one_line_each(spark, tmp_path):
     write_event_lines(messages_frame(spark, ['{"event_id":"e",\r\n"client_ts":null}']), str(tmp_path / "feed"))
     folders = build_events_fact(spark, str(tmp_path / "feed"), str(tmp_path / "out"))

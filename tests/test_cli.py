@@ -42,23 +42,25 @@ def test_from_files_to_the_warehouse(spark, data, tmp_path):
     database = scratch_database(spark)
     write_event_lines(data.feed, str(tmp_path / "lines"))
     command("facts", tmp_path / "lines", tmp_path / "facts")
-    tables = ["--events-table", f"{database}.e", "--sessions-table", f"{database}.s"]
+    tables = ["--table", f"{database}.e", "--sessions-table", f"{database}.s"]
     command("load-warehouse", tmp_path / "facts", *tables)
-    assert_same(spark.table(f"{database}.s").drop("load_id"), expected(data, "batch_sessions_fact"))
+    assert_same(spark.table(f"{database}.s"), expected(data, "batch_sessions_fact"))
 
 
 def test_a_store_from_import_to_archive(spark, data, tmp_path):
-    store, feed = EventStore(spark, str(tmp_path / "store")), f"{data.folder}/event_feed.parquet"
-    command("import-events", f"{data.folder}/exam_events.parquet", tmp_path / "store")
-    command("merge-feed", feed, tmp_path / "store")
-    assert_same(store.sessions.read(), expected(data, "sessions_fact_upsert"))
-    command("refresh-dashboards", feed, tmp_path / "store", tmp_path / "kpis")
+    table, feed = ("--table", f"{scratch_database(spark)}.events_fact"), f"{data.folder}/event_feed.parquet"
+    store = EventStore(spark, str(tmp_path / "store"), table[1])
+    command("import-events", f"{data.folder}/exam_events.parquet", tmp_path / "store", *table)
+    command("merge-feed", feed, tmp_path / "store", *table)
+    assert_same(store.read_sessions(), expected(data, "sessions_fact_upsert"))
+    command("refresh-dashboards", feed, tmp_path / "store", tmp_path / "kpis", *table)
     assert_same(Dashboards(spark, str(tmp_path / "kpis")).read(), expected(data, "dashboard_refresh"))
-    command("replay-dead-letters", tmp_path / "store")
+    command("replay-dead-letters", tmp_path / "store", *table)
     assert store.recovered_events().count() > 0
-    command("archive", tmp_path / "store", tmp_path / "archive")
+    for name in ("archive", "compact", "restore"):
+        command(name, tmp_path / "archive", *table)
     archived = read_archive(spark, str(tmp_path / "archive"))
-    assert_same(archived.select("event_id").distinct(), store.events.read().select("event_id").distinct())
+    assert_same(archived, store.events.read().select(archived.columns))
 
 
 def test_roster_in_batch_and_as_a_stream(spark, data, tmp_path):
@@ -75,7 +77,7 @@ def test_streams(spark, data, tmp_path):
     data.events.write.parquet(str(tmp_path / "events"))
     table = f"{scratch_database(spark)}.events_fact"
     command("stream", "failure-queue", tmp_path / "bus", tmp_path / "queue")
-    command("stream-fanout", tmp_path / "bus", tmp_path / "fanout", tmp_path / "archive", table)
+    command("stream-fanout", tmp_path / "bus", tmp_path / "fanout", tmp_path / "archive", "--table", table)
     command("stream-class-activity", tmp_path / "events", tmp_path / "board", data.folder)
     queue = STREAM_JOBS["failure-queue"](spark, str(tmp_path / "queue"))
     board = ClassActivityStream(spark, str(tmp_path / "board"), data.students, data.tests)

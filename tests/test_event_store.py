@@ -13,7 +13,11 @@ from examlake.plans.dashboards import Dashboards
 from examlake.plans.event_store import EventStore
 from examlake.plans.roster import Roster
 from examlake.reports.quality import students_history_audit
+from examlake.sources.buckets import BucketedTable
+from examlake.sources.days import DayFolders
+from examlake.sources.files import Folder
 from examlake.sources.tables import Table
+from examlake.sources.warehouse import scratch_database
 from tests.building import at, event, events_frame, frame, messages_frame, payload
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.failing import Interrupted, stop_at_call
@@ -42,7 +46,7 @@ MERGED = [("e1", at(0)), ("e1", at(0)), ("e2", at(50)), (None, at(0)), ("e3", at
 
 @pytest.fixture
 def store(spark, tmp_path):
-    store = EventStore(spark, str(tmp_path / "store"))
+    store = EventStore(spark, str(tmp_path / "store"), f"{scratch_database(spark)}.events_fact")
     store.import_events(events_frame(spark, STORED))
     return store
 
@@ -59,10 +63,13 @@ def test_a_store_is_imported_into_only_once(spark, store):
         store.import_events(events_frame(spark, STORED))
 
 
-@pytest.mark.parametrize("finished_writes", [1, 2, 3])
-def test_an_interrupted_upsert_ends_like_a_full_rebuild(spark, store, monkeypatch, finished_writes):
+@pytest.mark.parametrize(
+    "last_step",
+    [*((kind, "append", number) for kind in (Table, BucketedTable) for number in (1, 2)), (Folder, "move", 1)],
+)
+def test_an_interrupted_upsert_ends_like_a_full_rebuild(spark, store, monkeypatch, last_step):
     store.refresh_sessions()
-    stop_at_call(monkeypatch, Table, "append", finished_writes, after=True)
+    stop_at_call(monkeypatch, *last_step, after=True)
 
     def upsert():
         store.merge_feed(messages_frame(spark, FEED))
@@ -72,9 +79,22 @@ def test_an_interrupted_upsert_ends_like_a_full_rebuild(spark, store, monkeypatc
         upsert()
     upsert()
     assert_rows(store.events.read(), MERGED, "event_id", "event_time")
-    assert_same(store.sessions.read().drop("outcome"), session_facts(store.events.read()))
+    assert_same(store.read_sessions().drop("outcome"), session_facts(store.events.read()))
     expected = [("A", 0, "updated"), ("untouched", 0, "unchanged"), (None, 0, "inserted")]
-    assert_rows(store.sessions.read(), expected, "session_id", "expired", "outcome")
+    assert_rows(store.read_sessions(), expected, "session_id", "expired", "outcome")
+
+
+def test_a_second_feed_updates_what_the_first_inserted_and_reads_only_its_own_days(spark, store, monkeypatch):
+    store.merge_feed(messages_frame(spark, [payload("n1", session_id="new"), payload("n2", session_id="idle")]))
+    store.refresh_sessions()
+    store.merge_feed(messages_frame(spark, [payload("n3", 3 * 24 * 60, session_id="new")], first_id=2))
+    days_read, read = [], DayFolders.read
+    monkeypatch.setattr(DayFolders, "read", lambda table, days=None: days_read.append(days) or read(table, days))
+    store.refresh_sessions()
+    assert days_read == [{"2026-03-05"}]
+    changed = store.read_sessions().where("outcome <> 'unchanged'")
+    assert_rows(changed, [("new", at(0), "updated")], "session_id", "session_start", "outcome")
+    assert_same(store.read_sessions().drop("outcome"), session_facts(store.events.read()))
 
 
 def test_replay_recovers_each_event_once_and_keeps_the_rest(spark, store):
@@ -86,7 +106,7 @@ def test_replay_recovers_each_event_once_and_keeps_the_rest(spark, store):
     assert_rows(store.events.read(), [*MERGED, ("e4", at(seconds=8))], "event_id", "event_time")
     assert_rows(store.recovered_events(), [(8, "bad_client_ts")], "message_id", "reason")
     assert_rows(store.unrecovered_dead_letters(), [(6,), (7,), (9,), (10,)], "message_id")
-    assert_same(store.sessions.read().drop("outcome"), session_facts(store.events.read()))
+    assert_same(store.read_sessions().drop("outcome"), session_facts(store.events.read()))
 
 
 def test_a_repeated_refresh_publishes_the_same_tables(spark, store, tmp_path):
@@ -97,7 +117,8 @@ def test_a_repeated_refresh_publishes_the_same_tables(spark, store, tmp_path):
     expected = [("session_starts_by_hour", "10"), ("session_completions_by_hour", "10")]
     expected.append(("wrong_answers_by_question", "Q1"))
     assert_rows(dashboards.read(), [(*key, 1) for key in expected])
-    assert_rows(spark.sql("SELECT test_id, wrong_answers FROM test_summary"), [("T1", 1)])
+    view = spark.newSession().table(store.table.replace("events_fact", "test_summary"))
+    assert_rows(view, [("T1", 1)], "test_id", "wrong_answers")
 
 
 def test_deduplication_is_idempotent_and_ignores_row_order(awkward):

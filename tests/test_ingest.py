@@ -3,8 +3,10 @@
 import json
 import random
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from examlake.functions.times import iso_text, parse_instant, spaced_text
@@ -42,6 +44,11 @@ INVALID_TIMES = [
 ]
 
 
+def exact(text):
+    """A JSON value in a form that shows every digit and every type."""
+    return repr(json.loads(text, parse_float=Decimal, parse_int=Decimal))
+
+
 def parse(spark, lines):
     return parse_lines(messages_frame(spark, lines)).orderBy("message_id").toArrow().to_pylist()
 
@@ -89,6 +96,7 @@ def test_each_unusable_line_gets_the_first_reason_that_applies(spark):
     [
         ("answer", {'" a"': " a", '""': "", "null": None}),
         ("answer", {"3": "3", "1.0": "1.0", "true": "true", '[1,"b"]': '[1,"b"]'}),
+        ("event_id", {text: text for text in ("12345678901234567890.5", "1e400", "-0", '{"b":1.10,"a":"2"}')}),
         ("is_correct_answer", {"true": True, '"true"': True, "1": True, '"0"': False, "false": False}),
         ("is_correct_answer", dict.fromkeys(['"TRUE"', '"yes"', "2", "1.0", '" 1"', "[true]"])),
         ("attempt_no", {"2": 2, '"007"': 7, "-2147483648": -(2**31), '"2147483647"': 2**31 - 1}),
@@ -107,13 +115,15 @@ def test_extras_keep_their_values_and_types(spark):
         '"Answer":"é \\" \\\\ \\n 📝","k\\"ey":"[x]"',
         '"zoom":2.0,"note":"[2.0]"',
         '"big":' + "9" * 50,
+        '"x":1774864800.123456789,"v":2.0,"y":[1e400,-0,{"z":-0.10E-3}],"huge":' + "7" * 2000,
+        '"a":"true","b":"-12","c":"1.50","d":"\\u005b1]","e":"tru\\u0065","f":"null","7":["1","",{"true":"{"}]',
         '"a":1,"a":"last"',
         '"a":{"b":1,"b":2},"c":"3","d":null',
         '"stack":' + json.dumps('at "frame"\n' * 20_000) + ',"zoom":1.0',
     ]
     lines = [f'{{"event_id":"e",{text},"client_ts":null}}' for text in members]
     *parsed, plain = parse(spark, [*lines, payload("e1")])
-    assert [repr(json.loads(row["extras"])) for row in parsed] == [repr(json.loads(f"{{{text}}}")) for text in members]
+    assert [exact(row["extras"]) for row in parsed] == [exact(f"{{{text}}}") for text in members]
     assert plain["extras"] is None
 
 
@@ -163,3 +173,5 @@ def test_kafka_records_become_messages(spark):
     records = frame(spark, schema, [(1, 0, START, "{}"), (0, 1, START, None)])
     messages = from_kafka_records(records.withColumn("value", F.col("value").cast("binary")))
     assert_rows(messages, [(1, START, "{}"), (4096, START, "")])
+    with pytest.raises(PySparkException, match="max_partitions"):
+        from_kafka_records(records, max_partitions=1).collect()

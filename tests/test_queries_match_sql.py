@@ -72,3 +72,10 @@ def test_horizon_lets_only_distant_copies_through(result_of, data_dir, name):
     assert_same(report.drop_columns("emitted"), expected.drop_columns("distant_copies"))
     distant = {(row["student_id"], row["event_id"]): row["distant_copies"] for row in expected.to_pylist()}
     assert all(1 <= row["emitted"] <= 1 + distant[row["student_id"], row["event_id"]] for row in report.to_pylist())
+
+
+@pytest.mark.parametrize("name", ["archive_compaction"])
+def test_compaction_leaves_every_row_and_one_file_per_small_day(result_of, data_dir, name):
+    report, expected = result_of(name), run_sql(data_dir, load_sql("archived_days"))
+    assert_same(report.select(expected.column_names), expected)
+    assert all(row["files_before"] >= row["loads"] and row["files_after"] == 1 for row in report.to_pylist())

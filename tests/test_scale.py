@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examlake import schemas
 from examlake.operators import dedup, enrich, ingest, kpis, lateness, sessions, views
+from examlake.plans.event_store import scratch_store
 from examlake.reports import accounts, activity, grades, quality, questions, store_errors
 from examlake.sources.dataset import read_parquet
 
@@ -67,6 +68,42 @@ def test_no_task_receives_the_hot_key_whole(settings, hot_events, operator):
     assert max(max(sizes) for sizes in shuffles) < max(sum(sizes) for sizes in shuffles) / 8
 
 
+def test_an_exam_start_on_one_account_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    within_five_minutes = "timestamp_micros(pmod(xxhash64(id), 300000000)) AS event_time"
+    ids = "'guest' AS student_id", "string(id div 2) AS session_id"
+    events = spark.range(200_000).selectExpr(*ids, within_five_minutes)
+    shuffles = shuffle_sizes(final_plan(accounts.overlapping_student_sessions(events)))
+    assert max(max(sizes) for sizes in shuffles) < max(sum(sizes) for sizes in shuffles) / 8
+
+
+def test_a_merge_shuffles_and_sorts_nothing_that_is_stored(settings, spark, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = scratch_store(spark, awkward.events).events
+    settings({"spark.sql.shuffle.partitions": "24"})
+
+    def routes_to_the_keys(plan) -> list[list[str]]:
+        if "events_fact" in plan.nodeName():
+            return [[plan.nodeName()]]
+        children = map(plan.children().apply, range(plan.children().size()))
+        return [[*route, plan.nodeName()] for child in children for route in routes_to_the_keys(child)]
+
+    (route,) = routes_to_the_keys(final_plan(table.unknown(ingest.normalize_events(awkward.feed))))
+    assert route[0].endswith("events_fact_keys")
+    assert not {"Exchange", "Sort"} & set(route[: route.index("ShuffledHashJoin")])
+
+
+def test_session_facts_read_their_events_once(large):
+    assert final_plan(sessions.session_facts(large.events)).toString().count("FileScan") == 1
+
+
+@pytest.mark.parametrize("report", ["funnel", "dropoff"])
+def test_staged_reports_work_on_a_reduction_of_the_events(large, report):
+    events = large.events
+    result = activity.test_funnel(events) if report == "funnel" else questions.question_dropoff(events, large.questions)
+    assert not set(result.inputFiles()) & set(events.inputFiles())
+
+
 @pytest.mark.parametrize("operator", ["late flags", "funnel", "students", "tests"])
 def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(settings, large, hot_events, operator):
     settings(
@@ -96,6 +133,6 @@ def test_filters_and_columns_reach_the_scan(large):
 
 def test_a_line_is_parsed_once_in_the_jvm_however_it_is_filtered(large):
     events = ingest.normalize_events(large.feed).where("event_id IS NOT NULL AND event_type = 'page_view'")
-    plan = final_plan(events.drop("extras")).toString()
+    plan = final_plan(events).toString()
     assert plan.count("from_json") == 1
     assert not re.search("Python|Arrow|Pandas", plan)

@@ -69,7 +69,7 @@ def test_a_batch_that_is_run_again_changes_nothing(
 def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch):
     table = f"{warehouse.scratch_database(spark)}.events_fact"
     job = ingest.FanoutStream(spark, str(tmp_path / "job"), str(tmp_path / "archive"), table)
-    stop_at_call(monkeypatch, warehouse, "load_table", 2)
+    stop_at_call(monkeypatch, job.warehouse, "add_load", 2)
     redelivered = [(1, at(), payload("e1", 1)), (3, at(), payload(None, 3))]
     deliver(job, [(2, at(), payload("e1", 2)), *redelivered])
     with pytest.raises(StreamingQueryException, match="Interrupted"):
@@ -82,12 +82,12 @@ def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypa
     assert (tmp_path / "archive" / "event_day=2026-03-02").is_dir()
 
 
-def test_a_second_stream_adds_to_the_sinks_of_the_first(spark, tmp_path):
+def test_a_second_stream_adds_only_new_events_to_the_sinks_of_the_first(spark, tmp_path):
     table = f"{warehouse.scratch_database(spark)}.events_fact"
     for name in ("first", "second"):
         job = ingest.FanoutStream(spark, str(tmp_path / name), str(tmp_path / "archive"), table)
-        deliver(job, [(1, at(), payload(name))])
-    expected = [(sink, name) for sink in ("archive", "warehouse") for name in ("first", "second")]
+        deliver(job, [(1, at(), payload(name)), (2, at(), payload("both"))])
+    expected = [(sink, name) for sink in ("archive", "warehouse") for name in ("first", "second", "both")]
     assert_rows(job.read(), expected, "sink", "event_id")
 
 
@@ -112,6 +112,23 @@ def test_ids_are_remembered_within_the_horizon_and_forgotten_after_it(spark, tmp
     assert_rows(job.dead_letters.read(), [(6,)], "message_id")
 
 
+def test_an_event_from_behind_the_horizon_is_stored(spark, tmp_path):
+    job = ingest.HorizonDedupStream(spark, str(tmp_path))
+    deliver(job, [(1, at(600), payload("newest"))])
+    lagging = [(2, at(480), payload("lagging")), (3, at(481), payload("lagging")), (4, at(540), payload("on the edge"))]
+    deliver(job, [*lagging, (5, at(541), payload("newest"))])
+    deliver(job, [(6, at(500), payload("lagging too"))])
+    assert_rows(job.read(), [(1,), (2,), (4,), (6,)], "message_id")
+
+
+def test_a_replay_leaves_the_settings_of_the_session_alone(spark, settings, awkward, tmp_path, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "999"})
+    job, seen = ingest.IngestStream(spark, str(tmp_path)), set()
+    monkeypatch.setattr(job, "write_batch", lambda *_: seen.add(spark.conf.get("spark.sql.shuffle.partitions")))
+    replay(awkward.feed, "message_id", job, deliveries=1)
+    assert seen == {"999"}
+
+
 def test_a_delayed_event_undoes_an_expiry(spark, tmp_path):
     job = sessions.SessionFactsStream(spark, str(tmp_path))
     deliver(job, [event("page_view", at(0)), event("page_view", at(60))])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from examlake.plans.extracts import archive_events, write_failure_table
 from examlake.runtime import scratch_folder
 from examlake.sources.archive import read_archive
-from examlake.sources.tables import KeyedTable, Table
+from examlake.sources.tables import Commit, KeyedTable, Table, TotalsTable
 from tests.building import at, event, events_frame, frame
 from tests.comparing import assert_rows
 
@@ -46,7 +46,7 @@ def test_a_failed_write_leaves_the_earlier_rows_readable(spark, tmp_path, rows):
 def test_files_of_an_unfinished_commit_never_count(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     unmarked = rows(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "commit=0" / "kind=change"))
+    unmarked.parquet(str(tmp_path / "commit=0" / "since=0"))
     assert_rows(table.read(), [])
     table.append(rows(("whole", 1)))
     assert_rows(table.read(), [("whole", 1)])
@@ -67,18 +67,46 @@ def test_upserts_replace_all_rows_of_a_key_also_across_compaction(spark, tmp_pat
     table.upsert(rows((None, 2)))
     table.upsert(rows(("a", 3)))
     table.upsert(rows((None, 4), (None, 5)))
-    assert (tmp_path / "commit=2" / "kind=full").is_dir()
+    assert (tmp_path / "commit=2" / "since=0").is_dir()
     assert_rows(table.read(), [("a", 3), (None, 4), (None, 5), ("kept", 1)])
-    assert_rows(table.read(matching=rows((None, 0)).select("key")), [(None, 4), (None, 5)])
 
 
 def test_a_repeated_accumulation_counts_once(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_commits=2)
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"], {"value": F.sum}, max_commits=2)
     for commit in (0, 1, 1, 2, 2, 3):
-        table.accumulate(rows(("all", 1), ("all", 1), (str(commit), 1)), {"value": F.sum}, commit)
+        table.accumulate(rows(("all", 1), ("all", 1), (str(commit), 1)), commit)
     assert_rows(table.read(), [("all", 8), ("0", 1), ("1", 1), ("2", 1), ("3", 1)])
 
 
+def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, max_commits=2)
+    failing = spark.range(8).selectExpr("'b' AS key", "if(id = 7, raise_error('lost'), id) AS value")
+    for commit in range(5):
+        if commit == 2:
+            with pytest.raises((PySparkException, Py4JJavaError)):
+                table.append(failing, commit)
+            assert table.read().count() == 2
+        table.append(rows(("a", commit)), commit)
+    assert_rows(table.read(), [("a", commit) for commit in range(5)])
+
+
+def test_thousands_of_commits_leave_few_folders_to_open_and_are_seldom_rewritten(spark, rows, monkeypatch):
+    live, written = [], []
+
+    def record(_, __, commit: Commit):
+        live[:] = [commit, *(older for older in live if older.number < commit.since)]
+        written.append((len(live), commit.number - commit.since + 1))
+
+    batch = rows(("a", 1))
+    monkeypatch.setattr(Table, "_write", record)
+    monkeypatch.setattr(Table, "live_commits", lambda _: list(live))
+    monkeypatch.setattr(Table, "_scan", lambda *_: batch.withColumn("commit", F.lit(0)))
+    for _ in range(2000):
+        Table(spark, "unused", SCHEMA).append(batch)
+    assert max(folders for folders, _ in written) <= 32
+    assert sum(length for _, length in written) < 8 * 2000
+
+
 def test_archiving_replaces_only_the_days_it_writes(spark, tmp_path):
     def archive(*days_and_ids):
         rows = [event("page_view", None if day is None else at(days=day), event_id=name) for day, name in days_and_ids]
