@@ -150,9 +150,10 @@ def read_conversations(trees: DataFrame, codec: Codec) -> DataFrame:
         for paths in _in_groups(((path, len(path[1])) for path in _paths(batches)), SLICE_TOKENS):
             names, *token_lists = zip(*paths, strict=True)
             as_lists = (to_lists(np.concatenate(each), [len(ids) for ids in each]) for each in token_lists)
+            decoded = (codec.decode(ids).to_pylist() for ids in as_lists)
             rows = [
                 name | {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": unescape(trained)}
-                for name, formatted, trained in zip(names, *(codec.decode(x).to_pylist() for x in as_lists), strict=True)
+                for name, formatted, trained in zip(names, *decoded, strict=True)
             ]
             yield pa.RecordBatch.from_pylist(rows, READ_BACK)
 

@@ -108,7 +108,8 @@ class Tournament:
         if len(self.classes) == 1:
             return self.classes[0], 1.0
         wins, worst = dict.fromkeys(self.classes, 0), dict.fromkeys(self.classes, np.inf)
-        for (first, second), margin in zip(combinations(self.classes, 2), (self.weights @ vector).tolist(), strict=True):
+        margins = (self.weights @ vector).tolist()
+        for (first, second), margin in zip(combinations(self.classes, 2), margins, strict=True):
             wins[first if margin >= 0 else second] += 1
             worst[first], worst[second] = min(worst[first], margin), min(worst[second], -margin)
         winner = max(self.classes, key=lambda name: (wins[name], worst[name]))

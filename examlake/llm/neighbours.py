@@ -105,7 +105,7 @@ def nearest_neighbours(
     shard_rows: int = 8192,
     block_rows: int = 8192,
 ) -> DataFrame:
-    """For each query, the ``k`` nearest vectors by Euclidean distance. Both tables have ``vec_id`` and ``embedding``.
+    """Each query's ``k`` nearest vectors by Euclidean distance. Both tables have ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double precision.
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.

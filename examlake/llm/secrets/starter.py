@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.llm.secrets.candidates import find_candidates
 from examlake.llm.secrets.features import DICTIONARY
 
-SECRET_NAMES = "password passwd pwd secret token api_key apiKey access_token client_secret db_password secret_key".split()
+SECRET_NAMES = "password passwd pwd secret token api_key apiKey access_token client_secret secret_key db_pwd".split()
 DIGEST_NAMES = "commit revision sha1 sha256 md5 checksum digest hash etag integrity trace_id request_id build".split()
 ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "export {}={}")
 LIVE_PATHS = (".env", "config/production.yml", "deploy/values.yaml", "src/settings.py", "scripts/backup.sh")

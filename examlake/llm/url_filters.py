@@ -36,7 +36,7 @@ class BloomLevel:
 
     @classmethod
     def build(cls, keys: DataFrame, n_keys: int, error_rate: float, seed: int) -> "BloomLevel":
-        """Set the bits of the ``key`` column on the executors. Only the finished words reach the driver."""
+        """Set the bits of the ``key`` column on the executors. Only the finished words are collected."""
         n_words = math.ceil(-n_keys * math.log(error_rate) / math.log(2) ** 2 / 64)
         if 64 * n_words > MAX_LEVEL_BITS:
             raise ValueError(f"{n_keys} keys don't fit in one filter. Split the list and apply its parts in turn.")

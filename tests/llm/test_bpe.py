@@ -21,8 +21,9 @@ from tests.building import frame
 from tests.llm.building import DOCUMENTS, by_id, documents, uses, with_clashes
 
 AWKWARD_PIECES = [
-    *("the", "It's", "I'LL", "'re", "''s", "thtion", "aaaa", "2026", "½²", "...", "!?", "<|endoftext|>", "<|startoftext|>"),
-    *("<|ENDOFTEXT|>", "<|", "</w>", " ", " ", "  ", "\n", "\t\r\n", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u200b"),
+    *("the", "It's", "I'LL", "'re", "''s", "thtion", "aaaa", "2026", "½²", "...", "!?"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>"),
+    *(" ", " ", "  ", "\n", "\t\r\n", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u200b"),
     *("é", "e\u0301", "\u0301", "İ", "ẞ", "ΟΔΟΣ", "\u212a", "中文", "한글", "😀", "\ufffd", "\U0010ffff"),
 ]
 

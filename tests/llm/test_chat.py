@@ -13,10 +13,11 @@ from examlake.llm.bpe.codec import Codec
 from examlake.llm.chat.template import parse_turns, render_turn
 from examlake.llm.chat.trees import format_prefix_trees, read_conversations
 from tests.building import frame
-from tests.llm.building import by_id, with_clashes
+from tests.llm.building import with_clashes
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-HOSTILE = st.lists(st.sampled_from(["<turn>", "</turn>", "<|endoftext|>", "\\", "\n", "<", "turn>", "/", "é"])).map("".join)
+HOSTILE_PIECES = ["<turn>", "</turn>", "<|endoftext|>", "\\", "\n", "<", "turn>", "/", "é"]
+HOSTILE = st.lists(st.sampled_from(HOSTILE_PIECES)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -87,10 +88,12 @@ def test_odd_rows_are_read_back(spark, codec):
     long = "very long " * 300_000
     rows = [(None, 0, "assistant", "a"), (None, 1, "assistant", "\\"), (1, None, "user", "last"), (1, 5, None, None)]
     rows += [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (2, 0, "assistant", long)]
-    rows += [(3, 0, "user", "first part"), (3, 10, "user", "second part"), (3, None, "ro\nle", "end"), (4, None, "", "")]
+    rows += [(3, 0, "user", "first part"), (3, 10, "user", "second part")]
+    rows += [(3, None, "ro\nle", "end"), (4, None, "", "")]
     turns = with_clashes(frame(spark, TURNS, rows), "part path turns entry")
-    parts = by_id(read_conversations(format_prefix_trees(turns, codec, turns_per_part=10), codec).orderBy("part"), "conv_id")
-    assert [(part["conv_id"], [tuple(turn.values()) for turn in part["turns"]], part["loss_text"]) for part in parts] == [
+    trees = format_prefix_trees(turns, codec, turns_per_part=10)
+    parts = read_conversations(trees, codec).orderBy("conv_id", "part").collect()
+    assert [(part.conv_id, part.turns, part.loss_text) for part in parts] == [
         (None, [("assistant", "a"), ("assistant", "\\")], "a\\"),
         (1, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),
         (2, [("assistant", long)], long),

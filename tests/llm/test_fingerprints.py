@@ -52,7 +52,8 @@ def test_odd_rows(spark):
     rows = by_id(fingerprint_documents(docs.union(docs), minhash).withColumns(added))
     texts = [row["hex"] for row in rows]
     assert [texts.index(text) for text in texts] == [0] * 6 + [6] * 4 + [10] * 2
-    assert {(len(row["fingerprint"]), len(row["hex"]), row["own"], row["none"]) for row in rows} == {(8, 128, 1.0, None)}
+    assert {(len(row["fingerprint"]), len(row["hex"])) for row in rows} == {(8, 128)}
+    assert {(row["own"], row["none"]) for row in rows} == {(1.0, None)}
     assert fingerprint_documents(documents(spark, []), minhash).count() == 0
 
 

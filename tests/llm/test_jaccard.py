@@ -40,7 +40,8 @@ def brute_force(texts: list[str | None], percent: int = 80, width: int = 5) -> l
 def tangled_texts(seed: int) -> list[str | None]:
     """Drifting chains, a crowd around the threshold, shared boilerplate, copies and odd texts."""
     draw = Random(seed)
-    texts = [None, None, "", " \n", "one", "ONE ", "É", "é", "a b c d", "a\tb\x0bc\rd", "a b c d e", "a\xa0b", "x " * 50]
+    texts = [None, None, "", " \n", "one", "ONE ", "É", "é"]
+    texts += ["a b c d", "a\tb\x0bc\rd", "a b c d e", "a\xa0b", "x " * 50]
     for length in (6, 9, 14, 30, 60, 200):
         stream = words(draw, 3 * length + 40)
         starts = np.cumsum([draw.randint(0, 1 + length // 8) for _ in range(15)])

@@ -50,7 +50,8 @@ def test_random_rules_and_urls(spark):
     for host, path in places:
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
-        expected.append((f"http://{host.upper()}{path}?q=/", host, path, best and "".join(best), rules.get(best, "block")))
+        url = f"http://{host.upper()}{path}?q=/"
+        expected.append((url, host, path, best and "".join(best), rules.get(best, "block")))
     pages = frame(spark, PAGES, [(0, row[0]) for row in expected])
     judged = filter_urls(pages, frame(spark, RULES, [(*rule, verdict) for rule, verdict in rules.items()]), "block")
     assert_rows(judged, expected, *JUDGEMENT)
