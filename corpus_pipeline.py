@@ -1,9 +1,14 @@
 """From raw documents to training tokens: identify languages, deduplicate, redact, mix and encode.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and pass further ones through whatever their names. An empty table gives
+an empty table, and texts of any length are processed whole.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +22,35 @@ from examlake.llm.secrets.forest import fit_secret_model
 from examlake.llm.secrets.scan import redact_secrets
 from examlake.llm.secrets.starter import starter_findings
 from examlake.llm.tables import read_table
-from examlake.runtime import write_through
+from examlake.runtime import session_builder, write_through
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter or without a clear language. The model learns from their own labels."""
+    """Drop the documents without a text, a letter or a clear language. Repeated rows stay or go together.
+
+    The model learns from the documents' own labels, and judges those without a label like any other.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null ids come last, texts without words are no copies of each other, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and recount ``n_chars``, which is null for a null text. No document goes."""
-    redacted = redact_secrets(docs, fit_secret_model(starter_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a marker and recount those documents' ``n_chars``. No document goes."""
+    return redact_secrets(docs, fit_secret_model(starter_findings(spark)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that each source meets its target. Copies keep their id."""
+    """Drop and repeat documents so that each source meets its target. Copies keep their id.
+
+    The null source is a source, repeated rows all count, and documents without words go.
+    """
     return mix_sources(docs, **MIX)
 
 
@@ -61,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents.parquet into training tokens.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.output_dir)

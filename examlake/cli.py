@@ -152,15 +152,10 @@ def stream_fanout(
 
 
 def stream_lines(
-    spark: SparkSession,
-    source_dir: str,
-    job_dir: str,
-    store_dir: str,
-    table: str = EVENTS_TABLE,
-    every: str | None = None,
+    spark: SparkSession, source_dir: str, job_dir: str, table: str = EVENTS_TABLE, every: str | None = None
 ) -> None:
     """Merge the JSON-lines files that arrive in a folder into the events table."""
-    job = ingest.LinesStream(spark, job_dir, EventStore(spark, store_dir, table))
+    job = ingest.LinesStream(spark, job_dir, table)
     job.start(read_lines_stream(spark, source_dir), every).awaitTermination()
 
 

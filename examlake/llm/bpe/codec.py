@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +13,9 @@ from examlake.llm.arrays import from_blobs, join_lists, list_lengths, offsets_of
 from examlake.llm.bpe.merges import MergeTable
 from examlake.llm.bpe.words import WordSplitter, cut_at_spaces
 
+# Bounds the working memory for a single huge text.
+FRAGMENTS_PER_STEP = 200_000
+
 
 def byte_alphabet() -> list[str]:
     """How vocabularies spell each byte: visible Latin-1 characters as themselves, the others from U+0100 on."""
@@ -76,19 +78,21 @@ class Codec:
         """The token ids of each text, with null as empty. Each distinct fragment and word is encoded once."""
         fragments, per_text = cut_at_spaces(texts.fill_null(""))
         fragments = fragments.dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        starts = range(0, len(fragments.dictionary) + 1, FRAGMENTS_PER_STEP)
+        steps = (fragments.dictionary.slice(start, FRAGMENTS_PER_STEP) for start in starts)
+        encoded = pa.concat_arrays(map(self._encode_fragments, steps))
         return join_lists(encoded.take(fragments.indices), per_text)
 
-    def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        if not self._special_pattern.search(" ".join(fragments)):
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        if not any(pc.match_substring(fragments, token).true_count for token in self._specials):
             return self._encode_ordinary(fragments)
-        parts = [self._special_pattern.split(fragment) for fragment in fragments]
-        flat = list(chain.from_iterable(parts))
-        specials = pa.array([[self._specials[p]] if p in self._specials else None for p in flat], pa.list_(pa.int32()))
-        return join_lists(pc.coalesce(specials, self._encode_ordinary(flat)), [len(each) for each in parts])
+        parts = pa.array(map(self._special_pattern.split, fragments.tolist()), pa.list_(pa.string()))
+        special_ids = pa.array([[each] for each in self._specials.values()], pa.list_(pa.int32()))
+        specials = special_ids.take(pc.index_in(parts.flatten(), pa.array(self.special_tokens)))
+        return join_lists(pc.coalesce(specials, self._encode_ordinary(parts.flatten())), list_lengths(parts))
 
-    def _encode_ordinary(self, fragments: list[str]) -> pa.ListArray:
-        split = pa.array(map(self._splitter.split, fragments), pa.list_(pa.string()))
+    def _encode_ordinary(self, fragments: pa.Array) -> pa.ListArray:
+        split = self._splitter.split(fragments)
         words = split.flatten().dictionary_encode()
         tokens = self.merges.encode(*self.symbols(words.dictionary))
         return join_lists(tokens.take(words.indices), list_lengths(split))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from examlake.llm.arrays import list_lengths, offsets_of, slices_by_weight, text_slices, to_blobs
 from examlake.llm.bpe.codec import Codec
+from examlake.llm.columns import valid_text
 
 # Larger slices repeat more words, and take about thirty times their size in working memory.
 SLICE_BYTES = 3 << 20
@@ -28,7 +29,7 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
         for batch in text_slices(batches, SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": codec.encode(batch["text"])})
 
-    return docs.select("doc_id", "text").mapInArrow(encode, _with_id(docs, "token_ids array<int>"))
+    return docs.select("doc_id", valid_text()).mapInArrow(encode, _with_id(docs, "token_ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:
@@ -63,4 +64,4 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
             )
 
     schema = _with_id(docs, "n_tokens long, packed_ids binary, decoded string")
-    return docs.select("doc_id", "text").mapInArrow(encode_and_decode, schema)
+    return docs.select("doc_id", valid_text()).mapInArrow(encode_and_decode, schema)

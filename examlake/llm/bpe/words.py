@@ -6,10 +6,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from examlake.llm.arrays import from_blobs, offsets_of, to_blobs
+from examlake.llm.arrays import from_blobs, offsets_of, to_blobs, to_lists
 
 # The word pattern that a ByteLevel step implies.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -19,7 +20,10 @@ FOLDING_STEPS = [{"type": "NFC"}, SQUEEZE_SPACES, {"type": "Lowercase"}]
 SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACELESS_SPLIT = {"type": "Split", "pattern": {"Regex": SPACELESS_PATTERN}, "behavior": "Removed", "invert": True}
 
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+# Below this code point all Unicode versions agree on letters, numbers and lower case, and nothing composes.
+_LATIN_END = 0x250
+# Ends each text when many Latin ones are searched as one.
+_END = "\uffff"
 
 
 def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -36,6 +40,15 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return to_blobs(data, cuts).view(pa.string()), np.diff(np.searchsorted(cuts, offsets))
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """A word pattern with its Unicode classes spelled out for Latin text, which also matches ``_END``."""
+    latin = "".join(map(chr, range(_LATIN_END)))
+    latin += latin.lower()
+    classes = r"\[[^]]*]|\\p\{\w}|\\[sS]"
+    spelled = re.sub(classes, lambda name: f"[{re.escape(''.join(regex.findall(name[0], latin)))}]", pattern)
+    return re.compile(f"{_END}|{spelled}")
+
+
 class WordSplitter:
     """The normalizer and the pre-tokenizer of a ``tokenizer.json`` file."""
 
@@ -47,7 +60,7 @@ class WordSplitter:
         if not is_byte_level or layout not in ((None, [], True), (FOLDING_STEPS, [SPACELESS_SPLIT], False)):
             raise ValueError("Only plain byte-level vocabularies and lower-case ones without spaces are supported.")
         self._lower_case = normalizer is not None
-        self._pattern = regex.compile(SPACELESS_PATTERN if splits else BYTE_LEVEL_PATTERN)
+        self._pattern = _for_latin(SPACELESS_PATTERN if splits else BYTE_LEVEL_PATTERN)
         self._byte_of = byte_of
         self._spec = {"normalizer": normalizer, "pre_tokenizer": splitter}
 
@@ -56,14 +69,28 @@ class WordSplitter:
         """The two steps alone, without a vocabulary."""
         return Tokenizer.from_str(json.dumps(self._spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
 
-    def split(self, text: str) -> list[str]:
-        """The normalized words of ``text``.
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The normalized words of each text.
 
         Beyond the Latin blocks, letter classes and compositions differ between Unicode versions. Such text
         goes by the tables of the ``tokenizers`` package, with which the vocabularies are used.
         """
-        if text.isascii() or not _BEYOND_LATIN.search(text):
-            return self._pattern.findall(text.lower() if self._lower_case else text)
+        is_other = pc.match_substring_regex(texts, rf"[^\x00-\x{{{_LATIN_END - 1:x}}}]")
+        latin = self._split_latin(pc.if_else(is_other, "", texts))
+        if not is_other.true_count:
+            return latin
+        others = pa.array(map(self._split_any, texts.filter(is_other).tolist()), latin.type)
+        chosen = np.arange(len(texts))
+        chosen[pc.indices_nonzero(is_other)] = len(texts) + np.arange(len(others))
+        return pa.concat_arrays([latin, others]).take(chosen)
+
+    def _split_latin(self, texts: pa.Array) -> pa.ListArray:
+        joined = from_blobs(pc.binary_join_element_wise(texts, "", _END), np.uint8)[0].tobytes().decode()
+        found = pa.array(self._pattern.findall(joined.lower() if self._lower_case else joined), pa.string())
+        is_end = pc.equal(found, _END).to_numpy(zero_copy_only=False)
+        return to_lists(found.filter(~is_end), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+    def _split_any(self, text: str) -> list[str]:
         steps = self._unicode_steps
         words = steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(text) if self._lower_case else text)
         return [bytes(map(self._byte_of.get, word)).decode() for word, _ in words]

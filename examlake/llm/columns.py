@@ -12,7 +12,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def text_or_empty(name: str = "text") -> Column:
     """A string column with null read as the empty string."""
-    return F.coalesce(F.col(name), F.lit(""))
+    return F.coalesce(valid_text(name), F.lit(""))
+
+
+def valid_text(name: str = "text") -> Column:
+    """A string column that Python can read. Spark's strings may hold broken UTF-8, which becomes U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -22,7 +22,7 @@ from examlake.llm.jaccard.prefixes import FINDINGS, PROFILE, PrefixScheme, join_
 from examlake.llm.jaccard.shingles import count_shingles
 from examlake.operators.components import connected_groups
 from examlake.operators.joins import lookup
-from examlake.runtime import write_through
+from examlake.runtime import release_shuffles, write_through
 
 BLOCK_SHINGLES = 1 << 18
 # Small sets count as this many shingles, which bounds the number of sets in a block.
@@ -86,6 +86,7 @@ def _classes(docs: DataFrame, threshold: float, width: int, count_links: bool, b
     scheme = PrefixScheme(Fraction(threshold).limit_denominator(1_000_000))
     members, sets = count_shingles(docs, width, scheme.profile, from_arrow_schema(PROFILE))
     sets = write_through(sets.withColumns({"node": F.monotonically_increasing_id(), "copies": F.lit(1)}))
+    release_shuffles(docs.sparkSession)
     placed = write_through(_place_in_blocks(sets, block_shingles))
     labelled = _label_and_count(members, sets, placed, scheme) if count_links else _label(sets, placed, scheme)
     lone_key = F.when(F.isnull("label"), F.col("key")).alias("key")

@@ -32,6 +32,8 @@ BUCKET_SHINGLES = 3_000_000
 # A shingle is hot if it is among the most frequent of those that crowd single slices of the corpus.
 HOT_PER_SLICE = 8
 MAX_HOT_SHINGLES = 1 << 18
+# Of the texts with most copies, only one copy each sends its shingles. The others' copies meet in the buckets.
+MAX_HOT_SETS = 1 << 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "bucket long, keys binary, counts binary, shingles binary"
@@ -127,10 +129,20 @@ class _Counting:
     n_buckets: int
     hot: pd.Index
     hot_frequencies: np.ndarray
+    senders: dict[bytes, int | None]
 
-    def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _sets_to_send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[bytes, np.ndarray]]:
+        sent = set()
         for batch in text_slices(batches, SLICE_BYTES):
-            sets = {_set_key(shingles): shingles for shingles in shingle_sets(batch["text"], self.width)}
+            sets, ids = {}, batch["doc_id"].tolist()
+            for doc_id, shingles in zip(ids, shingle_sets(batch["text"], self.width), strict=True):
+                if (key := _set_key(shingles)) not in sent and self.senders.get(key, doc_id) == doc_id:
+                    sets[key] = shingles
+            sent.update(key for key in sets if key in self.senders)
+            yield sets
+
+    def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in filter(None, self._sets_to_send(batches)):
             keys, shingles = np.frombuffer(b"".join(sets), KEY), np.concatenate(list(sets.values()))
             owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets.values()])
             buckets = shingles % self.n_buckets
@@ -179,8 +191,9 @@ def count_shingles(docs: DataFrame, width: int, profile: Profile, schema: Struct
 
     ``profile`` makes the latter, as record batches of ``schema``.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = write_through(
-        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
             partial(_describe, width=width),
             "members array<struct<doc_id long, text_hash long, key binary, n_shingles long>>, "
             "crowded array<struct<shingle long, frequency long>>",
@@ -191,8 +204,10 @@ def count_shingles(docs: DataFrame, width: int, profile: Profile, schema: Struct
     hot = crowded.orderBy(F.desc("frequency"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(math.ceil(total / BUCKET_SHINGLES), docs.sparkSession.sparkContext.defaultParallelism)
-    steps = _Counting(width, n_buckets, pd.Index(hot["shingle"].to_numpy()), hot["frequency"].to_numpy())
+    copied = members.groupBy("key").agg(F.min("doc_id").alias("sender"), F.count("*").alias("n")).where("n > 1")
+    senders = {bytes(key): sender for key, sender, _ in copied.orderBy(F.desc("n"), "key").take(MAX_HOT_SETS)}
+    steps = _Counting(width, n_buckets, pd.Index(hot["shingle"].to_numpy()), hot["frequency"].to_numpy(), senders)
 
-    scattered = docs.select("text").mapInArrow(steps.scatter, _PACKED)
+    scattered = docs.mapInArrow(steps.scatter, _PACKED)
     shared = _by_bucket(scattered, n_buckets).mapInArrow(steps.count, f"{_PACKED}, frequencies binary")
     return members, _by_bucket(shared, n_buckets).mapInArrow(lambda batches: profile(_gather(batches)), schema)

@@ -13,10 +13,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.llm.columns import constant, with_fields
+from examlake.llm.columns import constant, valid_text, with_fields
 from examlake.runtime import write_through
 
 UNDETERMINED = "und"
@@ -169,18 +169,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array([model.predict(text.as_py()) for text in texts], result)
 
-    return with_fields(docs, predict("text"))
+    return with_fields(docs, predict(valid_text()))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least ``least_score``."""
+    """The rows, unchanged, whose language is identified with at least ``least_score``.
+
+    A model that learned nothing has no grounds to reject a text, so all those with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(_LETTER.pattern)
+
+
 def _sample(labelled: DataFrame, per_class: int) -> DataFrame:
     """Up to ``per_class`` distinct texts of each language, numbered in ``position``. Few others are shuffled."""
-    rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text RLIKE r'\\p{L}'")
+    rows = labelled.select(valid_text("lang"), valid_text()).where(F.isnotnull("lang") & _has_letter())
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 53))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct(draw)).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:

@@ -62,23 +62,29 @@ class CollisionIndex:
         return places
 
     def _first_radius(self, centre: np.ndarray, at: np.ndarray) -> float:
-        """A radius whose typical window just reaches the next value beyond the query's own."""
-        next_value = self.places.imag[np.minimum(at + 1, (np.arange(len(at)) + 1) * len(self.ids) - 1)]
-        return max(np.median(np.abs(next_value - centre)), 1e-9 * np.abs(centre).max(), np.finfo(float).tiny)
+        """A radius whose typical window holds a small share of the shard, whatever the scale of the data."""
+        step, line_starts = 1 + len(self.ids) // 64, np.arange(len(at)) * len(self.ids)
+        reached = np.clip(at + np.array([[-step], [step]]), line_starts, line_starts + len(self.ids) - 1)
+        reach = np.abs(self.places.imag[reached] - centre).min(axis=0)
+        return max(np.median(reach), 1e-9 * np.abs(centre).max(), np.finfo(float).tiny)
+
+    def _gained(self, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """Each vector's new collisions when the windows, a row of starts and a row of ends, become ``wider``."""
+        strips = zip(np.append(wider[0], windows[1]).tolist(), np.append(windows[0], wider[1]).tolist(), strict=True)
+        return np.bincount(np.concatenate([self.rows[start:end] for start, end in strips]), minlength=len(self.ids))
 
     def search(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the ``k`` nearest vectors found, nearest first and ties to the smaller id."""
         centre = self.directions @ query
-        low = high = np.searchsorted(self.places, self._on_lines(centre[:, None])).ravel()
-        radius, threshold = self._first_radius(centre, low), self.method.threshold
+        own_places = np.searchsorted(self.places, self._on_lines(centre[:, None])).ravel()
+        windows, radius = np.stack([own_places, own_places]), self._first_radius(centre, own_places)
+        threshold = self.method.threshold
         collisions, is_open = np.zeros(len(self.ids), np.int64), self.ids != skipped_id
         best, distances = np.empty(0, np.int64), np.empty(0)
         while is_open.any():
             edges = centre[:, None] + np.array([-radius, radius]) * self.method.window
-            wider_low, wider_high = np.searchsorted(self.places, self._on_lines(edges)).T
-            gained = zip(np.append(wider_low, high).tolist(), np.append(low, wider_high).tolist(), strict=True)
-            collisions += np.bincount(np.concatenate([self.rows[a:b] for a, b in gained]), minlength=len(self.ids))
-            low, high = wider_low, wider_high
+            wider = np.searchsorted(self.places, self._on_lines(edges)).T
+            collisions, windows = collisions + self._gained(windows, wider), wider
 
             frequent = np.flatnonzero(is_open & (collisions >= threshold))
             is_open[frequent] = False
@@ -90,9 +96,9 @@ class CollisionIndex:
             needed = distances[-1] if len(best) == k else np.inf
             if needed <= radius:
                 break
-            # Big steps while hardly anything collides, then small ones that don't overshoot.
-            is_close = np.count_nonzero(collisions >= threshold / 3) > k
-            radius = min(radius * (1.25 if is_close else 3), needed)
+            # Collisions grow at most in proportion to the radius, so this step hardly overshoots the threshold.
+            kth_most = np.sort(collisions)[-k - 1 :][0]
+            radius = min(radius * np.clip(threshold / (kth_most + 1), 1.25, 8), needed)
         return best, distances
 
 

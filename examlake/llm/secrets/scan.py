@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from examlake.llm.columns import with_fields
+from examlake.llm.columns import valid_text, with_fields
 from examlake.llm.secrets.candidates import MAY_HOLD_CANDIDATE, find_candidates
 from examlake.llm.secrets.forest import SecretModel
 
@@ -38,15 +38,22 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", leas
             reports[at] = _scan_text(texts[at].as_py(), paths[at].as_py() or "", model, least_score)
         return pa.array(reports, _REPORT)
 
-    scanned = with_fields(docs, scan("text", F.col(path).cast("string")))
+    scanned = with_fields(docs, scan(valid_text(), valid_text(path)))
     return scanned.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", least_score: float = 0.5) -> DataFrame:
-    """The same rows and columns, with the secrets that :func:`scan_secrets` finds redacted in ``text``."""
+    """The same rows and columns, with the secrets that :func:`scan_secrets` finds redacted in ``text``.
+
+    If there is a column ``n_chars``, it is recounted for the changed texts. All other rows stay as they are.
+    """
+    text = F.col("redacted_text")
+    changed = F.col("row").withField("text", text)
+    if kind := dict(docs.dtypes).get("n_chars"):
+        changed = changed.withField("n_chars", F.length(text).cast(kind))
     wrapped = docs.select("text", F.col(path).alias("path"), F.struct("*").alias("row"))
-    scanned = scan_secrets(wrapped, model, "path", least_score)
-    return scanned.select(F.col("row").withField("text", F.col("redacted_text")).alias("row")).select("row.*")
+    row = F.when(F.size("secrets") > 0, changed).otherwise(F.col("row"))
+    return scan_secrets(wrapped, model, "path", least_score).select(F.inline(F.array(row)))
 
 
 def _scan_text(text: str, path: str, model: SecretModel, least_score: float) -> tuple[int, list[tuple], str | None]:

@@ -1,8 +1,18 @@
 """The corpus tables, stored as ``<name>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TABLES = {
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "pages": {"page_id": "bigint", "url": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+    "embeddings": {"vec_id": "bigint"},
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``conversations`` and ``embeddings``, with all its columns."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table with all its columns. Those in ``TABLES`` get their type, which a column of nulls may have lost."""
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    declared = ((column, kind) for column, kind in TABLES[name].items() if column in rows.columns)
+    return rows.withColumns({column: F.col(column).cast(kind) for column, kind in declared})

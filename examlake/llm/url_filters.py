@@ -115,6 +115,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     all subdomains if the URL's path starts with the rule's. The longest rule wins, and of equally long ones
     that with the longer host. ``rule`` is its host and path. Without one it is null and the verdict ``default``.
 
+    ``pages`` is read more than once and must hold the same URLs each time, or the cascade is no longer exact.
+
     A null URL has an empty host and path. A rule's null path is empty, and a path without a leading slash
     gets one. Rules without a host or with another verdict are ignored, and one that is listed both ways
     blocks. Repeated rows all stay, and columns with the four names are replaced.

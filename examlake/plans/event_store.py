@@ -9,15 +9,13 @@ from examlake.operators.ingest import MALFORMED_JSON, accepted, add_process_ts,
 from examlake.operators.joins import drop_matching, lookup
 from examlake.operators.sessions import SESSION_PARTS, facts_from_parts, merge_parts, session_parts
 from examlake.runtime import materialize, scratch_folder, write_through
-from examlake.schemas import DEAD_LETTERS, SESSIONS
+from examlake.schemas import DEAD_LETTERS, REJECTED_LINES, SESSIONS
 from examlake.sources.buckets import BucketedTable
 from examlake.sources.days import receipt_of
 from examlake.sources.json_lines import read_event_lines
 from examlake.sources.tables import KeyedTable, Table
 from examlake.sources.warehouse import EventsTable, scratch_database
 
-REJECTED_LINES = {"delivery": "string", "raw": "string", "reason": "string"}
-
 _IMPORT = "import"
 
 
@@ -54,7 +52,11 @@ class EventStore:
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Add rejected lines to the dead letters, except for messages that are there already."""
-        self.dead_letters.append(drop_matching(rejects, self.dead_letters.read(), ["message_id"]))
+        if self.dead_letters.exists():
+            # Ids rise with arrival, so this filter lets the scan skip nearly all of the table.
+            is_recent = F.col("message_id") >= rejects.agg(F.min("message_id")).first()[0]
+            rejects = drop_matching(rejects, self.dead_letters.read().where(is_recent), ["message_id"])
+        self.dead_letters.append(rejects)
 
     def merge_feed(self, messages: DataFrame) -> None:
         """Insert the feed's events that the table doesn't hold yet, and set its unusable lines aside."""
@@ -63,11 +65,8 @@ class EventStore:
         self.events.insert_new(add_process_ts(accepted(lines)), ["message_id"])
 
     def load_files(self, path: str) -> None:
-        """Like :meth:`merge_feed`, for JSON-lines files. The first line, by file name, wins."""
-        self.insert_lines(materialize(parse_lines(read_event_lines(self.spark, path))))
-
-    def insert_lines(self, lines: DataFrame) -> None:
-        """Store the parsed lines of whole files, which are read several times. A file counts once."""
+        """Like :meth:`merge_feed`, for JSON-lines files. The first line, by file name, wins. A file counts once."""
+        lines = materialize(parse_lines(read_event_lines(self.spark, path)))
         rejects = rejected(lines, origin=["delivery"])
         self.rejected_lines.append(drop_matching(rejects, self.rejected_lines.read(), ["delivery"]))
         self.events.insert_new(add_process_ts(accepted(lines)), ["position"])

@@ -36,7 +36,7 @@ def archive_events(events: DataFrame, path: str) -> None:
 
 
 def backfill_archive(events: DataFrame, path: str) -> None:
-    """Add all rows to the archive as they once arrived, in one load per day of processing. Finished days are skipped."""
+    """Add all rows to the archive as they once arrived, in one load per day of processing, which a rerun skips."""
     archive, processed = open_archive(events.sparkSession, path), F.col("process_ts")
     for (start,) in sorted(events.select(floor_micros(F.unix_micros(processed), DAY)).distinct().collect()):
         first, end = (F.timestamp_micros(F.lit(at)) for at in (start, start + micros(DAY)))

@@ -8,7 +8,7 @@ from examlake.runtime import write_through
 from examlake.schemas import PAYLOAD_FIELDS
 from examlake.sources.archive import open_archive
 from examlake.sources.days import day_name
-from examlake.sources.warehouse import BATCH_WRITER, EventsTable
+from examlake.sources.warehouse import EventsTable
 
 _COMPARED = ("event_day", *PAYLOAD_FIELDS, "event_time")
 
@@ -38,9 +38,7 @@ def restore_warehouse(spark: SparkSession, archive_path: str, table: str = "even
     compared = compare_days(archive.read(), events.read())
     report = write_through(compared.withColumn("restored", F.expr("missing_rows + surplus_rows > 0")))
     if days := [row[0] for row in report.where("restored").select(day_name()).collect()]:
-        origin = {"message_id": F.lit(None).cast("bigint"), "delivery": F.lit(None).cast("string")}
-        origin |= {"writer": F.lit(BATCH_WRITER), "load": F.lit("restored")}
-        events.replace_days(archive.read(days).withColumns(origin), emptied=days)
+        events.replace_days(archive.read(days), emptied=days)
     # An earlier run may have stopped after the days and before the keys.
     events.rebuild_keys()
     after = spark.table(events.name).groupBy("event_day").agg(F.count("*").alias("rows_after"))

@@ -18,7 +18,11 @@ def sql_names() -> list[str]:
 
 def load_sql(name: str) -> str:
     """One self-contained statement."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return self_contained((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def self_contained(text: str) -> str:
+    """A statement together with those that its first line names."""
     if not text.startswith(_HEADER):
         return text
     header, _, body = text.partition("\n")

@@ -1,5 +1,6 @@
 """The Spark session and the shared scratch space for intermediate results."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -81,6 +82,12 @@ def write_through(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, and not only at the JVM's next garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes read them. Lost blocks are recomputed from lineage."""

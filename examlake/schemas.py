@@ -25,6 +25,9 @@ LANDED_EVENTS = {**EVENTS, "message_id": "bigint"}
 
 DEAD_LETTERS = {"message_id": "bigint", "publish_time": "timestamp", "raw": "string", "reason": "string"}
 
+# A line of a file that is no event. The delivery names the file as it was when it was read.
+REJECTED_LINES = {"delivery": "string", "raw": "string", "reason": "string"}
+
 SESSION_MEASURES = {
     "session_start": "timestamp",
     "session_end": "timestamp",

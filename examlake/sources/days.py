@@ -28,6 +28,7 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 LEAST_FILE_BYTES = 32 << 20
 TARGET_FILE_BYTES = 256 << 20
 
+_FINISHED = "_new", "_done"
 _REWRITES = _REPLACEMENT, _COMPACTION = "replacement-", "compaction-"
 
 
@@ -35,7 +36,7 @@ class Load(NamedTuple):
     """A finished load, the days that it touched, and whether it replaced them."""
 
     receipt: str
-    days: list[str]
+    days: set[str]
     replaced: bool
 
 
@@ -89,7 +90,7 @@ class DayFolders:
     def has_load(self, load_id: str) -> bool:
         """Whether the load is stored. Interrupted loads are completed first."""
         self.complete_pending()
-        return any(self.folder.exists(f"{state}/{receipt_of(load_id)}") for state in ("_new", "_done"))
+        return any(self.folder.exists(f"{state}/{receipt_of(load_id)}") for state in _FINISHED)
 
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` to their days, unless a load with this id has already done so."""
@@ -114,14 +115,13 @@ class DayFolders:
 
     def new_loads(self) -> list[Load]:
         """The loads that haven't been acknowledged, for the one job that follows the changes."""
-        return [
-            Load(
-                receipt := name.removeprefix("_new/"),
-                sorted({_value(day, "event_day") for day in self.folder.find(f"{name}/*/event_day=*")}),
-                receipt.startswith(_REPLACEMENT),
-            )
-            for name in self.folder.find("_new/*")
-        ]
+        receipts = (name.removeprefix("_new/") for name in self.folder.find("_new/*"))
+        return [Load(receipt, self.days_of(receipt), receipt.startswith(_REPLACEMENT)) for receipt in receipts]
+
+    def days_of(self, receipt: str) -> set[str]:
+        """The days that a finished load touched."""
+        found = (name for state in _FINISHED for name in self.folder.find(f"{state}/{receipt}/*/event_day=*"))
+        return {_value(name, "event_day") for name in found}
 
     def acknowledge(self, loads: Iterable[Load]) -> None:
         """Take loads off the list of :meth:`new_loads`."""
@@ -133,7 +133,6 @@ class DayFolders:
         for ready in self.folder.find("_pending/*/*/_READY"):
             staged = ready.removesuffix("/_READY")
             receipt = staged.split("/")[1]
-            self._before_moving(staged)
             days = [_value(name, "event_day") for name in self.folder.find(f"{staged}/event_day=*")]
             locations = {day: f"event_day={day}/version=0" for day in days} | self.locations(days)
             # A staged marker asks for a new version. It goes last, and that version counts from then on.
@@ -145,9 +144,6 @@ class DayFolders:
             self._after_moving(locations, is_rewrite=receipt.startswith(_REWRITES))
             self.folder.move(f"_pending/{receipt}", "_done" if receipt.startswith(_COMPACTION) else "_new")
 
-    def _before_moving(self, staged: str) -> None:
-        """For subclasses: a load is written, and its files that are still in ``staged`` are about to move."""
-
     def _after_moving(self, locations: Mapping[str, str], is_rewrite: bool) -> None:
         """For subclasses: these days have changed."""
 

@@ -1,7 +1,7 @@
 """The warehouse: typed tables in Spark's catalog, with one partition per day."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,8 @@ class EventsTable(WarehouseTable):
     A bucketed table beside it holds a key for each event. Checking new events against all history therefore scans
     that one column, whatever their days, and shuffles only the new ones. An event without an id is known only by
     the message or the delivery that brought it.
+
+    Keys are added only when a job needs them, so a stream doesn't leave a file per bucket with every batch.
     """
 
     def __init__(self, spark: SparkSession, name: str = "events_fact"):
@@ -71,6 +73,8 @@ class EventsTable(WarehouseTable):
         A stream that remembers its own events names itself as ``ignored_writer``, and its keys are not scanned.
         """
         self.complete_pending()
+        for writer in self._unindexed_writers() - {ignored_writer}:
+            self._index_loads(writer)
         if not self.keys.splits() - {ignored_writer}:
             return events
         keyed = _with_all_columns(events).withColumn("key", _key())
@@ -83,18 +87,37 @@ class EventsTable(WarehouseTable):
 
     def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> None:
         """Store ``rows`` unchecked, repeats included, unless a load with this id has already done so."""
-        origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
-        super().add_load(_with_all_columns(rows).withColumns(origin), load_id)
+        if not self.has_load(load_id):
+            self.keys.folder.mark(f"_unindexed/{writer}/{receipt_of(load_id)}")
+            origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
+            super().add_load(_with_all_columns(rows).withColumns(origin), load_id)
 
     def rebuild_keys(self) -> None:
         """Make the keys match the events again, in one file per bucket. Messages and deliveries stay known."""
         self.complete_pending()
         self.keys.rebuild(_keys_of(self.read()).union(self.keys.read().where("key LIKE '#%'")).distinct())
+        for writer in self._unindexed_writers():
+            self._mark_indexed(writer)
 
-    def _before_moving(self, staged: str) -> None:
-        if self.folder.find(f"{staged}/event_day=*/part-*"):
-            files = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", "true")
-            self.keys.append(_keys_of(files.parquet(f"{self.folder.path}/{staged}")).distinct())
+    def replace_days(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Replace whole days with typed events. Follow it by :meth:`rebuild_keys`."""
+        self.complete_pending()
+        for writer in self._unindexed_writers():
+            self._index_loads(writer)
+        origin = {"writer": F.lit(BATCH_WRITER), "load": F.lit("replacement")}
+        super().replace_days(_with_all_columns(rows).withColumns(origin), emptied)
+
+    def _unindexed_writers(self) -> set[str]:
+        return {name.removeprefix("_unindexed/") for name in self.keys.folder.find("_unindexed/*")}
+
+    def _index_loads(self, writer: str) -> None:
+        receipts = [name.rpartition("/")[2] for name in self.keys.folder.find(f"_unindexed/{writer}/*")]
+        if days := set().union(*map(self.days_of, receipts)):
+            self.keys.append(_keys_of(self.read(days).where(F.col("load").isin(receipts))).distinct())
+        self._mark_indexed(writer)
+
+    def _mark_indexed(self, writer: str) -> None:
+        self.keys.folder.move(f"_unindexed/{writer}", f"_indexed/{uuid.uuid4().hex}")
 
 
 def _with_all_columns(events: DataFrame) -> DataFrame:

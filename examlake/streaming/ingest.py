@@ -13,9 +13,8 @@ from examlake.functions.times import HOUR, micros
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.joins import drop_matching
 from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
-from examlake.plans.event_store import EventStore
 from examlake.runtime import cached
-from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES
+from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES, REJECTED_LINES
 from examlake.sources.archive import open_archive
 from examlake.sources.json_lines import with_position
 from examlake.sources.tables import Table
@@ -95,9 +94,14 @@ class HorizonDedupStream(IngestStream):
         self.clock.replace(self.spark.range(newest, newest + 1, numPartitions=1).toDF("published"), batch_id)
 
 
-def _first_copies_if(batch: DataFrame, is_kept: Column, columns: Iterable[str]) -> DataFrame:
-    """The events without an id, and the lowest message of each other event for which an aggregate is true."""
-    first_copy = F.min_by(F.struct(*columns), "message_id").alias("first_copy")
+def _copies_so_far(lines: DataFrame) -> DataFrame:
+    """A streaming counter for each event. It is new if all the copies counted are in the current batch."""
+    return lines.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(F.count("*").alias("copies_so_far"))
+
+
+def _first_copies_if(batch: DataFrame, is_kept: Column, columns: Iterable[str], order: str = "message_id") -> DataFrame:
+    """The events without an id, and the first copy of each other event for which an aggregate is true."""
+    first_copy = F.min_by(F.struct(*columns), order).alias("first_copy")
     identified = batch.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(first_copy, is_kept.alias("is_kept"))
     anonymous = accepted(batch).where(F.isnull("event_id")).select(*columns)
     return identified.where("is_kept").select("first_copy.*").union(anonymous)
@@ -175,9 +179,8 @@ class FirstArrivalStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = parse_lines(stream)
-        counters = lines.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(F.count("*").alias("copies_so_far"))
         unused = LANDED_EVENTS.keys() - {*self.event_columns, *EVENT_KEY, "message_id"}
-        return add_process_ts(lines).drop(*unused).unionByName(counters, allowMissingColumns=True)
+        return add_process_ts(lines).drop(*unused).unionByName(_copies_so_far(lines), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.dead_letters.append(rejected(batch), batch_id)
@@ -212,8 +215,7 @@ class FanoutStream(FirstArrivalStream):
         self.warehouse = EventsTable(spark, warehouse_table)
 
     def write_events(self, events: DataFrame, batch_id: int) -> None:
-        # The query id lasts as long as the checkpoint, and so as long as the state.
-        writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writer = self.query_id()
         load_id = f"{writer}-{batch_id}"
         with cached(events), cached(self.warehouse.unknown(events, ignored_writer=writer)) as new_events:
             self.archive.add_load(new_events, load_id)
@@ -226,17 +228,31 @@ class FanoutStream(FirstArrivalStream):
 
 
 class LinesStream(StreamJob):
-    """Inserts the events of arriving JSON-lines files into a store, just as a batch load of those files would."""
+    """Inserts the events of arriving JSON-lines files into the events table, as a batch load of those files would.
+
+    Like :class:`FanoutStream`, it knows its own events from its state and looks up only those of other writers.
+    """
 
     input_schema = {"split": "struct<file:string,start:bigint>", "delivery": "string", "payload": "string"}
 
-    def __init__(self, spark: SparkSession, folder: str, store: EventStore):
+    def __init__(self, spark: SparkSession, folder: str, table: str = "events_fact"):
         super().__init__(spark, folder)
-        self.store = store
+        self.events = EventsTable(spark, table)
+        self.rejected_lines = Table(spark, f"{folder}/rejected_lines", REJECTED_LINES)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.unionByName(_copies_so_far(parse_lines(stream)), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(with_position(batch))) as lines:
-            self.store.insert_lines(lines)
+        # A stream can't number its lines, but a batch of it can.
+        raw = with_position(batch.where(F.isnotnull("delivery")))
+        counters = batch.where(F.isnull("delivery")).select(*EVENT_KEY, "copies_so_far")
+        is_new, writer = F.count("position") == F.max("copies_so_far"), self.query_id()
+        with cached(add_process_ts(parse_lines(raw))) as lines:
+            self.rejected_lines.append(rejected(lines, origin=["delivery"]), batch_id)
+            counted = lines.unionByName(counters, allowMissingColumns=True)
+            with cached(_first_copies_if(counted, is_new, [*EVENTS, "delivery"], "position")) as events:
+                self.events.add_load(self.events.unknown(events, ignored_writer=writer), f"{writer}-{batch_id}", writer)
 
     def read(self) -> DataFrame:
-        return self.store.events.read()
+        return self.events.read()

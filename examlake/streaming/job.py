@@ -49,9 +49,15 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return self.writer(stream).trigger(**trigger).start()
 
+    def query_id(self) -> str:
+        """Within :meth:`write_batch`, a name for this stream that lasts as long as its checkpoint and its state."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution, and with it the splitting of hot
         # keys, turned off. The union moves the batch to the job's session.
         adopted = no_rows(self.spark, dict(batch.dtypes)).union(batch)
         with cached(adopted):
+            # State is saved as the batch is computed, which must happen even if a rerun has nothing left to write.
+            adopted.count()
             self.write_batch(adopted, batch_id)

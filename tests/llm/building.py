@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.llm.tables import TABLES
 from tests.building import frame
 
-DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+DOCUMENTS = TABLES["documents"]
 
 
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:

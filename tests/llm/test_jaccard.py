@@ -65,6 +65,7 @@ def test_components(spark, seed, block_shingles):
 def test_link_counts_with_split_blocks_and_an_overflowing_hot_list(spark, monkeypatch, percent, width):
     monkeypatch.setattr(join, "GUESTS_PER_TASK", 25)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 10)
+    monkeypatch.setattr(shingles, "MAX_HOT_SETS", 10)
     texts = tangled_texts(3)
     found = jaccard_join(documents(spark, texts), percent / 100, width, count_links=True, block_shingles=3000)
     assert_rows(found, brute_force(texts, percent, width))

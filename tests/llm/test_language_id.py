@@ -81,6 +81,7 @@ def test_models_of_no_language_and_of_one(spark):
         model = fit_language_model(training)
         assert tuple(identify_languages(docs, model).select("lang_pred", "score").first()) == expected
         assert identify_languages(docs.limit(0), model).count() == 0
+        assert keep_identified(docs.union(documents(spark, ["1", None])), model).count() == 1
 
 
 def test_held_out_accuracy_without_any_use_of_held_out_labels(spark, corpus, tmp_path):

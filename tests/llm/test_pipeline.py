@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from examlake.llm.bpe.codec import Codec
@@ -54,9 +55,11 @@ def test_every_stage_takes_odd_rows(spark):
     word = {"doc_id": 3, "text": "word", "lang": "en"}
     rows = [{}, {"doc_id": 2, "text": ""}, word, word, {"text": "long " * 200_000}]
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "row score copies token_ids n_tokens")
+    # The long text ends in a byte that is not UTF-8, on purpose.
+    docs = docs.withColumn("text", F.expr("if(doc_id IS NULL, text || string(X'FF'), text)"))
     results = [stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    ids = [[row["doc_id"] for row in by_id(result)] for result in results]
+    ids = [[row["doc_id"] for row in by_id(result.select("doc_id"))] for result in results]
     assert ids[:3] == [[None, 3, 3], [None, None, 2, 3], [None, None, 2, 3, 3]]
     assert set(ids[3]) == {None, 3}
     assert ids[4] == ids[2]
@@ -65,3 +68,8 @@ def test_every_stage_takes_odd_rows(spark):
 def test_an_empty_corpus(spark, tmp_path):
     result = run(spark, tmp_path, [])
     assert (result.columns, result.count()) == (["doc_id", "token_ids", "n_tokens"], 0)
+
+
+def test_a_corpus_whose_columns_hold_only_nulls(spark, tmp_path):
+    pq.write_table(pa.table(dict.fromkeys(DOCUMENTS, [None, None])), tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

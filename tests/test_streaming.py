@@ -82,6 +82,18 @@ def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypa
     assert (tmp_path / "archive" / "event_day=2026-03-02").is_dir()
 
 
+def test_fanout_keeps_its_state_when_a_rerun_finds_both_writes_done(spark, tmp_path, monkeypatch):
+    table = f"{warehouse.scratch_database(spark)}.events_fact"
+    job = ingest.FanoutStream(spark, str(tmp_path / "job"), str(tmp_path / "archive"), table)
+    stop_at_call(monkeypatch, job, "write_batch", 1, after=True)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        deliver(job, [(1, at(), payload("e1")), (2, at(), payload(None))])
+    run(job)
+    deliver(job, [(3, at(), payload("e1")), (4, at(), payload("e2"))])
+    assert_rows(job.read(), [("e1",), (None,), ("e2",)] * 2, "event_id")
+    assert job.warehouse.keys.read().isEmpty()
+
+
 def test_a_second_stream_adds_only_new_events_to_the_sinks_of_the_first(spark, tmp_path):
     table = f"{warehouse.scratch_database(spark)}.events_fact"
     for name in ("first", "second"):

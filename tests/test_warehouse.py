@@ -98,9 +98,9 @@ def test_a_table_that_the_catalog_forgot_comes_back_with_its_events_and_keys(spa
 
 def test_ids_that_only_look_alike_are_different_events(spark, table):
     ids = [("a", None), ("a", ""), ("a:", None), ("a:b", "c"), ("a", "b:c"), ("", None)]
-    events = [events_frame(spark, [event("error", None, event_id=a, student_id=b) for a, b in ids[n::2]]) for n in (0, 1)]
-    table.add_load(events[0], "load")
-    assert_same(table.unknown(events[0].union(events[1])), events[1])
+    rows = [event("error", None, event_id=name, student_id=student) for name, student in ids]
+    table.add_load(events_frame(spark, rows[::2]), "load")
+    assert_same(table.unknown(events_frame(spark, rows)), events_frame(spark, rows[1::2]))
 
 
 def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monkeypatch):
@@ -112,8 +112,9 @@ def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monke
     messages_frame(spark, [payload("batch", 5000), payload("bus")]).write.parquet(str(tmp_path / "bus"))
     fanout.start(read_folder_stream(spark, str(tmp_path / "bus"), fanout.input_schema)).awaitTermination()
 
+    job = LinesStream(spark, str(tmp_path / "job"), store.table)
+
     def follow():
-        job = LinesStream(spark, str(tmp_path / "job"), store)
         job.start(read_lines_stream(spark, str(tmp_path / "lines"))).awaitTermination()
 
     write_lines(tmp_path / "lines" / "1", payload("bus"), payload("lines", 1), payload("lines", 0), payload(None), "{")
@@ -122,10 +123,12 @@ def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monke
         follow()
     write_lines(tmp_path / "batch" / "2", payload("lines", 2), payload("last"))
     store.load_files(str(tmp_path / "batch"))
+    write_lines(tmp_path / "lines" / "2", payload("lines", 3), payload("last"))
+    follow()
     follow()
     assert_ids(spark.table(store.table), "stored", "batch", "bus", "lines", "last", None, None)
     assert_rows(store.events.read().where("event_id = 'lines'"), [(at(1),)], "event_time")
-    assert_rows(store.rejected_lines.read(), [("broken on purpose",), ("{",)], "raw")
+    assert_rows(store.rejected_lines.read().union(job.rejected_lines.read()), [("broken on purpose",), ("{",)], "raw")
 
 
 def test_a_new_session_reads_the_lasting_views_with_all_their_columns(spark, awkward, table):
