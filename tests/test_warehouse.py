@@ -90,10 +90,13 @@ def test_a_day_filter_prunes_folders(spark, table):
 
 def test_a_table_that_the_catalog_forgot_comes_back_with_its_events_and_keys(spark, table):
     table.add_load(on_days(spark, (0, "a"), (None, "b")), "load")
+    # This insert indexes the keys of the first load, and leaves its own to the next job.
+    table.insert_new(on_days(spark, (1, "c")), ["event_time"])
+    assert table.keys.read().count() == 2
     for name in (table.name, table.keys.name):
         spark.sql(f"DROP TABLE {name}")
-    EventsTable(spark, table.name).insert_new(on_days(spark, (5, "a"), (5, "c")), ["event_time"])
-    assert_ids(spark.table(table.name), *"abc")
+    EventsTable(spark, table.name).insert_new(on_days(spark, (5, "a"), (5, "c"), (5, "d")), ["event_time"])
+    assert_ids(spark.table(table.name), *"abcd")
 
 
 def test_ids_that_only_look_alike_are_different_events(spark, table):
@@ -103,7 +106,10 @@ def test_ids_that_only_look_alike_are_different_events(spark, table):
     assert_same(table.unknown(events_frame(spark, rows)), events_frame(spark, rows[1::2]))
 
 
-def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("failing_move", "kept_minute"), [(1, 2), (2, 1)], ids=["stopped while indexing", "stopped after writing"]
+)
+def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monkeypatch, failing_move, kept_minute):
     store = scratch_store(spark, on_days(spark, (0, "stored")))
     write_lines(tmp_path / "batch" / "1", payload("stored"), payload("batch"), payload(None), "broken on purpose")
     store.load_files(str(tmp_path / "batch"))
@@ -118,7 +124,7 @@ def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monke
         job.start(read_lines_stream(spark, str(tmp_path / "lines"))).awaitTermination()
 
     write_lines(tmp_path / "lines" / "1", payload("bus"), payload("lines", 1), payload("lines", 0), payload(None), "{")
-    stop_at_call(monkeypatch, Folder, "move", 1)
+    stop_at_call(monkeypatch, Folder, "move", failing_move)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         follow()
     write_lines(tmp_path / "batch" / "2", payload("lines", 2), payload("last"))
@@ -127,7 +133,7 @@ def test_an_event_counts_once_by_whatever_routes_it_comes(spark, tmp_path, monke
     follow()
     follow()
     assert_ids(spark.table(store.table), "stored", "batch", "bus", "lines", "last", None, None)
-    assert_rows(store.events.read().where("event_id = 'lines'"), [(at(1),)], "event_time")
+    assert_rows(store.events.read().where("event_id = 'lines'"), [(at(kept_minute),)], "event_time")
     assert_rows(store.rejected_lines.read().union(job.rejected_lines.read()), [("broken on purpose",), ("{",)], "raw")
 
 
