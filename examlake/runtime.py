@@ -37,9 +37,14 @@ def session_builder(app_name: str = "examlake") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def _file_system(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a uniquely named folder in ``parent``, to be removed when Spark exits."""
+    folder = f"{parent}/examlake-{label}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -49,7 +54,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="examlake-")
+        folder = _new_folder(spark, tempfile.gettempdir(), "session")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,11 +62,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder in the shared space. It is removed when Spark exits."""
-    folder = f"{_shared_folder(spark)}/examlake-{label}-{uuid.uuid4().hex}"
-    file_system, path = _file_system(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, _shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
