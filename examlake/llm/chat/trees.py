@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,13 +24,14 @@ from examlake.llm.bpe.codec import Codec
 from examlake.llm.chat.template import escape, parse_turns, render_turn, unescape
 from examlake.llm.columns import text_or_empty
 from examlake.operators.joins import lookup
+from examlake.runtime import write_through
 
 SLICE_CHARACTERS = 2 << 20
 SLICE_TOKENS = 1 << 19
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = pa.struct(_INTERVAL | {"parent": pa.int32(), "copies": pa.int32(), "ancestors": pa.list_(pa.struct(_INTERVAL))})
-_NAME = {"conv_id": pa.int64(), "part": pa.int64()}
+_NAME = {"conv_id": pa.int64(), "part": pa.int64(), "n_parts": pa.int64()}
 TREES = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
@@ -118,12 +119,13 @@ def format_prefix_trees(
     ``conversations`` has the ``last_node`` of each.
 
     A tree that would exceed ``max_tokens`` is continued in a new one, which repeats the shared turns. Nothing is
-    truncated: a longer conversation gets a tree of its own. Each range of ``turns_per_part`` turn numbers is a
-    ``part`` that counts as a conversation, so a log that never ends is not collected in one place. Which
-    conversations share a tree depends on the partitioning, but what is read back from them does not.
+    truncated: a longer conversation gets a tree of its own. One with more than ``turns_per_part`` turns, however
+    they are numbered, is cut into ``n_parts`` of that many. Each ``part``, from 0, counts as a conversation, so a log
+    that never ends is not collected in one place. Which conversations share a tree depends on the partitioning, but
+    what is read back from them does not.
 
-    Null roles and texts are empty. Turns without a number come last, in the conversation's last part. Ties go
-    by role and text, and repeated rows are repeated turns. Null ids form one conversation. Other columns are ignored.
+    Null roles and texts are empty. Turns without a number come last. Ties go by role and text, and repeated rows
+    are repeated turns. Null ids form one conversation. An empty table has no trees. Other columns are ignored.
     """
     if not codec.is_lossless or any(token in escape(token) for token in codec.special_tokens):
         raise ValueError("The vocabulary must decode to the very text, and its special tokens must start with '<|'.")
@@ -142,8 +144,8 @@ def format_prefix_trees(
 def read_conversations(trees: DataFrame, codec: Codec) -> DataFrame:
     """What a model sees of each conversation, decoded from the tokens that its last turn can attend to.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text, its parsed ``turns`` and ``loss_text``, all text under
-    the loss mask, unescaped.
+    Returns ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text, its parsed ``turns`` and ``loss_text``, all
+    text under the loss mask, unescaped.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,23 +165,41 @@ def read_conversations(trees: DataFrame, codec: Codec) -> DataFrame:
 
 def _conversations(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """One row per part of a conversation, with its ``turns`` in order and their ``n_characters``."""
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part"),
-        F.struct(
-            F.isnull("turn").alias("is_last"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty().alias("text"),
-        ).alias("entry"),
+    role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    entry = F.struct(F.isnull("turn").alias("is_last"), F.col("turn").cast("long").alias("turn"), role, text)
+    rows = turns.select(F.col("conv_id").cast("long"), entry.alias("entry"))
+    long_ones = write_through(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+
+    placed = lookup(rows, long_ones, ["conv_id"], "left_anti").selectExpr("*", "0L part", "1L n_parts", "1 copies")
+    if not long_ones.isEmpty():
+        placed = placed.unionByName(_cut_into_parts(lookup(rows, long_ones, ["conv_id"], "left_semi"), turns_per_part))
+    ordered = F.sort_array(F.collect_list(F.struct("entry", "copies")))
+    return placed.groupBy(*_NAME).agg(
+        F.flatten(F.transform(ordered, lambda each: F.array_repeat(each["entry"], each["copies"]))).alias("turns"),
+        F.sum(F.length("entry.text").cast("long") * F.col("copies")).alias("n_characters"),
     )
-    last_parts = rows.groupBy("conv_id").agg(F.coalesce(F.max("part"), F.lit(0)).alias("part"))
-    unnumbered = lookup(rows.where("part IS NULL").drop("part"), last_parts, ["conv_id"])
+
+
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct ``entry`` with the ``copies`` of it that fall in each ``part`` of its conversation.
+
+    The turns are sorted in even ranges, and only the sizes of a conversation's ranges meet in one task.
+    """
+
+    def copies_before(order: str, *keys: str) -> Column:
+        return F.sum("copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("copies")
+
+    distinct = rows.groupBy("conv_id", "entry").agg(F.count("*").alias("copies"))
+    ranged = write_through(distinct.repartitionByRange("conv_id", "entry").withColumn("range", F.spark_partition_id()))
+    ranges = ranged.groupBy("conv_id", "range").agg(F.sum("copies").alias("copies"))
+    n_parts = F.ceil(F.sum("copies").over(Window.partitionBy("conv_id")) / turns_per_part).alias("n_parts")
+    starts = write_through(ranges.select("conv_id", "range", n_parts, copies_before("range", "conv_id").alias("start")))
     return (
-        rows.where("part IS NOT NULL")
-        .unionByName(unnumbered)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.sum(F.length("entry.text")).alias("n_characters"))
+        lookup(ranged, starts, ["conv_id", "range"])
+        .withColumn("start", F.col("start") + copies_before("entry", "conv_id", "range"))
+        .withColumns({"stop": F.col("start") + F.col("copies"), "width": F.lit(turns_per_part)})
+        .withColumn("part", F.expr("explode(sequence(start div width, (stop - 1) div width))"))
+        .selectExpr(*_NAME, "entry", "int(least(stop, (part + 1) * width) - greatest(start, part * width)) AS copies")
     )
 
 

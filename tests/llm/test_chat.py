@@ -1,5 +1,6 @@
 """Prefix trees show a model exactly the separate conversations. All turns here are made up for the tests."""
 
+from hashlib import sha256
 from itertools import chain
 from random import Random
 
@@ -10,9 +11,11 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from examlake.llm.bpe.codec import Codec
+from examlake.llm.chat.digests import digest_conversations
 from examlake.llm.chat.template import parse_turns, render_turn
 from examlake.llm.chat.trees import format_prefix_trees, read_conversations
 from tests.building import frame
+from tests.comparing import assert_rows
 from tests.llm.building import with_clashes
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
@@ -84,21 +87,49 @@ def test_a_flood_of_one_conversation_spreads_over_tasks_and_trees(spark, setting
     assert sizes.groupby("task").n.sum().max() < 1600
 
 
+def test_long_conversations_are_cut_into_bounded_parts_however_their_turns_are_numbered(spark, settings, codec):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    conversations = {
+        None: [(None, "assistant", f"{at:03} é") for at in range(130)],
+        1: [(at // 200, "assistant", f"{at:03}") for at in range(420)],
+        2: [(0, "user", "once"), *[(1, "assistant", "again")] * 260, (None, "user", "last")],
+        3: [(at, "user", "just fits") for at in range(50)],
+        4: [(at, "user", "one too many") for at in range(51)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    trees = format_prefix_trees(frame(spark, TURNS, Random(2).sample(rows, len(rows))), codec, turns_per_part=50)
+    parts = spark.createDataFrame(read_conversations(trees, codec).toArrow())
+    assert {(part.conv_id, part.part, part.n_parts): part.turns for part in parts.collect()} == {
+        (conv_id, start // 50, -(-len(turns) // 50)): [turn[1:] for turn in turns[start : start + 50]]
+        for conv_id, turns in conversations.items()
+        for start in range(0, len(turns), 50)
+    }
+
+    expected = []
+    for conv_id, turns in conversations.items():
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        formatted = "".join(chain.from_iterable(render_turn(*turn[1:]) for turn in turns))
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected.append((conv_id, len(turns), of_lines, len(loss), of_loss, len(formatted)))
+    assert_rows(digest_conversations(parts), expected)
+
+
 def test_odd_rows_are_read_back(spark, codec):
     long = "very long " * 300_000
     rows = [(None, 0, "assistant", "a"), (None, 1, "assistant", "\\"), (1, None, "user", "last"), (1, 5, None, None)]
     rows += [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (2, 0, "assistant", long)]
-    rows += [(3, 0, "user", "first part"), (3, 10, "user", "second part")]
+    rows += [(3, -1, "user", "early"), (3, 10**15, "user", "much later")]
     rows += [(3, None, "ro\nle", "end"), (4, None, "", "")]
-    turns = with_clashes(frame(spark, TURNS, rows), "part path turns entry")
+    turns = with_clashes(frame(spark, TURNS, rows), "part n_parts path turns entry copies count")
     trees = format_prefix_trees(turns, codec, turns_per_part=10)
     parts = read_conversations(trees, codec).orderBy("conv_id", "part").collect()
     assert [(part.conv_id, part.turns, part.loss_text) for part in parts] == [
         (None, [("assistant", "a"), ("assistant", "\\")], "a\\"),
         (1, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),
         (2, [("assistant", long)], long),
-        (3, [("user", "first part")], ""),
-        (3, [("user", "second part"), ("ro\nle", "end")], ""),
+        (3, [("user", "early"), ("user", "much later"), ("ro\nle", "end")], ""),
         (4, [("", "")], ""),
     ]
     assert read_conversations(format_prefix_trees(table(spark, []), codec), codec).count() == 0
