@@ -22,23 +22,30 @@ _TOKEN_CHARACTER = r"[\w+/-]"
 _NOT_WORDLIKE = "(?:[0-9]|[a-z][A-Z])"
 _PROVIDER_KEY = "|".join(PROVIDER_KEYS)
 _SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|key|credential)\w{0,20}[\"']?[ \t]{0,8}(?:=>|:=|[=:])[ \t]{0,8}"
-_STRUCTURED = "|".join(
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"\r?\n(?:[A-Z][\w-]{2,20}: [^\n]*\n){1,8}"
+_SELF_DESCRIBING = "|".join(
     (
-        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]+-----END [A-Z ]{0,20}PRIVATE KEY-----)",
-        r"://[^\s:/@]*:(?P<url_password>[^\s@/]{3,})@",
-        rf"{_SECRET_NAME}[\"']?(?P<assigned_value>[^\s\"',;-][^\s\"',;]{{5,}})",
+        rf"(?P<private_key>-----BEGIN {_KEY_LABEL}(?:{_KEY_HEADERS})?[\w+/=\s\\]+-----END {_KEY_LABEL})",
+        r"://[^\s:/@]*:(?P<url_password>[^\s@/]+(?:@[\w!$%*+.-]+)+|[^\s@/]{3,})@",
         rf"\b(?P<provider_key>{_PROVIDER_KEY})",
     )
 )
+# Between quotes, commas and the like belong to the value. Stopping there would leave its tail in the text.
+_QUOTED_VALUE = "|".join(rf"(?<={quote})(?:[^\s{quote}\\]|\\\S){{6,}}+(?={quote})" for quote in "\"'")
+_ASSIGNED_VALUE = rf"{_SECRET_NAME}[\"']?(?P<assigned_value>{_QUOTED_VALUE}|[^\s\"',;-][^\s\"',;]{{5,}})"
 _SETTING_NAME = rf"[\w-]*?{_SECRET_NAME}[^\s=]"
 _OPAQUE_TOKEN = (
     rf"(?<!{_TOKEN_CHARACTER})(?={_TOKEN_CHARACTER}{{20}})(?={_TOKEN_CHARACTER}*?{_NOT_WORDLIKE})(?!{_SETTING_NAME})"
     rf"(?P<opaque_token>{_TOKEN_CHARACTER}+={{0,2}})"
 )
-_CANDIDATE = re.compile(f"{_STRUCTURED}|{_OPAQUE_TOKEN}", re.ASCII)
+_CANDIDATE = re.compile(f"{_SELF_DESCRIBING}|{_ASSIGNED_VALUE}|{_OPAQUE_TOKEN}", re.ASCII)
 
 # Matches every text that has a candidate. It needs no look-around, so Arrow runs it as a finite automaton.
-MAY_HOLD_CANDIDATE = rf"{_STRUCTURED}|{_NOT_WORDLIKE}{_TOKEN_CHARACTER}{{9}}|{_TOKEN_CHARACTER}{{9}}{_NOT_WORDLIKE}"
+MAY_HOLD_CANDIDATE = (
+    rf"{_SELF_DESCRIBING}|{_SECRET_NAME}\S{{6}}"
+    rf"|{_NOT_WORDLIKE}{_TOKEN_CHARACTER}{{9}}|{_TOKEN_CHARACTER}{{9}}{_NOT_WORDLIKE}"
+)
 
 
 class Finding(NamedTuple):
