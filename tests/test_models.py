@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from examlake import schemas
 from examlake.models import abandonment, ability, anomalies, correctness, difficulty_tags, practice, segments
+from examlake.models.responses import RESPONSE_KEY, first_responses
 from examlake.queries import predictions
 from examlake.queries.catalog import all_queries
 from examlake.queries.equivalent_sql import load_sql
@@ -192,6 +194,24 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_restarts(spark, large)
     assert distances[np.arange(len(labels)), labels].sum() <= 1.1 * min(costs)
 
 
+def factorized_suggestions(events, count: int = 5) -> pd.DataFrame:
+    """The baseline: each student's best unseen questions by implicit ALS on who missed what."""
+    seen = events.select(*RESPONSE_KEY).distinct().toPandas()
+    missed = first_responses(events).where("NOT is_correct").orderBy(*RESPONSE_KEY).select(*RESPONSE_KEY).toPandas()
+    users, students = pd.factorize(missed.student_id)
+    items, questions = pd.factorize(pd.MultiIndex.from_frame(missed[["test_id", "question_id"]]))
+    ratings = events.sparkSession.createDataFrame(pd.DataFrame({"user": users, "item": items, "rating": 1.0}))
+    model = ALS(rank=16, implicitPrefs=True, alpha=10, numUserBlocks=2, numItemBlocks=2, seed=0).fit(ratings)
+    left, right = (np.stack(side.orderBy("id").toPandas().features) for side in (model.userFactors, model.itemFactors))
+    scores = left @ right.T
+    rows = students.get_indexer(seen.student_id)
+    columns = questions.get_indexer(pd.MultiIndex.from_frame(seen[["test_id", "question_id"]]))
+    is_known = (rows >= 0) & (columns >= 0)
+    scores[rows[is_known], columns[is_known]] = -np.inf
+    best = questions[np.argsort(-scores, axis=1)[:, :count].ravel()]
+    return best.to_frame(index=False, name=["test_id", "question_id"]).assign(student_id=students.repeat(count))
+
+
 def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_questions(large):
     past = large.events.where(F.col("event_time") < TRAINING_CUTOFF)
     suggested = practice.recommend_practice_questions(past, large.questions, large.tests).toArrow().to_pandas()
@@ -207,6 +227,8 @@ def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_quest
     assert suggested.student_id.nunique() == past.where("student_id <> ''").select("student_id").distinct().count()
     hardest = practice.recommend_practice_questions(past, large.questions, large.tests, links=0).toArrow().to_pandas()
     assert (~tried_later.is_correct).sum() > 2 * (~hardest.merge(responses).is_correct).sum()
+    factorized = factorized_suggestions(past).merge(responses)
+    assert tried_later.is_correct.mean() < factorized.is_correct.mean()
 
 
 def test_equally_able_students_with_different_mistakes_get_different_suggestions(spark):
