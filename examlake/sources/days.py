@@ -94,13 +94,22 @@ class DayFolders:
 
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` to their days, unless a load with this id has already done so."""
-        if not self.has_load(load_id):
-            self._load(self._by_day(rows), receipt_of(load_id))
+        self.publish(self.stage_load(rows, load_id))
+
+    def stage_load(self, rows: DataFrame, load_id: str) -> str | None:
+        """The costly half of :meth:`add_load`. No reader sees the rows until the result is given to :meth:`publish`."""
+        return None if self.has_load(load_id) else self._stage(self._by_day(rows), receipt_of(load_id))
+
+    def publish(self, staged: str | None) -> None:
+        """Make a staged load count. None stands for one that was stored before."""
+        if staged is not None:
+            self.folder.mark(f"{staged}/_READY")
+            self.complete_pending()
 
     def replace_days(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of the days on which they fall, and of the ``emptied`` days."""
         self.complete_pending()
-        self._load(self._by_day(rows), _REPLACEMENT + uuid.uuid4().hex, emptied)
+        self.publish(self._stage(self._by_day(rows), _REPLACEMENT + uuid.uuid4().hex, emptied))
 
     def compact(self) -> None:
         """Rewrite each day that has many small files as few large ones. No row changes."""
@@ -111,7 +120,7 @@ class DayFolders:
             for day, sizes in self.file_sizes().items()
             if len(sizes) > 1 + sum(sizes) // LEAST_FILE_BYTES
         }:
-            self._load(self._in_files(n_files), _COMPACTION + uuid.uuid4().hex)
+            self.publish(self._stage(self._in_files(n_files), _COMPACTION + uuid.uuid4().hex))
 
     def new_loads(self) -> list[Load]:
         """The loads that haven't been acknowledged, for the one job that follows the changes."""
@@ -157,11 +166,10 @@ class DayFolders:
         rows = self.read(n_files).withColumn("file", F.abs(file))
         return rows.repartition(sum(n_files.values()), "event_day", "file").drop("file")
 
-    def _load(self, rows: DataFrame, receipt: str, emptied: Iterable[str] = ()) -> None:
+    def _stage(self, rows: DataFrame, receipt: str, emptied: Iterable[str] = ()) -> str:
         staged = f"_pending/{receipt}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", 0).parquet(f"{self.folder.path}/{staged}", partitionBy="event_day")
         if receipt.startswith(_REWRITES):
             for day in {*emptied, *(_value(name, "event_day") for name in self.folder.find(f"{staged}/event_day=*"))}:
                 self.folder.mark(f"{staged}/event_day={day}/_SUCCESS")
-        self.folder.mark(f"{staged}/_READY")
-        self.complete_pending()
+        return staged

@@ -87,10 +87,15 @@ class EventsTable(WarehouseTable):
 
     def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> None:
         """Store ``rows`` unchecked, repeats included, unless a load with this id has already done so."""
-        if not self.has_load(load_id):
-            self.keys.folder.mark(f"_unindexed/{writer}/{receipt_of(load_id)}")
-            origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
-            super().add_load(_with_all_columns(rows).withColumns(origin), load_id)
+        self.publish(self.stage_load(rows, load_id, writer))
+
+    def stage_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> str | None:
+        """Write ``rows`` for :meth:`publish`, and note that their keys are still to be indexed."""
+        if self.has_load(load_id):
+            return None
+        self.keys.folder.mark(f"_unindexed/{writer}/{receipt_of(load_id)}")
+        origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
+        return super().stage_load(_with_all_columns(rows).withColumns(origin), load_id)
 
     def rebuild_keys(self) -> None:
         """Make the keys match the events again, in one file per bucket. Messages and deliveries stay known."""

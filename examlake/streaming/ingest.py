@@ -13,7 +13,7 @@ from examlake.functions.times import HOUR, micros
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.joins import drop_matching
 from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
-from examlake.runtime import cached
+from examlake.runtime import cached, side_by_side
 from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES, REJECTED_LINES
 from examlake.sources.archive import open_archive
 from examlake.sources.json_lines import with_position
@@ -183,9 +183,12 @@ class FirstArrivalStream(StreamJob):
         return add_process_ts(lines).drop(*unused).unionByName(_copies_so_far(lines), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.dead_letters.append(rejected(batch), batch_id)
         is_new = F.count("message_id") == F.max("copies_so_far")
-        self.write_events(_first_copies_if(batch, is_new, self.event_columns), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.dead_letters.append(rejected(batch), batch_id),
+            lambda: self.write_events(_first_copies_if(batch, is_new, self.event_columns), batch_id),
+        )
 
 
 class DedupStream(FirstArrivalStream):
@@ -218,8 +221,14 @@ class FanoutStream(FirstArrivalStream):
         writer = self.query_id()
         load_id = f"{writer}-{batch_id}"
         with cached(events), cached(self.warehouse.unknown(events, ignored_writer=writer)) as new_events:
-            self.archive.add_load(new_events, load_id)
-            self.warehouse.add_load(new_events, load_id, writer)
+            for_archive, for_warehouse = side_by_side(
+                self.spark,
+                lambda: self.archive.stage_load(new_events, load_id),
+                lambda: self.warehouse.stage_load(new_events, load_id, writer),
+            )
+        # A restore trusts the archive, so the warehouse must never be ahead of it.
+        self.archive.publish(for_archive)
+        self.warehouse.publish(for_warehouse)
 
     def read(self) -> DataFrame:
         """The events in both places, told apart by ``sink``."""

@@ -2,8 +2,10 @@
 
 import random
 import statistics
+import threading
 from collections import defaultdict
 from datetime import timedelta
+from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from examlake.operators import joins
 from examlake.operators.components import connected_groups
 from examlake.operators.histograms import histogram, histogram_median, with_clamped_to_middle, with_position
 from examlake.operators.timeline import look_ahead
+from examlake.runtime import side_by_side
 from tests.building import frame
 from tests.comparing import assert_rows
+from tests.failing import Interrupted
 
 
 def test_look_ahead_folds_the_strictly_later_rows(spark):
@@ -74,3 +78,26 @@ def test_narrowing_broadcasts_only_below_its_limit(spark, monkeypatch, limit, ke
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     rows = frame(spark, {"key": "string"}, [(None,), ("a",), ("b",)])
     assert_rows(joins.narrowed_to(rows, rows.where("key IS DISTINCT FROM 'b'"), ["key"]), [(key,) for key in kept])
+
+
+def test_steps_side_by_side_overlap_and_share_the_callers_properties(spark):
+    meeting, context = threading.Barrier(2, timeout=60), spark.sparkContext
+
+    def meet():
+        meeting.wait()
+        return context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    assert side_by_side(spark, meet, meet) == ["caller", "caller"]
+    context.setLocalProperty("owner", None)
+
+
+def test_a_failed_step_is_raised_only_after_the_others_have_finished(spark):
+    finished = []
+
+    def fail():
+        raise Interrupted
+
+    with pytest.raises(Interrupted):
+        side_by_side(spark, fail, lambda: sleep(0.3) or finished.append(True))
+    assert finished

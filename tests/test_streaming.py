@@ -66,15 +66,16 @@ def test_a_batch_that_is_run_again_changes_nothing(
     assert_same(job.read().select(expected.column_names), expected)
 
 
-def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("step", "n_archived"), [("stage_load", 2), ("publish", 4)])
+def test_fanout_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch, step, n_archived):
     table = f"{warehouse.scratch_database(spark)}.events_fact"
     job = ingest.FanoutStream(spark, str(tmp_path / "job"), str(tmp_path / "archive"), table)
-    stop_at_call(monkeypatch, job.warehouse, "add_load", 2)
+    stop_at_call(monkeypatch, job.warehouse, step, 2)
     redelivered = [(1, at(), payload("e1", 1)), (3, at(), payload(None, 3))]
     deliver(job, [(2, at(), payload("e1", 2)), *redelivered])
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         deliver(job, [*redelivered, (4, at(), payload("e2", client_ts=None))])
-    assert job.read().where("sink = 'warehouse'").count() == 2
+    assert_rows(job.read().groupBy("sink").count(), [("archive", n_archived), ("warehouse", 2)])
     run(job)
     events = [("e1", at(1)), (None, at(3)), (None, at(3)), ("e2", None)]
     expected = [(sink, *row) for sink in ("archive", "warehouse") for row in events]
