@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.operators.dedup import first_lines
 from examlake.operators.ingest import accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.sessions import session_facts
-from examlake.runtime import materialize
+from examlake.runtime import materialize, side_by_side
 from examlake.sources.files import Folder
 from examlake.sources.json_lines import input_id, read_event_lines, write_events_fact, write_sessions_fact
 
@@ -36,19 +36,25 @@ class FactFolders:
         return events[0].removeprefix(_INPUT_MARKER)
 
 
-def _kept_events(spark: SparkSession, input_path: str, folders: FactFolders, now: datetime | None) -> DataFrame:
-    """Parse and checkpoint the input once, set the rejected lines aside and return the first copy of each event."""
-    lines = materialize(first_lines(parse_lines(read_event_lines(spark, input_path).drop("delivery"))))
-    rejected(lines, origin=["position.file"]).write.json(folders.rejected, mode="overwrite")
-    return add_process_ts(accepted(lines), now)
+def _kept_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """The rejected lines and the first copy of each event, parsed and checkpointed once."""
+    return materialize(first_lines(parse_lines(read_event_lines(spark, input_path).drop("delivery"))))
+
+
+def _write_rejected(lines: DataFrame, path: str) -> None:
+    rejected(lines, origin=["position.file"]).write.json(path, mode="overwrite")
 
 
 def build_events_fact(
     spark: SparkSession, input_path: str, output_dir: str, now: datetime | None = None
 ) -> FactFolders:
     """Write the events fact and the rejected lines, replacing those of an earlier run."""
-    folders = FactFolders.under(output_dir)
-    write_events_fact(_kept_events(spark, input_path, folders, now), folders.events)
+    folders, lines = FactFolders.under(output_dir), _kept_lines(spark, input_path)
+    side_by_side(
+        spark,
+        lambda: write_events_fact(add_process_ts(accepted(lines), now), folders.events),
+        lambda: _write_rejected(lines, folders.rejected),
+    )
     return folders
 
 
@@ -58,9 +64,14 @@ def build_facts(spark: SparkSession, input_path: str, output_dir: str, now: date
     Each fact is marked with the id of its input, by which the warehouse tells a new load from a repeated one.
     """
     folders, marker = FactFolders.under(output_dir), _INPUT_MARKER + input_id(spark, input_path)
-    events = _kept_events(spark, input_path, folders, now)
-    write_events_fact(events, folders.events)
-    write_sessions_fact(session_facts(events, tie_break=["position"]), folders.sessions)
+    lines = _kept_lines(spark, input_path)
+    events = add_process_ts(accepted(lines), now)
+    side_by_side(
+        spark,
+        lambda: write_events_fact(events, folders.events),
+        lambda: write_sessions_fact(session_facts(events, tie_break=["position"]), folders.sessions),
+        lambda: _write_rejected(lines, folders.rejected),
+    )
     for path in (folders.events, folders.sessions):
         Folder(spark, path).mark(marker)
     return folders
