@@ -1,7 +1,7 @@
 """Practice suggestions from the mistakes of similar students.
 
 Students are similar if they missed the same questions. Each question is therefore linked to those of other tests
-that its missers also missed, and a student is offered what the links from their own recent mistakes lead to.
+that its missers also missed, and a student is offered what the links from all their own mistakes lead to.
 Where that gives too few, the hardest unseen questions fill the list. Students are never compared in pairs, nor
 joined to the whole question bank.
 """
@@ -23,6 +23,8 @@ _PRIOR_MISSERS = 5
 _DIFFICULTY_POWER = 4
 # The ranking by difficulty is computed in this many separate ranges of the miss rate.
 _RATE_RANGES = 10_000
+# A student's mistakes are dealt into as many blocks of about this size as they need. Results don't depend on it.
+_BLOCK_MISTAKES = 64
 
 _MISSED = ("missed_test_id", "missed_question_id")
 
@@ -33,15 +35,29 @@ def _best(rows: DataFrame, keys: tuple[str, ...], order: list[Column], count: in
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _linked_questions(responses: DataFrame, bank: DataFrame, recent: int, links: int) -> DataFrame:
-    """Each student's ``evidence`` for the questions that their ``recent`` mistakes are most strongly linked to."""
-    mistakes = _best(responses.where("NOT is_correct"), ("student_id",), [F.desc("response_time")], recent)
-    mistakes = write_through(mistakes.select(*RESPONSE_KEY))
+def _missed_together(mistakes: DataFrame) -> DataFrame:
+    """For each two questions of different tests, the ``count`` of students who missed both.
+
+    Each block of a student's mistakes is joined apart, so a shared account's long history spreads over the tasks.
+    Their number is fixed, because Spark would merge them by the size of the join's input, not of its output.
+    """
+    blocks = mistakes.groupBy("student_id").agg(F.ceil(F.count("*") / _BLOCK_MISTAKES).alias("blocks"))
+    sized = lookup(mistakes, blocks, ["student_id"], "inner")
+    origins = sized.select(*RESPONSE_KEY, F.pmod(F.xxhash64(*QUESTION_KEY), F.col("blocks")))
+    origins = origins.toDF("student_id", *_MISSED, "block")
+    partners = sized.selectExpr(*RESPONSE_KEY, "explode(sequence(0L, blocks - 1)) AS block")
+    tasks, keys = int(mistakes.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["student_id", "block"]
+    pairs = origins.repartition(tasks, *keys).join(partners.repartition(tasks, *keys), keys)
+    return pairs.where("test_id <> missed_test_id").groupBy(*_MISSED, *QUESTION_KEY).count()
+
+
+def _linked_questions(responses: DataFrame, bank: DataFrame, links: int) -> DataFrame:
+    """Each student's ``evidence`` for the questions that their mistakes are most strongly linked to."""
+    mistakes = write_through(responses.where("NOT is_correct").select(*RESPONSE_KEY))
     origins = mistakes.toDF("student_id", *_MISSED)
-    together = origins.join(mistakes, "student_id").where("test_id <> missed_test_id").groupBy(*_MISSED, *QUESTION_KEY)
     missers = origins.groupBy(*_MISSED).agg(F.count("*").alias("missers"))
     strength = F.col("count") / (F.col("missers") + _PRIOR_MISSERS) * chance(-F.col("log_odds")) ** _DIFFICULTY_POWER
-    weighed = lookup(lookup(together.count(), missers, _MISSED), bank, QUESTION_KEY, "inner")
+    weighed = lookup(lookup(_missed_together(mistakes), missers, _MISSED), bank, QUESTION_KEY, "inner")
     strongest = _best(weighed.withColumn("strength", F.round(strength, 12)), _MISSED, [F.desc("strength")], links)
     evidence = F.round(F.sum("strength"), 9).alias("evidence")
     return lookup(origins, strongest, _MISSED, "inner").groupBy(*RESPONSE_KEY).agg(evidence)
@@ -71,11 +87,11 @@ def _hardest_unseen(students: DataFrame, seen: DataFrame, bank: DataFrame, count
 
 
 def recommend_practice_questions(
-    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5, recent: int = 30, links: int = 50
+    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5, links: int = 50
 ) -> DataFrame:
     """For every student with an event, the ``count`` unseen questions to practise next, or all that are left.
 
-    A student's ``recent`` latest mistakes describe them, and each question keeps its strongest ``links``.
+    All of a student's mistakes describe them, and each question keeps its strongest ``links``.
     ``evidence`` sums the links that lead to a suggestion, and is 0 for one that is merely hard. ``miss_rate``
     estimates the chance that the student would miss it. A question is seen if the student has any event on it.
     """
@@ -87,7 +103,7 @@ def recommend_practice_questions(
     abilities = group_effects(add_effects(responses, easiness, QUESTION_KEY), ["student_id"])
 
     seen = write_through(events.where(present("student_id")).select(*RESPONSE_KEY).distinct())
-    personal = drop_matching(_linked_questions(responses, bank, recent, links), seen, RESPONSE_KEY)
+    personal = drop_matching(_linked_questions(responses, bank, links), seen, RESPONSE_KEY)
     hardest = _hardest_unseen(seen.select("student_id").distinct(), seen, bank, count)
     candidates = personal.union(hardest.select("*", F.lit(0.0))).groupBy(*RESPONSE_KEY)
     described = lookup(candidates.agg(F.max("evidence").alias("evidence")), bank, QUESTION_KEY)

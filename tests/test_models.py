@@ -244,6 +244,35 @@ def test_equally_able_students_with_different_mistakes_get_different_suggestions
     assert (suggested["Ann"], suggested["Bo"]) == ("fractions", "tenses")
 
 
+def assert_suggestions_follow_all_links(spark, missed: dict[str, list[tuple]], viewed: dict[str, list[tuple]]):
+    """Compare with plain sums. Questions are (test, question) pairs, and every answer is wrong."""
+    missers = Counter(question for questions in missed.values() for question in questions)
+    together = Counter((a, b) for questions in missed.values() for a in questions for b in questions if a[0] != b[0])
+    weight = {question: (1 + np.exp(-2 * n / (n + 4))) ** -4 for question, n in missers.items()}
+    rows, expected = [], {}
+    for student, mistakes in missed.items():
+        views, evidence = viewed.get(student, []), Counter()
+        rows += [answer(student, name, False, at(seconds=n), test_id=test) for n, (test, name) in enumerate(mistakes)]
+        rows += [event("page_view", None, student_id=student, test_id=test, question_id=name) for test, name in views]
+        for origin in mistakes:
+            for question in missers.keys() - {*mistakes, *views}:
+                evidence[question] += together[origin, question] / (missers[origin] + 5) * weight[question]
+        best = sorted(+evidence, key=lambda question: (-round(evidence[question], 9), -missers[question], question))
+        expected |= {(student, place, *question): evidence[question] for place, question in enumerate(best[:5], 1)}
+
+    listed = [{"test_id": test, "question_id": name} for test, name in missers]
+    tables = events_frame(spark, rows), frame(spark, schemas.QUESTIONS, listed), frame(spark, schemas.TESTS, [])
+    linked = practice.recommend_practice_questions(*tables).where("evidence > 0")
+    found = rows_of(linked, "student_id", "place", "test_id", "question_id", "evidence")
+    assert {tuple(row[:-1]): row[-1] for row in found} == pytest.approx(expected, abs=1e-8)
+
+
+def test_every_mistake_of_a_long_history_counts_for_its_student_and_for_others(spark):
+    history = [("long", f"Q{number:03}") for number in range(200)]
+    missed = {f"S{number}": [history[number], ("other", f"Q{number % 3}")] for number in range(0, 200, 10)}
+    assert_suggestions_follow_all_links(spark, missed | {"veteran": [("earliest", "Q"), *history]}, {})
+
+
 def test_suggestions_skip_any_number_of_seen_questions(spark):
     draw = random.Random(6)
     bank = [f"Q{number:02}" for number in range(40)]
