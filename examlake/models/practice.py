@@ -51,16 +51,16 @@ def _missed_together(mistakes: DataFrame) -> DataFrame:
     return pairs.where("test_id <> missed_test_id").groupBy(*_MISSED, *QUESTION_KEY).count()
 
 
-def _linked_questions(responses: DataFrame, bank: DataFrame, links: int) -> DataFrame:
-    """Each student's ``evidence`` for the questions that their mistakes are most strongly linked to."""
+def _linked_questions(responses: DataFrame, bank: DataFrame) -> DataFrame:
+    """Each student's ``evidence`` for every question that any of their mistakes is linked to."""
     mistakes = write_through(responses.where("NOT is_correct").select(*RESPONSE_KEY))
     origins = mistakes.toDF("student_id", *_MISSED)
     missers = origins.groupBy(*_MISSED).agg(F.count("*").alias("missers"))
     strength = F.col("count") / (F.col("missers") + _PRIOR_MISSERS) * chance(-F.col("log_odds")) ** _DIFFICULTY_POWER
     weighed = lookup(lookup(_missed_together(mistakes), missers, _MISSED), bank, QUESTION_KEY, "inner")
-    strongest = _best(weighed.withColumn("strength", F.round(strength, 12)), _MISSED, [F.desc("strength")], links)
+    links = weighed.select(*_MISSED, *QUESTION_KEY, F.round(strength, 12).alias("strength"))
     evidence = F.round(F.sum("strength"), 9).alias("evidence")
-    return lookup(origins, strongest, _MISSED, "inner").groupBy(*RESPONSE_KEY).agg(evidence)
+    return lookup(origins, links, _MISSED, "inner").groupBy(*RESPONSE_KEY).agg(evidence)
 
 
 def _hardest_unseen(students: DataFrame, seen: DataFrame, bank: DataFrame, count: int) -> DataFrame:
@@ -87,11 +87,11 @@ def _hardest_unseen(students: DataFrame, seen: DataFrame, bank: DataFrame, count
 
 
 def recommend_practice_questions(
-    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5, links: int = 50
+    events: DataFrame, questions: DataFrame, tests: DataFrame, count: int = 5
 ) -> DataFrame:
     """For every student with an event, the ``count`` unseen questions to practise next, or all that are left.
 
-    All of a student's mistakes describe them, and each question keeps its strongest ``links``.
+    All of a student's mistakes describe them, and every link counts. Seen questions go before the best are chosen.
     ``evidence`` sums the links that lead to a suggestion, and is 0 for one that is merely hard. ``miss_rate``
     estimates the chance that the student would miss it. A question is seen if the student has any event on it.
     """
@@ -103,7 +103,7 @@ def recommend_practice_questions(
     abilities = group_effects(add_effects(responses, easiness, QUESTION_KEY), ["student_id"])
 
     seen = write_through(events.where(present("student_id")).select(*RESPONSE_KEY).distinct())
-    personal = drop_matching(_linked_questions(responses, bank, links), seen, RESPONSE_KEY)
+    personal = drop_matching(_linked_questions(responses, bank), seen, RESPONSE_KEY)
     hardest = _hardest_unseen(seen.select("student_id").distinct(), seen, bank, count)
     candidates = personal.union(hardest.select("*", F.lit(0.0))).groupBy(*RESPONSE_KEY)
     described = lookup(candidates.agg(F.max("evidence").alias("evidence")), bank, QUESTION_KEY)

@@ -212,7 +212,7 @@ def factorized_suggestions(events, count: int = 5) -> pd.DataFrame:
     return best.to_frame(index=False, name=["test_id", "question_id"]).assign(student_id=students.repeat(count))
 
 
-def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_questions(large):
+def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_questions(large, monkeypatch):
     past = large.events.where(F.col("event_time") < TRAINING_CUTOFF)
     suggested = practice.recommend_practice_questions(past, large.questions, large.tests).toArrow().to_pandas()
     key = ["student_id", "test_id", "question_id"]
@@ -225,7 +225,9 @@ def test_suggestions_are_unseen_and_later_missed_far_more_often_than_other_quest
     assert tried_later.is_correct.mean() < responses.is_correct.mean() - 0.25
 
     assert suggested.student_id.nunique() == past.where("student_id <> ''").select("student_id").distinct().count()
-    hardest = practice.recommend_practice_questions(past, large.questions, large.tests, links=0).toArrow().to_pandas()
+    linked_questions = practice._linked_questions
+    monkeypatch.setattr(practice, "_linked_questions", lambda *tables: linked_questions(*tables).limit(0))
+    hardest = practice.recommend_practice_questions(past, large.questions, large.tests).toArrow().to_pandas()
     assert (~tried_later.is_correct).sum() > 2 * (~hardest.merge(responses).is_correct).sum()
     factorized = factorized_suggestions(past).merge(responses)
     assert tried_later.is_correct.mean() < factorized.is_correct.mean()
@@ -273,6 +275,16 @@ def test_every_mistake_of_a_long_history_counts_for_its_student_and_for_others(s
     assert_suggestions_follow_all_links(spark, missed | {"veteran": [("earliest", "Q"), *history]}, {})
 
 
+def test_weak_links_add_up_and_remain_when_the_strong_ones_are_seen(spark):
+    hubs, weak = [("hubs", f"Q{number}") for number in range(3)], ("weak", "Q")
+    partners = {hub: [(f"near {hub[1]}", f"Q{number:02}") for number in range(60)] for hub in hubs}
+    missed = {"all hubs": hubs, "well read": hubs[:1]}
+    for hub in hubs:
+        missed |= {f"{hub[1]} S{number}": [hub, *partners[hub][number % 3 :: 3]] for number in range(6)}
+        missed[f"{hub[1]} weak"] = [hub, weak]
+    assert_suggestions_follow_all_links(spark, missed, {"well read": partners[hubs[0]]})
+
+
 def test_suggestions_skip_any_number_of_seen_questions(spark):
     draw = random.Random(6)
     bank = [f"Q{number:02}" for number in range(40)]
