@@ -32,13 +32,15 @@ SLICE_TOKENS = 1 << 19
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = pa.struct(_INTERVAL | {"parent": pa.int32(), "copies": pa.int32(), "ancestors": pa.list_(pa.struct(_INTERVAL))})
 _NAME = {"conv_id": pa.int64(), "part": pa.int64(), "n_parts": pa.int64()}
+_PLACE = _NAME | {"first_position": pa.int64()}
+_LENGTHS = pa.schema(_NAME | {"n_tokens": pa.int64()})
 TREES = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
+        "position_ids": pa.list_(pa.int64()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(_NODE),
-        "conversations": pa.list_(pa.struct(_NAME | {"last_node": pa.int32()})),
+        "conversations": pa.list_(pa.struct(_PLACE | {"last_node": pa.int32()})),
     }
 )
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -64,8 +66,11 @@ class _Tree:
         are_same = (self.turns[node][:2] == turn[:2] for node, turn in zip(self.path, turns, strict=False))
         return sum(takewhile(bool, are_same))
 
-    def has_room(self, turns: list[_Turn], max_tokens: int) -> bool:
+    def has_room(self, name: dict, turns: list[_Turn], max_tokens: int) -> bool:
         """Whether a conversation shares the root and fits. Copies add no token, so their number is limited too."""
+        if name["part"] or self.conversations[-1]["part"]:
+            # A later part follows its own history, so even equal turns are not the same to a model.
+            return False
         shared = self.shared_turns(turns)
         n_tokens = self.n_tokens + sum(len(turn.token_ids) for turn in turns[shared:])
         return shared > 0 and (n_tokens <= max_tokens or shared == len(turns)) and len(self.conversations) < max_tokens
@@ -78,7 +83,7 @@ class _Tree:
             start, self.n_tokens = self.n_tokens, self.n_tokens + len(turn.token_ids)
             self.path.append(len(self.nodes))
             self.turns.append(turn)
-            self.first_positions.append(sum(each["end"] - each["start"] for each in ancestors))
+            self.first_positions.append(name["first_position"] + sum(each["end"] - each["start"] for each in ancestors))
             self.nodes.append(dict(start=start, end=self.n_tokens, parent=parent, copies=0, ancestors=ancestors))
         for node in self.path:
             self.nodes[node]["copies"] += 1
@@ -86,7 +91,7 @@ class _Tree:
 
     def as_row(self) -> dict:
         placed = zip(self.first_positions, self.turns, strict=True)
-        positions = [np.arange(first, first + len(turn.token_ids), dtype=np.int32) for first, turn in placed]
+        positions = [np.arange(first, first + len(turn.token_ids), dtype=np.int64) for first, turn in placed]
         return {
             "token_ids": np.concatenate([turn.token_ids for turn in self.turns]),
             "position_ids": np.concatenate(positions),
@@ -119,10 +124,14 @@ def format_prefix_trees(
     ``conversations`` has the ``last_node`` of each.
 
     A tree that would exceed ``max_tokens`` is continued in a new one, which repeats the shared turns. Nothing is
-    truncated: a longer conversation gets a tree of its own. One with more than ``turns_per_part`` turns, however
-    they are numbered, is cut into ``n_parts`` of that many. Each ``part``, from 0, counts as a conversation, so a log
-    that never ends is not collected in one place. Which conversations share a tree depends on the partitioning, but
-    what is read back from them does not.
+    truncated: a longer conversation gets a tree of its own. Which conversations share a tree depends on the
+    partitioning, but what is read back from them does not.
+
+    A conversation of more than ``turns_per_part`` turns, however they are numbered, is stored as ``n_parts`` of that
+    many, so a log that never ends is not collected in one place. Each ``part``, from 0, is listed in ``conversations``
+    with its ``first_position``, the number of tokens in the parts before it, and position ids run on from there.
+    A later part has a tree to itself. Intervals address only their own row: besides those, a token attends to all
+    ``first_position`` tokens of the earlier parts, so a model must take a conversation's parts in order.
 
     Null roles and texts are empty. Turns without a number come last. Ties go by role and text, and repeated rows
     are repeated turns. Null ids form one conversation. An empty table has no trees. Other columns are ignored.
@@ -136,13 +145,15 @@ def format_prefix_trees(
             yield pa.RecordBatch.from_pylist(rows, TREES)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    # Later parts share nothing, so they are scattered and don't come between conversations that do.
+    path = F.when(F.col("part") == 0, path).otherwise(F.array(F.xxhash64("conv_id", "part")))
     order = ["path", "conv_id", "part"]
-    walk = _conversations(turns, turns_per_part).withColumn("path", path).repartitionByRange(*order)
+    walk = _conversations(turns, codec, turns_per_part).withColumn("path", path).repartitionByRange(*order)
     return walk.sortWithinPartitions(*order).drop("path").mapInArrow(build, from_arrow_schema(TREES))
 
 
 def read_conversations(trees: DataFrame, codec: Codec) -> DataFrame:
-    """What a model sees of each conversation, decoded from the tokens that its last turn can attend to.
+    """What a model sees of each part of a conversation, decoded from the tokens on its path through its tree.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text, its parsed ``turns`` and ``loss_text``, all
     text under the loss mask, unescaped.
@@ -163,16 +174,36 @@ def read_conversations(trees: DataFrame, codec: Codec) -> DataFrame:
     return needed.mapInArrow(read, from_arrow_schema(READ_BACK))
 
 
-def _conversations(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """One row per part of a conversation, with its ``turns`` in order and their ``n_characters``."""
+def _conversations(turns: DataFrame, codec: Codec, turns_per_part: int) -> DataFrame:
+    """One row per part of a conversation, with its ``turns``, their ``n_characters`` and its ``first_position``."""
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     entry = F.struct(F.isnull("turn").alias("is_last"), F.col("turn").cast("long").alias("turn"), role, text)
     rows = turns.select(F.col("conv_id").cast("long"), entry.alias("entry"))
     long_ones = write_through(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
 
-    placed = lookup(rows, long_ones, ["conv_id"], "left_anti").selectExpr("*", "0L part", "1L n_parts", "1 copies")
-    if not long_ones.isEmpty():
-        placed = placed.unionByName(_cut_into_parts(lookup(rows, long_ones, ["conv_id"], "left_semi"), turns_per_part))
+    short = lookup(rows, long_ones, ["conv_id"], "left_anti").selectExpr("*", "0L part", "1L n_parts", "1 copies")
+    whole = _gather_parts(short).selectExpr("*", "0L first_position")
+    if long_ones.isEmpty():
+        return whole
+    parts = _gather_parts(_cut_into_parts(lookup(rows, long_ones, ["conv_id"], "left_semi"), turns_per_part))
+    return whole.unionByName(lookup(parts, _first_positions(parts, codec), ["conv_id", "part"]))
+
+
+def _first_positions(parts: DataFrame, codec: Codec) -> DataFrame:
+    """How many tokens come before each part. Parts are counted apart, and only their lengths meet in one task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, turns in _tokenize(batches, codec, loss_roles=()):
+            n_tokens = sum(len(turn.token_ids) for turn in turns)
+            yield pa.RecordBatch.from_pylist([name | {"n_tokens": n_tokens}], _LENGTHS)
+
+    lengths = parts.mapInArrow(count, from_arrow_schema(_LENGTHS))
+    before = F.sum("n_tokens").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("n_tokens")
+    return write_through(lengths.select("conv_id", "part", before.alias("first_position")))
+
+
+def _gather_parts(placed: DataFrame) -> DataFrame:
+    """One row per part, with its ``turns`` in order and their ``n_characters``."""
     ordered = F.sort_array(F.collect_list(F.struct("entry", "copies")))
     return placed.groupBy(*_NAME).agg(
         F.flatten(F.transform(ordered, lambda each: F.array_repeat(each["entry"], each["copies"]))).alias("turns"),
@@ -217,14 +248,15 @@ def _tokenize(
             ids = np.split(pieces.flatten().to_numpy(), cuts)
             masks = np.split(np.repeat(has_loss, list_lengths(pieces)), cuts)
             encoded = {turn: _Turn(*turn, *rest) for turn, *rest in zip(distinct, ids, masks, strict=True)}
-            for name, turns in zip(batch.select(list(_NAME)).to_pylist(), conversations, strict=True):
+            names = batch.drop_columns(["turns", "n_characters"]).to_pylist()
+            for name, turns in zip(names, conversations, strict=True):
                 yield name, [encoded[turn] for turn in turns]
 
 
 def _grow_trees(conversations: Iterable[tuple[dict, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
     for name, turns in conversations:
-        if tree.nodes and not tree.has_room(turns, max_tokens):
+        if tree.nodes and not tree.has_room(name, turns, max_tokens):
             yield tree
             tree = _Tree()
         tree.add(name, turns)

@@ -116,6 +116,31 @@ def test_long_conversations_are_cut_into_bounded_parts_however_their_turns_are_n
     assert_rows(digest_conversations(parts), expected)
 
 
+def test_positions_run_on_through_parts_and_later_parts_share_no_tree(spark, settings, codec):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    same = [("user", "again é"), ("assistant", "yes")]
+    conversations = {
+        None: [("system", "be brief"), ("assistant", "ok"), *same * 4],
+        1: [("system", "answer at very great length"), ("assistant", "ok"), *same * 5],
+        2: same * 6,
+        3: same * 2,
+    }
+    rows = [(conv_id, at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
+    tokens, members = {conv_id: [] for conv_id in conversations}, []
+    for tree in format_prefix_trees(frame(spark, TURNS, rows), codec, turns_per_part=4).toArrow().to_pylist():
+        for member in tree["conversations"]:
+            last = tree["nodes"][member["last_node"]]
+            visible = [at for span in (*last["ancestors"], last) for at in range(span["start"], span["end"])]
+            tokens[member["conv_id"]] += [(tree["position_ids"][at], tree["token_ids"][at]) for at in visible]
+            members.append((member, tree))
+    for conv_id, turns in conversations.items():
+        pieces = codec.encode(pa.array(chain.from_iterable(render_turn(*turn) for turn in turns))).to_pylist()
+        assert sorted(tokens[conv_id]) == list(enumerate(chain.from_iterable(pieces)))
+    assert all(member["first_position"] == tree["position_ids"][0] for member, tree in members)
+    sharing = {(member["conv_id"], member["part"]) for member, tree in members if len(tree["conversations"]) > 1}
+    assert sharing == {(2, 0), (3, 0)}
+
+
 def test_odd_rows_are_read_back(spark, codec):
     long = "very long " * 300_000
     rows = [(None, 0, "assistant", "a"), (None, 1, "assistant", "\\"), (1, None, "user", "last"), (1, 5, None, None)]
