@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.text import folded, present
+from examlake.models.links import leading_evidence
 from examlake.models.responses import RESPONSE_KEY, add_effects, chance, first_responses, group_effects
 from examlake.operators.enrich import with_subject
 from examlake.operators.histograms import with_position
-from examlake.operators.joins import drop_matching, lookup
+from examlake.operators.joins import lookup
 from examlake.runtime import write_through
 from examlake.schemas import QUESTION_KEY
 
@@ -23,10 +24,6 @@ _PRIOR_MISSERS = 5
 _DIFFICULTY_POWER = 4
 # The ranking by difficulty is computed in this many separate ranges of the miss rate.
 _RATE_RANGES = 10_000
-# A student's mistakes are dealt into as many blocks of about this size as they need. Results don't depend on it.
-_BLOCK_MISTAKES = 64
-
-_MISSED = ("missed_test_id", "missed_question_id")
 
 
 def _best(rows: DataFrame, keys: tuple[str, ...], order: list[Column], count: int) -> DataFrame:
@@ -35,32 +32,11 @@ def _best(rows: DataFrame, keys: tuple[str, ...], order: list[Column], count: in
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _missed_together(mistakes: DataFrame) -> DataFrame:
-    """For each two questions of different tests, the ``count`` of students who missed both.
-
-    Each block of a student's mistakes is joined apart, so a shared account's long history spreads over the tasks.
-    Their number is fixed, because Spark would merge them by the size of the join's input, not of its output.
-    """
-    blocks = mistakes.groupBy("student_id").agg(F.ceil(F.count("*") / _BLOCK_MISTAKES).alias("blocks"))
-    sized = lookup(mistakes, blocks, ["student_id"], "inner")
-    origins = sized.select(*RESPONSE_KEY, F.pmod(F.xxhash64(*QUESTION_KEY), F.col("blocks")))
-    origins = origins.toDF("student_id", *_MISSED, "block")
-    partners = sized.selectExpr(*RESPONSE_KEY, "explode(sequence(0L, blocks - 1)) AS block")
-    tasks, keys = int(mistakes.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["student_id", "block"]
-    pairs = origins.repartition(tasks, *keys).join(partners.repartition(tasks, *keys), keys)
-    return pairs.where("test_id <> missed_test_id").groupBy(*_MISSED, *QUESTION_KEY).count()
-
-
-def _linked_questions(responses: DataFrame, bank: DataFrame) -> DataFrame:
-    """Each student's ``evidence`` for every question that any of their mistakes is linked to."""
-    mistakes = write_through(responses.where("NOT is_correct").select(*RESPONSE_KEY))
-    origins = mistakes.toDF("student_id", *_MISSED)
-    missers = origins.groupBy(*_MISSED).agg(F.count("*").alias("missers"))
-    strength = F.col("count") / (F.col("missers") + _PRIOR_MISSERS) * chance(-F.col("log_odds")) ** _DIFFICULTY_POWER
-    weighed = lookup(lookup(_missed_together(mistakes), missers, _MISSED), bank, QUESTION_KEY, "inner")
-    links = weighed.select(*_MISSED, *QUESTION_KEY, F.round(strength, 12).alias("strength"))
-    evidence = F.round(F.sum("strength"), 9).alias("evidence")
-    return lookup(origins, links, _MISSED, "inner").groupBy(*RESPONSE_KEY).agg(evidence)
+def _linked_questions(responses: DataFrame, bank: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """Unseen questions that a student's mistakes are linked to, among them the ``count`` with most ``evidence``."""
+    mistakes = responses.where("NOT is_correct").select(*RESPONSE_KEY)
+    difficulty = (chance(-F.col("log_odds")) ** _DIFFICULTY_POWER).alias("difficulty")
+    return leading_evidence(mistakes, bank.select(*QUESTION_KEY, difficulty), seen, count, _PRIOR_MISSERS)
 
 
 def _hardest_unseen(students: DataFrame, seen: DataFrame, bank: DataFrame, count: int) -> DataFrame:
@@ -103,7 +79,7 @@ def recommend_practice_questions(
     abilities = group_effects(add_effects(responses, easiness, QUESTION_KEY), ["student_id"])
 
     seen = write_through(events.where(present("student_id")).select(*RESPONSE_KEY).distinct())
-    personal = drop_matching(_linked_questions(responses, bank), seen, RESPONSE_KEY)
+    personal = _linked_questions(responses, bank, seen, count)
     hardest = _hardest_unseen(seen.select("student_id").distinct(), seen, bank, count)
     candidates = personal.union(hardest.select("*", F.lit(0.0))).groupBy(*RESPONSE_KEY)
     described = lookup(candidates.agg(F.max("evidence").alias("evidence")), bank, QUESTION_KEY)

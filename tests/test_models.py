@@ -19,6 +19,7 @@ from examlake.queries.predictions import TRAINING_CUTOFF
 from examlake.sources.dataset import Dataset
 from tests.building import at, event, events_frame, frame, write_dataset
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
+from tests.measuring import measured
 
 MODEL_QUERIES = [query for query in all_queries().values() if query.__module__ == predictions.__name__]
 
@@ -285,6 +286,29 @@ def test_weak_links_add_up_and_remain_when_the_strong_ones_are_seen(spark):
     assert_suggestions_follow_all_links(spark, missed, {"well read": partners[hubs[0]]})
 
 
+def test_suggestions_stay_exact_with_shared_accounts_and_a_test_that_everyone_takes(spark):
+    draw = random.Random(9)
+    bank = [(f"T{test:02}", f"Q{number}") for test in range(40) for number in range(6)]
+    placement = [("placement", f"Q{number}") for number in range(4)]
+    missed = {f"S{n}": draw.sample(placement, 2) + draw.sample(bank[: 20 + 2 * n], n % 7) for n in range(100)}
+    missed |= {"guest": draw.sample(bank, 150) + placement[:1], "kiosk": draw.sample(bank, 120)}
+    assert_suggestions_follow_all_links(spark, missed, {f"S{n}": bank[: 3 * n] for n in range(0, 100, 9)})
+
+
+def test_a_shared_account_is_not_multiplied_out_into_pairs(spark):
+    size = 1500
+    ids = spark.range(2 * size).selectExpr(
+        f"if(id < {size}, 'guest', string(id)) AS student_id", f"string(id % {size}) AS test_id", "'Q' AS question_id"
+    )
+    wrong = ids.selectExpr("*", "'answer_submit' AS event_type", "false AS is_correct_answer", "now() AS event_time")
+    events = events_frame(spark, []).unionByName(wrong, allowMissingColumns=True)
+    questions = frame(spark, schemas.QUESTIONS, [{"test_id": str(test), "question_id": "Q"} for test in range(size)])
+    with measured(spark) as stages:
+        suggested = practice.recommend_practice_questions(events, questions, frame(spark, schemas.TESTS, []))
+        assert suggested.where("evidence > 0").count() == 5 * size
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < size * size / 4
+
+
 def test_suggestions_skip_any_number_of_seen_questions(spark):
     draw = random.Random(6)
     bank = [f"Q{number:02}" for number in range(40)]
