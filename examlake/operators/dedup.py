@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlake.operators.joins import split_by_hashes
 from examlake.schemas import EVENT_KEY
 
 
@@ -38,3 +39,11 @@ def dedup_events(events: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFram
     times = ["process_ts", "event_time"]
     others = [name for name in events.columns if name not in (*times, *keys)]
     return first_copies(events, [F.asc_nulls_last(name) for name in (*times, *others)], keys)
+
+
+def dedup_in_place(events: DataFrame) -> DataFrame:
+    """:func:`dedup_events` that shuffles only key hashes and the rows that may be copies. It rereads ``events``."""
+    key_hash = F.xxhash64(*EVENT_KEY)
+    repeated = events.where(F.isnotnull("event_id")).groupBy(key_hash.alias("hash")).count().where("count > 1")
+    suspects, singles = split_by_hashes(events, key_hash, repeated)
+    return singles.unionByName(dedup_events(suspects))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # The most 8-byte key hashes that are ever broadcast, which take about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most 64-bit words in a broadcast bitmap of key hashes.
+BITMAP_WORDS = 1 << 19
 
 
 def lookup(
@@ -49,3 +51,21 @@ def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
         return rows
     wanted = others.select(F.xxhash64(*keys).alias("wanted_hash"))
     return rows.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
+def split_by_hashes(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key_hash`` may be a ``hash`` of ``hashes``, and those whose surely isn't, without a shuffle.
+
+    A bitmap of bounded size is broadcast. The more hashes it holds, the more rows come first for no reason.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(BITMAP_WORDS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    bitmap = hashes.groupBy(word(F.col("hash")).alias("_word")).agg(F.bit_or(bit(F.col("hash"))).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word(key_hash) == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit(key_hash)) != 0
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")

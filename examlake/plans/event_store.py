@@ -48,7 +48,7 @@ class EventStore:
         """Start the events table from already typed events, unchanged."""
         if self.events.has_load(_IMPORT) or self.events.locations():
             raise ValueError(f"{self.events.name} already holds events.")
-        self.events.add_load(events, _IMPORT)
+        self.events.add_load(events, _IMPORT, gather=self.events.is_scattered(events))
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Add rejected lines to the dead letters, except for messages that are there already."""

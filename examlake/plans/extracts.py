@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.times import DAY, floor_micros, micros, utc_date
-from examlake.operators.dedup import dedup_events
+from examlake.operators.dedup import dedup_events, dedup_in_place
 from examlake.operators.enrich import enrich_questions, enrich_students, enrich_tests_teachers
 from examlake.operators.failures import FAILURES, store_failures
 from examlake.operators.joins import lookup
@@ -32,7 +32,8 @@ WIDE_EVENTS = {
 
 def archive_events(events: DataFrame, path: str) -> None:
     """Archive each event once. The days on which they fall are replaced, and other days are left alone."""
-    open_archive(events.sparkSession, path).replace_days(dedup_events(events))
+    archive = open_archive(events.sparkSession, path)
+    archive.replace_days(dedup_in_place(events), gather=archive.is_scattered(events))
 
 
 def backfill_archive(events: DataFrame, path: str) -> None:

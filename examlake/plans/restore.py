@@ -1,6 +1,6 @@
 """Checking the warehouse's events against the archive, and repairing the days on which they differ."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import lookup
@@ -10,13 +10,20 @@ from examlake.sources.archive import open_archive
 from examlake.sources.days import day_name
 from examlake.sources.warehouse import EventsTable
 
-_COMPARED = ("event_day", *PAYLOAD_FIELDS, "event_time")
+_COMPARED = (*PAYLOAD_FIELDS, "event_time")
+
+
+def _fingerprint() -> list[Column]:
+    """128 bits that stand for the compared values. The hash skips nulls, so it is told where they are."""
+    nulls = sum(F.isnull(name).cast("int") * (1 << place) for place, name in enumerate(_COMPARED))
+    return [F.xxhash64(nulls, *_COMPARED).alias("forward"), F.xxhash64(*reversed(_COMPARED), nulls).alias("backward")]
 
 
 def compare_days(archived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per day, the rows on either side and those that find no equal partner on the other."""
-    sides = archived.select(*_COMPARED, F.lit(True).alias("is_archived")).union(stored.select(*_COMPARED, F.lit(False)))
-    copies = sides.groupBy(*_COMPARED).agg(
+    """Per day, the rows on either side and those that find no equal partner on the other. Only fingerprints travel."""
+    row = "event_day", *_fingerprint()
+    sides = archived.select(*row, F.lit(True).alias("is_archived")).union(stored.select(*row, F.lit(False)))
+    copies = sides.groupBy("event_day", "forward", "backward").agg(
         F.expr("count_if(is_archived) AS archived"), F.expr("count_if(NOT is_archived) AS stored")
     )
     return copies.groupBy("event_day").agg(
@@ -38,7 +45,8 @@ def restore_warehouse(spark: SparkSession, archive_path: str, table: str = "even
     compared = compare_days(archive.read(), events.read())
     report = write_through(compared.withColumn("restored", F.expr("missing_rows + surplus_rows > 0")))
     if days := [row[0] for row in report.where("restored").select(day_name()).collect()]:
-        events.replace_days(archive.read(days), emptied=days)
+        archived = archive.read(days)
+        events.replace_days(archived, emptied=days, gather=events.is_scattered(archived))
     # An earlier run may have stopped after the days and before the keys.
     events.rebuild_keys()
     after = spark.table(events.name).groupBy("event_day").agg(F.count("*").alias("rows_after"))

@@ -3,9 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from examlake.runtime import with_settings
 from examlake.schemas import Schema, ddl
-from examlake.sources.files import Folder
+from examlake.sources.files import COMPRESSION, Folder
 
 
 class BucketedTable:
@@ -66,9 +68,10 @@ class BucketedTable:
         if self.spark.catalog.tableExists(name):
             return
         split = f"PARTITIONED BY ({self.split_by})" if self.split_by else ""
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in COMPRESSION.items())
         self.folder.mark(f"{version}/_STARTED")
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.schema)}) USING parquet {split} "
+            f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.schema)}) USING parquet OPTIONS ({options}) {split} "
             f"CLUSTERED BY ({self.key}) INTO {_numbers(version)[1]} BUCKETS LOCATION :location",
             args={"name": name, "location": f"{self.folder.path}/{version}"},
         )
@@ -79,6 +82,17 @@ class BucketedTable:
         rows.select(*self.schema).repartition(n_buckets, self.key).write.insertInto(name)
 
 
+class BucketedKeys(BucketedTable):
+    """Only keys, for a few values of ``split_by``. A write leaves out null keys and its own repeats."""
+
+    def _insert(self, rows: DataFrame, name: str, n_buckets: int) -> None:
+        # With a partition for each bucket, the shuffle that drops the repeats also deals the keys out.
+        with with_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": n_buckets}):
+            for (split,) in rows.select(self.split_by).distinct().collect():
+                keys = rows.where(F.col(self.split_by).eqNullSafe(split)).select(self.key).dropna().distinct()
+                keys.withColumn(self.split_by, F.lit(split)).write.insertInto(name)
+
+
 def _numbers(version: str) -> tuple[int, int]:
     number, n_buckets, _ = version.split("-")
     return int(number), int(n_buckets)

@@ -18,15 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.times import utc_date
-from examlake.runtime import no_rows
+from examlake.runtime import no_rows, with_settings
 from examlake.schemas import Schema, ddl
-from examlake.sources.files import Folder
+from examlake.sources.files import COMPRESSION, Folder
 
 # Spark's name for the folder of rows without a day.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # A day is compact if its files, but for one, average at least the first size. Compaction aims for the second.
 LEAST_FILE_BYTES = 32 << 20
 TARGET_FILE_BYTES = 256 << 20
+# Stored rows are copied without a shuffle if their files, but for one a day, then average this many rows.
+LEAST_FILE_ROWS = 4096
+# Such a copy keeps a file open for each day that a task meets, and sorts only beyond this many.
+OPEN_FILES = 64
 
 _FINISHED = "_new", "_done"
 _REWRITES = _REPLACEMENT, _COMPACTION = "replacement-", "compaction-"
@@ -92,13 +96,22 @@ class DayFolders:
         self.complete_pending()
         return any(self.folder.exists(f"{state}/{receipt_of(load_id)}") for state in _FINISHED)
 
-    def add_load(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` to their days, unless a load with this id has already done so."""
-        self.publish(self.stage_load(rows, load_id))
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether the tasks that scan ``rows`` would write many small files. Only the times are read."""
+        files = rows.select(F.spark_partition_id().alias("task"), utc_date(self.time).alias("event_day"))
+        spare = F.count("*") - F.count_distinct(day_name()) > F.sum("count") / LEAST_FILE_ROWS
+        return bool(files.groupBy("task", "event_day").count().agg(spare).first()[0])
 
-    def stage_load(self, rows: DataFrame, load_id: str) -> str | None:
+    def add_load(self, rows: DataFrame, load_id: str, *, gather: bool = True) -> None:
+        """Add ``rows`` to their days, unless a load with this id has already done so.
+
+        ``gather`` shuffles them by day first, which only scattered rows need.
+        """
+        self.publish(self.stage_load(rows, load_id, gather=gather))
+
+    def stage_load(self, rows: DataFrame, load_id: str, *, gather: bool = True) -> str | None:
         """The costly half of :meth:`add_load`. No reader sees the rows until the result is given to :meth:`publish`."""
-        return None if self.has_load(load_id) else self._stage(self._by_day(rows), receipt_of(load_id))
+        return None if self.has_load(load_id) else self._stage_by_day(rows, gather, receipt_of(load_id))
 
     def publish(self, staged: str | None) -> None:
         """Make a staged load count. None stands for one that was stored before."""
@@ -106,10 +119,10 @@ class DayFolders:
             self.folder.mark(f"{staged}/_READY")
             self.complete_pending()
 
-    def replace_days(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+    def replace_days(self, rows: DataFrame, emptied: Iterable[str] = (), *, gather: bool = True) -> None:
         """Make ``rows`` the whole content of the days on which they fall, and of the ``emptied`` days."""
         self.complete_pending()
-        self.publish(self._stage(self._by_day(rows), _REPLACEMENT + uuid.uuid4().hex, emptied))
+        self.publish(self._stage_by_day(rows, gather, _REPLACEMENT + uuid.uuid4().hex, emptied))
 
     def compact(self) -> None:
         """Rewrite each day that has many small files as few large ones. No row changes."""
@@ -156,9 +169,13 @@ class DayFolders:
     def _after_moving(self, locations: Mapping[str, str], is_rewrite: bool) -> None:
         """For subclasses: these days have changed."""
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
+    def _stage_by_day(self, rows: DataFrame, gather: bool, receipt: str, emptied: Iterable[str] = ()) -> str:
         """Rebalancing gathers small days into few files and splits large ones over many tasks."""
-        return rows.select(*self.schema, utc_date(self.time).alias("event_day")).hint("rebalance", "event_day")
+        dated = rows.select(*self.schema, utc_date(self.time).alias("event_day"))
+        if gather:
+            return self._stage(dated.hint("rebalance", "event_day"), receipt, emptied)
+        with with_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+            return self._stage(dated, receipt, emptied)
 
     def _in_files(self, n_files: Mapping[str, int]) -> DataFrame:
         wanted = F.str_to_map(F.lit(",".join(f"{day}:{count}" for day, count in n_files.items())))
@@ -168,7 +185,8 @@ class DayFolders:
 
     def _stage(self, rows: DataFrame, receipt: str, emptied: Iterable[str] = ()) -> str:
         staged = f"_pending/{receipt}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", 0).parquet(f"{self.folder.path}/{staged}", partitionBy="event_day")
+        writer = rows.write.options(maxRecordsPerFile=0, **COMPRESSION)
+        writer.parquet(f"{self.folder.path}/{staged}", partitionBy="event_day")
         if receipt.startswith(_REWRITES):
             for day in {*emptied, *(_value(name, "event_day") for name in self.folder.find(f"{staged}/event_day=*"))}:
                 self.folder.mark(f"{staged}/event_day={day}/_SUCCESS")

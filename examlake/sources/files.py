@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Random ids, which fill most of the stored tables, hardly shrink under the default codec.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Folder:
     """A folder, with operations on names that are relative to it."""

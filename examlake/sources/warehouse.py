@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.dedup import first_copies
-from examlake.operators.joins import drop_matching
+from examlake.operators.joins import drop_matching, split_by_hashes
 from examlake.runtime import scratch_folder
 from examlake.schemas import LANDED_EVENTS, Schema, ddl
-from examlake.sources.buckets import BucketedTable
+from examlake.sources.buckets import BucketedKeys
 from examlake.sources.days import NO_DAY, DayFolders, receipt_of
 
 # ``delivery`` names the file or files that brought an event, ``writer`` the job, and ``load`` its receipt.
@@ -65,10 +65,10 @@ class EventsTable(WarehouseTable):
     def __init__(self, spark: SparkSession, name: str = "events_fact"):
         super().__init__(spark, name, WAREHOUSE_EVENTS, "event_time")
         schema = {"key": "string", "writer": "string"}
-        self.keys = BucketedTable(spark, f"{self.name}_keys", f"{self.folder.path}_keys", schema, split_by="writer")
+        self.keys = BucketedKeys(spark, f"{self.name}_keys", f"{self.folder.path}_keys", schema, split_by="writer")
 
     def unknown(self, events: DataFrame, ignored_writer: str | None = None) -> DataFrame:
-        """The ``events`` that the table doesn't hold. They are read twice.
+        """The ``events`` that the table doesn't hold. They are read several times.
 
         A stream that remembers its own events names itself as ``ignored_writer``, and its keys are not scanned.
         """
@@ -79,38 +79,42 @@ class EventsTable(WarehouseTable):
             return events
         keyed = _with_all_columns(events).withColumn("key", _key())
         known = self.keys.matching(keyed.where("key IS NOT NULL")).where(~F.col("writer").eqNullSafe(ignored_writer))
-        return drop_matching(keyed, known, ["key"]).select(*events.columns)
+        known = known.select("key").distinct()
+        suspects, new = split_by_hashes(keyed, F.xxhash64("key"), known.select(F.xxhash64("key").alias("hash")))
+        return new.unionByName(drop_matching(suspects, known, ["key"])).select(*events.columns)
 
     def insert_new(self, events: DataFrame, order: Sequence[Column | str]) -> None:
-        """Store the first copy, by ``order``, of each event that the table doesn't hold. ``events`` is read twice."""
+        """Store the first copy, by ``order``, of each event that the table doesn't hold. ``events`` is reread."""
         self.add_load(first_copies(self.unknown(events), order), uuid.uuid4().hex)
 
-    def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> None:
+    def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER, *, gather: bool = True) -> None:
         """Store ``rows`` unchecked, repeats included, unless a load with this id has already done so."""
-        self.publish(self.stage_load(rows, load_id, writer))
+        self.publish(self.stage_load(rows, load_id, writer, gather=gather))
 
-    def stage_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER) -> str | None:
+    def stage_load(
+        self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER, *, gather: bool = True
+    ) -> str | None:
         """Write ``rows`` for :meth:`publish`, and note that their keys are still to be indexed."""
         if self.has_load(load_id):
             return None
         self.keys.folder.mark(f"_unindexed/{writer}/{receipt_of(load_id)}")
         origin = {"writer": F.lit(writer), "load": F.lit(receipt_of(load_id))}
-        return super().stage_load(_with_all_columns(rows).withColumns(origin), load_id)
+        return super().stage_load(_with_all_columns(rows).withColumns(origin), load_id, gather=gather)
 
     def rebuild_keys(self) -> None:
         """Make the keys match the events again, in one file per bucket. Messages and deliveries stay known."""
         self.complete_pending()
-        self.keys.rebuild(_keys_of(self.read()).union(self.keys.read().where("key LIKE '#%'")).distinct())
+        self.keys.rebuild(_keys_of(self.read()).union(self.keys.read().where("key LIKE '#%'")))
         for writer in self._unindexed_writers():
             self._mark_indexed(writer)
 
-    def replace_days(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+    def replace_days(self, rows: DataFrame, emptied: Iterable[str] = (), *, gather: bool = True) -> None:
         """Replace whole days with typed events. Follow it by :meth:`rebuild_keys`."""
         self.complete_pending()
         for writer in self._unindexed_writers():
             self._index_loads(writer)
         origin = {"writer": F.lit(BATCH_WRITER), "load": F.lit("replacement")}
-        super().replace_days(_with_all_columns(rows).withColumns(origin), emptied)
+        super().replace_days(_with_all_columns(rows).withColumns(origin), emptied, gather=gather)
 
     def _unindexed_writers(self) -> set[str]:
         return {name.removeprefix("_unindexed/") for name in self.keys.folder.find("_unindexed/*")}
@@ -118,7 +122,7 @@ class EventsTable(WarehouseTable):
     def _index_loads(self, writer: str) -> None:
         receipts = [name.rpartition("/")[2] for name in self.keys.folder.find(f"_unindexed/{writer}/*")]
         if days := set().union(*map(self.days_of, receipts)):
-            self.keys.append(_keys_of(self.read(days).where(F.col("load").isin(receipts))).distinct())
+            self.keys.append(_keys_of(self.read(days).where(F.col("load").isin(receipts))))
         self._mark_indexed(writer)
 
     def _mark_indexed(self, writer: str) -> None:
@@ -138,7 +142,7 @@ def _key() -> Column:
 
 
 def _keys_of(events: DataFrame) -> DataFrame:
-    return events.select(_key().alias("key"), "writer").where("key IS NOT NULL")
+    return events.select(_key().alias("key"), "writer")
 
 
 def scratch_database(spark: SparkSession) -> str:

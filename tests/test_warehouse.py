@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from examlake.operators.sessions import session_facts
 from examlake.operators.views import VIEWS, publish_views
 from examlake.plans.event_store import scratch_store
-from examlake.plans.restore import restore_warehouse
+from examlake.plans.extracts import archive_events
+from examlake.plans.restore import compare_days, restore_warehouse
 from examlake.schemas import EVENTS
 from examlake.sources import days
 from examlake.sources.archive import open_archive
@@ -19,6 +20,7 @@ from examlake.streaming.ingest import FanoutStream, LinesStream
 from tests.building import at, event, events_frame, messages_frame, payload
 from tests.comparing import assert_rows, assert_same
 from tests.failing import Interrupted, stop_at_call
+from tests.measuring import measured
 
 
 def on_days(spark, *days_and_ids):
@@ -161,3 +163,29 @@ def test_an_interrupted_restore_repairs_only_the_days_that_differ(spark, tmp_pat
     store.refresh_sessions()
     assert_ids(store.events.read(), "same", "right", "missing", "surplus", None)
     assert_same(store.read_sessions().drop("outcome"), session_facts(store.events.read()))
+
+
+def test_importing_archiving_and_restoring_shuffle_few_whole_rows(spark, tmp_path):
+    wide = "array_join(transform(sequence(1, 16), n -> sha2(string(id % 4950 * 16 + n), 256)), '') AS answer"
+    rows = spark.range(5000, numPartitions=1).selectExpr("string(id % 4950) AS event_id", wide)
+    events = events_frame(spark, []).unionByName(rows, allowMissingColumns=True)
+    with measured(spark) as stages:
+        store = scratch_store(spark, events)
+        archive_events(events, str(tmp_path))
+        report = restore_warehouse(spark, str(tmp_path), store.table)
+        assert_rows(report, [(0, 50, 4950)], "missing_rows", "surplus_rows", "rows_after")
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 5000 * 1024 / 2
+
+
+def test_rows_that_differ_only_in_where_a_text_stands_do_not_pair_off(spark):
+    def side(*ids):
+        rows = [event("error", None, event_id="e", test_id=test, student_id=student) for test, student in ids]
+        return events_frame(spark, rows).selectExpr("*", "date(NULL) AS event_day")
+
+    compared = compare_days(side(("a", None), ("ab", "c"), ("", None)), side((None, "a"), ("a", "bc"), (None, None)))
+    assert_rows(compared, [(3, 3)], "missing_rows", "surplus_rows")
+
+
+def test_scattered_events_are_still_gathered_into_a_file_a_day(spark):
+    events = on_days(spark, *((number % 2, str(number)) for number in range(40))).repartition(5, "event_id")
+    assert len(scratch_store(spark, events).events.read().inputFiles()) == 2
