@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examlake.operators.ingest import MALFORMED_JSON, accepted, add_process_ts, parse_lines, rejected
 from examlake.operators.joins import drop_matching, lookup
 from examlake.operators.sessions import SESSION_PARTS, facts_from_parts, merge_parts, session_parts
-from examlake.runtime import materialize, scratch_folder, write_through
+from examlake.runtime import materialize, scratch_folder, small_tasks, write_through
 from examlake.schemas import DEAD_LETTERS, REJECTED_LINES, SESSIONS
 from examlake.sources.buckets import BucketedTable
 from examlake.sources.days import receipt_of
@@ -16,6 +16,9 @@ from examlake.sources.json_lines import read_event_lines
 from examlake.sources.tables import KeyedTable, Table
 from examlake.sources.warehouse import EventsTable, scratch_database
 
+# Session parts are folded by sorting, which takes some hundred bytes of a task's memory for each event.
+EVENTS_PER_TASK = 250_000
+
 _IMPORT = "import"
 
 
@@ -80,13 +83,17 @@ class EventStore:
         loads = self.events.new_loads()
         is_new = F.col("load").isin([load.receipt for load in loads if load.receipt != receipt_of(_IMPORT)])
         if not self._sessions.exists() or any(load.replaced or load.receipt == receipt_of(_IMPORT) for load in loads):
-            self.session_parts.rebuild(_parts_per_load(self.events.read()))
-            self._sessions.replace(self._facts(self.session_parts.read().withColumn("is_new", is_new)))
+            events = self.events.read()
+            with small_tasks(self.spark, events.count() // EVENTS_PER_TASK):
+                self.session_parts.rebuild(_parts_per_load(events))
+                self._sessions.replace(self._facts(self.session_parts.read().withColumn("is_new", is_new)))
         elif days := {day for load in loads for day in load.days}:
-            added = write_through(_parts_per_load(self.events.read(days).where(is_new)))
-            self.session_parts.append(added)
-            parts = self.session_parts.matching(added).distinct()
-            self._sessions.upsert(self._facts(parts.withColumn("is_new", is_new)))
+            events = self.events.read(days).where(is_new)
+            with small_tasks(self.spark, events.count() // EVENTS_PER_TASK):
+                added = write_through(_parts_per_load(events))
+                self.session_parts.append(added)
+                parts = self.session_parts.matching(added).distinct()
+                self._sessions.upsert(self._facts(parts.withColumn("is_new", is_new)))
         self.events.acknowledge(loads)
 
     def read_sessions(self) -> DataFrame:

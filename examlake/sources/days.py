@@ -31,6 +31,8 @@ TARGET_FILE_BYTES = 256 << 20
 LEAST_FILE_ROWS = 4096
 # Such a copy keeps a file open for each day that a task meets, and sorts only beyond this many.
 OPEN_FILES = 64
+# A row group is the least that a task can read of a file, however large the day is.
+ROW_GROUP_BYTES = 8 << 20
 
 _FINISHED = "_new", "_done"
 _REWRITES = _REPLACEMENT, _COMPACTION = "replacement-", "compaction-"
@@ -185,7 +187,7 @@ class DayFolders:
 
     def _stage(self, rows: DataFrame, receipt: str, emptied: Iterable[str] = ()) -> str:
         staged = f"_pending/{receipt}/{uuid.uuid4().hex}"
-        writer = rows.write.options(maxRecordsPerFile=0, **COMPRESSION)
+        writer = rows.write.options(maxRecordsPerFile=0, **COMPRESSION).option("parquet.block.size", ROW_GROUP_BYTES)
         writer.parquet(f"{self.folder.path}/{staged}", partitionBy="event_day")
         if receipt.startswith(_REWRITES):
             for day in {*emptied, *(_value(name, "event_day") for name in self.folder.find(f"{staged}/event_day=*"))}:

@@ -9,6 +9,7 @@ from examlake import schemas
 from examlake.operators.dedup import dedup_events
 from examlake.operators.enrich import enrich_students
 from examlake.operators.sessions import session_facts
+from examlake.plans import event_store
 from examlake.plans.dashboards import Dashboards
 from examlake.plans.event_store import EventStore
 from examlake.plans.roster import Roster
@@ -97,6 +98,16 @@ def test_a_second_feed_updates_what_the_first_inserted_and_reads_only_its_own_da
     assert_same(store.read_sessions().drop("outcome"), session_facts(store.events.read()))
 
 
+def test_more_events_make_more_session_tasks_and_leave_the_settings_alone(spark, monkeypatch):
+    monkeypatch.setattr(event_store, "EVENTS_PER_TASK", 50)
+    events = events_frame(spark, [event("page_view", at(number), session_id=str(number)) for number in range(500)])
+    store, before = event_store.scratch_store(spark, events), spark.conf.getAll
+    store.refresh_sessions()
+    assert len(store.session_parts.read().inputFiles()) == 10
+    assert spark.conf.getAll == before
+    assert_same(store.read_sessions().drop("outcome"), session_facts(events))
+
+
 def test_replay_recovers_each_event_once_and_keeps_the_rest(spark, store):
     store.merge_feed(messages_frame(spark, FEED))
     store.refresh_sessions()
