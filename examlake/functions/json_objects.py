@@ -20,7 +20,7 @@ _SEAL = f"~{secrets.token_hex(8)}"
 
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE]|-?\d{19})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_AMBIGUOUS_START = r'[\[{]|[-\dtruefals]*+["\\]'
+_AMBIGUOUS_START = r'[\[{]|(?:true|false|-?\d++)"|[-\dtruefals]*+\\'
 _VALUE_END = r"(?=\s*+[,\]}])"
 _HARMLESS_STRING = rf'"(?!{_AMBIGUOUS_START}){_STRING_CONTENT}"|"{_STRING_CONTENT}"(?=\s*+:)'
 _HARMLESS_NUMBER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"

@@ -41,9 +41,14 @@ def dedup_events(events: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFram
     return first_copies(events, [F.asc_nulls_last(name) for name in (*times, *others)], keys)
 
 
+def repeated_hashes(events: DataFrame, key_hash: Column) -> DataFrame:
+    """Each ``hash`` that several events with an id have."""
+    counts = events.where(F.isnotnull("event_id")).groupBy(key_hash.alias("hash")).count()
+    return counts.where("count > 1").select("hash")
+
+
 def dedup_in_place(events: DataFrame) -> DataFrame:
     """:func:`dedup_events` that shuffles only key hashes and the rows that may be copies. It rereads ``events``."""
     key_hash = F.xxhash64(*EVENT_KEY)
-    repeated = events.where(F.isnotnull("event_id")).groupBy(key_hash.alias("hash")).count().where("count > 1")
-    suspects, singles = split_by_hashes(events, key_hash, repeated)
+    suspects, singles = split_by_hashes(events, key_hash, repeated_hashes(events, key_hash))
     return singles.unionByName(dedup_events(suspects))

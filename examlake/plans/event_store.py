@@ -12,7 +12,7 @@ from examlake.runtime import materialize, scratch_folder, small_tasks, write_thr
 from examlake.schemas import DEAD_LETTERS, REJECTED_LINES, SESSIONS
 from examlake.sources.buckets import BucketedTable
 from examlake.sources.days import receipt_of
-from examlake.sources.json_lines import read_event_lines
+from examlake.sources.json_lines import LINE_ORDER, read_event_lines, with_line_order
 from examlake.sources.tables import KeyedTable, Table
 from examlake.sources.warehouse import EventsTable, scratch_database
 
@@ -69,10 +69,10 @@ class EventStore:
 
     def load_files(self, path: str) -> None:
         """Like :meth:`merge_feed`, for JSON-lines files. The first line, by file name, wins. A file counts once."""
-        lines = materialize(parse_lines(read_event_lines(self.spark, path)))
+        lines = write_through(parse_lines(with_line_order(read_event_lines(self.spark, path))))
         rejects = rejected(lines, origin=["delivery"])
         self.rejected_lines.append(drop_matching(rejects, self.rejected_lines.read(), ["delivery"]))
-        self.events.insert_new(add_process_ts(accepted(lines)), ["position"])
+        self.events.insert_new(add_process_ts(accepted(lines)), LINE_ORDER)
 
     def refresh_sessions(self) -> None:
         """Bring the session facts up to date, from the new loads' own days and the stored parts of their sessions.

@@ -9,6 +9,9 @@ from examlake.operators.ingest import member, payload_fields, with_members
 from examlake.runtime import materialize
 from examlake.schemas import EVENTS, PAYLOAD_FIELDS, SESSIONS, ddl
 
+# A delivery begins with its file's path, so these columns sort lines as their ``position`` does.
+LINE_ORDER = ("delivery", "start", "line")
+
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 _TIMES = ("event_time", "process_ts")
 # Part files are numbered with five digits, so the names of any more would sort out of order.
@@ -38,6 +41,11 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.select(position.alias("position"), "delivery", "payload")
 
 
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Trade ``position`` for the columns of ``LINE_ORDER``, so that no row carries its file's path twice."""
+    return lines.select("delivery", "position.start", "position.line", "payload")
+
+
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files as ``payload``, with its ``position`` and its ``delivery``."""
     return with_position(with_origin(spark.read.text(path)))

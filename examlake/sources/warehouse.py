@@ -6,9 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.dedup import first_copies
-from examlake.operators.joins import drop_matching, split_by_hashes
-from examlake.runtime import scratch_folder
+from examlake.operators.dedup import first_copies, repeated_hashes
+from examlake.operators.joins import drop_matching, keep_matching, split_by_hashes
+from examlake.runtime import materialize, scratch_folder
 from examlake.schemas import LANDED_EVENTS, Schema, ddl
 from examlake.sources.buckets import BucketedKeys
 from examlake.sources.days import NO_DAY, DayFolders, receipt_of
@@ -16,6 +16,8 @@ from examlake.sources.days import NO_DAY, DayFolders, receipt_of
 # ``delivery`` names the file or files that brought an event, ``writer`` the job, and ``load`` its receipt.
 WAREHOUSE_EVENTS = {**LANDED_EVENTS, "delivery": "string", "writer": "string", "load": "string"}
 BATCH_WRITER = "batch"
+# The loads of a frequent writer are indexed together, once there are this many.
+LOADS_PER_INDEXING = 16
 
 
 class WarehouseTable(DayFolders):
@@ -68,24 +70,34 @@ class EventsTable(WarehouseTable):
         self.keys = BucketedKeys(spark, f"{self.name}_keys", f"{self.folder.path}_keys", schema, split_by="writer")
 
     def unknown(self, events: DataFrame, ignored_writer: str | None = None) -> DataFrame:
-        """The ``events`` that the table doesn't hold. They are read several times.
+        """The ``events`` that the table doesn't hold. They are read twice.
 
         A stream that remembers its own events names itself as ``ignored_writer``, and its keys are not scanned.
         """
-        self.complete_pending()
-        for writer in self._unindexed_writers() - {ignored_writer}:
-            self._index_loads(writer)
+        self._index_all_but(ignored_writer)
         if not self.keys.splits() - {ignored_writer}:
             return events
         keyed = _with_all_columns(events).withColumn("key", _key())
         known = self.keys.matching(keyed.where("key IS NOT NULL")).where(~F.col("writer").eqNullSafe(ignored_writer))
-        known = known.select("key").distinct()
-        suspects, new = split_by_hashes(keyed, F.xxhash64("key"), known.select(F.xxhash64("key").alias("hash")))
-        return new.unionByName(drop_matching(suspects, known, ["key"])).select(*events.columns)
+        return drop_matching(keyed, known, ["key"]).select(*events.columns)
+
+    def first_unknown(
+        self, events: DataFrame, order: Sequence[Column | str], frequent_writer: str | None = None
+    ) -> DataFrame:
+        """The first copy, by ``order``, of each :meth:`unknown` event. ``events`` is read several times.
+
+        Only keys and the rows that may be copies are shuffled. A stream names itself as ``frequent_writer``, and its
+        latest loads are read without being indexed.
+        """
+        keyed, key_hash = _with_all_columns(events).withColumn("key", _key()), F.xxhash64("key")
+        known = materialize(self._known_keys(keyed.where("key IS NOT NULL"), frequent_writer))
+        hashes = materialize(known.select(key_hash.alias("hash")).union(repeated_hashes(keyed, key_hash)))
+        suspects, new = split_by_hashes(keyed, key_hash, hashes)
+        return new.unionByName(first_copies(drop_matching(suspects, known, ["key"]), order)).select(*events.columns)
 
     def insert_new(self, events: DataFrame, order: Sequence[Column | str]) -> None:
         """Store the first copy, by ``order``, of each event that the table doesn't hold. ``events`` is reread."""
-        self.add_load(first_copies(self.unknown(events), order), uuid.uuid4().hex)
+        self.add_load(self.first_unknown(events, order), uuid.uuid4().hex)
 
     def add_load(self, rows: DataFrame, load_id: str, writer: str = BATCH_WRITER, *, gather: bool = True) -> None:
         """Store ``rows`` unchecked, repeats included, unless a load with this id has already done so."""
@@ -110,19 +122,36 @@ class EventsTable(WarehouseTable):
 
     def replace_days(self, rows: DataFrame, emptied: Iterable[str] = (), *, gather: bool = True) -> None:
         """Replace whole days with typed events. Follow it by :meth:`rebuild_keys`."""
-        self.complete_pending()
-        for writer in self._unindexed_writers():
-            self._index_loads(writer)
+        self._index_all_but(None)
         origin = {"writer": F.lit(BATCH_WRITER), "load": F.lit("replacement")}
         super().replace_days(_with_all_columns(rows).withColumns(origin), emptied, gather=gather)
 
+    def _known_keys(self, wanted: DataFrame, frequent_writer: str | None) -> DataFrame:
+        is_deferred = frequent_writer and 0 < len(self._unindexed_loads(frequent_writer)) < LOADS_PER_INDEXING
+        self._index_all_but(frequent_writer if is_deferred else None)
+        known = self.keys.matching(wanted)
+        if is_deferred:
+            known = known.unionByName(keep_matching(self._unindexed_keys(frequent_writer), wanted, ["key"]))
+        return known.select("key")
+
+    def _index_all_but(self, spared_writer: str | None) -> None:
+        self.complete_pending()
+        for writer in self._unindexed_writers() - {spared_writer}:
+            self._index_loads(writer)
+
     def _unindexed_writers(self) -> set[str]:
         return {name.removeprefix("_unindexed/") for name in self.keys.folder.find("_unindexed/*")}
 
+    def _unindexed_loads(self, writer: str) -> list[str]:
+        return [name.rpartition("/")[2] for name in self.keys.folder.find(f"_unindexed/{writer}/*")]
+
+    def _unindexed_keys(self, writer: str) -> DataFrame:
+        receipts = self._unindexed_loads(writer)
+        days = set().union(*map(self.days_of, receipts))
+        return _keys_of(self.read(days).where(F.col("load").isin(receipts)))
+
     def _index_loads(self, writer: str) -> None:
-        receipts = [name.rpartition("/")[2] for name in self.keys.folder.find(f"_unindexed/{writer}/*")]
-        if days := set().union(*map(self.days_of, receipts)):
-            self.keys.append(_keys_of(self.read(days).where(F.col("load").isin(receipts))))
+        self.keys.append(self._unindexed_keys(writer))
         self._mark_indexed(writer)
 
     def _mark_indexed(self, writer: str) -> None:

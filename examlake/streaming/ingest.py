@@ -16,7 +16,7 @@ from examlake.operators.lateness import LATENESS_KEYS, flag_from_payload
 from examlake.runtime import cached, side_by_side
 from examlake.schemas import DEAD_LETTERS, EVENT_KEY, EVENTS, LANDED_EVENTS, MESSAGES, REJECTED_LINES
 from examlake.sources.archive import open_archive
-from examlake.sources.json_lines import with_position
+from examlake.sources.json_lines import LINE_ORDER, with_line_order, with_position
 from examlake.sources.tables import Table
 from examlake.sources.warehouse import EventsTable
 from examlake.streaming.job import StreamJob
@@ -99,9 +99,9 @@ def _copies_so_far(lines: DataFrame) -> DataFrame:
     return lines.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(F.count("*").alias("copies_so_far"))
 
 
-def _first_copies_if(batch: DataFrame, is_kept: Column, columns: Iterable[str], order: str = "message_id") -> DataFrame:
+def _first_copies_if(batch: DataFrame, is_kept: Column, columns: Iterable[str]) -> DataFrame:
     """The events without an id, and the first copy of each other event for which an aggregate is true."""
-    first_copy = F.min_by(F.struct(*columns), order).alias("first_copy")
+    first_copy = F.min_by(F.struct(*columns), "message_id").alias("first_copy")
     identified = batch.where(_IS_IDENTIFIED_EVENT).groupBy(*EVENT_KEY).agg(first_copy, is_kept.alias("is_kept"))
     anonymous = accepted(batch).where(F.isnull("event_id")).select(*columns)
     return identified.where("is_kept").select("first_copy.*").union(anonymous)
@@ -239,29 +239,24 @@ class FanoutStream(FirstArrivalStream):
 class LinesStream(StreamJob):
     """Inserts the events of arriving JSON-lines files into the events table, as a batch load of those files would.
 
-    Like :class:`FanoutStream`, it knows its own events from its state and looks up only those of other writers.
+    The table's keys tell which events are new, so the stream keeps no state and parses each line once.
     """
 
     input_schema = {"split": "struct<file:string,start:bigint>", "delivery": "string", "payload": "string"}
+    caches_batches = False
 
     def __init__(self, spark: SparkSession, folder: str, table: str = "events_fact"):
         super().__init__(spark, folder)
         self.events = EventsTable(spark, table)
         self.rejected_lines = Table(spark, f"{folder}/rejected_lines", REJECTED_LINES)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.unionByName(_copies_so_far(parse_lines(stream)), allowMissingColumns=True)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stream can't number its lines, but a batch of it can.
-        raw = with_position(batch.where(F.isnotnull("delivery")))
-        counters = batch.where(F.isnull("delivery")).select(*EVENT_KEY, "copies_so_far")
-        is_new, writer = F.count("position") == F.max("copies_so_far"), self.query_id()
+        raw, writer = with_line_order(with_position(batch)), self.query_id()
         with cached(add_process_ts(parse_lines(raw))) as lines:
             self.rejected_lines.append(rejected(lines, origin=["delivery"]), batch_id)
-            counted = lines.unionByName(counters, allowMissingColumns=True)
-            with cached(_first_copies_if(counted, is_new, [*EVENTS, "delivery"], "position")) as events:
-                self.events.add_load(self.events.unknown(events, ignored_writer=writer), f"{writer}-{batch_id}", writer)
+            events = self.events.first_unknown(accepted(lines), LINE_ORDER, frequent_writer=writer)
+            self.events.add_load(events, f"{writer}-{batch_id}", writer)
 
     def read(self) -> DataFrame:
         return self.events.read()

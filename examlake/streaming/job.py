@@ -18,6 +18,8 @@ class StreamJob(ABC):
 
     # The columns that the job reads from its stream.
     input_schema: Schema
+    # A job without state that reads each batch only once needs no copy of it.
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,6 +59,9 @@ class StreamJob(ABC):
         # A stateful stream's own session has adaptive execution, and with it the splitting of hot
         # keys, turned off. The union moves the batch to the job's session.
         adopted = no_rows(self.spark, dict(batch.dtypes)).union(batch)
+        if not self.caches_batches:
+            self.write_batch(adopted, batch_id)
+            return
         with cached(adopted):
             # State is saved as the batch is computed, which must happen even if a rerun has nothing left to write.
             adopted.count()

@@ -11,7 +11,7 @@ from examlake.plans.event_store import scratch_store
 from examlake.plans.extracts import archive_events
 from examlake.plans.restore import compare_days, restore_warehouse
 from examlake.schemas import EVENTS
-from examlake.sources import days
+from examlake.sources import days, warehouse
 from examlake.sources.archive import open_archive
 from examlake.sources.files import Folder
 from examlake.sources.streams import read_folder_stream, read_lines_stream
@@ -189,3 +189,18 @@ def test_rows_that_differ_only_in_where_a_text_stands_do_not_pair_off(spark):
 def test_scattered_events_are_still_gathered_into_a_file_a_day(spark):
     events = on_days(spark, *((number % 2, str(number)) for number in range(40))).repartition(5, "event_id")
     assert len(scratch_store(spark, events).events.read().inputFiles()) == 2
+
+
+def test_a_stream_of_lines_knows_its_own_events_without_state(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "LOADS_PER_INDEXING", 2)
+    job, indexed = LinesStream(spark, str(tmp_path / "job"), table.name), []
+    for number, names in enumerate(["a", "ab", "abc"]):
+        write_lines(tmp_path / "lines" / str(number), *(payload(name, number) for name in [*names, None]))
+        write_lines(tmp_path / "lines" / f"{number}!", payload(names[-1], 9))
+        query = job.start(read_lines_stream(spark, str(tmp_path / "lines")))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        indexed.append(table.keys.read().where("key NOT LIKE '#%'").count())
+    assert indexed == [0, 0, 2]
+    expected = [(name, at(number)) for number, first in enumerate("abc") for name in (first, None)]
+    assert_rows(table.read(), expected, "event_id", "event_time")
