@@ -16,6 +16,7 @@ from examlake.llm.bpe.codec import Codec
 from examlake.llm.bpe.encoding import encode_documents
 from examlake.llm.jaccard.join import drop_near_duplicates
 from examlake.llm.language_id import fit_language_model, keep_identified
+from examlake.llm.memory import limit_arrow_batches
 from examlake.llm.mixing import mix_sources
 from examlake.llm.queries import MIX, VOCABULARY
 from examlake.llm.secrets.forest import fit_secret_model
@@ -30,6 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The model learns from the documents' own labels, and judges those without a label like any other.
     """
+    limit_arrow_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -38,11 +40,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null ids come last, texts without words are no copies of each other, and of repeated rows one stays.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and recount those documents' ``n_chars``. No document goes."""
+    limit_arrow_batches(spark)
     return redact_secrets(docs, fit_secret_model(starter_findings(spark)))
 
 
@@ -56,6 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of ``doc_id``, ``token_ids`` and ``n_tokens`` for each row. A null text has no tokens."""
+    limit_arrow_batches(spark)
     return encode_documents(docs, Codec.load(VOCABULARY)).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

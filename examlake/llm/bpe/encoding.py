@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from examlake.llm.arrays import list_lengths, offsets_of, slices_by_weight, text_slices, to_blobs
 from examlake.llm.bpe.codec import Codec
 from examlake.llm.columns import valid_text
+from examlake.llm.memory import releasing
 
 # Larger slices repeat more words, and take about thirty times their size in working memory.
 SLICE_BYTES = 3 << 20
@@ -29,7 +30,7 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
         for batch in text_slices(batches, SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": codec.encode(batch["text"])})
 
-    return docs.select("doc_id", valid_text()).mapInArrow(encode, _with_id(docs, "token_ids array<int>"))
+    return docs.select("doc_id", valid_text()).mapInArrow(releasing(encode), _with_id(docs, "token_ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:
@@ -40,7 +41,7 @@ def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:
             for batch in slices_by_weight(whole, list_lengths(whole["token_ids"]), SLICE_TOKENS):
                 yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["token_ids"])})
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(decode, _with_id(encoded, "text string"))
+    return encoded.select("doc_id", "token_ids").mapInArrow(releasing(decode), _with_id(encoded, "text string"))
 
 
 def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -64,4 +65,4 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
             )
 
     schema = _with_id(docs, "n_tokens long, packed_ids binary, decoded string")
-    return docs.select("doc_id", valid_text()).mapInArrow(encode_and_decode, schema)
+    return docs.select("doc_id", valid_text()).mapInArrow(releasing(encode_and_decode), schema)

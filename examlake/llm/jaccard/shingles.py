@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.llm.arrays import from_blobs, list_lengths, offsets_of, run_bounds, sorted_groups, text_slices, to_blobs
+from examlake.llm.memory import releasing
 from examlake.runtime import write_through
 
 KEY = np.dtype([("home", "<u4"), ("digest", "V6"), ("size", "<u4")])
@@ -194,7 +195,7 @@ def count_shingles(docs: DataFrame, width: int, profile: Profile, schema: Struct
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = write_through(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-            partial(_describe, width=width),
+            releasing(partial(_describe, width=width)),
             "members array<struct<doc_id long, text_hash long, key binary, n_shingles long>>, "
             "crowded array<struct<shingle long, frequency long>>",
         )
@@ -208,6 +209,7 @@ def count_shingles(docs: DataFrame, width: int, profile: Profile, schema: Struct
     senders = {bytes(key): sender for key, sender, _ in copied.orderBy(F.desc("n"), "key").take(MAX_HOT_SETS)}
     steps = _Counting(width, n_buckets, pd.Index(hot["shingle"].to_numpy()), hot["frequency"].to_numpy(), senders)
 
-    scattered = docs.mapInArrow(steps.scatter, _PACKED)
-    shared = _by_bucket(scattered, n_buckets).mapInArrow(steps.count, f"{_PACKED}, frequencies binary")
-    return members, _by_bucket(shared, n_buckets).mapInArrow(lambda batches: profile(_gather(batches)), schema)
+    scattered = docs.mapInArrow(releasing(steps.scatter), _PACKED)
+    shared = _by_bucket(scattered, n_buckets).mapInArrow(releasing(steps.count), f"{_PACKED}, frequencies binary")
+    gather = releasing(lambda batches: profile(_gather(batches)))
+    return members, _by_bucket(shared, n_buckets).mapInArrow(gather, schema)

@@ -73,3 +73,13 @@ def test_an_empty_corpus(spark, tmp_path):
 def test_a_corpus_whose_columns_hold_only_nulls(spark, tmp_path):
     pq.write_table(pa.table(dict.fromkeys(DOCUMENTS, [None, None])), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_hand_long_texts_to_python_in_small_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 20000) || id AS text")
+    corpus_pipeline.encode(spark, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    assert largest < 5 << 20
+    assert total > 300 * 100_000
