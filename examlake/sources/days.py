@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.times import utc_date
-from examlake.runtime import no_rows, with_settings
+from examlake.runtime import no_rows, small_tasks
 from examlake.schemas import Schema, ddl
 from examlake.sources.files import COMPRESSION, Folder
 
@@ -29,8 +29,6 @@ LEAST_FILE_BYTES = 32 << 20
 TARGET_FILE_BYTES = 256 << 20
 # Stored rows are copied without a shuffle if their files, but for one a day, then average this many rows.
 LEAST_FILE_ROWS = 4096
-# Such a copy keeps a file open for each day that a task meets, and sorts only beyond this many.
-OPEN_FILES = 64
 # A row group is the least that a task can read of a file, however large the day is.
 ROW_GROUP_BYTES = 8 << 20
 
@@ -102,7 +100,8 @@ class DayFolders:
         """Whether the tasks that scan ``rows`` would write many small files. Only the times are read."""
         files = rows.select(F.spark_partition_id().alias("task"), utc_date(self.time).alias("event_day"))
         spare = F.count("*") - F.count_distinct(day_name()) > F.sum("count") / LEAST_FILE_ROWS
-        return bool(files.groupBy("task", "event_day").count().agg(spare).first()[0])
+        with small_tasks(rows.sparkSession):
+            return bool(files.groupBy("task", "event_day").count().agg(spare).first()[0])
 
     def add_load(self, rows: DataFrame, load_id: str, *, gather: bool = True) -> None:
         """Add ``rows`` to their days, unless a load with this id has already done so.
@@ -176,7 +175,7 @@ class DayFolders:
         dated = rows.select(*self.schema, utc_date(self.time).alias("event_day"))
         if gather:
             return self._stage(dated.hint("rebalance", "event_day"), receipt, emptied)
-        with with_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+        with small_tasks(rows.sparkSession):
             return self._stage(dated, receipt, emptied)
 
     def _in_files(self, n_files: Mapping[str, int]) -> DataFrame:
